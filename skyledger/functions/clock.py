@@ -1,8 +1,8 @@
 """Instants, wall-clock times and their grains, independent of the session's time zone.
 
-Instants are TIMESTAMP and wall-clock times are TIMESTAMP_NTZ. Casts between the two, `date_trunc`
-and `date_format` all pass through the session's zone, which would silently move keys and days, so
-nothing here uses them.
+Instants are TIMESTAMP and wall-clock times are TIMESTAMP_NTZ. Casts between the two, `date_trunc`,
+`date_format` and `timestampdiff` all pass through the session's zone, which would silently move
+keys and days, so nothing here uses them.
 """
 
 from collections.abc import Iterable
@@ -119,6 +119,11 @@ def hour_grain(wall: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(wall), day_grain(wall))
 
 
+def wall_seconds_between(earlier: Column, later: Column) -> Column:
+    """The seconds from one wall-clock time to another, as if clocks were never changed."""
+    return (later - earlier).cast("long")
+
+
 def wall_text(wall: Column) -> Column:
     """A whole-second wall-clock time written as YYYY-MM-DD HH:MM:SS."""
     return wall.cast("string")

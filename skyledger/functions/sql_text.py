@@ -1,5 +1,8 @@
 """Safe spellings of names, strings and types inside Spark SQL text."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import types as T
 
 
@@ -13,6 +16,12 @@ def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_in(column: str, values: Collection[date | int]) -> str:
+    """The condition that a column holds one of some dates or integers."""
+    listed = (f"DATE '{each}'" if isinstance(each, date) else str(each) for each in sorted(values))
+    return f"{quoted(column)} IN ({', '.join(listed)})" if values else "false"
+
+
 def type_name(kind: T.DataType) -> str:
     """The SQL name of a type, with quoted field names and without NOT NULL."""
     if isinstance(kind, T.StructType):

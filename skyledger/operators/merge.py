@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import wall_literal
+from skyledger.functions.sql_text import quoted
 
 # The mark of a table that holds no rows yet.
 EMPTY_MARK = datetime(1900, 1, 1)
@@ -27,7 +28,7 @@ def high_water_mark(rows: DataFrame, wall: Column | str) -> datetime:
 def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the stored rows whose key comes in and add all incoming rows, repeats included."""
     kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(incoming).select(*stored.columns)
+    return kept.unionByName(incoming).selectExpr(*map(quoted, stored.columns))
 
 
 def resolve_upsert(

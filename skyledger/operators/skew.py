@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import cores
 from skyledger.workspace import checkpoint
 
 # With rows of a few fixed-width columns this stays within tens of megabytes.
@@ -15,8 +16,8 @@ _MAX_SALTED_KEYS = 10_000
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of few splits before costly per-row work. Large inputs are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    tasks = cores(rows.sparkSession)
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() * 2 <= tasks else rows
 
 
 def salted_join(

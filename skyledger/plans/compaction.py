@@ -1,6 +1,7 @@
 """Compaction: merge the small files that frequent appends leave behind, without changing a row."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def compact(
     expected = {partition: row_count for partition, _, row_count in fragmented}
     if dict(staged.groupBy(table.partition_of).count().collect()) != expected:
         raise RowCountError(f"{table.name} changed during compaction and was left as it is")
-    table.overwrite(staged, sort_by=sort_by)
+    replace(table, rebalance=False, sort_by=sort_by).overwrite(staged)
     return before
 
 

@@ -5,9 +5,11 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.payloads import gate
 from skyledger.payloads.normalize import observations_of
+from skyledger.payloads.saved_files import normalize_folder
 from skyledger.plans.load import Load, conform_handoff, report_raw_rows, upsert_raw
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.handoff import write_handoff
@@ -37,12 +39,23 @@ def upsert_responses(warehouse: Warehouse, responses: DataFrame, run_at: datetim
         return upsert_raw(warehouse, conform_handoff(observations), run_at)
 
 
-def transform(warehouse: Warehouse, delivery: str | None, strict: bool = False) -> str:
+def transform(warehouse: Warehouse, delivery: str, strict: bool = False) -> str:
     """Normalise a landed delivery into the warehouse's hand-off, and return the hand-off's path."""
     with _gated_observations(warehouse, warehouse.landing.read(delivery), strict) as observations:
         return write_handoff(observations, warehouse.root)
 
 
+def transform_documents(warehouse: Warehouse, folder: str, strict: bool = False) -> str:
+    """Normalise a folder of saved responses into the hand-off, and return the hand-off's path.
+
+    Each numbered file is a batch, and higher numbers are later. Files with other names form one
+    batch that comes first.
+    """
+    rows = normalize_folder(warehouse.spark, folder, warehouse.quarantine, strict)
+    number = F.coalesce("file_id", F.lit(-1))
+    return write_handoff(rows.withColumns({"seq": number, "batch_id": number}), warehouse.root)
+
+
 @contextmanager
 def _gated_observations(
     warehouse: Warehouse, responses: DataFrame, strict: bool = False

@@ -104,7 +104,7 @@ def upsert_raw(
 
 
 def report_raw_rows(warehouse: Warehouse) -> int:
-    """Log and return the raw table's row count, which Parquet footers answer without a scan."""
-    raw_rows = warehouse.raw.read().count()
+    """Log and return the raw table's row count."""
+    raw_rows = warehouse.raw.count()
     logger.info("%s holds %d rows", warehouse.raw.name, raw_rows)
     return raw_rows

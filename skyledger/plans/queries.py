@@ -22,6 +22,7 @@ from skyledger.plans.daily_table import DailyTable
 from skyledger.plans.ingest import ingest, replay
 from skyledger.plans.load import import_raw_table, load
 from skyledger.plans.scheduled import Retries, load_and_build, run_once
+from skyledger.plans.scratch import built_warehouse, imported_warehouse
 from skyledger.plans.totals import control_totals
 from skyledger.plans.warehouse import Warehouse
 from skyledger.rehearsal import EARLY_BUILD, LAST_BUILD, RUN_TIME, deliveries, raw_as_of
@@ -32,20 +33,6 @@ from skyledger.sources.database import Database
 _RETRY_AT_ONCE = Retries(delay=timedelta(0))
 
 
-def imported_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse whose raw table is a copy of the exported one."""
-    warehouse = Warehouse.scratch(spark)
-    import_raw_table(warehouse, export.observations(spark, data_dir))
-    return warehouse
-
-
-def built_warehouse(spark: SparkSession, data_dir: str, built_at: datetime) -> Warehouse:
-    """A scratch warehouse with all models built from the exported raw table."""
-    warehouse = imported_warehouse(spark, data_dir)
-    build(warehouse, built_at)
-    return warehouse
-
-
 def scheduled_run(
     spark: SparkSession, data_dir: str, built_at: datetime = LAST_BUILD, run_at: datetime = RUN_TIME
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Where everything lies: the warehouse's folders, layers, tables and views."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ class Warehouse:
         self.root = absolute_path(spark, root)
         self.zone = zone
         self.prefix = prefix
+        self._has_layers = False
 
         self.landing = LandingFolder(spark, f"{self.root}/landing")
         self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
@@ -41,7 +43,10 @@ class Warehouse:
         self.intermediate = self.table(
             "intermediate", "int_weather_observations", "dia_local", local_day
         )
-        self.readings = self.table("mart", "mart_weather_readings", "dia_local", local_day)
+        # Derived file by file from a table with the same partitions, so it needs no shuffle.
+        self.readings = replace(
+            self.table("mart", "mart_weather_readings", "dia_local", local_day), rebalance=False
+        )
         self.staging_view = f"{prefix}raw.stg_weather_observations"
         self.daily_view = f"{prefix}mart.mart_weather_daily_city"
 
@@ -60,6 +65,8 @@ class Warehouse:
 
     def create_layers(self) -> None:
         """Create the layers and the raw table unless they exist."""
+        if self._has_layers:
+            return
         catalog = self.spark.catalog
         for layer in LAYERS:
             name, location = self.prefix + layer, f"{self.root}/{layer}"
@@ -68,6 +75,7 @@ class Warehouse:
             elif absolute_path(self.spark, catalog.getDatabase(name).locationUri) != location:
                 raise ValueError(f"The database {name} lies elsewhere; choose another prefix")
         self.raw.create_if_absent(STORED_RAW_SCHEMA)
+        self._has_layers = True
 
     def expose_views(self) -> None:
         """Define the staging view and, once its table is built, the daily view."""

@@ -1,12 +1,15 @@
 """The warehouse's declared tests, and the explanation of a failed unique test."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, wall_clock
 from skyledger.functions.keys import grain_key
 from skyledger.models.layers import GRAIN_KEY, OBSERVED_AT
 from skyledger.operators.assertions import NOT_NULL, UNIQUE, DataTest, run_tests
+from skyledger.sources.quarantine import Quarantine
 
 DECLARED_TESTS = (
     DataTest("staging", "id_cidade", NOT_NULL),
@@ -28,6 +31,17 @@ def run_declared_tests(
     return run_tests(relations, DECLARED_TESTS)
 
 
+def store_failures(
+    relations: Mapping[str, DataFrame], results: Iterable[Row], quarantine: Quarantine
+) -> None:
+    """Put what refutes each failed test in the quarantine, under `<model>_<column>_<test>`."""
+    for result in results:
+        if not result.passed:
+            test = DataTest(result.model, result.column_name, result.test)
+            kind = f"{test.model}_{test.column}_{test.kind}"
+            quarantine.add(kind, test.failures(relations[test.model]))
+
+
 def duplicate_grain_keys(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The surrogate keys that several raw rows share, with the instants that collide.
 

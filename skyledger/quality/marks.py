@@ -89,10 +89,9 @@ def rows_missed_by_mark(
     builds = seen.groupBy("build_at").agg(F.max("local_time").alias("newest"))
     by_day = time_slice("build_at", clock.DAY)
     marks = with_running(builds, [], "build_at", by_day, before={"mark": Fold("max", "newest")})
+    behind = clock.wall_seconds_between(F.col("local_time"), F.col("mark"))
     return (
         lookup_join(seen, marks.select("build_at", "mark"), ["build_at"], spread_by="datetime")
         .where("local_time <= mark")
-        .selectExpr(
-            *seen.columns, "mark", "timestampdiff(SECOND, local_time, mark) AS seconds_behind"
-        )
+        .select(*seen.columns, "mark", behind.alias("seconds_behind"))
     )

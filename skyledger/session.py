@@ -43,6 +43,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session is sized to run after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_handoff(rows: DataFrame, folder: str) -> str:
@@ -25,3 +26,16 @@ def read_handoff(spark: SparkSession, path: str) -> DataFrame:
     if "seq" in rows.columns:
         return rows
     return rows.withColumn("seq", F.col("_metadata.row_index"))
+
+
+def stream_handoff(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """A file stream of the hand-off files added to `folder`; by default typed like those there."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(folder).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from skyledger.session import send_with_tasks
+from skyledger.session import cores, send_with_tasks
 from skyledger.sources.landing import LANDED_SCHEMA
 
 send_with_tasks(__name__)
@@ -106,7 +106,7 @@ def poll(
     `seq` counts up from the start of the poll in nanoseconds. A request takes far longer than a
     nanosecond, so a later poll always has higher numbers and no counter has to be stored.
     """
-    tasks = tasks or locations.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks or cores(locations.sparkSession)
     first_seq = time.time_ns()
     schema = to_arrow_schema(LANDED_SCHEMA)
 

@@ -4,11 +4,12 @@ A row's partition follows from its key, so a key never moves and a write only ha
 partitions that the incoming rows fall in. Of those, the ones in which no stored row changes are
 appended to, and only the rest are rewritten.
 
-Spark's dynamic partition overwrite swaps a partition in when the whole job has succeeded, so a
+Spark's dynamic partition overwrite swaps partitions in once the whole job has succeeded, so a
 failed job leaves the table as it was. There are no transactions: use one writer at a time.
 """
 
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.sql_text import column_list, quoted, string_literal
+from skyledger.functions.sql_text import column_list, is_in, quoted, string_literal
 from skyledger.operators.conform import conform
 from skyledger.operators.merge import IS_UPDATE, replace_by_key, resolve_upsert
 from skyledger.operators.ranking import latest_per_key
-from skyledger.session import scoped_settings
+from skyledger.session import cores, scoped_settings
 from skyledger.sources.folders import any_path_matches
 from skyledger.workspace import checkpoint
 
@@ -29,7 +30,7 @@ Partition = date | int
 _WRITE_SETTINGS = {
     # The default INT96 has no statistics, so filters on instants could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Parquet is several times denser than shuffle data; this gives files of a useful size.
+    # Parquet is denser than shuffle data; this gives files of a useful size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Opening a file per partition costs more than a few rows do, so small writes use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
@@ -38,9 +39,11 @@ _WRITE_SETTINGS = {
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """An external table at `path`, partitioned by `partition_of`, usually a day.
+    """An external table at `path`, partitioned by `partition_of`, which is usually a day.
 
-    The partition column is this class's concern: rows are read and written without it.
+    The partition column is this class's concern: rows are read and written without it. Writes
+    first gather each partition's rows, splitting large partitions over several tasks. Turn
+    `rebalance` off for rows that are grouped by partition already; that saves the shuffle.
     """
 
     spark: SparkSession
@@ -48,6 +51,8 @@ class Table:
     path: str
     partition_column: str
     partition_of: Column
+    rebalance: bool = True
+    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether the table is stored. Files that the catalog has forgotten are registered."""
@@ -62,7 +67,7 @@ class Table:
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows unless it is stored already."""
         if not self.exists():
-            self._register(self._partitioned(self._no_rows(schema)).schema)
+            self._register(self._with_partition(self._no_rows(schema)).schema)
 
     def read(
         self, partitions: Collection[Partition] | None = None, since: Column | date | None = None
@@ -70,35 +75,35 @@ class Table:
         """The rows of all partitions, of the listed ones, or of those from `since` on."""
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(F.col(self.partition_column).isin(sorted(partitions)))
+            rows = rows.where(is_in(self.partition_column, partitions))
         if since is not None:
             rows = rows.where(F.col(self.partition_column) >= since)
         return rows.drop(self.partition_column)
 
+    def count(self) -> int:
+        """The number of rows, which the files' footers answer without a scan."""
+        with self._settings(self.spark):
+            return self.read().count()
+
     def partitions(self) -> set[Partition]:
         """The stored partitions, taken from the catalog without touching a file."""
-        kind = self.spark.table(self.name).schema[self.partition_column].dataType
+        kind = self.spark.table(self.name).schema[self.partition_column].dataType.simpleString()
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
-        values = listed.select(F.substring_index("partition", "=", -1).cast(kind))
+        values = listed.selectExpr(f"CAST(substring_index(`partition`, '=', -1) AS {kind})")
         return {row[0] for row in values.collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall in: one value per day, however many rows there are."""
-        return {row[0] for row in rows.select(self.partition_of).distinct().collect()}
+        with self._settings(rows.sparkSession):
+            return {row[0] for row in rows.select(self.partition_of).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` in new files."""
-        self._insert(self._balanced(rows), overwrite=False)
-
-    def overwrite(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        """Replace each partition that `rows` fall in by those rows.
+        self._insert(rows, overwrite=False)
 
-        With `sort_by`, the caller lays out the files: each task of `rows` writes one sorted file
-        per partition.
-        """
-        if sort_by:
-            rows = self._partitioned(rows).sortWithinPartitions(self.partition_column, *sort_by)
-        self._insert(rows if sort_by else self._balanced(rows), overwrite=True)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace each partition that `rows` fall in by those rows."""
+        self._insert(rows, overwrite=True)
 
     def empty_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
@@ -113,29 +118,42 @@ class Table:
 
         `rows` may be read from the table itself.
         """
-        balanced = self._balanced(rows)
+        schema = self._with_partition(rows).schema
         if not self.exists():
-            self._register(balanced.schema)
-            self._insert(balanced, overwrite=False)
+            self._register(schema)
+            self.append(rows)
             return
         left_over = self.partitions() - self.partitions_of(rows)
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.partition_column).parquet(self.path)
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self._register(balanced.schema)
-        self.spark.catalog.recoverPartitions(self.name)
+        with self._settings(rows.sparkSession):
+            writer = self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._register(schema)
+            self.spark.catalog.recoverPartitions(self.name)
         self.empty_partitions(left_over)
 
-    def replace(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def replace(
+        self, rows: DataFrame, keys: Sequence[str], may_be_stored: Column | None = None
+    ) -> None:
         """Remove the stored rows whose key occurs in `rows`, and add all of `rows`.
 
-        `rows` are computed more than once, so they must not be read from this table.
+        If given, `may_be_stored` must hold for every row whose key is stored; partitions without
+        such a row are only appended to. `rows` are computed more than once, so they must not be
+        read from this table.
         """
-        touched = self.partitions_of(rows)
-        held = touched & self.partitions()
-        replaced = self.read(held).join(rows, list(keys), "left_semi")
-        self._merge(rows, keys, touched, held, self.partitions_of(replaced) if held else set())
+        any_stored = F.lit(True) if may_be_stored is None else F.max(may_be_stored)
+        touched = dict(rows.groupBy(self.partition_of).agg(any_stored).collect())
+        # New partitions are overwritten too, in case a run died before it could register them.
+        growing = {each for each in self.partitions() if touched.get(each) is False}
+        rewritten = touched.keys() - growing
+
+        # Appends go first, so that a stop in between leaves no high-water mark past missing rows.
+        if growing:
+            self.append(self._within(rows, growing))
+        if rewritten:
+            stored = self.read(rewritten)
+            incoming = self._within(rows, rewritten).selectExpr(*map(quoted, stored.columns))
+            self.overwrite(replace_by_key(stored, incoming, keys))
 
     def upsert(
         self,
@@ -149,51 +167,33 @@ class Table:
 
         `keep` and `version` are explained at `resolve_upsert`.
         """
-        held = self.partitions_of(rows) & self.partitions()
-        stored = self.read(held)
-        incoming = latest_per_key(rows, keys, order).select(*stored.columns)
+        held = self.partitions()
+        stored = self.read(held and held & self.partitions_of(rows))
+        incoming = latest_per_key(rows, keys, order).selectExpr(*map(quoted, stored.columns))
         # The outcome depends on files that are about to be replaced, so it is fixed first.
         resolved = checkpoint(resolve_upsert(stored, incoming, keys, keep, version))
-        has_updates = dict(resolved.groupBy(self.partition_of).agg(F.max(IS_UPDATE)).collect())
-        changing = {partition for partition, updated in has_updates.items() if updated}
-        written = resolved.drop(IS_UPDATE)
-        self._merge(written, keys, set(has_updates), held, changing)
-        return written
-
-    def _merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        touched: set[Partition],
-        held: set[Partition],
-        changing: set[Partition],
-    ) -> None:
-        """Write `rows`, which fall in `touched`; stored rows give way only in `changing`.
-
-        New partitions are overwritten too, in case a run died before it could register them.
-        They go last, so that a stop in between never leaves a high-water mark past missing rows.
-        """
-        growing = (touched & held) - changing
-        is_growing = self.partition_of.isin(sorted(growing))
-        if growing:
-            self.append(rows.where(is_growing))
-        if touched - growing:
-            self.overwrite(replace_by_key(self.read(changing), rows.where(~is_growing), keys))
+        self.replace(resolved, keys, may_be_stored=F.col(IS_UPDATE))
+        return resolved.drop(IS_UPDATE)
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         return conform(self.spark.range(0), schema)
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_column, self.partition_of)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows, splitting large partitions over as many tasks as needed."""
-        return self._partitioned(rows).hint("rebalance", self.partition_column)
+    def _within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        return self._with_partition(rows).where(is_in(self.partition_column, partitions))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        rows = self._with_partition(rows)
+        if self.rebalance:
+            rows = rows.hint("rebalance", self.partition_column)
+        return rows.sortWithinPartitions(self.partition_column, *self.sort_by)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        in_table_order = rows.selectExpr(*map(quoted, self.spark.table(self.name).columns))
-        with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
-            in_table_order.write.insertInto(self.name, overwrite=overwrite)
+        columns = map(quoted, self.spark.table(self.name).columns)
+        with self._settings(rows.sparkSession):
+            self._laid_out(rows).selectExpr(*columns).write.insertInto(self.name, overwrite)
         # A streaming batch writes through a session of its own, which leaves our listing stale.
         self.spark.catalog.refreshTable(self.name)
 
@@ -203,3 +203,13 @@ class Table:
             "OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({self.partition_column}) LOCATION {string_literal(self.path)}"
         )
+
+    @staticmethod
+    def _settings(spark: SparkSession) -> AbstractContextManager:
+        # By default Spark starts a task per folder to list or measure it, which costs far more
+        # than the listing.
+        listing = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+            "spark.sql.hive.gatherFastStats": "false",
+        }
+        return scoped_settings(spark, _WRITE_SETTINGS | listing)

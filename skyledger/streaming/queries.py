@@ -6,10 +6,11 @@ resumed from its checkpoint for the next.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.queries import imported_warehouse
+from skyledger.plans.scratch import imported_warehouse
 from skyledger.plans.warehouse import Warehouse
 from skyledger.rehearsal import deliveries
 from skyledger.sources import export
+from skyledger.sources.handoff import stream_handoff
 from skyledger.streaming.job import StreamingJob
 from skyledger.streaming.observations import CurrentConditions, LiveDailyCity, RecurringIngest
 from skyledger.streaming.polls import Outages, PollErrorWindows
@@ -41,7 +42,7 @@ def stream_daily_city(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, feed = export.handoff(spark, data_dir), f"{job.warehouse.root}/feed"
     for delivery in deliveries(rows):
         delivery.write.mode("append").parquet(feed)
-        job.drain(spark.readStream.schema(rows.schema).parquet(feed))
+        job.drain(stream_handoff(spark, feed, rows.schema))
     return job.read()
 
 
