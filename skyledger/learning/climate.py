@@ -36,7 +36,8 @@ def cluster_cities(climates: DataFrame, groups: int = 5, seed: int = 0) -> DataF
         .repartition(tasks, "city_id")
         .sortWithinPartitions("city_id")
     )
-    kmeans = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster")
+    # The block solver fails if there are fewer distinct points than groups.
+    kmeans = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster")
     return kmeans.fit(points).transform(points).drop("features")
 
 

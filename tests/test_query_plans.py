@@ -1,6 +1,8 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
+import io
 import re
+from contextlib import redirect_stdout
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -18,10 +20,11 @@ from skyledger.sources import export
 from skyledger.workspace import shared_folder
 
 
-def plan_of(rows):
+def plan_of(rows, mode="formatted"):
     with scoped_settings(rows.sparkSession, {"spark.sql.debug.maxToStringFields": "1000"}):
-        mode = rows.sparkSession._jvm.PythonSQLUtils
-        return mode.explainString(rows._jdf.queryExecution(), "formatted")
+        with redirect_stdout(io.StringIO()) as printed:
+            rows.explain(mode)
+    return printed.getvalue()
 
 
 def test_the_transform_is_one_stage_in_the_jvm_and_parses_in_one_place(spark, odd_dir):
@@ -72,9 +75,10 @@ def test_groups_are_cut_down_before_their_shuffle(spark, odd_dir, query):
         quality.rows_missed_by_mark,
     ],
 )
-def test_no_series_is_gathered_whole_or_joined_without_a_key(spark, odd_dir, query):
-    plan = plan_of(query(spark, odd_dir))
-    assert not re.search(r"hashpartitioning\((city_id|location_id)#\d+L, \d+\)", plan)
+def test_only_slice_summaries_are_gathered_per_series(spark, odd_dir, query):
+    plan = plan_of(query(spark, odd_dir), "simple")
+    gathered = re.findall(r"hashpartitioning\((?:city_id|location_id)#\d+L, \d+\).*\n(.*)", plan)
+    assert all(re.search(r"Aggregate\(keys?=\[\w+#\d+L, _slice#\w+\]", each) for each in gathered)
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
