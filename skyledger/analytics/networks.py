@@ -24,7 +24,8 @@ def station_sharing_groups(raw: DataFrame) -> DataFrame:
     """
     feeds = checkpoint(raw.select("city_id", "sys_id").distinct())
     # Linking a station's cities to just one of them connects them without forming all pairs.
-    stations = feeds.where("sys_id IS NOT NULL").groupBy("sys_id").agg(F.min("city_id").alias("dst"))
+    least_city = F.min("city_id").alias("dst")
+    stations = feeds.where("sys_id IS NOT NULL").groupBy("sys_id").agg(least_city)
     links = feeds.join(stations, "sys_id", "left").selectExpr(
         "city_id AS src", "dst", "city_id = dst AS leads_station"
     )
@@ -88,7 +89,7 @@ def rain_systems(raw: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> Da
 
 
 def _touching(cells: DataFrame) -> DataFrame:
-    """Edges that connect touching cells. Cells touch if they share a corner, and eight at most do."""
+    """Edges that connect touching cells: those that share a corner, as eight do at most."""
     corners = ", ".join(
         "struct({})".format(", ".join(f"try_add({axis}, {step})" for axis, step in zip(_CELL, to)))
         for to in product((0, 1), repeat=len(_CELL))

@@ -96,7 +96,7 @@ def _responses(parser: ArgumentParser) -> None:
 
 def _follow_changes(parser: ArgumentParser) -> None:
     parser.add_argument(
-        "--follow-changes", action="store_true", help="let late rows and corrections reach the marts"
+        "--follow-changes", action="store_true", help="pass late rows and corrections to the marts"
     )
 
 

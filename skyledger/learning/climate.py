@@ -10,6 +10,8 @@ from skyledger.workspace import checkpoint
 _MEASURES = ("temperature", "humidity", "wind_speed")
 _MEANS = tuple(f"mean_{name}" for name in _MEASURES)
 _CITIES_PER_TASK = 100_000
+# Now and then k-means leaves a group without cities; it then starts again from another seed.
+_ATTEMPTS = 5
 
 
 def city_climates(raw: DataFrame) -> DataFrame:
@@ -36,9 +38,13 @@ def cluster_cities(climates: DataFrame, groups: int = 5, seed: int = 0) -> DataF
         .repartition(tasks, "city_id")
         .sortWithinPartitions("city_id")
     )
-    # The block solver fails if there are fewer distinct points than groups.
-    kmeans = KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster")
-    return kmeans.fit(points).transform(points).drop("features")
+    for attempt in range(_ATTEMPTS):
+        # The block solver fails if there are fewer distinct points than groups.
+        kmeans = KMeans(k=groups, seed=seed + attempt, maxIter=50, tol=1e-3, solver="row")
+        model = kmeans.setPredictionCol("cluster").fit(points)
+        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+            break
+    return model.transform(points).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.measures import is_plausible
 # Humid air is felt through its vapour pressure (hPa, by the Magnus formula), and wind chills more
 # the colder it is.
 _DERIVED = {
-    "vapour_pressure": "humidity / 100 * 6.105D * exp(17.27D * temperature / (237.7D + temperature))",
+    "vapour_pressure": "humidity / 100 * 6.105 * exp(17.27 * temperature / (237.7 + temperature))",
     "wind_by_temperature": "wind_speed * temperature / 10",
 }
 _INPUTS = ("temperature", "humidity", "wind_speed")
@@ -27,7 +27,7 @@ def train(raw: DataFrame, before: datetime) -> LinearModel:
 
 
 def impute(raw: DataFrame, model: LinearModel, held_out_from: datetime) -> DataFrame:
-    """Every reading with plausible inputs: the `predicted` value, and `filled` where it had none."""
+    """Every reading with plausible inputs: the `predicted` value, and gaps `filled` with it."""
     return (
         _usable(raw)
         .select(

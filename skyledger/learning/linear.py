@@ -3,13 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.sql_text import quoted, string_literal
-from skyledger.workspace import cached
 
 _STORED_SCHEMA = "intercept DOUBLE, weights MAP<STRING, DOUBLE>"
 
@@ -56,15 +57,17 @@ def fit(
         *(F.expr(f"{_filled(name)} AS {quoted(name)}") for name in features),
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    with cached(filled):
-        size = filled.count()
-        if size == 0:
-            return LinearModel()
-        regression = GeneralizedLinearRegression(
-            family="binomial" if logistic else "gaussian", regParam=1 / size, tol=1e-3
-        )
-        fitted = regression.fit(assembler.transform(filled))
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    size = examples.count()
+    if size == 0:
+        return LinearModel()
+    if logistic:
+        regression = LogisticRegression(regParam=1 / size, tol=1e-4)
+    else:
+        regression = GeneralizedLinearRegression(regParam=1 / size)
+    fitted = regression.fit(assembler.transform(filled))
+    # If all examples have the same outcome, the logistic intercept is infinite.
+    intercept = float(np.nan_to_num(fitted.intercept))
+    return LinearModel(intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
 def _filled(feature: str) -> str:

@@ -1,4 +1,4 @@
-"""The learned models on an export. Each is stored in a fresh scratch folder and its quality logged."""
+"""The learned models on an export. Each is stored in a scratch folder and its quality logged."""
 
 import logging
 from datetime import datetime

@@ -1,18 +1,17 @@
-"""The chance of rain within three hours, from a city's current and recent readings."""
+"""The chance of rain within three hours, from a city's current and earlier readings."""
 
+import math
 from datetime import datetime, timedelta
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import micros
 from skyledger.learning.linear import LinearModel, fit
 from skyledger.measures import is_plausible, is_wet
-from skyledger.operators.sequences import Fold, time_slice, with_running, with_trailing
+from skyledger.operators.sequences import Fold, time_slice, with_running
 
 HORIZON = timedelta(hours=3)
-_LOOK_BACK = timedelta(hours=6)
 
 # Centred and scaled, so that a missing value, which counts as 0, means "nothing special".
 _FEATURES = {
@@ -23,8 +22,8 @@ _FEATURES = {
     "dampness": "(humidity - 60) / 40",
     "cloudiness": "(clouds - 50) / 50",
     "pressure_level": "(pressure - 1013) / 10",
-    "pressure_trend": "(pressure - try_divide(pressure_sum, pressures)) / 5",
-    "wet_lately": "wet_sum > 0",
+    "pressure_for_city": "(pressure - try_divide(pressure_sum, pressures)) / 10",
+    "wet_lately": f"exp((last_rain - at) / {micros(HORIZON)})",
 }
 
 
@@ -36,6 +35,7 @@ def examples_of(raw: DataFrame) -> DataFrame:
     readings = raw.select(
         "city_id",
         "datetime",
+        F.unix_micros("datetime").alias("at"),
         "weather_main",
         "temperature",
         is_wet().alias("wet"),
@@ -44,18 +44,24 @@ def examples_of(raw: DataFrame) -> DataFrame:
             for name in ("humidity", "clouds", "pressure")
         ),
     )
-    lately = {
-        "pressure_sum": Fold("sum", "pressure"),
-        "pressures": Fold("sum", F.expr("int(pressure IS NOT NULL)")),
-        "wet_sum": Fold("sum", F.expr("int(wet)")),
-    }
-    upcoming = {
-        "next_report": Fold("min", F.expr("IF(wet IS NULL, NULL, unix_micros(datetime))")),
-        "next_rain": Fold("min", F.expr("IF(wet, unix_micros(datetime), NULL)")),
-    }
-    labelled = with_running(readings, ["city_id"], "datetime", time_slice("datetime"), after=upcoming)
-    horizon = f"unix_micros(datetime) + {micros(HORIZON)}"
-    return with_trailing(labelled, ["city_id"], "datetime", _LOOK_BACK, lately, slices=1).selectExpr(
+    time_if_wet = F.expr("IF(wet, at, NULL)")
+    in_context = with_running(
+        readings,
+        ["city_id"],
+        "at",
+        time_slice("datetime"),
+        before={
+            "last_rain": Fold("max", time_if_wet),
+            "pressure_sum": Fold("sum", "pressure"),
+            "pressures": Fold("sum", F.expr("int(pressure IS NOT NULL)")),
+        },
+        after={
+            "next_rain": Fold("min", time_if_wet),
+            "next_report": Fold("min", F.expr("IF(wet IS NULL, NULL, at)")),
+        },
+    )
+    horizon = f"at + {micros(HORIZON)}"
+    return in_context.selectExpr(
         "city_id",
         "datetime",
         f"IF(next_report <= {horizon}, (next_rain <= {horizon}) IS TRUE, NULL) AS rained",
@@ -71,12 +77,20 @@ def train(examples: DataFrame, before: datetime) -> LinearModel:
 
 def predict(examples: DataFrame, model: LinearModel) -> DataFrame:
     """The `probability` of rain for each example."""
-    return examples.select("city_id", "datetime", "rained", model.probability().alias("probability"))
+    probability = model.probability().alias("probability")
+    return examples.select("city_id", "datetime", "rained", probability)
+
 
+def area_under_roc(predictions: DataFrame, bins: int = 2000) -> float:
+    """How well the probabilities separate the outcomes: 0.5 is chance, 1 is perfect.
 
-def area_under_roc(predictions: DataFrame) -> float:
-    """How well the probabilities separate the outcomes: 0.5 is chance and 1 is perfect."""
-    known = predictions.where("rained IS NOT NULL").selectExpr(
-        "double(rained) AS label", "probability"
+    It is NaN unless both outcomes occur. Probabilities are counted in `bins`, so nothing is sorted.
+    """
+    counts = predictions.groupBy(F.expr(f"floor(probability * {bins})")).agg(
+        F.expr("count_if(rained)"), F.expr("count_if(NOT rained)")
     )
-    return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(known)
+    right_pairs = all_wet = all_dry = 0
+    for _, wet, dry in sorted(counts.collect()):
+        right_pairs += wet * (all_dry + dry / 2)
+        all_wet, all_dry = all_wet + wet, all_dry + dry
+    return right_pairs / (all_wet * all_dry) if all_wet and all_dry else math.nan

@@ -105,7 +105,8 @@ def _normal_of(name: str) -> list[str]:
         return f"sum({field}) OVER (PARTITION BY {', '.join(group)})"
 
     def leaning(sum_of_values: str, readings: str, wider_mean: str) -> str:
-        return f"({sum_of_values} + {_PRIOR_READINGS} * {wider_mean}) / ({readings} + {_PRIOR_READINGS})"
+        prior = _PRIOR_READINGS
+        return f"({sum_of_values} + {prior} * {wider_mean}) / ({readings} + {prior})"
 
     values, readings = f"{name}.total", f"{name}.n"
     city = f"try_divide({total(values, 'city_id')}, {total(readings, 'city_id')})"

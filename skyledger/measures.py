@@ -15,7 +15,7 @@ LIMITS = {
 
 # Per range test: SQL that is true if a reading breaks it, and the column that is then at fault.
 RANGE_TESTS = {
-    **{name: (f"{name} NOT BETWEEN {low} AND {high}", name) for name, (low, high) in LIMITS.items()},
+    **{name: (f"{name} NOT BETWEEN {lo} AND {hi}", name) for name, (lo, hi) in LIMITS.items()},
     "min_above_max": ("temp_min > temp_max", "temp_min"),
 }
 

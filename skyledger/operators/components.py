@@ -34,11 +34,11 @@ def connected_components(
     levels = []
     for seed in count():
         near = locality if locality and seed == 0 else "src"
-        contract = partial(_contract, seed=seed, edges_per_block=edges_per_block)
+        find_roots = partial(_local_roots, seed=seed, edges_per_block=edges_per_block)
         local_roots = checkpoint(
             edges.hint("rebalance", near)
             .selectExpr("bigint(src) AS src", "bigint(dst) AS dst")
-            .mapInArrow(contract, "node BIGINT, root BIGINT")
+            .mapInArrow(find_roots, "node BIGINT, root BIGINT")
         )
         levels.append(local_roots.groupBy("node").agg(F.min("root").alias("component")))
         # A node has at most one row per block here, however many edges it had.
@@ -56,7 +56,7 @@ def connected_components(
     return labels
 
 
-def _contract(
+def _local_roots(
     batches: Iterator[pa.RecordBatch], seed: int, edges_per_block: int
 ) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, edges_per_block):

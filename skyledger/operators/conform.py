@@ -29,15 +29,15 @@ def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) ->
 
 def _converted(value: str, have: T.DataType | None, want: T.DataType) -> str:
     if have is None:
-        value = "NULL"
-    elif isinstance(have, T.NumericType) and isinstance(want, T.TimestampType):
+        return f"CAST(NULL AS {type_name(want)})"
+    if isinstance(have, T.NumericType) and isinstance(want, T.TimestampType):
         fits = f"{value} BETWEEN {FIRST_EPOCH_SECOND} AND {LAST_EPOCH_SECOND}"
         return f"timestamp_seconds(IF({fits}, {value}, NULL))"
-    elif isinstance(have, T.FractionalType) and isinstance(want, T.IntegralType):
+    if isinstance(have, (T.FloatType, T.DoubleType)):
+        value = f"nanvl({value}, NULL)"
+    if isinstance(have, T.FractionalType) and isinstance(want, T.IntegralType):
         # `round` works through BigDecimal, so values that are whole already skip it.
         value = f"IF({value} = rint({value}), {value}, round({value}))"
-    elif isinstance(have, (T.FloatType, T.DoubleType)):
-        value = f"nanvl({value}, NULL)"
     return value if have == want else f"try_cast({value} AS {type_name(want)})"
 
 

@@ -27,8 +27,9 @@ def high_water_mark(rows: DataFrame, wall: Column | str) -> datetime:
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the stored rows whose key comes in and add all incoming rows, repeats included."""
+    columns = [quoted(name) for name in stored.columns]
     kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(incoming).selectExpr(*map(quoted, stored.columns))
+    return kept.selectExpr(*columns).union(incoming.selectExpr(*columns))
 
 
 def resolve_upsert(

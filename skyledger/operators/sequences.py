@@ -79,22 +79,24 @@ def with_running(
     `order` must be unique within a key. The greatest `struct(order, ...)` before a row is its
     previous row, and with a condition on the value this is an as-of lookup.
     """
-    folds = [(name, fold, F.asc) for name, fold in (before or {}).items()]
-    folds += [(name, fold, F.desc) for name, fold in (after or {}).items()]
-    sliced = rows.withColumn("_slice", slice_of)
+    folds = [(name, fold, F.asc_nulls_first) for name, fold in (before or {}).items()]
+    folds += [(name, fold, F.desc_nulls_first) for name, fold in (after or {}).items()]
     part = [*keys, "_slice"]
 
-    summaries = sliced.groupBy(*part).agg(
-        *(fold.of(fold.value).alias(name) for name, fold, _ in folds)
-    )
-    from_other_slices = summaries.withColumns(
-        {name: fold.of(name).over(_earlier(keys, way("_slice"))) for name, fold, way in folds}
+    def accumulate(values: DataFrame, group: Sequence[str], along: str) -> DataFrame:
+        return values.withColumns(
+            {name: fold.of(name).over(_earlier(group, way(along))) for name, fold, way in folds}
+        )
+
+    own = rows.withColumns(
+        {"_slice": slice_of, **{name: _as_column(fold.value) for name, fold, _ in folds}}
     )
-    complete = {
-        name: fold.merge(F.col(name), fold.of(fold.value).over(_earlier(part, way(order))))
-        for name, fold, way in folds
-    }
-    return sliced.join(from_other_slices, part).withColumns(complete).drop("_slice")
+    totals = own.groupBy(*part).agg(*(fold.of(name).alias(name) for name, fold, _ in folds))
+    # Each slice gets one more row, with the folds over the other slices. Its order is null, so it
+    # comes first in both directions.
+    carried_in = accumulate(totals, keys, "_slice")
+    complete = accumulate(own.unionByName(carried_in, allowMissingColumns=True), part, order)
+    return complete.where(F.isnotnull(order)).drop("_slice")
 
 
 def _earlier(partition: Sequence[str], order: Column) -> WindowSpec:

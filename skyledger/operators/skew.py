@@ -20,6 +20,14 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if rows.rdd.getNumPartitions() * 2 <= tasks else rows
 
 
+def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a few narrow columns, of which there are `count` rows, for broadcast if that is safe.
+
+    Left to itself Spark would only find out after it has shuffled the other, large side.
+    """
+    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

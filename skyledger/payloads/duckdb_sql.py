@@ -31,6 +31,11 @@ def instant_of(epoch: str) -> str:
     return f"CASE WHEN {epoch} BETWEEN -62135510400 AND 253402214399 THEN to_timestamp({epoch}) END"
 
 
+def without_nan(value: str) -> str:
+    """A double with null in place of NaN."""
+    return f"if(isnan({value}), NULL, {value})"
+
+
 def _instant(path: str) -> str:
     return instant_of(_integer(path, "BIGINT"))
 
@@ -118,6 +123,22 @@ SELECT
 FROM payload_archive AS p
 """
 
+ARCHIVE_OBSERVATIONS = f"""
+SELECT
+    seq, id AS city_id, name AS city_name, sys_country AS country, {instant_of("dt")} AS datetime,
+    {instant_of("sys_sunrise")} AS sunrise, {instant_of("sys_sunset")} AS sunset,
+    weather[1].id AS weather_id, weather[1].main AS weather_main,
+    weather[1].description AS weather_description,
+    {without_nan("main_temp")} AS temperature, {without_nan("main_feels_like")} AS feels_like,
+    {without_nan("main_temp_min")} AS temp_min, {without_nan("main_temp_max")} AS temp_max,
+    main_pressure AS pressure, main_humidity AS humidity, main_sea_level AS sea_level,
+    main_grnd_level AS grnd_level, {without_nan("wind_speed")} AS wind_speed,
+    {without_nan("wind_deg")} AS wind_deg, {without_nan("wind_gust")} AS wind_gust,
+    clouds_all AS clouds, visibility, timezone, cod AS code, base,
+    {without_nan("coord_lon")} AS longitude, {without_nan("coord_lat")} AS latitude, sys_id
+FROM ({FLAT_PAYLOADS})
+"""
+
 FIRST_FLAT_PAYLOADS = f"{FLAT_PAYLOADS} ORDER BY seq LIMIT 5"
 
 MISSING_FIELDS = f"""

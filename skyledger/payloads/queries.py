@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.reshape import flatten
 from skyledger.operators.skew import use_all_cores
 from skyledger.payloads import explore, gate
-from skyledger.payloads.normalize import missing_fields, observations_of
+from skyledger.payloads.normalize import missing_fields, normalize, observations_of
 from skyledger.payloads.saved_files import normalize_folder
 from skyledger.sources import export
 from skyledger.sources.documents import save_documents
@@ -35,6 +35,11 @@ def transform_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_folder(spark, folder, Quarantine.scratch(spark))
 
 
+def normalize_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived payloads as the observation rows that a backfill would make of them."""
+    return normalize(export.archive(spark, data_dir), keep=["seq"])
+
+
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived payloads with one column per leaf field; lists stay whole."""
     return flatten(export.archive(spark, data_dir), separator="_")

@@ -1,7 +1,6 @@
 """Compaction: merge the small files that frequent appends leave behind, without changing a row."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.errors import RowCountError
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schema import OBSERVATION_KEY
-from skyledger.sources.table import Table
+from skyledger.session import cores
+from skyledger.sources.table import Partition, Table
 from skyledger.workspace import checkpoint
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -41,18 +41,20 @@ def compact(
     fragmented = (
         before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
         .where("files > wanted")
-        .select(table.partition_column, "wanted", "row_count")
+        .select(table.partition_column, "wanted", "row_count", "bytes")
         .collect()
     )
     if not fragmented:
         return before
 
-    wanted = {partition: files for partition, files, _ in fragmented}
-    staged = checkpoint(_one_task_per_file(table, wanted, sort_by))
-    expected = {partition: row_count for partition, _, row_count in fragmented}
+    wanted = {row[0]: row.wanted for row in fragmented}
+    full_files = sum(row.bytes for row in fragmented) // target_bytes
+    tasks = max(cores(table.spark), 2 * full_files, *wanted.values())
+    staged = checkpoint(_dealt_to_files(table, wanted, sort_by, tasks))
+    expected = {row[0]: row.row_count for row in fragmented}
     if dict(staged.groupBy(table.partition_of).count().collect()) != expected:
         raise RowCountError(f"{table.name} changed during compaction and was left as it is")
-    replace(table, rebalance=False, sort_by=sort_by).overwrite(staged)
+    table.overwrite(staged, gather=False, sort_by=sort_by)
     return before
 
 
@@ -71,12 +73,14 @@ def compact_raw(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) ->
     )
 
 
-def _one_task_per_file(table: Table, wanted: dict, spread_by: Sequence[str]) -> DataFrame:
-    """The partitions' rows, dealt so that each partition lies in exactly its wanted tasks."""
+def _dealt_to_files(
+    table: Table, wanted: Mapping[Partition, int], spread_by: Sequence[str], tasks: int
+) -> DataFrame:
+    """The partitions' rows, dealt so that each lies in as many tasks as it should have files."""
     placements, files = [], 0
     for partition, count in sorted(wanted.items()):
         placements.append(f"'{partition}', struct({files} AS first, {count} AS count)")
         files += count
     place = F.expr(f"map({', '.join(placements)})")[table.partition_of.cast("string")]
     file_number = place["first"] + F.pmod(F.hash(*spread_by), place["count"])
-    return table.read(wanted).repartitionById(files, file_number)
+    return table.read(wanted).repartitionById(tasks, file_number)

@@ -1,7 +1,6 @@
 """What each job leaves stored, as DuckDB SQL over an export. The tests hold the jobs to it."""
 
 from skyledger.models.duckdb_sql import (
-    DAILY_CITY,
     EARLY_BUILD_SQL,
     GRAIN_KEY,
     LAST_BUILD_SQL,
@@ -15,23 +14,19 @@ from skyledger.models.duckdb_sql import (
     two_decimals,
 )
 from skyledger.payloads.duckdb_sql import (
-    FLAT_PAYLOADS,
+    ARCHIVE_OBSERVATIONS,
     IS_COMPLETE,
     RESPONSE_OBSERVATIONS,
-    instant_of,
+    without_nan,
 )
 
 
-def _without_nan(value: str) -> str:
-    return f"if(isnan({value}), NULL, {value})"
-
-
 def handoff_winners_of(rows: str) -> str:
     """The conformed last row of each key among some hand-off rows."""
     doubles = "temperature feels_like temp_min temp_max wind_speed wind_deg wind_gust".split()
     integers = "pressure humidity sea_level clouds visibility".split()
     conformed = [
-        *(f"{_without_nan(name)} AS {name}" for name in [*doubles, "longitude", "latitude"]),
+        *(f"{without_nan(name)} AS {name}" for name in [*doubles, "longitude", "latitude"]),
         *(f"try_cast(round({name}) AS INT) AS {name}" for name in integers),
     ]
     return f"""
@@ -86,16 +81,9 @@ HANDOFF_WINNERS = handoff_winners_of(
 )
 
 _ARCHIVE_WINNERS = f"""
-SELECT
-    seq, id AS city_id, name AS city_name, sys_country AS country, {instant_of("dt")} AS datetime,
-    weather[1].main AS weather_main, weather[1].description AS weather_description,
-    {_without_nan("main_temp")} AS temperature, {_without_nan("main_feels_like")} AS feels_like,
-    main_pressure AS pressure, main_humidity AS humidity, clouds_all AS clouds, visibility,
-    {_without_nan("wind_speed")} AS wind_speed, {_without_nan("coord_lon")} AS longitude,
-    {_without_nan("coord_lat")} AS latitude
-FROM ({FLAT_PAYLOADS})
+SELECT * FROM ({ARCHIVE_OBSERVATIONS})
 WHERE {IS_COMPLETE}
-QUALIFY row_number() OVER (PARTITION BY id, dt ORDER BY seq DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY city_id, datetime ORDER BY seq DESC) = 1
 """
 
 RAW_AFTER_INGEST = f"SELECT * EXCLUDE (is_written) FROM ({upserted(_RESPONSE_WINNERS)})"
@@ -148,5 +136,3 @@ LEFT JOIN (
     FROM ({HANDOFF_WINNERS})
 ) AS touched USING (id_cidade, data_referencia)
 """
-
-PUBLISHED_DAILY = DAILY_CITY

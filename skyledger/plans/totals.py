@@ -12,7 +12,9 @@ from skyledger.plans.warehouse import Warehouse
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Per local day: each relation's rows, the daily mart's readings and a sum of temperatures."""
-    spark, day = warehouse.spark, F.col("data_referencia")
+    day = F.col("data_referencia")
+    staging = warehouse.spark.table(warehouse.staging_view)
+    daily = warehouse.spark.table(warehouse.daily_view)
 
     def day_of(instant: str) -> Column:
         return day_grain(wall_clock(instant, warehouse.zone))
@@ -22,7 +24,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
     per_relation = [
         totals(warehouse.raw.read(), day_of("datetime"), "count(*) AS raw_rows"),
-        totals(spark.table(warehouse.staging_view), day_of(OBSERVED_AT), "count(*) AS staging_rows"),
+        totals(staging, day_of(OBSERVED_AT), "count(*) AS staging_rows"),
         totals(warehouse.intermediate.read(), day, "count(*) AS intermediate_rows"),
         totals(
             warehouse.readings.read(),
@@ -31,7 +33,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             "sum(temperatura_celsius) AS temperature_total",
         ),
         totals(
-            spark.table(warehouse.daily_view),
+            daily,
             day,
             "count(*) AS daily_rows",
             "sum(quantidade_leituras) AS daily_readings",

@@ -22,7 +22,9 @@ def source_freshness(
     newest = raw.agg(F.max("datetime")).scalar()
     behind = F.col("seconds_behind")
     state = (
-        F.when(behind.isNull(), "never").when(behind > seconds(stale_after), "stale").otherwise("fresh")
+        F.when(behind.isNull(), "never")
+        .when(behind > seconds(stale_after), "stale")
+        .otherwise("fresh")
     )
     return (
         locations.where("active")
@@ -44,12 +46,9 @@ def daily_coverage(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     # Each observed day also stands in for the empty days that follow it, which saves a join.
     next_day = F.lead("observed_day").over(Window.partitionBy("city_id").orderBy("observed_day"))
     days = "sequence(observed_day, coalesce(date_sub(next_day, 1), observed_day))"
+    counts = (f"IF(local_day = observed_day, {name}, 0) AS {name}" for name in observed.columns[2:])
     return (
         observed.withColumn("next_day", next_day)
         .withColumn("local_day", F.explode(F.expr(days)))
-        .selectExpr(
-            "city_id",
-            "local_day",
-            *(f"IF(local_day = observed_day, {name}, 0) AS {name}" for name in observed.columns[2:]),
-        )
+        .selectExpr("city_id", "local_day", *counts)
     )

@@ -115,7 +115,8 @@ compared AS (
 )
 SELECT
     city_id, datetime, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
-    first(celsius ORDER BY seq) AS first_temperature, last(celsius ORDER BY seq) AS last_temperature,
+    first(celsius ORDER BY seq) AS first_temperature,
+    last(celsius ORDER BY seq) AS last_temperature,
     count(*) FILTER (changed) AS temperature_changes
 FROM compared
 GROUP BY ALL
@@ -147,7 +148,8 @@ mart AS (
     GROUP BY ALL
 )
 SELECT
-    id_cidade, data_observacao, if(coalesce(mart.size, 0) < raw.size, 'missing', 'stale') AS finding,
+    id_cidade, data_observacao,
+    if(coalesce(mart.size, 0) < raw.size, 'missing', 'stale') AS finding,
     coalesce(raw.size, 0) AS raw_rows, coalesce(mart.size, 0) AS mart_rows,
     raw.total AS raw_temperature, mart.total AS mart_temperature
 FROM raw FULL JOIN mart USING (id_cidade, data_observacao)

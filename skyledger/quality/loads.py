@@ -50,6 +50,7 @@ def winning_rows(handoff: DataFrame) -> DataFrame:
 
 def change_report(raw: DataFrame, handoff: DataFrame) -> DataFrame:
     """A dry run: per incoming key, the `action`, the columns that change and the values erased."""
+    # A hand-off spans days and the table years, so most of the table need not be read.
     at = F.unix_micros("datetime")
     first, last = handoff.agg(F.min(at), F.max(at)).first()
     stored = raw.where(
@@ -57,11 +58,12 @@ def change_report(raw: DataFrame, handoff: DataFrame) -> DataFrame:
     ).selectExpr(*OBSERVATION_KEY, f"struct({', '.join(_COMPARED)}) AS stored")
 
     differing = ", ".join(f"IF({name} <=> stored.{name}, NULL, '{name}')" for name in _COMPARED)
+    changed = F.expr(f"IF(stored IS NULL, '', concat_ws(',', {differing}))")
     erased = " + ".join(f"int({name} IS NULL AND stored.{name} IS NOT NULL)" for name in _COMPARED)
     return (
         winning_rows(handoff)
         .join(stored, list(OBSERVATION_KEY), "left")
-        .withColumn("changed_columns", F.expr(f"IF(stored IS NULL, '', concat_ws(',', {differing}))"))
+        .withColumn("changed_columns", changed)
         .selectExpr(
             *OBSERVATION_KEY,
             "seq",

@@ -56,7 +56,7 @@ def layer_row_counts(
 
 
 def reconcile_raw_with_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a load of the hand-off and an incremental build would leave missing or stale."""
+    """The keys that a load and an incremental build would leave missing or stale in the mart."""
     before = export.observations(spark, data_dir)
     incoming = loads.winning_rows(export.handoff(spark, data_dir)).selectExpr(*RAW_SCHEMA.names)
     after = replace_by_key(before, incoming, OBSERVATION_KEY)

@@ -98,6 +98,17 @@ PAYLOAD_SCHEMA = struct_of(
     cod=INT,
 )
 
+# Normalised rows as other tools hand them over, with the same measures still fractional.
+_WHOLE_MEASURES = ("pressure", "humidity", "sea_level", "grnd_level", "clouds", "visibility")
+HANDOFF_SCHEMA = struct_of(
+    seq=BIGINT,
+    batch_id=BIGINT,
+    **{
+        field.name: DOUBLE if field.name in _WHOLE_MEASURES else field.dataType
+        for field in OBSERVATION_SCHEMA
+    },
+)
+
 # `seq` is the arrival order, higher is later; rows that share a `seq` are copies.
 RESPONSE_SCHEMA = struct_of(
     seq=BIGINT, location_id=BIGINT, polled_at=TIMESTAMP, status=INT, body=STRING

@@ -8,6 +8,7 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import use_all_cores
 from skyledger.session import send_with_tasks
 from skyledger.sources.folders import any_path_matches, folder_uri, make_folder
 
@@ -31,7 +32,8 @@ def save_documents(documents: DataFrame, folder: str) -> int:
                     file.write(document["content"].encode("utf-8"))
             yield batch.select(["file_id"])
 
-    return documents.select("file_id", "content").mapInArrow(write, "file_id BIGINT").count()
+    contents = use_all_cores(documents.select("file_id", "content"))
+    return contents.mapInArrow(write, "file_id BIGINT").count()
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,15 @@ def any_path_matches(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def mean_file_bytes(spark: SparkSession, folder: str) -> float:
+    """The mean size of the files in and below `folder`; 0 if there are none."""
+    filesystem, path = _resolve(spark, folder)
+    if not filesystem.exists(path):
+        return 0
+    summary = filesystem.getContentSummary(path)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def absolute_path(spark: SparkSession, folder: str) -> str:
     """`folder` with its scheme and from the root, as the catalog records locations."""
     filesystem, path = _resolve(spark, folder)

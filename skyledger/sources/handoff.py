@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from skyledger.schema import HANDOFF_SCHEMA
 
 
 def write_handoff(rows: DataFrame, folder: str) -> str:
@@ -29,13 +30,10 @@ def read_handoff(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_handoff(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A file stream of the hand-off files added to `folder`; by default typed like those there."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(folder).schema)
+    """A file stream of the hand-off files that are added to `folder`."""
+    reader = spark.readStream.schema(HANDOFF_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -21,12 +21,15 @@ from skyledger.functions.sql_text import column_list, is_in, quoted, string_lite
 from skyledger.operators.conform import conform
 from skyledger.operators.merge import IS_UPDATE, replace_by_key, resolve_upsert
 from skyledger.operators.ranking import latest_per_key
+from skyledger.operators.skew import MAX_BROADCAST_ROWS
 from skyledger.session import cores, scoped_settings
-from skyledger.sources.folders import any_path_matches
+from skyledger.sources.folders import any_path_matches, mean_file_bytes
 from skyledger.workspace import checkpoint
 
 Partition = date | int
 
+LARGE_FILE_BYTES = 16 * 1024 * 1024
+
 _WRITE_SETTINGS = {
     # The default INT96 has no statistics, so filters on instants could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -42,8 +45,8 @@ class Table:
     """An external table at `path`, partitioned by `partition_of`, which is usually a day.
 
     The partition column is this class's concern: rows are read and written without it. Writes
-    first gather each partition's rows, splitting large partitions over several tasks. Turn
-    `rebalance` off for rows that are grouped by partition already; that saves the shuffle.
+    first gather each partition's rows, splitting large partitions over several tasks. Pass
+    `gather=False` for rows that are laid out by partition already; that saves the shuffle.
     """
 
     spark: SparkSession
@@ -51,8 +54,6 @@ class Table:
     path: str
     partition_column: str
     partition_of: Column
-    rebalance: bool = True
-    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether the table is stored. Files that the catalog has forgotten are registered."""
@@ -87,23 +88,29 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """The stored partitions, taken from the catalog without touching a file."""
-        kind = self.spark.table(self.name).schema[self.partition_column].dataType.simpleString()
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}")
-        values = listed.selectExpr(f"CAST(substring_index(`partition`, '=', -1) AS {kind})")
-        return {row[0] for row in values.collect()}
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return {_parse_partition(row.partition) for row in listed}
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall in: one value per day, however many rows there are."""
         with self._settings(rows.sparkSession):
             return {row[0] for row in rows.select(self.partition_of).distinct().collect()}
 
-    def append(self, rows: DataFrame) -> None:
+    def has_large_files(self) -> bool:
+        """Whether the files of a typical partition are large enough to be split without harm."""
+        partitions = sorted(self.partitions())
+        if not partitions:
+            return False
+        folder = f"{self.path}/{self.partition_column}={partitions[len(partitions) // 2]}"
+        return mean_file_bytes(self.spark, folder) >= LARGE_FILE_BYTES
+
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
         """Add `rows` in new files."""
-        self._insert(rows, overwrite=False)
+        self._insert(self._laid_out(rows, gather), overwrite=False)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, gather: bool = True, sort_by: Sequence[str] = ()) -> None:
         """Replace each partition that `rows` fall in by those rows."""
-        self._insert(rows, overwrite=True)
+        self._insert(self._laid_out(rows, gather), overwrite=True, sort_by=sort_by)
 
     def empty_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
@@ -113,23 +120,20 @@ class Table:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {spec} TABLE {{rows}}", rows=nothing)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {spec}")
 
-    def rebuild(self, rows: DataFrame) -> None:
+    def rebuild(self, rows: DataFrame, gather: bool = True) -> None:
         """Make `rows` the table's whole content and their schema its schema.
 
         `rows` may be read from the table itself.
         """
-        schema = self._with_partition(rows).schema
         if not self.exists():
-            self._register(schema)
-            self.append(rows)
+            self._register(self._with_partition(rows).schema)
+            self.append(rows, gather)
             return
         left_over = self.partitions() - self.partitions_of(rows)
-        with self._settings(rows.sparkSession):
-            writer = self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._register(schema)
-            self.spark.catalog.recoverPartitions(self.name)
+        if rows.dtypes == self.read().dtypes:
+            self.overwrite(rows, gather)
+        else:
+            self._overwrite_with_new_schema(self._laid_out(rows, gather))
         self.empty_partitions(left_over)
 
     def replace(
@@ -142,18 +146,18 @@ class Table:
         read from this table.
         """
         any_stored = F.lit(True) if may_be_stored is None else F.max(may_be_stored)
-        touched = dict(rows.groupBy(self.partition_of).agg(any_stored).collect())
+        touched = rows.groupBy(self.partition_of).agg(any_stored, F.count("*")).collect()
+        held = self.partitions()
         # New partitions are overwritten too, in case a run died before it could register them.
-        growing = {each for each in self.partitions() if touched.get(each) is False}
-        rewritten = touched.keys() - growing
+        growing = held & {partition for partition, clashes, _ in touched if not clashes}
+        rewritten = {partition: size for partition, _, size in touched if partition not in growing}
 
         # Appends go first, so that a stop in between leaves no high-water mark past missing rows.
         if growing:
             self.append(self._within(rows, growing))
         if rewritten:
-            stored = self.read(rewritten)
-            incoming = self._within(rows, rewritten).selectExpr(*map(quoted, stored.columns))
-            self.overwrite(replace_by_key(stored, incoming, keys))
+            incoming = self._within(rows, rewritten)
+            self._merge(self.read(held & rewritten.keys()), incoming, keys, sum(rewritten.values()))
 
     def upsert(
         self,
@@ -175,6 +179,29 @@ class Table:
         self.replace(resolved, keys, may_be_stored=F.col(IS_UPDATE))
         return resolved.drop(IS_UPDATE)
 
+    def _merge(
+        self, stored: DataFrame, incoming: DataFrame, keys: Sequence[str], size: int
+    ) -> None:
+        """Overwrite the partitions of `size` incoming rows, keeping the other keys' stored rows."""
+        if size > MAX_BROADCAST_ROWS:
+            self.overwrite(replace_by_key(stored, incoming, keys))
+            return
+        # The stored rows, by far the most, go from file to file without a shuffle.
+        kept = stored.join(F.broadcast(incoming.select(*keys)), list(keys), "left_anti")
+        both = self._laid_out(kept, gather=False).unionByName(
+            self._laid_out(incoming, gather=True), allowMissingColumns=True
+        )
+        self._insert(both, overwrite=True)
+
+    def _overwrite_with_new_schema(self, rows: DataFrame) -> None:
+        """The catalog cannot drop or retype a Parquet column, so the table is registered anew."""
+        with self._settings(rows.sparkSession):
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
+            self.spark.sql(f"DROP TABLE {self.name}")
+            self._register(rows.schema)
+            self.spark.catalog.recoverPartitions(self.name)
+
     def _no_rows(self, schema: StructType) -> DataFrame:
         return conform(self.spark.range(0), schema)
 
@@ -184,16 +211,15 @@ class Table:
     def _within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         return self._with_partition(rows).where(is_in(self.partition_column, partitions))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, gather: bool) -> DataFrame:
         rows = self._with_partition(rows)
-        if self.rebalance:
-            rows = rows.hint("rebalance", self.partition_column)
-        return rows.sortWithinPartitions(self.partition_column, *self.sort_by)
+        return rows.hint("rebalance", self.partition_column) if gather else rows
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        columns = map(quoted, self.spark.table(self.name).columns)
+    def _insert(self, rows: DataFrame, overwrite: bool, sort_by: Sequence[str] = ()) -> None:
+        in_table_order = rows.selectExpr(*map(quoted, self.spark.table(self.name).columns))
+        writer = in_table_order.sortWithinPartitions(self.partition_column, *sort_by).write
         with self._settings(rows.sparkSession):
-            self._laid_out(rows).selectExpr(*columns).write.insertInto(self.name, overwrite)
+            writer.insertInto(self.name, overwrite)
         # A streaming batch writes through a session of its own, which leaves our listing stale.
         self.spark.catalog.refreshTable(self.name)
 
@@ -213,3 +239,8 @@ class Table:
             "spark.sql.hive.gatherFastStats": "false",
         }
         return scoped_settings(spark, _WRITE_SETTINGS | listing)
+
+
+def _parse_partition(folder_name: str) -> Partition:
+    text = folder_name.partition("=")[2]
+    return int(text) if text.lstrip("-").isdigit() else date.fromisoformat(text)

@@ -13,7 +13,7 @@ FIVE_MINUTES = timedelta(minutes=5)
 
 
 class StreamingJob(ABC):
-    """A stream applied to a warehouse batch by batch. Started again, it resumes where it stopped."""
+    """A stream applied to a warehouse batch by batch. Started again, it resumes where it was."""
 
     name: str
     output_mode = "append"

@@ -20,7 +20,7 @@ from skyledger.workspace import cached
 
 
 class RecurringIngest(StreamingJob):
-    """The five-minute job on a stream of responses: gate, upsert the raw table, update the marts."""
+    """The five-minute job on a stream of responses: gate, upsert and update the marts."""
 
     name = "recurring_ingest"
 
@@ -86,11 +86,13 @@ class CurrentConditions(StreamingJob):
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         judged = gate.judge_responses(arriving, gate.payload_schema("weather", "main", "wind"))
-        return observations_of(gate.accepted(judged), ["seq"]).select(*self._schema.names, "position")
+        observations = observations_of(gate.accepted(judged), ["seq"])
+        return observations.select(*self._schema.names, "position")
 
     def apply(self, batch: DataFrame) -> None:
         candidates = self.table.read().unionByName(batch, allowMissingColumns=True)
-        self.table.overwrite(latest_per_key(candidates, ["city_id"], ["datetime", "seq", "position"]))
+        newest = latest_per_key(candidates, ["city_id"], ["datetime", "seq", "position"])
+        self.table.overwrite(newest)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,6 +1,6 @@
 """Streams that watch the service: its failure rate in sliding windows, and outages per location."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +93,15 @@ class Outages(StreamingJob):
             struct_of(seq=BIGINT, location_id=BIGINT, polled_at=TIMESTAMP, status=INT)
         )
         self.table = warehouse.table("mart", self.name, "last_day", utc_date("last_failure"))
-        self.table.create_if_absent(self._outages_of(self.failures.read()).schema)
+        self.table.create_if_absent(
+            struct_of(
+                location_id=BIGINT,
+                first_failure=TIMESTAMP,
+                last_failure=TIMESTAMP,
+                failures=BIGINT,
+                rate_limited=BIGINT,
+            )
+        )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving.where(is_failed_poll()).select(self.failures.read().columns)
@@ -102,28 +110,30 @@ class Outages(StreamingJob):
         with cached(batch):
             self.failures.upsert(batch, ["seq"], ["seq"], version="seq")
             reach = F.timestamp_micros(F.unix_micros(F.min("polled_at")) - micros(self.max_gap))
-            self._form_again(checkpoint(batch.groupBy("location_id").agg(reach.alias("reach"))))
+            self._form_again(batch.groupBy("location_id").agg(reach.alias("since")))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _form_again(self, touched: DataFrame) -> None:
-        """Replace the outages of the `touched` locations that last until their `reach` or longer."""
-        first_day = touched.agg(utc_date(F.min("reach"))).first()[0]
+        """Replace those outages of the `touched` locations that end at or after their `since`."""
+        first_day = _first_day(touched)
         if first_day is None:
             return
         recent = self.table.read(since=first_day).join(touched, "location_id", "left")
-        is_affected = F.expr("(last_failure >= reach) IS TRUE")
-        starts = recent.where(is_affected).select("location_id", "first_failure")
-        since = checkpoint(touched.union(starts).groupBy("location_id").agg(F.min("reach").alias("since")))
+        is_affected = F.expr("(last_failure >= since) IS TRUE")
+
+        # An affected outage is formed again from its first failure, however long ago that was.
+        starts = touched.union(recent.where(is_affected).select("location_id", "first_failure"))
+        starts = checkpoint(starts.groupBy("location_id").agg(F.min("since").alias("since")))
+        failures = self.failures.read(since=_first_day(starts)).join(starts, "location_id")
+        formed = self._outages_of(failures.where("polled_at >= since"))
+        outages = checkpoint(recent.where(~is_affected).drop("since").unionByName(formed))
 
-        failures = self.failures.read(since=since.agg(utc_date(F.min("since"))).first()[0])
-        formed = self._outages_of(failures.join(since, "location_id").where("polled_at >= since"))
-        outages = checkpoint(recent.where(~is_affected).drop("reach").unionByName(formed))
         # An outage that grows moves to a later day and may leave its old day empty.
         days = {day for day in self.table.partitions() if day >= first_day}
         self.table.overwrite(outages)
-        self.table.empty_partitions(days - self.table.partitions_of(outages))
+        self.table.empty_partitions(days and days - self.table.partitions_of(outages))
 
     def _outages_of(self, failures: DataFrame) -> DataFrame:
         runs = collapse_runs(
@@ -141,3 +151,7 @@ class Outages(StreamingJob):
             "run_rows AS failures",
             "rate_limited",
         )
+
+
+def _first_day(locations: DataFrame) -> date | None:
+    return locations.agg(utc_date(F.min("since"))).first()[0]

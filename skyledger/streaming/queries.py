@@ -39,10 +39,10 @@ def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily mart after the last normalised row, with all corrections applied."""
     job = LiveDailyCity(Warehouse.scratch(spark))
-    rows, feed = export.handoff(spark, data_dir), f"{job.warehouse.root}/feed"
-    for delivery in deliveries(rows):
+    feed = f"{job.warehouse.root}/feed"
+    for delivery in deliveries(export.handoff(spark, data_dir)):
         delivery.write.mode("append").parquet(feed)
-        job.drain(stream_handoff(spark, feed, rows.schema))
+        job.drain(stream_handoff(spark, feed))
     return job.read()
 
 

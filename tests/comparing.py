@@ -46,7 +46,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
     order = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     columns = table.sort_by([(field.name, "ascending") for field in order]).columns
-    plain = (each.cast(pa.int64()) if pa.types.is_timestamp(each.type) else each for each in columns)
+    plain = (col.cast(pa.int64()) if pa.types.is_timestamp(col.type) else col for col in columns)
     return list(zip(*(column.to_pylist() for column in plain)))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from skyledger import schema
 from skyledger.schema import BIGINT, DOUBLE, INT, STRING, struct_of
-from tests.rows import HANDOFF_SCHEMA, observation, payload, response, utc
+from tests.rows import observation, payload, response, utc
 
 _ARCHIVE_SCHEMA = struct_of(
     seq=BIGINT,
@@ -35,10 +35,14 @@ _ARCHIVE_SCHEMA = struct_of(
     name=STRING,
     cod=INT,
 )
+_HANDOFF_SCHEMA = struct_of(
+    **{each.name: each.dataType for each in schema.HANDOFF_SCHEMA if each.name != "grnd_level"},
+    rain_1h=DOUBLE,
+)
 _SCHEMAS = {
     "weather_observations": schema.RAW_SCHEMA,
     "api_responses": schema.RESPONSE_SCHEMA,
-    "handoff_rows": HANDOFF_SCHEMA,
+    "handoff_rows": _HANDOFF_SCHEMA,
     "payload_archive": _ARCHIVE_SCHEMA,
     "saved_documents": schema.DOCUMENT_SCHEMA,
     "locations": schema.LOCATION_SCHEMA,
@@ -131,7 +135,7 @@ def _observations(dice: random.Random) -> list[dict]:
     rows = {}
 
     def add(city: int, at: datetime, **changes) -> None:
-        late = dice.choice([timedelta(0), timedelta(minutes=7), timedelta(hours=5), timedelta(days=30)])
+        late = timedelta(minutes=dice.choice([0, 7, 5 * 60, 30 * 24 * 60]))
         rows[city, at] = {
             **observation(city, at.replace(tzinfo=None).isoformat(), **_measures(dice)),
             "city_name": dice.choice(_NAMES) if city in (1, 2) else f"Cidade {city}",
@@ -173,7 +177,8 @@ def _payload(dice: random.Random, keys: list) -> dict:
     )
     flaws = [
         *({"weather": each} for each in ([], None, {"id": 1}, [{"main": 5}, {"main": "Fog"}])),
-        *({"wind": "calm"}, {"rain": {"1h": 0.3}}, {"cod": "200"}, {"timezone": 2**40}, {"base": 1}),
+        *({"wind": "calm"}, {"rain": {"1h": 0.3}}, {"cod": "200"}),
+        *({"timezone": 2**40}, {"base": 1}),
         *({"id": None}, {"name": 12}, {"name": "12"}, {"dt": 10**15}, {"id": 1.5}),
     ]
     return {**item, **dice.choice(flaws + [{}] * len(flaws))}

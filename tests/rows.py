@@ -10,29 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from skyledger.schema import (
-    BIGINT,
-    DOUBLE,
-    OBSERVATION_SCHEMA,
-    RAW_SCHEMA,
-    RESPONSE_SCHEMA,
-    struct_of,
-)
+from skyledger.schema import HANDOFF_SCHEMA, RAW_SCHEMA, RESPONSE_SCHEMA
 from skyledger.sources.table import Table
 
-_SENT_AS_DOUBLE = ("pressure", "humidity", "sea_level", "clouds", "visibility")
-
-HANDOFF_SCHEMA = struct_of(
-    seq=BIGINT,
-    batch_id=BIGINT,
-    **{
-        field.name: DOUBLE if field.name in _SENT_AS_DOUBLE else field.dataType
-        for field in OBSERVATION_SCHEMA
-        if field.name != "grnd_level"
-    },
-    rain_1h=DOUBLE,
-)
-
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -63,7 +43,7 @@ def payload(city: int = 1001, at: str = "2026-02-15 12:00", temp=28.125, **chang
 
 def response(seq: int, body, status: int | None = 200, at="2026-02-15 12:01", location=1) -> dict:
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"seq": seq, "location_id": location, "polled_at": utc(at), "status": status, "body": text}
+    return dict(zip(RESPONSE_SCHEMA.names, (seq, location, utc(at), status, text)))
 
 
 def observation(city: int, at: str, **changes) -> dict:

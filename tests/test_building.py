@@ -73,7 +73,8 @@ def test_following_changes_takes_late_rows_and_corrections(spark, built):
     for run_at in (SECOND, THIRD):
         build(built, run_at, follow_changes=True)
         assert load_times(built) == [(1, FIRST), *((city, SECOND) for city in range(2, 6))]
-    assert values(spark.table(built.daily_view).where("id_cidade = 2"), "media_temperatura") == [2.0]
+    corrected = spark.table(built.daily_view).where("id_cidade = 2")
+    assert values(corrected, "media_temperatura") == [2.0]
 
 
 def test_an_outdated_table_rebuilds_all_models_unless_the_fallback_is_off(built):

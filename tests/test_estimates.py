@@ -25,7 +25,7 @@ HELD_OUT = "datetime >= TIMESTAMPTZ '2019-03-05 00:00:00+00'"
 def altered_export(spark, sample_dir, folder, since, **changes):
     """The sample with some columns replaced in all readings from `since` on."""
     is_late = F.col("datetime") >= since
-    replaced = {name: F.when(is_late, value).otherwise(F.col(name)) for name, value in changes.items()}
+    replaced = {name: F.when(is_late, new).otherwise(F.col(name)) for name, new in changes.items()}
     raw = export.observations(spark, sample_dir).withColumns(replaced)
     raw.write.parquet(str(folder / "weather_observations.parquet"))
     return str(folder)
@@ -88,7 +88,8 @@ def test_climate_clusters_are_tight_and_repeatable(spark, sample_dir):
     assert_matches_sql(clustered.drop("cluster"), means, sample_dir)
 
     rows = np.array(values(clustered))
-    points, labels = (rows[:, 1:4] - rows[:, 1:4].mean(0)) / rows[:, 1:4].std(0), rows[:, 4].astype(int)
+    climates, labels = rows[:, 1:4], rows[:, 4].astype(int)
+    points = (climates - climates.mean(0)) / climates.std(0)
     assert set(labels) == set(range(5))
     centres = np.array([points[labels == label].mean(0) for label in range(5)])
     assert ((points - centres[labels]) ** 2).sum() <= 0.6 * (points**2).sum()
@@ -102,7 +103,8 @@ def test_climate_clusters_are_tight_and_repeatable(spark, sample_dir):
 
 def test_equal_climates_share_a_cluster_when_there_are_few(spark):
     columns = "city_id INT, mean_temperature DOUBLE, mean_humidity DOUBLE, mean_wind_speed DOUBLE"
-    climates = frame(spark, [(1, 5.0, 50.0, 0.1), (2, 5.0, 50.0, 0.1), (3, 9.0, 50.0, 0.1)], columns)
+    rows = [(1, 5.0, 50.0, 0.1), (2, 5.0, 50.0, 0.1), (3, 9.0, 50.0, 0.1)]
+    climates = frame(spark, rows, columns)
     label = dict(values(climate.cluster_cities(climates), "city_id", "cluster"))
     assert label[1] == label[2] != label[3]
 
@@ -145,16 +147,18 @@ def test_forecast_beats_repeating_the_day_before_without_seeing_the_future(
 
     altered = altered_export(spark, sample_dir, tmp_path, utc("2019-03-05 03:00"), temperature=0.0)
     both = [forecasts, queries.forecast_next_day_temperature(spark, altered)]
-    assert_same_table(*(each.where("local_day = '2019-03-05'").drop("actual").toArrow() for each in both))
+    first_days = (each.where("local_day = '2019-03-05'").drop("actual") for each in both)
+    assert_same_table(*(each.toArrow() for each in first_days))
 
 
 def test_rain_is_predicted_well_without_seeing_the_future(spark, sample_dir, tmp_path):
     predictions = queries.predict_rain_soon(spark, sample_dir)
     outcomes = f"""
-        SELECT city_id, datetime, bool_or(weather_main IN ('Rain', 'Drizzle', 'Thunderstorm')) OVER (
-            PARTITION BY city_id ORDER BY epoch_us(datetime)
-            RANGE BETWEEN 1 FOLLOWING AND 10800000000 FOLLOWING
-        ) AS rained
+        SELECT city_id, datetime,
+            bool_or(weather_main IN ('Rain', 'Drizzle', 'Thunderstorm')) OVER (
+                PARTITION BY city_id ORDER BY epoch_us(datetime)
+                RANGE BETWEEN 1 FOLLOWING AND 10800000000 FOLLOWING
+            ) AS rained
         FROM weather_observations QUALIFY rained IS NOT NULL AND {HELD_OUT}"""
     assert_matches_sql(predictions.drop("probability"), outcomes, sample_dir)
 

@@ -96,16 +96,18 @@ ITEM = struct_of(
 
 # Made up and partly broken on purpose.
 ODD_TEXTS = [
-    *('{"id":1,"id":2}', '{"id":1,"id":"x"}', '{"name":5,"name":"a"}', '{"main":{"temp":1,"temp":2}}'),
+    *('{"id":1,"id":2}', '{"id":1,"id":"x"}', '{"name":5,"name":"a"}'),
+    *('{"main":{"temp":1,"temp":2}}', '{"main":{"temp":1},"main":{}}'),
     *('{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '[{"id":1}],[{"id":2}]', '{"id":1}}'),
     *('{"id":1,}', '[{"id":1},]', "{'id':1}", '{"id":01}', '{"main":{"temp":NaN}}', '{"x":"a\tb"}'),
     *('{"name":"a\\q,"id":1}', '{"main":{"temp":1e999}}', '{"id":99999999999999999999}'),
     *('{"name":"S\\u00e3o \\ud83c\\udf27"}', '{"name":"true"}', '{"name":true}', '{"name":"[1"}'),
-    *('{"weather":[{"id":3},5]}', '{"weather":[{"id":4294967296}]}', '\n [ {"id":1} ]\n', "﻿{}"),
+    *('{"weather":[{"id":3},5]}', '{"weather":[{"id":4294967296}]}'),
+    *('\n [ {"id":1} ]\n', "\ufeff{}"),
 ]
 
 json_values = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text("a1 \"é", max_size=3),
+    st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text('a1 "é', max_size=3),
     lambda inner: st.lists(inner, max_size=3)
     | st.dictionaries(st.sampled_from(["id", "name", "main", "temp", "weather"]), inner),
 )
@@ -146,7 +148,8 @@ def test_odd_json_is_parsed_like_python_does(spark):
 @given(documents=st.lists(json_values, min_size=40))
 def test_any_json_and_its_every_beginning_is_parsed_like_python_does(spark, documents):
     texts = [json.dumps(document) for document in documents]
-    assert_parsed_like_python(spark, [text[: end + 1] for text in texts for end in range(len(text))])
+    beginnings = [text[: end + 1] for text in texts for end in range(len(text))]
+    assert_parsed_like_python(spark, beginnings)
 
 
 def test_empty_documents(spark):

@@ -90,7 +90,8 @@ def test_replay_does_not_depend_on_how_responses_were_delivered(spark, warehouse
 
 
 def test_missing_optional_fields_are_null_unless_the_transform_is_strict(spark, warehouse):
-    delivery = warehouse.landing.land(response_frame(spark, response(1, payload(weather=[], sys={}))))
+    responses = response_frame(spark, response(1, payload(weather=[], sys={})))
+    delivery = warehouse.landing.land(responses)
     handoff = read_handoff(spark, transform(warehouse, delivery))
     assert values(handoff, "city_id", "weather_main", "sunrise") == [(1001, None, None)]
     with pytest.raises(ConstraintError, match="sys.sunrise.*weather"):

@@ -20,6 +20,7 @@ REPORTS = {
     payloads.gate_responses: payloads_sql.RESPONSE_VERDICTS,
     payloads.transform_responses: payloads_sql.RESPONSE_OBSERVATIONS,
     payloads.transform_saved_files: payloads_sql.SAVED_FILE_OBSERVATIONS,
+    payloads.normalize_archive: payloads_sql.ARCHIVE_OBSERVATIONS,
     payloads.flatten_payloads: payloads_sql.FLAT_PAYLOADS,
     payloads.preview_payloads: payloads_sql.FIRST_FLAT_PAYLOADS,
     payloads.strict_payload_check: payloads_sql.MISSING_FIELDS,
@@ -80,7 +81,7 @@ JOBS = {
     plans.refresh_changed_rows: plans_sql.READINGS_AFTER_CHANGES,
     plans.refresh_touched_days: plans_sql.DAILY_AFTER_LOAD,
     plans.backfill_from_archive: plans_sql.READINGS_AFTER_BACKFILL,
-    plans.publish_to_database: plans_sql.PUBLISHED_DAILY,
+    plans.publish_to_database: models_sql.DAILY_CITY,
     streaming.stream_daily_city: streaming_sql.LIVE_DAILY_CITY,
     streaming.stream_current_conditions: streaming_sql.LIVE_CURRENT_CONDITIONS,
     streaming.stream_poll_error_windows: streaming_sql.POLL_ERROR_WINDOWS,

@@ -72,9 +72,8 @@ def test_running_folds(spark, points, width):
 
 @given(points=series, width=st.sampled_from([7, 1, 1000]))
 def test_runs(spark, points, width):
-    result = collapse_runs(
-        series_frame(spark, points), ["k"], "at", time_slice("at", width * MINUTE), ["v"], 4 * MINUTE
-    )
+    slices = time_slice("at", width * MINUTE)
+    result = collapse_runs(series_frame(spark, points), ["k"], "at", slices, ["v"], 4 * MINUTE)
     runs = []
     for (key, minute), value in sorted(points.items()):
         if runs and (runs[-1][0], runs[-1][3]) == (key, value) and at(minute - 4) <= runs[-1][2]:
@@ -91,7 +90,8 @@ def test_trailing_folds(spark, points, slices):
     expected = []
     for key, minute in sorted(points):
         recent = values_between(points, key, minute - 11, minute)
-        expected.append((key, at(minute), *((sum(recent), max(recent)) if recent else (None, None))))
+        total = sum(recent) if recent else None
+        expected.append((key, at(minute), total, max(recent, default=None)))
     assert values(result, "k", "at", "total", "greatest") == expected
 
 
@@ -185,7 +185,7 @@ def test_distance_join_at_the_equator_a_pole_and_the_180th_meridian(spark):
     places = [
         *((dice.uniform(-0.5, 0.5), dice.uniform(-0.5, 0.5)) for _ in range(60)),
         *((dice.uniform(89.6, 90), dice.uniform(-180, 180)) for _ in range(60)),
-        *((dice.uniform(-17, -16), dice.choice([-1, 1]) * dice.uniform(179.6, 180)) for _ in range(60)),
+        *((dice.uniform(-17, -16), side * dice.uniform(179.6, 180)) for side in [-1, 1] * 30),
     ]
     numbered = [(number, *place) for number, place in enumerate(places)]
     points = frame(spark, numbered, "point INT, latitude DOUBLE, longitude DOUBLE")

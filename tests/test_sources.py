@@ -89,8 +89,10 @@ def test_landed_polls_are_asked_once_and_numbered_in_order(spark, tmp_path):
         return 200, "{}"
 
     rows = [(number, "same text", None, None, True) for number in range(20)]
-    rows += [(20, None, None, None, True), (21, "a", None, None, False), (22, "a", None, None, None)]
-    locations, service = frame(spark, rows, LOCATION_SCHEMA), WeatherService(ENDPOINT, KEY, transport)
+    for number, text, active in [(20, None, True), (21, "a", False), (22, "a", None)]:
+        rows.append((number, text, None, None, active))
+    locations = frame(spark, rows, LOCATION_SCHEMA)
+    service = WeatherService(ENDPOINT, KEY, transport)
     landing = LandingFolder(spark, str(tmp_path / "landing"))
     first, second = (landing.read(landing.land(poll(locations, service, 3))) for _ in range(2))
 
@@ -101,8 +103,9 @@ def test_landed_polls_are_asked_once_and_numbered_in_order(spark, tmp_path):
 
 
 def test_landing_keeps_bodies_and_microseconds(spark, tmp_path):
-    bodies = [None, "", " ", 'a\r\n"b"\\\x00 🌧', "x" * 200_000]
-    rows = [response(seq, body, None, "1500-03-01 00:00:00.000001") for seq, body in enumerate(bodies)]
+    bodies = [None, "", " ", 'a\r\n"b"\\\x00\u2028🌧', "x" * 200_000]
+    at = "1500-03-01 00:00:00.000001"
+    rows = [response(seq, body, None, at) for seq, body in enumerate(bodies)]
     responses, landing = response_frame(spark, *rows), LandingFolder(spark, str(tmp_path))
     landing.land(responses)
     assert values(landing.read(), *RESPONSE_SCHEMA.names) == values(responses)

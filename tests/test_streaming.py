@@ -6,13 +6,14 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skyledger.schema import HANDOFF_SCHEMA
 from skyledger.sources.handoff import stream_handoff
 from skyledger.streaming import duckdb_sql
 from skyledger.streaming.observations import CurrentConditions, LiveDailyCity, RecurringIngest
 from skyledger.streaming.polls import Outages, PollErrorWindows
 from tests import odd_export
 from tests.comparing import assert_matches_sql
-from tests.rows import HANDOFF_SCHEMA, frame, payload, response, response_frame, utc, values
+from tests.rows import frame, payload, response, response_frame, utc, values
 
 
 def shuffled_and_overlapping(table):

@@ -1,7 +1,5 @@
 """Keyed writes to a partitioned table touch no more files than they must."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,13 +18,16 @@ def table(spark, warehouse):
     return table
 
 
-def test_upsert_rewrites_only_partitions_with_an_update(spark, table):
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_upsert_rewrites_only_partitions_with_an_update(spark, table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("skyledger.sources.table.MAX_BROADCAST_ROWS", broadcast_limit)
     before = files_by_partition(table)
     batch = frame(spark, [(0, 1, "lost"), (0, 2, None), (11, 1, "new"), (30, 1, "new")], COLUMNS)
     written = table.upsert(batch, ["k"], ["seq"])
 
     assert values(written, "k") == [0, 11, 30]
-    assert dict(values(table.read(), "k", "v")) == {0: None, 10: "old", 11: "new", 20: "old", 30: "new"}
+    stored = dict(values(table.read(), "k", "v"))
+    assert stored == {0: None, 10: "old", 11: "new", 20: "old", 30: "new"}
     after = files_by_partition(table)
     assert before["0"].isdisjoint(after["0"])
     assert before["1"] < after["1"]
@@ -63,7 +64,7 @@ def test_a_partition_written_but_never_registered_is_not_doubled(spark, table):
 
 def fragment(spark, table):
     rows = spark.range(4000, numPartitions=8).selectExpr("1 AS k", "int(id) AS seq", "'x' AS v")
-    replace(table, rebalance=False).append(rows)
+    table.append(rows, gather=False)
 
 
 def test_compaction_merges_fragmented_partitions_and_leaves_the_others(spark, table):
