@@ -23,7 +23,7 @@ from skyledger.operators.merge import IS_UPDATE, replace_by_key, resolve_upsert
 from skyledger.operators.ranking import latest_per_key
 from skyledger.operators.skew import MAX_BROADCAST_ROWS
 from skyledger.session import cores, scoped_settings
-from skyledger.sources.folders import any_path_matches, mean_file_bytes
+from skyledger.sources.folders import any_path_matches, make_folder, mean_file_bytes
 from skyledger.workspace import checkpoint
 
 Partition = date | int
@@ -224,6 +224,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _register(self, schema: StructType) -> None:
+        make_folder(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({column_list(schema)}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') "

@@ -11,7 +11,7 @@ from skyledger.operators.sequences import Fold, collapse_runs, time_slice
 from skyledger.payloads.gate import is_failed_poll
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schema import BIGINT, DOUBLE, INT, TIMESTAMP, struct_of
-from skyledger.session import scoped_settings
+from skyledger.session import scoped_settings, shuffle_partitions
 from skyledger.streaming.job import FIVE_MINUTES, StreamingJob
 from skyledger.workspace import cached, checkpoint
 
@@ -28,15 +28,22 @@ class PollErrorWindows(StreamingJob):
 
     Spark's state holds the counts and, to recognise a repeat however late it comes, one key per
     response; it is kept in RocksDB rather than on the heap. Give `lateness` to bound that state,
-    at the price of ignoring responses that come later than that.
+    at the price of ignoring responses that come later than that. `state_partitions` is fixed by the
+    first start and costs a commit each in every batch; by default it is the shuffle partitions.
     """
 
     name = "poll_error_windows"
     output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse, lateness: timedelta | None = None):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        lateness: timedelta | None = None,
+        state_partitions: int | None = None,
+    ):
         super().__init__(warehouse)
         self.lateness = lateness
+        self.state_partitions = state_partitions or shuffle_partitions(warehouse.spark)
         self.table = warehouse.table("mart", self.name, "utc_day", utc_date("window_start"))
         self.table.create_if_absent(
             struct_of(
@@ -72,7 +79,8 @@ class PollErrorWindows(StreamingJob):
         return self.table.read()
 
     def start(self, arriving: DataFrame, every: timedelta | None = FIVE_MINUTES) -> StreamingQuery:
-        with scoped_settings(arriving.sparkSession, _STATE_ON_DISK):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with scoped_settings(arriving.sparkSession, _STATE_ON_DISK | partitions):
             return super().start(arriving, every)
 
 

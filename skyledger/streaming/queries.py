@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.plans.scratch import imported_warehouse
 from skyledger.plans.warehouse import Warehouse
 from skyledger.rehearsal import deliveries
+from skyledger.session import cores
 from skyledger.sources import export
 from skyledger.sources.handoff import stream_handoff
 from skyledger.streaming.job import StreamingJob
@@ -28,7 +29,8 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_poll_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's failure rate in sliding one-hour windows, after the last response."""
-    return _stream_responses(PollErrorWindows(Warehouse.scratch(spark)), data_dir)
+    job = PollErrorWindows(Warehouse.scratch(spark), state_partitions=cores(spark))
+    return _stream_responses(job, data_dir)
 
 
 def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
