@@ -51,7 +51,7 @@ def rain_systems(raw: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> Da
     A cell is one UTC hour of one square of the map; nothing wraps at the 180th meridian. A system
     is named by its least cell.
     """
-    visits = (
+    visits = checkpoint(
         raw.where(is_wet() & F.expr("latitude IS NOT NULL AND longitude IS NOT NULL"))
         .groupBy(
             slot_number("datetime", HOUR).alias("hour"),

@@ -14,6 +14,7 @@ from skyledger.operators.sequences import (
     with_running,
     with_trailing,
 )
+from skyledger.workspace import checkpoint
 
 # Cities report at least this often, so a longer silence is an outage and is not bridged.
 MAX_GAP = timedelta(hours=6)
@@ -124,7 +125,7 @@ def city_name_history(raw: DataFrame) -> DataFrame:
         raw, _CITY, "datetime", time_slice("datetime"), same=["city_name", "country"]
     )
     linked = with_running(
-        versions,
+        checkpoint(versions),
         _CITY,
         "run_start",
         time_slice("run_start"),

@@ -53,7 +53,7 @@ def make_parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, metavar="N")
 
     add("import", commands.import_raw, _warehouse).add_argument("path", help="Parquet raw rows")
-    backfill = add("backfill", commands.backfill, _warehouse, _source_name)
+    backfill = add("backfill", commands.backfill, _warehouse, _source_name, _follow_changes)
     backfill.add_argument("path", help="Parquet payloads")
     add("replay", commands.replay, _warehouse)
     add("compact", commands.compact, _warehouse)

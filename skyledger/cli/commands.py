@@ -129,9 +129,10 @@ def import_raw(spark: SparkSession, options: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
-    """Load archived payloads and rebuild the days that they fall in."""
-    archive = spark.read.parquet(options.path)
-    backfill_job.backfill(_warehouse(spark, options), archive, utc_now(), options.source_name)
+    """Bring the models up to date, then load archived payloads and rebuild their days."""
+    warehouse, archive = _warehouse(spark, options), spark.read.parquet(options.path)
+    build_job.build(warehouse, utc_now(), follow_changes=options.follow_changes)
+    backfill_job.backfill(warehouse, archive, utc_now(), options.source_name)
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:

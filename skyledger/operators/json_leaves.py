@@ -18,9 +18,10 @@ from skyledger.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_JSON_TYPES = {list: "array", bool: "boolean", float: "number", str: "string", type(None): "null"}
+_JSON_TYPES = {list: "array", bool: "boolean", int: "number", float: "number", str: "string"}
 
-Shape = tuple[tuple[str, type], ...]
+# An object's names, the types of its values, and the shapes of those values that are objects.
+Shape = tuple[tuple[str, ...], tuple[type, ...], tuple["Shape", ...]]
 
 
 def count_leaves(documents: DataFrame, text: str, group: str, seen_at: str) -> DataFrame:
@@ -76,12 +77,12 @@ def _tally(documents: Iterable[tuple[str | None, object, int]]) -> list[tuple]:
 
 
 def _shapes(document: str | None) -> list[Shape]:
-    """The leaves of each object in a document; none if the document does not count."""
+    """The shape of each object in a document; none if the document does not count."""
     try:
-        value = json.loads(document or "", parse_int=float, parse_constant=_refuse_constant)
+        value = json.loads(document or "", parse_constant=_refuse_constant)
         items = value if isinstance(value, list) else [value] if value else []
         if all(isinstance(item, dict) for item in items):
-            return [tuple(_leaves(item, "", [])) for item in items]
+            return [_shape_of(item) for item in items]
     except (ValueError, RecursionError):
         pass
     return []
@@ -91,21 +92,30 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _leaves(item: dict, prefix: str, found: list) -> list[tuple[str, type]]:
-    for name, value in item.items():
-        if type(value) is dict:
-            _leaves(value, f"{prefix}{name}.", found)
+def _shape_of(item: dict) -> Shape:
+    types = tuple(map(type, item.values()))
+    if dict not in types:
+        return tuple(item), types, ()
+    inner = [_shape_of(value) for value in item.values() if type(value) is dict]
+    return tuple(item), types, tuple(inner)
+
+
+def _leaves(shape: Shape, prefix: str = "") -> Iterator[tuple[str, str]]:
+    names, types, inner = shape
+    inner = iter(inner)
+    for name, kind in zip(names, types):
+        if kind is dict:
+            yield from _leaves(next(inner), f"{prefix}{name}.")
         else:
-            found.append((prefix + name, type(value)))
-    return found
+            yield prefix + name, _JSON_TYPES.get(kind, "null")
 
 
 def _facts(shape: Shape) -> set[tuple[str | None, str]]:
     facts = {(None, "object")}
-    for path, kind in shape:
+    for path, json_type in _leaves(shape):
         # JSON can spell half of a surrogate pair, which UTF-8 cannot.
         path = path.encode("utf-8", "replace").decode("utf-8")
-        facts |= {(path, _JSON_TYPES[kind]), (path, "any")}
-        if _JSON_TYPES[kind] != "null":
+        facts |= {(path, json_type), (path, "any")}
+        if json_type != "null":
             facts.add((path, "non_null"))
     return facts

@@ -48,7 +48,8 @@ def resolve_upsert(
     """
     compared = [*keep, version] if version else keep
     known = stored.select(*keys, F.struct(F.lit(True), *compared).alias("_stored"))
-    joined = incoming.join(known, list(keys), "left")
+    # Key columns compress so well that Spark would take many stored rows for few and broadcast.
+    joined = incoming.join(known.hint("merge"), list(keys), "left")
     before = F.col("_stored")
     if version:
         joined = joined.where(F.coalesce(F.col(version) > before[version], F.lit(True)))

@@ -56,14 +56,17 @@ def quantile_slice(rows: DataFrame, number: str, slices: int | None = None) -> C
     slices = slices or min(4 * shuffle_partitions(rows.sparkSession), 1024)
     shares = [step / slices for step in range(1, slices)]
     cuts = sorted({int(cut) for cut in rows.approxQuantile(number, shares, 0.25 / slices)})
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"IF({number} <= {cuts[middle]}, {search(low, middle)}, {search(middle + 1, high)})"
-
-    return F.expr(search(0, len(cuts)))
+    # A binary search as a loop. Unrolled into branches it would be too large for the JIT compiler.
+    steps = [2**power for power in reversed(range(slices.bit_length()))]
+    return F.expr(
+        f"""aggregate(
+            array({", ".join(map(str, steps))}), 0,
+            (below, step) -> IF(
+                {number} > get(array({", ".join(map(str, cuts))}), below + step - 1),
+                below + step, below
+            )
+        )"""
+    )
 
 
 def with_running(
@@ -76,8 +79,8 @@ def with_running(
 ) -> DataFrame:
     """Add folds over all of a key's rows `before` or `after` each row, the row itself excluded.
 
-    `order` must be unique within a key. The greatest `struct(order, ...)` before a row is its
-    previous row, and with a condition on the value this is an as-of lookup.
+    Rows with an equal `order` follow each other in no fixed way. The greatest `struct(order, ...)`
+    before a row is its previous row, and with a condition on the value this is an as-of lookup.
     """
     folds = [(name, fold, F.asc_nulls_first) for name, fold in (before or {}).items()]
     folds += [(name, fold, F.desc_nulls_first) for name, fold in (after or {}).items()]

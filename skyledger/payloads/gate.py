@@ -27,7 +27,7 @@ def is_failed_poll() -> Column:
     return F.expr("status IS DISTINCT FROM 200")
 
 
-def judge_responses(responses: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
+def with_verdicts(responses: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
     """Add the parsed `payloads` and a `verdict`, the first of these that applies.
 
     - `http_error`: the poll failed, whatever the body holds.
@@ -38,15 +38,15 @@ def judge_responses(responses: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -
 
     `payloads` is null for the first three.
     """
-    return _judge(responses, "body", is_failed_poll(), schema)
+    return _decide(responses, "body", is_failed_poll(), schema)
 
 
-def judge_documents(documents: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
-    """The same as `judge_responses` for the `content` of saved files, which have no status."""
-    return _judge(documents, "content", F.lit(False), schema)
+def with_document_verdicts(documents: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
+    """The same as `with_verdicts` for the `content` of saved files, which have no status."""
+    return _decide(documents, "content", F.lit(False), schema)
 
 
-def _judge(rows: DataFrame, text: str, has_failed: Column, schema: StructType) -> DataFrame:
+def _decide(rows: DataFrame, text: str, has_failed: Column, schema: StructType) -> DataFrame:
     is_empty = is_empty_document(text)
     parsed = F.when(~(has_failed | is_empty), parse_objects(text, schema))
     verdict = (
@@ -60,23 +60,23 @@ def _judge(rows: DataFrame, text: str, has_failed: Column, schema: StructType) -
     return rows.withColumn("payloads", F.explode(F.array(parsed))).withColumn("verdict", verdict)
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The judged responses that may be loaded."""
-    return judged.where("verdict = 'accepted'")
+def accepted(gated: DataFrame) -> DataFrame:
+    """The gated responses that may be loaded."""
+    return gated.where("verdict = 'accepted'")
 
 
-def without_accepted_bodies(judged: DataFrame) -> DataFrame:
+def without_accepted_bodies(gated: DataFrame) -> DataFrame:
     """Let go of the bodies that have done their duty, before a cache or a shuffle."""
-    return judged.withColumn("body", F.expr("IF(verdict = 'accepted', NULL, body)"))
+    return gated.withColumn("body", F.expr("IF(verdict = 'accepted', NULL, body)"))
 
 
-def quarantine_rejected(judged: DataFrame, quarantine: Quarantine) -> None:
+def quarantine_rejected(gated: DataFrame, quarantine: Quarantine) -> None:
     """Set rejected responses aside, with their verdict and body, under `responses`."""
-    rejected = judged.where("verdict != 'accepted'")
+    rejected = gated.where("verdict != 'accepted'")
     quarantine.add("responses", rejected.select(*RESPONSE_SCHEMA.names, "verdict"))
 
 
 def verdicts(responses: DataFrame) -> DataFrame:
     """Each response once, with its verdict, its number of payloads and, if rejected, its body."""
-    judged = without_accepted_bodies(judge_responses(responses, payload_schema()))
-    return judged.withColumn("payloads", F.expr("coalesce(array_size(payloads), 0)")).distinct()
+    gated = without_accepted_bodies(with_verdicts(responses, payload_schema()))
+    return gated.withColumn("payloads", F.expr("coalesce(array_size(payloads), 0)")).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.errors import ConstraintError
 from skyledger.operators.conform import conform
-from skyledger.operators.reshape import first_element, flatten, rename_columns
+from skyledger.operators.reshape import drop_columns, first_element, flatten, rename_columns
 from skyledger.payloads.gate import REQUIRED_FIELDS
 from skyledger.schema import OBSERVATION_SCHEMA, RAW_COLUMNS
 
@@ -28,13 +28,15 @@ def normalize(payloads: DataFrame, keep: Sequence[str] = (), strict: bool = Fals
         _refuse_incomplete(payloads)
     if "weather" in payloads.columns:
         payloads = first_element(payloads, "weather")
-    renamed = rename_columns(flatten(payloads), _COLUMN_OF_PATH)
+    flat = flatten(payloads)
+    unmapped = [name for name in flat.columns if name not in _COLUMN_OF_PATH and name not in keep]
+    renamed = rename_columns(drop_columns(flat, unmapped), _COLUMN_OF_PATH)
     return conform(renamed, OBSERVATION_SCHEMA, keep)
 
 
-def observations_of(judged: DataFrame, keep: Sequence[str], strict: bool = False) -> DataFrame:
-    """Normalise the `payloads` of judged rows. `position` counts a row's payloads from 0."""
-    listed = judged.select(*keep, F.posexplode("payloads").alias("position", "payload"))
+def observations_of(gated: DataFrame, keep: Sequence[str], strict: bool = False) -> DataFrame:
+    """Normalise the `payloads` of gated rows. `position` counts a row's payloads from 0."""
+    listed = gated.select(*keep, F.posexplode("payloads").alias("position", "payload"))
     return normalize(listed.select(*keep, "position", "payload.*"), [*keep, "position"], strict)
 
 

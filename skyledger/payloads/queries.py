@@ -23,8 +23,8 @@ def gate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every payload, incomplete ones too, to a hand-off as a flat row and read it back."""
-    judged = gate.judge_responses(export.responses(spark, data_dir).distinct())
-    path = write_handoff(observations_of(judged, ["seq"]), scratch_path(spark, "transform"))
+    gated = gate.with_verdicts(export.responses(spark, data_dir).distinct())
+    path = write_handoff(observations_of(gated, ["seq"]), scratch_path(spark, "transform"))
     return read_handoff(spark, path)
 
 

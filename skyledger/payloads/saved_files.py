@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.payloads.gate import judge_documents
+from skyledger.payloads.gate import with_document_verdicts
 from skyledger.payloads.normalize import observations_of
 from skyledger.sources.documents import read_documents
 from skyledger.sources.quarantine import Quarantine
@@ -17,6 +17,6 @@ def normalize_folder(
     Files that give no payload are listed in the quarantine under `documents`, with the reason. A
     missing folder is an error. Opening many small files is the costly part, so it is done once.
     """
-    judged = checkpoint(judge_documents(read_documents(spark, folder)).drop("content"))
-    quarantine.add("documents", judged.where("payloads IS NULL").select("file_name", "verdict"))
-    return observations_of(judged, ["file_id"], strict)
+    gated = checkpoint(with_document_verdicts(read_documents(spark, folder)).drop("content"))
+    quarantine.add("documents", gated.where("payloads IS NULL").select("file_name", "verdict"))
+    return observations_of(gated, ["file_id"], strict)

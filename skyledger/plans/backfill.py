@@ -17,7 +17,8 @@ def backfill(
     """Upsert nested payloads, ordered by `seq`, and rebuild just the local days that they fall in.
 
     Payloads without an id, name or time go to the quarantine under `payloads`, one by one.
-    Returns the rebuilt days.
+    Returns the rebuilt days. Build first if a load is still waiting for its build: the rebuilt
+    days carry the newest stamps, and a later build would take all before them as done.
     """
     rows = normalize(archive, keep=["seq"])
     warehouse.quarantine.add("payloads", rows.where(IS_INCOMPLETE))

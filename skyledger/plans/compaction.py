@@ -1,7 +1,9 @@
 """Compaction: merge the small files that frequent appends leave behind, without changing a row."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,11 +78,18 @@ def compact_raw(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) ->
 def _dealt_to_files(
     table: Table, wanted: Mapping[Partition, int], spread_by: Sequence[str], tasks: int
 ) -> DataFrame:
-    """The partitions' rows, dealt so that each lies in as many tasks as it should have files."""
-    placements, files = [], 0
-    for partition, count in sorted(wanted.items()):
-        placements.append(f"'{partition}', struct({files} AS first, {count} AS count)")
-        files += count
-    place = F.expr(f"map({', '.join(placements)})")[table.partition_of.cast("string")]
-    file_number = place["first"] + F.pmod(F.hash(*spread_by), place["count"])
-    return table.read(wanted).repartitionById(tasks, file_number)
+    """The partitions' rows, dealt so that each lies in as many tasks as it should have files.
+
+    The plan that is broadcast has one row per partition.
+    """
+    plan = pa.table(
+        {
+            "_partition": list(wanted),
+            "_files": list(wanted.values()),
+            "_last_file": list(accumulate(wanted.values())),
+        }
+    )
+    rows = table.read(wanted).withColumn("_partition", table.partition_of)
+    planned = rows.join(F.broadcast(table.spark.createDataFrame(plan)), "_partition")
+    file_number = F.col("_last_file") - F.pmod(F.hash(*spread_by), "_files")
+    return planned.repartitionById(tasks, file_number.cast("int")).drop(*plan.column_names)

@@ -61,6 +61,6 @@ def _gated_observations(
     warehouse: Warehouse, responses: DataFrame, strict: bool = False
 ) -> Iterator[DataFrame]:
     """The rows of the accepted responses, from the same parse that quarantined the others."""
-    with cached(gate.without_accepted_bodies(gate.judge_responses(responses))) as judged:
-        gate.quarantine_rejected(judged, warehouse.quarantine)
-        yield observations_of(gate.accepted(judged), ["seq", "polled_at"], strict)
+    with cached(gate.without_accepted_bodies(gate.with_verdicts(responses))) as gated:
+        gate.quarantine_rejected(gated, warehouse.quarantine)
+        yield observations_of(gate.accepted(gated), ["seq", "polled_at"], strict)

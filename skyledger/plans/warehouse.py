@@ -10,10 +10,10 @@ from skyledger.functions.clock import DEFAULT_ZONE, utc_date
 from skyledger.functions.sql_text import string_literal
 from skyledger.models import layers
 from skyledger.schema import PROVENANCE_SCHEMA, RAW_SCHEMA
-from skyledger.sources.folders import absolute_path
+from skyledger.sources.folders import absolute_path, subfolders
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.quarantine import Quarantine
-from skyledger.sources.table import Table
+from skyledger.sources.table import Table, attach
 from skyledger.workspace import scratch_path
 
 LAYERS = ("raw", "intermediate", "mart")
@@ -84,5 +84,9 @@ class Warehouse:
     def attach(self) -> None:
         """Make all stored relations known to SQL in a session whose catalog starts empty."""
         self.create_layers()
-        self.readings.exists()
+        for layer in LAYERS:
+            for folder in filter(str.isidentifier, subfolders(self.spark, f"{self.root}/{layer}")):
+                name = f"{self.prefix}{layer}.{folder}"
+                if not self.spark.catalog.tableExists(name):
+                    attach(self.spark, name, f"{self.root}/{layer}/{folder}")
         self.expose_views()

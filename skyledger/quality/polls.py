@@ -11,16 +11,14 @@ from skyledger.payloads.gate import is_failed_poll
 
 POLL_INTERVAL = timedelta(minutes=5)
 
-
-def distinct_polls(responses: DataFrame) -> DataFrame:
-    """Each response once, without its body."""
-    return responses.select("seq", "location_id", "polled_at", "status").distinct()
+_POLL = ("seq", "location_id", "polled_at", "status")
 
 
 def daily_health(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Per location and UTC day: the polls, how they ended and the share that succeeded."""
     counts = (
-        distinct_polls(responses)
+        responses.select(*_POLL)
+        .distinct()
         .groupBy("location_id", utc_date("polled_at").alias("utc_day"))
         .agg(
             F.expr("count(*) AS polls"),
@@ -64,17 +62,16 @@ def last_good_response(responses: DataFrame) -> DataFrame:
     """For every failed poll, the location's last successful one before it, and how old that was."""
     success = F.when(~is_failed_poll(), F.struct("seq", "polled_at"))
     polls = with_running(
-        distinct_polls(responses),
+        responses.select(*_POLL),
         ["location_id"],
         "seq",
         quantile_slice(responses, "seq"),
         before={"good": Fold("max", success)},
     )
-    return polls.where(is_failed_poll()).selectExpr(
-        "seq",
-        "location_id",
-        "polled_at",
-        "status",
+    # Copies get equal answers, so they are dropped at the end, when few rows are left.
+    failed = polls.where(is_failed_poll()).distinct()
+    return failed.selectExpr(
+        *_POLL,
         "good.seq AS good_seq",
         "good.polled_at AS good_polled_at",
         "unix_seconds(polled_at) - unix_seconds(good.polled_at) AS age_seconds",

@@ -15,6 +15,12 @@ def any_path_matches(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside `folder`."""
+    filesystem, path = _resolve(spark, folder)
+    return [each.getPath().getName() for each in filesystem.listStatus(path) if each.isDirectory()]
+
+
 def mean_file_bytes(spark: SparkSession, folder: str) -> float:
     """The mean size of the files in and below `folder`; 0 if there are none."""
     filesystem, path = _resolve(spark, folder)

@@ -56,14 +56,8 @@ class Table:
     partition_of: Column
 
     def exists(self) -> bool:
-        """Whether the table is stored. Files that the catalog has forgotten are registered."""
-        if self.spark.catalog.tableExists(self.name):
-            return True
-        if not any_path_matches(self.spark, f"{self.path}/{self.partition_column}=*"):
-            return False
-        self._register(self.spark.read.parquet(self.path).schema)
-        self.spark.catalog.recoverPartitions(self.name)
-        return True
+        """Whether the table is stored. Files that the catalog has forgotten are attached."""
+        return self.spark.catalog.tableExists(self.name) or attach(self.spark, self.name, self.path)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows unless it is stored already."""
@@ -83,7 +77,7 @@ class Table:
 
     def count(self) -> int:
         """The number of rows, which the files' footers answer without a scan."""
-        with self._settings(self.spark):
+        with _table_settings(self.spark):
             return self.read().count()
 
     def partitions(self) -> set[Partition]:
@@ -93,7 +87,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall in: one value per day, however many rows there are."""
-        with self._settings(rows.sparkSession):
+        with _table_settings(rows.sparkSession):
             return {row[0] for row in rows.select(self.partition_of).distinct().collect()}
 
     def has_large_files(self) -> bool:
@@ -156,8 +150,9 @@ class Table:
         if growing:
             self.append(self._within(rows, growing))
         if rewritten:
-            incoming = self._within(rows, rewritten)
-            self._merge(self.read(held & rewritten.keys()), incoming, keys, sum(rewritten.values()))
+            stored = self.read(held & rewritten.keys())
+            incoming = self._within(rows, rewritten).selectExpr(*map(quoted, stored.columns))
+            self._merge(stored, incoming, keys, sum(rewritten.values()))
 
     def upsert(
         self,
@@ -172,7 +167,7 @@ class Table:
         `keep` and `version` are explained at `resolve_upsert`.
         """
         held = self.partitions()
-        stored = self.read(held and held & self.partitions_of(rows))
+        stored = self.read(held & self.partitions_of(rows) if held else ())
         incoming = latest_per_key(rows, keys, order).selectExpr(*map(quoted, stored.columns))
         # The outcome depends on files that are about to be replaced, so it is fixed first.
         resolved = checkpoint(resolve_upsert(stored, incoming, keys, keep, version))
@@ -188,14 +183,12 @@ class Table:
             return
         # The stored rows, by far the most, go from file to file without a shuffle.
         kept = stored.join(F.broadcast(incoming.select(*keys)), list(keys), "left_anti")
-        both = self._laid_out(kept, gather=False).unionByName(
-            self._laid_out(incoming, gather=True), allowMissingColumns=True
-        )
+        both = self._laid_out(kept, gather=False).unionByName(self._laid_out(incoming, gather=True))
         self._insert(both, overwrite=True)
 
     def _overwrite_with_new_schema(self, rows: DataFrame) -> None:
         """The catalog cannot drop or retype a Parquet column, so the table is registered anew."""
-        with self._settings(rows.sparkSession):
+        with _table_settings(rows.sparkSession):
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -218,28 +211,45 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool, sort_by: Sequence[str] = ()) -> None:
         in_table_order = rows.selectExpr(*map(quoted, self.spark.table(self.name).columns))
         writer = in_table_order.sortWithinPartitions(self.partition_column, *sort_by).write
-        with self._settings(rows.sparkSession):
+        with _table_settings(rows.sparkSession):
             writer.insertInto(self.name, overwrite)
         # A streaming batch writes through a session of its own, which leaves our listing stale.
         self.spark.catalog.refreshTable(self.name)
 
     def _register(self, schema: StructType) -> None:
-        make_folder(self.spark, self.path)
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({column_list(schema)}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({self.partition_column}) LOCATION {string_literal(self.path)}"
-        )
-
-    @staticmethod
-    def _settings(spark: SparkSession) -> AbstractContextManager:
-        # By default Spark starts a task per folder to list or measure it, which costs far more
-        # than the listing.
-        listing = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
-            "spark.sql.hive.gatherFastStats": "false",
-        }
-        return scoped_settings(spark, _WRITE_SETTINGS | listing)
+        _create_table(self.spark, self.name, self.path, schema, self.partition_column)
+
+
+def attach(spark: SparkSession, name: str, path: str) -> bool:
+    """Register the partitioned files at `path` as a table, and say whether there were any."""
+    if not any_path_matches(spark, f"{path}/*=*"):
+        return False
+    with _table_settings(spark):
+        schema = spark.read.parquet(path).schema
+        _create_table(spark, name, path, schema, partition_column=schema.names[-1])
+        spark.catalog.recoverPartitions(name)
+    return True
+
+
+def _create_table(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_column: str
+) -> None:
+    make_folder(spark, path)
+    spark.sql(
+        f"CREATE TABLE {name} ({column_list(schema)}) USING parquet "
+        "OPTIONS (partitionOverwriteMode 'dynamic') "
+        f"PARTITIONED BY ({partition_column}) LOCATION {string_literal(path)}"
+    )
+
+
+def _table_settings(spark: SparkSession) -> AbstractContextManager:
+    # By default Spark starts a task per folder to list or measure it, which costs far more than
+    # the listing.
+    listing = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+        "spark.sql.hive.gatherFastStats": "false",
+    }
+    return scoped_settings(spark, _WRITE_SETTINGS | listing)
 
 
 def _parse_partition(folder_name: str) -> Partition:

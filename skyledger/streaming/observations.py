@@ -85,8 +85,8 @@ class CurrentConditions(StreamingJob):
         self.table.create_if_absent(self._schema)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        judged = gate.judge_responses(arriving, gate.payload_schema("weather", "main", "wind"))
-        observations = observations_of(gate.accepted(judged), ["seq"])
+        gated = gate.with_verdicts(arriving, gate.payload_schema("weather", "main", "wind"))
+        observations = observations_of(gate.accepted(gated), ["seq"])
         return observations.select(*self._schema.names, "position")
 
     def apply(self, batch: DataFrame) -> None:

@@ -39,7 +39,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, so that later steps all see the same rows."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renamed to themselves, the columns can be joined back to the rows that they came from.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def stored(rows: DataFrame, path: str) -> DataFrame:

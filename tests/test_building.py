@@ -77,6 +77,18 @@ def test_following_changes_takes_late_rows_and_corrections(spark, built):
     assert values(corrected, "media_temperatura") == [2.0]
 
 
+def test_large_raw_files_are_rebuilt_without_a_shuffle(spark, warehouse, monkeypatch):
+    evening = [observation(1, "2026-02-15 23:00"), observation(2, "2026-02-16 01:00")]
+    import_raw_table(warehouse, raw_frame(spark, *evening))
+    build(warehouse, FIRST)
+    assert len(files_by_partition(warehouse.intermediate)["2026-02-15"]) == 1
+
+    monkeypatch.setattr("skyledger.sources.table.LARGE_FILE_BYTES", 1)
+    build(warehouse, SECOND, full_refresh=True)
+    assert len(files_by_partition(warehouse.intermediate)["2026-02-15"]) == 2
+    assert load_times(warehouse) == [(1, SECOND), (2, SECOND)]
+
+
 def test_an_outdated_table_rebuilds_all_models_unless_the_fallback_is_off(built):
     built.readings.rebuild(built.readings.read().drop("chave_grao_clima"))
     load_awkward_rows(built)

@@ -1,12 +1,14 @@
 """The commands, run one after another as a scheduler would."""
 
+import json
 import uuid
 
 import pytest
 
 from skyledger import cli
+from skyledger.schema import PAYLOAD_SCHEMA
 from skyledger.sources.database import Database
-from tests.rows import payload, response, response_frame, values
+from tests.rows import frame, observation, payload, raw_frame, response, response_frame, values
 
 
 @pytest.fixture
@@ -53,6 +55,27 @@ def test_separate_tasks_then_a_whole_run(spark, command, saved):
     assert values(database.read_published("daily"), "quantidade_leituras") == [2]
 
 
+def test_every_way_into_the_raw_table(spark, command, saved, tmp_path):
+    raw_frame(spark, observation(1, "2026-02-15 12:00")).write.parquet(str(tmp_path / "raw"))
+    command("import", tmp_path / "raw")
+    with pytest.raises(SystemExit, match="has rows already"):
+        command("import", tmp_path / "raw")
+
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "latest.json").write_text(json.dumps(payload(2), indent=4))
+    command("transform", "--documents", tmp_path / "files")
+    command("load")
+
+    command("extract", "--responses", saved(response(1, payload(3))))
+    command("replay")
+
+    archive = frame(spark, [payload(4)], PAYLOAD_SCHEMA).selectExpr("0 AS seq", "*")
+    archive.write.parquet(str(tmp_path / "archive"))
+    command("backfill", tmp_path / "archive")
+    readings = spark.read.parquet(str(tmp_path / "my warehouse/mart/mart_weather_readings"))
+    assert values(readings, "id_cidade") == [1, 2, 3, 4]
+
+
 def test_a_failing_step_fails_the_command(command, tmp_path):
     with pytest.raises(FileNotFoundError):
         command("transform", "--documents", tmp_path / "absent")
@@ -60,15 +83,14 @@ def test_a_failing_step_fails_the_command(command, tmp_path):
         command("ingest", "--place", "Recife,BR")
 
 
-def test_sql_sees_the_layers_under_their_plain_names(spark, tmp_path, saved, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "get_session", lambda *_: spark)
-    where = ["--warehouse", str(tmp_path / "warehouse")]
-    cli.main(["extract", "--responses", saved(response(1, payload())), *where])
-    cli.main(["stream", "--until-drained", *where])
+def test_sql_finds_what_the_streams_stored_under_plain_names(command, saved, tmp_path, capsys):
+    command("extract", "--responses", saved(response(1, payload())))
+    command("stream", "--until-drained")
+    command("stream", "current_conditions", "--until-drained")
     statement = """
-        SELECT data_observacao_formatada FROM mart.mart_weather_readings
-        ORDER BY data_observacao DESC LIMIT 5"""
-    cli.main(["sql", statement, *where])
+        SELECT data_observacao_formatada
+        FROM mart.mart_weather_readings JOIN mart.current_conditions ON id_cidade = city_id"""
+    cli.main(["sql", statement, "--warehouse", str(tmp_path / "my warehouse")])
     assert "2026-02-15 09:00:00" in capsys.readouterr().out
 
 

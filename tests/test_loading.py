@@ -3,12 +3,14 @@
 import pytest
 
 from skyledger.errors import ConstraintError, MissingColumnsError
+from skyledger.payloads.normalize import normalize
 from skyledger.plans.ingest import ingest, replay, transform
 from skyledger.plans.load import DEFAULT_SOURCE, import_raw_table, load
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.handoff import read_handoff
 from tests.rows import (
     files_by_partition,
+    frame,
     handoff_frame,
     observation,
     payload,
@@ -98,6 +100,11 @@ def test_missing_optional_fields_are_null_unless_the_transform_is_strict(spark,
         transform(warehouse, delivery, strict=True)
 
 
+def test_an_unknown_field_cannot_pose_as_a_column(spark):
+    payloads = frame(spark, [({"temp": 1.5}, 9.0)], "main STRUCT<temp: DOUBLE>, temperature DOUBLE")
+    assert values(normalize(payloads), "temperature", "city_id") == [(1.5, None)]
+
+
 def test_two_warehouses_cannot_share_database_names(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="another prefix"):
         Warehouse(spark, str(tmp_path), prefix=warehouse.prefix).create_layers()

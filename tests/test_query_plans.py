@@ -7,6 +7,7 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.analytics import queries as analytics
 from skyledger.models import queries as models
@@ -17,7 +18,8 @@ from skyledger.quality import queries as quality
 from skyledger.rehearsal import RUN_TIME
 from skyledger.session import scoped_settings
 from skyledger.sources import export
-from skyledger.workspace import shared_folder
+from skyledger.workspace import checkpoint, shared_folder
+from tests.rows import values
 
 
 def plan_of(rows, mode="formatted"):
@@ -28,8 +30,8 @@ def plan_of(rows, mode="formatted"):
 
 
 def test_the_transform_is_one_stage_in_the_jvm_and_parses_in_one_place(spark, odd_dir):
-    judged = gate.judge_responses(export.responses(spark, odd_dir))
-    plan = plan_of(observations_of(gate.accepted(judged), ["seq"]))
+    gated = gate.with_verdicts(export.responses(spark, odd_dir))
+    plan = plan_of(observations_of(gate.accepted(gated), ["seq"]))
     assert "Exchange" not in plan and "Python" not in plan
     assert sum("from_json" in line for line in plan.splitlines()) == 1
 
@@ -82,6 +84,12 @@ def test_only_slice_summaries_are_gathered_per_series(spark, odd_dir, query):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
+def test_checkpointed_rows_can_be_joined_back_to_their_source(spark):
+    counts = spark.range(4).groupBy(F.expr("id DIV 2 AS pair")).count()
+    pairs = checkpoint(counts.select("pair"))
+    assert values(counts.join(pairs, "pair")) == [(0, 2), (1, 2)]
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -158,6 +158,13 @@ def test_a_later_publication_updates_adds_and_removes_rows(spark):
     assert values(tables, "TABLENAME") == ["DAILY"]
 
 
+def test_an_upsert_keeps_the_rows_of_other_keys(spark):
+    database = Database.in_memory(spark)
+    for batch in ([("a", None, 1.0), ("b", None, 2.0)], [("b", None, None)], []):
+        database.upsert(frame(spark, batch, PUBLISHED), "daily", ["name"])
+    assert values(database.read_published("daily"), "name", "mean") == [("a", 1.0), ("b", None)]
+
+
 def test_rows_that_a_retried_task_sent_twice_are_published_once(spark, monkeypatch):
     write = Database._write
     monkeypatch.setattr(Database, "_write", lambda db, rows, *to: write(db, rows.union(rows), *to))
