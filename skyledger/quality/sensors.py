@@ -44,13 +44,13 @@ def neighbour_temperatures(
     """Each city's daily mean temperature beside the exact median of the cities around it.
 
     Cities at one position form a site and share one sorted list of the means in reach, their own
-    included. So a crowd of cities with the same made-up coordinates costs one list, not all pairs.
+    included. So a crowd of cities with the same default coordinates costs one list, not all pairs.
     """
-    means = raw.where("temperature IS NOT NULL").groupBy(
-        "city_id", local_date("datetime", zone).alias("local_day")
+    means = (
+        raw.where("temperature IS NOT NULL")
+        .groupBy("city_id", local_date("datetime", zone).alias("local_day"))
+        .agg(F.avg("temperature").alias("mean_temperature"))
     )
-    means = means.agg(F.avg("temperature").alias("mean_temperature"))
-
     positions = checkpoint(_latest_positions(raw))
     sites = positions.groupBy(*_POSITION).agg(F.min("city_id").alias("site"))
     cities = positions.withColumn("home", F.struct(*_POSITION))
@@ -59,6 +59,7 @@ def neighbour_temperatures(
     )
     # The join multiplies rows, so its input must not be coalesced for being small.
     spread = means.repartition(shuffle_partitions(raw.sparkSession), "city_id")
+    # A city without a position is a site of its own.
     listed = spread.join(in_reach, "city_id", "left").withColumns(
         {"site": F.coalesce("site", "city_id"), "is_home": F.coalesce("is_home", F.lit(True))}
     )
@@ -74,15 +75,14 @@ def _latest_positions(raw: DataFrame) -> DataFrame:
 
 def _median_of_the_others(listed: DataFrame) -> DataFrame:
     """Leaving one value out of a sorted list moves its middle by one place at most."""
-    ordered = Window.partitionBy("site", "local_day").orderBy("mean_temperature")
+    mean = F.col("mean_temperature")
+    ordered = Window.partitionBy("site", "local_day").orderBy(mean)
     whole_list = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = listed.withColumns(
         {"place": F.row_number().over(ordered), "neighbours": F.count("*").over(whole_list) - 1}
     ).withColumn("past_middle", F.expr("place - (neighbours + 1) DIV 2"))
     middle_values = {
-        f"middle_{step}": F.expr(f"max(IF(past_middle = {step}, mean_temperature, NULL))").over(
-            whole_list
-        )
+        f"middle_{step}": F.max(F.when(F.col("past_middle") == step, mean)).over(whole_list)
         for step in range(3)
     }
     lower = "IF(past_middle > 0, middle_0, middle_1)"

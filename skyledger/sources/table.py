@@ -166,9 +166,13 @@ class Table:
 
         `keep` and `version` are explained at `resolve_upsert`.
         """
+        columns = [quoted(name) for name in self.read().columns]
+        incoming = latest_per_key(rows, keys, order).selectExpr(*columns)
         held = self.partitions()
-        stored = self.read(held & self.partitions_of(rows) if held else ())
-        incoming = latest_per_key(rows, keys, order).selectExpr(*map(quoted, stored.columns))
+        if not held:
+            self.overwrite(incoming)
+            return incoming
+        stored = self.read(held & self.partitions_of(rows))
         # The outcome depends on files that are about to be replaced, so it is fixed first.
         resolved = checkpoint(resolve_upsert(stored, incoming, keys, keep, version))
         self.replace(resolved, keys, may_be_stored=F.col(IS_UPDATE))
