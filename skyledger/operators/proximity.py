@@ -1,62 +1,155 @@
-"""A distance join on the globe that compares only points in adjacent grid cells."""
+"""The exact median of the values within a distance of each place on the globe.
+
+Joining every place to its neighbours is quadratic in a crowd. So places are grouped into small
+patches, and a patch makes one sorted list of the values in its reach. Most of those are *sure*:
+they are neighbours of all the patch's places. The few near the rim can move a place's median only
+by as many ranks as there are of them. Each place therefore looks just at the rim and at the middle
+of its patch's list.
+
+Places are points on the unit sphere and grid cells are cubes in space, so the poles and the 180th
+meridian are no special cases.
+"""
 
 import math
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from skyledger.operators.skew import salted_join
+from skyledger.session import shuffle_partitions
+from skyledger.workspace import checkpoint
 
 EARTH_RADIUS_KM = 6371.0
 
 _AXES = ("x", "y", "z")
+_PATCHES_PER_DISTANCE = 8
+# About six millimetres on the unit sphere. It keeps floating-point noise on the safe side.
+_SLACK = 1e-9
 
 
-def within_distance(
-    points: DataFrame,
-    centres: DataFrame,
-    kilometres: float,
-    point_id: str,
-    points_per_task: int = 1000,
+def neighbourhood_median(
+    places: DataFrame, values: DataFrame, kilometres: float, rows_per_task: int = 1000
 ) -> DataFrame:
-    """Each row of `centres` with each of the `points` at most `kilometres` away on a sphere.
+    """Add the number of `neighbours` and their `median` to rows of `id`, `period` and `value`.
 
-    Both sides have `latitude` and `longitude` in degrees; the result has the centre's. The grid
-    is one of cubes in space, so the poles and the 180th meridian are no special cases. A cube is
-    twice as wide as the distance, so a centre has to look into eight. Crowded cubes are salted.
+    `places` has one row of `id`, `latitude` and `longitude` per id. A row's neighbours are the
+    rows of the same period whose place is another one at most `kilometres` away. An id without a
+    place has none and is none. Values must not be null.
     """
     chord = 2 * math.sin(min(kilometres / EARTH_RADIUS_KM, math.pi) / 2)
-    side = max(2.001 * chord, 1e-9)
+    patch_side = max(chord / _PATCHES_PER_DISTANCE, _SLACK)
+    points = checkpoint(_as_points(places, patch_side))
+    in_reach = _in_reach_of_patches(points, chord, patch_side, rows_per_task)
+
+    # The join multiplies rows, so its input must not be coalesced for being small.
+    spread = values.repartition(shuffle_partitions(values.sparkSession), "id")
+    ranked = checkpoint(_ranked_lists(spread.join(in_reach, "id")).where("is_home OR is_candidate"))
+    medians = _median_per_place(ranked, chord, rows_per_task)
+    return values.join(medians, ["id", "period"], "left").fillna(0, ["neighbours"])
+
+
+def _as_points(places: DataFrame, patch_side: float) -> DataFrame:
+    point = """struct(
+        cos(radians(latitude)) * cos(radians(longitude)) AS x,
+        cos(radians(latitude)) * sin(radians(longitude)) AS y,
+        sin(radians(latitude)) AS z
+    )"""
+    points = places.selectExpr("id", f"{point} AS point")
+    return points.selectExpr("*", f"{_cube('point', patch_side)} AS home")
 
-    home = ", ".join(f"floor(_point.{axis} / {side}D)" for axis in _AXES)
-    placed = (
-        _on_unit_sphere(points, "_point")
-        .drop("latitude", "longitude")
-        .selectExpr("*", f"xxhash64({home}) AS _cube")
+
+def _in_reach_of_patches(
+    points: DataFrame, chord: float, patch_side: float, rows_per_task: int
+) -> DataFrame:
+    """Each `patch` with the points that can be a neighbour of one of its own."""
+    middles = ", ".join(f"(min(point.{a}) + max(point.{a})) / 2 AS {a}" for a in _AXES)
+    extents = " + ".join(f"pow(max(point.{a}) - min(point.{a}), 2)" for a in _AXES)
+    patches = points.groupBy(F.col("home").alias("patch")).agg(
+        F.expr(f"struct({middles}) AS centre"), F.expr(f"sqrt({extents}) / 2 + {_SLACK}D AS radius")
     )
-    nearest_cubes = ", ".join(
-        "xxhash64({})".format(
-            ", ".join(f"floor(_centre.{axis} / {side}D + {step}D)" for axis, step in zip(_AXES, to))
+    # These cubes are twice as wide as any patch reaches, so a patch has to look into eight.
+    side = 2 * (chord + 2 * patch_side)
+    nearest = ", ".join(_cube("centre", side, shift) for shift in product((-0.5, 0.5), repeat=3))
+    return (
+        salted_join(
+            points.selectExpr("*", f"{_cube('point', side)} AS cube"),
+            patches.selectExpr("*", f"explode(array({nearest})) AS cube"),
+            ["cube"],
+            spread_by="id",
+            rows_per_salt=rows_per_task,
+        )
+        .withColumn("apart", F.expr(_distance("point", "centre")))
+        .where(f"apart - radius <= {chord}D")
+        .selectExpr(
+            "patch",
+            "id",
+            "point",
+            "home = patch AS is_home",
+            f"apart + radius <= {chord}D AS is_sure",
         )
-        for to in product((-0.5, 0.5), repeat=3)
     )
-    looking = _on_unit_sphere(centres, "_centre").selectExpr(
-        "*", f"explode(array_distinct(array({nearest_cubes}))) AS _cube"
+
+
+def _ranked_lists(listed: DataFrame) -> DataFrame:
+    """Rank each list's sure values, and mark the rows that can decide one of its medians."""
+    ordered = Window.partitionBy("patch", "period").orderBy("value", "id")
+    whole_list = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = listed.withColumns(
+        {
+            "rank": F.count_if("is_sure").over(ordered),
+            "sure": F.count_if("is_sure").over(whole_list),
+            "homes": F.count_if("is_home").over(whole_list),
+            "on_rim": F.expr("count_if(NOT is_sure)").over(whole_list),
+        }
+    ).where("homes > 0")
+    # This many sure values at each end lie beyond the median whichever rim values count.
+    trimmed = counted.withColumn("trimmed", F.expr("greatest((sure - on_rim) DIV 2 - 2, 0)"))
+    in_middle = "rank > trimmed AND rank <= sure - trimmed"
+    return trimmed.withColumn("is_candidate", F.expr(f"NOT is_sure OR ({in_middle})"))
+
+
+def _median_per_place(ranked: DataFrame, chord: float, rows_per_task: int) -> DataFrame:
+    salts = f"ceil(homes / {rows_per_task})"
+    homes = ranked.where("is_home").selectExpr(
+        "patch",
+        "period",
+        f"pmod(xxhash64(id), {salts}) AS salt",
+        "id",
+        "point",
+        "sure - int(is_sure) AS sure_others",
+        "trimmed - int(is_sure AND rank <= trimmed) AS others_below",
     )
-    squared_distance = " + ".join(f"pow(_point.{axis} - _centre.{axis}, 2)" for axis in _AXES)
+    candidates = ranked.where("is_candidate").selectExpr(
+        "patch",
+        "period",
+        f"explode(sequence(0, {salts} - 1)) AS salt",
+        "struct(id, point, value, is_sure) AS other",
+    )
+    met = homes.join(candidates, ["patch", "period", "salt"])
+    near = met.where(f"other.id != id AND {_distance('point', 'other.point')} <= {chord}D")
+
+    ordered = Window.partitionBy("id", "period").orderBy("other.value")
+    whole_list = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_rim = F.expr("count_if(NOT other.is_sure)").over(whole_list)
+    is_middle = "rank IN ((neighbours + 1) DIV 2, neighbours DIV 2 + 1)"
     return (
-        salted_join(placed, looking, ["_cube"], point_id, rows_per_salt=points_per_task)
-        .where(f"{squared_distance} <= {chord * chord}D")
-        .drop("_cube", "_point", "_centre")
+        near.withColumns(
+            {
+                "neighbours": F.col("sure_others") + from_rim,
+                "rank": F.col("others_below") + F.row_number().over(ordered),
+            }
+        )
+        .where(is_middle)
+        .groupBy("id", "period", "neighbours")
+        .agg(F.avg("other.value").alias("median"))
     )
 
 
-def _on_unit_sphere(rows: DataFrame, name: str) -> DataFrame:
-    return rows.selectExpr(
-        "*",
-        f"""struct(
-            cos(radians(latitude)) * cos(radians(longitude)) AS x,
-            cos(radians(latitude)) * sin(radians(longitude)) AS y,
-            sin(radians(latitude)) AS z
-        ) AS {name}""",
-    )
+def _cube(point: str, side: float, shift: tuple[float, ...] = (0, 0, 0)) -> str:
+    steps = (f"floor({point}.{a} / {side}D + {step}D) AS {a}" for a, step in zip(_AXES, shift))
+    return f"struct({', '.join(steps)})"
+
+
+def _distance(first: str, second: str) -> str:
+    return "sqrt({})".format(" + ".join(f"pow({first}.{a} - {second}.{a}, 2)" for a in _AXES))

@@ -2,18 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import DEFAULT_ZONE, local_date, micros
 from skyledger.measures import RANGE_TESTS, breaks_a_limit
-from skyledger.operators.proximity import within_distance
+from skyledger.operators.proximity import neighbourhood_median
 from skyledger.operators.sequences import collapse_runs, time_slice
-from skyledger.session import shuffle_partitions
 from skyledger.workspace import checkpoint
 
-_POSITION = ["latitude", "longitude"]
-
 
 def implausible_readings(raw: DataFrame) -> DataFrame:
     """One row per observation and physical limit that it breaks. A null breaks none."""
@@ -43,59 +40,22 @@ def neighbour_temperatures(
 ) -> DataFrame:
     """Each city's daily mean temperature beside the exact median of the cities around it.
 
-    Cities at one position form a site and share one sorted list of the means in reach, their own
-    included. So a crowd of cities with the same default coordinates costs one list, not all pairs.
+    A city lies where its latest reading with possible coordinates puts it.
     """
+    places = (
+        raw.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+        .groupBy(F.col("city_id").alias("id"))
+        .agg(*(F.max_by(name, "datetime").alias(name) for name in ("latitude", "longitude")))
+    )
     means = (
         raw.where("temperature IS NOT NULL")
-        .groupBy("city_id", local_date("datetime", zone).alias("local_day"))
-        .agg(F.avg("temperature").alias("mean_temperature"))
-    )
-    positions = checkpoint(_latest_positions(raw))
-    sites = positions.groupBy(*_POSITION).agg(F.min("city_id").alias("site"))
-    cities = positions.withColumn("home", F.struct(*_POSITION))
-    in_reach = within_distance(cities, sites, kilometres, point_id="city_id").select(
-        "site", "city_id", (F.col("home") == F.struct(*_POSITION)).alias("is_home")
+        .groupBy(F.col("city_id").alias("id"), local_date("datetime", zone).alias("period"))
+        .agg(F.avg("temperature").alias("value"))
     )
-    # The join multiplies rows, so its input must not be coalesced for being small.
-    spread = means.repartition(shuffle_partitions(raw.sparkSession), "city_id")
-    # A city without a position is a site of its own.
-    listed = spread.join(in_reach, "city_id", "left").withColumns(
-        {"site": F.coalesce("site", "city_id"), "is_home": F.coalesce("is_home", F.lit(True))}
-    )
-    return _median_of_the_others(listed)
-
-
-def _latest_positions(raw: DataFrame) -> DataFrame:
-    placed = raw.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-    return placed.groupBy("city_id").agg(
-        *(F.max_by(name, "datetime").alias(name) for name in _POSITION)
-    )
-
-
-def _median_of_the_others(listed: DataFrame) -> DataFrame:
-    """Leaving one value out of a sorted list moves its middle by one place at most."""
-    mean = F.col("mean_temperature")
-    ordered = Window.partitionBy("site", "local_day").orderBy(mean)
-    whole_list = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = listed.withColumns(
-        {"place": F.row_number().over(ordered), "neighbours": F.count("*").over(whole_list) - 1}
-    ).withColumn("past_middle", F.expr("place - (neighbours + 1) DIV 2"))
-    middle_values = {
-        f"middle_{step}": F.max(F.when(F.col("past_middle") == step, mean)).over(whole_list)
-        for step in range(3)
-    }
-    lower = "IF(past_middle > 0, middle_0, middle_1)"
-    upper = "IF(past_middle > 1, middle_1, middle_2)"
-    return (
-        ranked.withColumns(middle_values)
-        .where("is_home")
-        .selectExpr(
-            "city_id",
-            "local_day",
-            "mean_temperature",
-            "neighbours",
-            f"""CASE WHEN neighbours % 2 = 1 THEN {lower}
-                     WHEN neighbours > 0 THEN ({lower} + {upper}) / 2 END AS neighbour_median""",
-        )
+    return neighbourhood_median(places, checkpoint(means), kilometres).selectExpr(
+        "id AS city_id",
+        "period AS local_day",
+        "value AS mean_temperature",
+        "neighbours",
+        "median AS neighbour_median",
     )

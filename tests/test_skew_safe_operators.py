@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import permutations
 
 import pytest
 from hypothesis import given
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyledger.operators.components import connected_components
-from skyledger.operators.proximity import EARTH_RADIUS_KM, within_distance
+from skyledger.operators.proximity import EARTH_RADIUS_KM, neighbourhood_median
 from skyledger.operators.ranking import top_per_group, with_median
 from skyledger.operators.sequences import (
     Fold,
@@ -180,20 +181,39 @@ def kilometres_between(a, b):
     return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(math.sin((lat_a - lat_b) / 2) ** 2 + across))
 
 
-def test_distance_join_at_the_equator_a_pole_and_the_180th_meridian(spark):
+def test_neighbourhood_medians_in_a_crowd_at_a_pole_and_across_the_180th_meridian(spark):
     dice = random.Random(5)
     places = [
         *((dice.uniform(-0.5, 0.5), dice.uniform(-0.5, 0.5)) for _ in range(60)),
         *((dice.uniform(89.6, 90), dice.uniform(-180, 180)) for _ in range(60)),
         *((dice.uniform(-17, -16), side * dice.uniform(179.6, 180)) for side in [-1, 1] * 30),
+        *((dice.uniform(0, 0.03), dice.uniform(0, 0.03)) for _ in range(90)),
+        *((dice.uniform(0.22, 0.25), dice.uniform(0, 0.03)) for _ in range(20)),
+        *[(0.01, 0.01)] * 9,
+        (45.0, 45.0),
     ]
-    numbered = [(number, *place) for number, place in enumerate(places)]
-    points = frame(spark, numbered, "point INT, latitude DOUBLE, longitude DOUBLE")
-    centres = points.withColumnRenamed("point", "centre")
-    pairs = within_distance(points, centres, 25, "point", points_per_task=5)
-    assert values(pairs, "centre", "point") == [
-        (centre, point)
-        for centre, a in enumerate(places)
-        for point, b in enumerate(places)
-        if kilometres_between(a, b) <= 25
+    rows = [
+        (place, period, float(dice.randrange(distinct_values)))
+        for place in range(len(places) + 1)
+        for period, distinct_values in enumerate([4, 1000, 1000])
+        if dice.random() < 0.9
     ]
+    near = {
+        (a, b)
+        for a, b in permutations(range(len(places)), 2)
+        if kilometres_between(places[a], places[b]) <= 25
+    }
+    expected = []
+    for place, period, value in rows:
+        around = [row[2] for row in rows if row[1] == period and (place, row[0]) in near]
+        median = statistics.median(around) if around else None
+        expected.append((place, period, value, len(around), median))
+
+    numbered = [(number, *place) for number, place in enumerate(places)]
+    result = neighbourhood_median(
+        frame(spark, numbered, "id INT, latitude DOUBLE, longitude DOUBLE"),
+        frame(spark, rows, "id INT, period INT, value DOUBLE"),
+        kilometres=25,
+        rows_per_task=5,
+    )
+    assert values(result) == expected
