@@ -65,10 +65,15 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    count: int | None = None,
 ) -> DataFrame:
-    """Join a narrow lookup table to many rows: broadcast if it is counted small, salted if not."""
-    lookup = checkpoint(lookup)
-    if lookup.count() <= max_broadcast_rows:
+    """Join a narrow lookup table to many rows: broadcast if it is small, salted if not.
+
+    The lookup is computed and counted first, unless the caller knows its `count`.
+    """
+    if count is None:
+        lookup = checkpoint(lookup)
+        count = lookup.count()
+    if count <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)

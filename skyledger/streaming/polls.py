@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import micros, seconds, utc_date
 from skyledger.operators.sequences import Fold, collapse_runs, time_slice
+from skyledger.operators.skew import lookup_join
 from skyledger.payloads.gate import is_failed_poll
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schema import BIGINT, DOUBLE, INT, TIMESTAMP, struct_of
@@ -15,6 +16,7 @@ from skyledger.session import scoped_settings, shuffle_partitions
 from skyledger.streaming.job import FIVE_MINUTES, StreamingJob
 from skyledger.workspace import cached, checkpoint
 
+_LOCATION = ["location_id"]
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -125,16 +127,19 @@ class Outages(StreamingJob):
 
     def _form_again(self, touched: DataFrame) -> None:
         """Replace those outages of the `touched` locations that end at or after their `since`."""
-        first_day = _first_day(touched)
-        if first_day is None:
+        locations, first_day = _count_and_first_day(touched)
+        if locations == 0:
             return
-        recent = self.table.read(since=first_day).join(touched, "location_id", "left")
+        stored = self.table.read(since=first_day)
+        recent = lookup_join(stored, touched, _LOCATION, "last_failure", "left", locations)
         is_affected = F.expr("(last_failure >= since) IS TRUE")
 
         # An affected outage is formed again from its first failure, however long ago that was.
         starts = touched.union(recent.where(is_affected).select("location_id", "first_failure"))
         starts = checkpoint(starts.groupBy("location_id").agg(F.min("since").alias("since")))
-        failures = self.failures.read(since=_first_day(starts)).join(starts, "location_id")
+        _, start_day = _count_and_first_day(starts)
+        failures = self.failures.read(since=start_day)
+        failures = lookup_join(failures, starts, _LOCATION, "seq", "inner", locations)
         formed = self._outages_of(failures.where("polled_at >= since"))
         outages = checkpoint(recent.where(~is_affected).drop("since").unionByName(formed))
 
@@ -146,7 +151,7 @@ class Outages(StreamingJob):
     def _outages_of(self, failures: DataFrame) -> DataFrame:
         runs = collapse_runs(
             failures,
-            ["location_id"],
+            _LOCATION,
             "polled_at",
             time_slice("polled_at", timedelta(hours=1)),
             max_gap=self.max_gap,
@@ -161,5 +166,5 @@ class Outages(StreamingJob):
         )
 
 
-def _first_day(locations: DataFrame) -> date | None:
-    return locations.agg(utc_date(F.min("since"))).first()[0]
+def _count_and_first_day(locations: DataFrame) -> tuple[int, date | None]:
+    return locations.agg(F.count("*"), utc_date(F.min("since"))).first()

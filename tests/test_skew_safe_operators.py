@@ -131,9 +131,10 @@ def test_salted_join_is_a_plain_join_with_the_hot_key_spread_out(spark, how):
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [2, 1])
-def test_lookup_join_salts_once_the_lookup_is_too_large(spark, max_broadcast_rows):
+def test_lookup_join_salts_once_the_lookup_is_too_large(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("skyledger.operators.skew.MAX_BROADCAST_ROWS", max_broadcast_rows)
     lookup = frame(spark, [(0, "a"), (2, "c")], "id BIGINT, v STRING")
-    joined = lookup_join(spark.range(3), lookup, ["id"], "id", "left", max_broadcast_rows)
+    joined = lookup_join(spark.range(3), lookup, ["id"], "id", "left")
     assert values(joined) == [(0, "a"), (1, None), (2, "c")]
     is_salted = "_salt" in joined._jdf.queryExecution().analyzed().toString()
     assert is_salted == (max_broadcast_rows < 2)
