@@ -1,5 +1,8 @@
 """Every query with a fixed result against independently written DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from skyledger.analytics import duckdb_sql as analytics_sql
@@ -88,17 +91,31 @@ JOBS = {
     streaming.stream_outage_sessions: streaming_sql.OUTAGES,
 }
 
+CASES = [*product(REPORTS, ["sample", "odd", "empty"]), *product(JOBS, ["odd", "empty"])]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run four at a time because small jobs leave most cores idle."""
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["export"])
+        for item in request.session.items
+        if item.function is test_query
+    ]
+    folders = {export: request.getfixturevalue(f"{export}_dir") for _, export in selected}
+
+    def compare(query, export):
+        result = query(spark.newSession(), folders[export])
+        assert_matches_sql(result, (REPORTS | JOBS)[query], folders[export])
 
-@pytest.mark.parametrize("data_dir", ["sample", "odd", "empty"], indirect=True)
-@pytest.mark.parametrize("query", REPORTS)
-def test_report(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), REPORTS[query], data_dir)
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data_dir", ["odd", "empty"], indirect=True)
-@pytest.mark.parametrize("query", JOBS)
-def test_job(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), JOBS[query], data_dir)
+@pytest.mark.parametrize(("query", "export"), CASES)
+def test_query(comparisons, query, export):
+    comparisons[query, export].result()
 
 
 def test_streamed_ingest_equals_batch_ingest_but_for_the_load_time(spark, odd_dir):
