@@ -64,8 +64,9 @@ def _tally(documents: Iterable[tuple[str | None, object, int]]) -> list[tuple]:
     """Rows of group, path, type, count and first time for documents with their group and time."""
     # Most objects share their shape with many others, so leaves are listed once per shape.
     sightings = defaultdict(list)
+    decoder = json.JSONDecoder(parse_constant=_refuse_constant)
     for document, group, moment in documents:
-        for shape in _shapes(document):
+        for shape in _shapes(document, decoder):
             sightings[group, shape].append(moment)
     totals = {}
     for (group, shape), moments in sightings.items():
@@ -76,10 +77,10 @@ def _tally(documents: Iterable[tuple[str | None, object, int]]) -> list[tuple]:
     return [(*key, *total) for key, total in totals.items()]
 
 
-def _shapes(document: str | None) -> list[Shape]:
+def _shapes(document: str | None, decoder: json.JSONDecoder) -> list[Shape]:
     """The shape of each object in a document; none if the document does not count."""
     try:
-        value = json.loads(document or "", parse_constant=_refuse_constant)
+        value = decoder.decode(document or "")
         items = value if isinstance(value, list) else [value] if value else []
         if all(isinstance(item, dict) for item in items):
             return [_shape_of(item) for item in items]

@@ -11,7 +11,7 @@ from skyledger.errors import RowCountError
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schema import OBSERVATION_KEY
 from skyledger.session import cores
-from skyledger.sources.table import Partition, Table
+from skyledger.sources.table import Partition, Table, table_settings
 from skyledger.workspace import checkpoint
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -39,7 +39,8 @@ def compact(
     They are copied to the shared folder and counted there before any old file is given up.
     Returns the `file_layout` as it was before.
     """
-    before = checkpoint(file_layout(table))
+    with table_settings(table.spark):
+        before = checkpoint(file_layout(table))
     fragmented = (
         before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
         .where("files > wanted")
@@ -52,7 +53,8 @@ def compact(
     wanted = {row[0]: row.wanted for row in fragmented}
     full_files = sum(row.bytes for row in fragmented) // target_bytes
     tasks = max(cores(table.spark), 2 * full_files, *wanted.values())
-    staged = checkpoint(_dealt_to_files(table, wanted, sort_by, tasks))
+    with table_settings(table.spark):
+        staged = checkpoint(_dealt_to_files(table, wanted, sort_by, tasks))
     expected = {row[0]: row.row_count for row in fragmented}
     if dict(staged.groupBy(table.partition_of).count().collect()) != expected:
         raise RowCountError(f"{table.name} changed during compaction and was left as it is")

@@ -37,6 +37,9 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Opening a file per partition costs more than a few rows do, so small writes use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # Rewriting a byte costs far more than scanning it. At the default of 4 MB, tasks would get
+    # equal numbers of small files, and one of them all the largest.
+    "spark.sql.files.openCostInBytes": "128k",
 }
 
 
@@ -77,7 +80,7 @@ class Table:
 
     def count(self) -> int:
         """The number of rows, which the files' footers answer without a scan."""
-        with _table_settings(self.spark):
+        with table_settings(self.spark):
             return self.read().count()
 
     def partitions(self) -> set[Partition]:
@@ -87,7 +90,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` fall in: one value per day, however many rows there are."""
-        with _table_settings(rows.sparkSession):
+        with table_settings(rows.sparkSession):
             return {row[0] for row in rows.select(self.partition_of).distinct().collect()}
 
     def has_large_files(self) -> bool:
@@ -192,7 +195,7 @@ class Table:
 
     def _overwrite_with_new_schema(self, rows: DataFrame) -> None:
         """The catalog cannot drop or retype a Parquet column, so the table is registered anew."""
-        with _table_settings(rows.sparkSession):
+        with table_settings(rows.sparkSession):
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
             self.spark.sql(f"DROP TABLE {self.name}")
@@ -215,7 +218,7 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool, sort_by: Sequence[str] = ()) -> None:
         in_table_order = rows.selectExpr(*map(quoted, self.spark.table(self.name).columns))
         writer = in_table_order.sortWithinPartitions(self.partition_column, *sort_by).write
-        with _table_settings(rows.sparkSession):
+        with table_settings(rows.sparkSession):
             writer.insertInto(self.name, overwrite)
         # A streaming batch writes through a session of its own, which leaves our listing stale.
         self.spark.catalog.refreshTable(self.name)
@@ -228,7 +231,7 @@ def attach(spark: SparkSession, name: str, path: str) -> bool:
     """Register the partitioned files at `path` as a table, and say whether there were any."""
     if not any_path_matches(spark, f"{path}/*=*"):
         return False
-    with _table_settings(spark):
+    with table_settings(spark):
         schema = spark.read.parquet(path).schema
         _create_table(spark, name, path, schema, partition_column=schema.names[-1])
         spark.catalog.recoverPartitions(name)
@@ -246,7 +249,8 @@ def _create_table(
     )
 
 
-def _table_settings(spark: SparkSession) -> AbstractContextManager:
+def table_settings(spark: SparkSession) -> AbstractContextManager:
+    """The settings under which partitioned tables are listed, copied and written."""
     # By default Spark starts a task per folder to list or measure it, which costs far more than
     # the listing.
     listing = {
