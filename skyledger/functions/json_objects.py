@@ -45,7 +45,8 @@ def parse_objects(column: str, schema: T.StructType) -> Column:
 
     The result is null unless the text is valid JSON and is one object or a list of only objects.
     A field that is absent, of another JSON type or out of range is null and leaves the others
-    intact. Of repeated names the last counts.
+    intact. Of repeated names the last counts, except that a mistyped value does not displace an
+    object, and that in a text with a mistyped value a repeat inside a list field nulls that list.
     """
     text = quoted(column)
     is_list = f"(NOT startswith({text}, '{{') AND {text} RLIKE {_LIST_START})"
