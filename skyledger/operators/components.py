@@ -16,6 +16,7 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import lookup_join
 from skyledger.session import send_with_tasks
 from skyledger.workspace import checkpoint
 
@@ -51,7 +52,7 @@ def connected_components(
     labels = levels.pop()
     while levels:
         above = labels.selectExpr("node AS component", "component AS _merged")
-        merged = levels.pop().join(above, "component", "left")
+        merged = lookup_join(levels.pop(), above, ["component"], "node", "left")
         labels = merged.selectExpr("node", "coalesce(_merged, component) AS component")
     return labels
 
@@ -64,7 +65,7 @@ def _local_roots(
         nodes, index = np.unique(ends, return_inverse=True)
         by_hash = np.argsort(hash_array(hash_array(nodes) + np.uint64(seed)))
         left, right = np.split(np.argsort(by_hash)[index], 2)
-        roots = _least_connected(left, right, len(nodes))
+        roots = least_connected(left, right, len(nodes))
         yield pa.record_batch({"node": nodes[by_hash], "root": nodes[by_hash[roots]]})
 
 
@@ -80,7 +81,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pending
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that the edges connect each one to."""
     root = np.arange(nodes)
     while len(left):
