@@ -54,7 +54,7 @@ def build_index(
         order = np.random.default_rng(0).permutation(len(distinct))
         distinct, node = distinct[order], np.argsort(order)[node]
         node, ids = np.unique(np.column_stack([node, rows["vec_id"].to_numpy()]), axis=0).T
-        graph = pruned_graph.build(pruned_graph.on_sphere(distinct), degree, beam, relaxation)
+        graph = pruned_graph.build(pruned_graph.as_points(distinct), degree, beam, relaxation)
         count, dimensions = distinct.shape
         return pa.table(
             {
@@ -142,7 +142,7 @@ class _Shard:
     def __init__(self, nodes: pa.Table):
         nodes = nodes.sort_by("node")
         self.vectors = _matrix(nodes)
-        self.points = pruned_graph.on_sphere(self.vectors)
+        self.points = pruned_graph.as_points(self.vectors)
         self.ids = pc.list_flatten(nodes["vec_ids"]).to_numpy()
         self.copies = pc.list_value_length(nodes["vec_ids"]).to_numpy()
         self.first_id_at = ragged.offsets_of(self.copies)[:-1]
@@ -154,7 +154,7 @@ class _Shard:
     def answer(self, queries: pa.Table, k: int, propose: _Proposer) -> pa.Table:
         """The `k` best ids of the proposed nodes for each query, by their exact scores."""
         vectors, query_ids = _matrix(queries), queries["vec_id"].to_numpy()
-        proposed = propose(self.points, self.graph, pruned_graph.as_queries(vectors))
+        proposed = propose(self.points, self.graph, pruned_graph.as_points(vectors, axis=1))
         query, node = np.nonzero(proposed != NO_NODE)[0], proposed[proposed != NO_NODE]
         # Summing from left to right gives equal vectors equal scores in every shard.
         score = np.zeros(len(node))

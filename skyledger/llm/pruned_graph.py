@@ -2,8 +2,9 @@
 
 The construction is Vamana (Subramanya et al., "DiskANN", 2019): a greedy search for each new point
 proposes neighbours, and robust pruning drops a proposal if a kept neighbour is much closer to it,
-which leaves edges in many directions. Points have unit length, so the largest inner product is the
-smallest distance. Many searches advance together, one per row of the arrays.
+which leaves edges in many directions. Searches go by inner product, which is no distance, so
+pruning measures between the points' directions. Many searches advance together, one per row of the
+arrays.
 """
 
 import numpy as np
@@ -17,21 +18,9 @@ _EXPANDED_PER_STEP = 4
 _ROWS_AT_ONCE = 256
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Scale the vectors alike and add a coordinate that gives each length 1.
-
-    With a query that is 0 in that coordinate, their inner products keep their order.
-    """
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted / np.sqrt(squares.max())).astype(np.float32)
-
-
-def as_queries(vectors: np.ndarray) -> np.ndarray:
-    """Queries for points that are `on_sphere`."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32)
+def as_points(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Vectors scaled to fit single precision: all alike, or with `axis` 1 each query by itself."""
+    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
 def build(points: np.ndarray, degree: int, beam: int, relaxation: float) -> np.ndarray:
@@ -64,14 +53,14 @@ def prune(
 ) -> np.ndarray:
     """Up to `degree` of each node's proposals, padded with `NO_NODE`.
 
-    Going outwards, a proposal is kept unless a kept one is closer to it than the node is. Room that
-    is left goes to those to which no kept one is closer by the factor `relaxation`.
+    Best first, a proposal is kept unless a kept one is closer to it than the node is. Room that is
+    left goes to those to which no kept one is closer by the factor `relaxation`.
     """
-    from_node = _distances(points[proposed], points[nodes, None])[:, :, 0]
-    from_node[proposed == NO_NODE] = np.inf
-    order = np.argsort(from_node, axis=1)
-    proposed, from_node = (np.take_along_axis(each, order, 1) for each in (proposed, from_node))
-    between = _distances(points[proposed], points[proposed])
+    scores = (points[proposed] @ points[nodes, :, None])[:, :, 0]
+    order = np.argsort(np.where(proposed == NO_NODE, np.inf, -scores), axis=1)
+    proposed = np.take_along_axis(proposed, order, axis=1)
+    distances = _direction_distances(points[np.column_stack([nodes, proposed])])
+    from_node, between = distances[:, 0, 1:], distances[:, 1:, 1:]
 
     waiting = proposed != NO_NODE
     from_kept, counts = np.full(proposed.shape, np.inf, np.float32), np.zeros(len(nodes), int)
@@ -87,8 +76,11 @@ def prune(
     return kept
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * (left @ right.swapaxes(1, 2)), 1e-12))
+def _direction_distances(groups: np.ndarray) -> np.ndarray:
+    """Within each group, the distances between its points once they are scaled to length 1."""
+    products = groups @ groups.swapaxes(1, 2)
+    lengths = np.sqrt(np.maximum(products.diagonal(axis1=1, axis2=2), 1e-30))
+    return np.sqrt(np.maximum(2 - 2 * products / (lengths[:, :, None] * lengths[:, None]), 1e-12))
 
 
 def _beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
