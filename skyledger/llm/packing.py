@@ -31,6 +31,7 @@ _PLACED = (
 )
 _BYTES_PER_ROW = 16
 _PIECES_PER_BATCH = 1024
+_COPIES_PER_POOL = 8
 # A sequence's id is its pool's number above this bit and its own number below.
 _POOL_BIT = 32
 
@@ -158,16 +159,17 @@ def _cut_documents(
     capacity: int,
     id_type: np.dtype,
 ) -> Iterator[pa.RecordBatch]:
-    """Pieces of at most `capacity` ids. Repeated rows get `copy` numbers, which spread them out."""
+    """Pieces of at most `capacity` ids. `copy` spreads a much repeated row over many pools."""
     encoder, seen, pending = None, Counter(), []
     for batch in batches:
         encoder = encoder or Encoder(definition.value)
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             ids = np.append(ids, end_id).astype(id_type)
             seen[document := (doc_id, zlib.crc32(ids))] += 1
+            copy = seen[document] // _COPIES_PER_POOL
             for start in range(0, len(ids), capacity):
                 piece = ids[start : start + capacity].tobytes()
-                pending.append((doc_id, seen[document], start, len(ids), piece))
+                pending.append((doc_id, copy, start, len(ids), piece))
                 if len(pending) == _PIECES_PER_BATCH:
                     yield _piece_batch(pending)
                     pending = []
