@@ -1,80 +1,95 @@
 """Strict parsing of JSON text that holds one object or a list of objects.
 
 `from_json` alone is too forgiving: it ignores text after the first value, turns numbers into
-strings and returns fragments of broken documents. Here the text is put in an envelope whose last
-field is only reached if all before it was well formed. Texts that plainly fit the schema are parsed
-once; the few others are read again as VARIANT values, whose JSON types can be checked one by one.
+strings and returns fragments of broken documents. Here the text is put in a list whose last element
+is an end marker. That is only reached if all before it was well formed, and its name is random, so
+no text can supply its own. Texts that plainly fit the schema are parsed once. The few others are
+read again level by level, keeping each name's last raw value and typing it only then.
 
 The expression has several nodes per field, so it is put together as SQL text: one call to the JVM
 instead of hundreds.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.sql_text import quoted, string_literal, type_name
 
-_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'flawed')"
-)
-_SPACE = r"[ \t\r\n]*+"
-_LIST_START = string_literal(rf"\A{_SPACE}\[")
-_NON_STRING_VALUE = string_literal(r"\A([-0-9{\[]|true\z|false\z)")
-_VARIANT = T.VariantType()
-
-# The kinds of VARIANT that may fill a field of each type.
-_ACCEPTED_KINDS = {
-    T.BooleanType(): "BOOLEAN",
-    T.IntegerType(): "BIGINT",
-    T.LongType(): "BIGINT",
-    T.DoubleType(): "BIGINT|DECIMAL|DOUBLE",
-    T.StringType(): "STRING",
-}
+JSON_SPACE = r"[ \t\r\n]*+"
+# What stands between the quotes of a JSON string.
+JSON_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+
+_UNLIMITED = 2**31 - 1
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'flawed',
+    'maxNestingDepth', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}', 'maxStringLen', '{_UNLIMITED}'
+)"""
+_MARKER = f"end_{secrets.token_hex(12)}"
+_LIST_START = string_literal(rf"\A{JSON_SPACE}\[")
+_NON_STRING_VALUE = string_literal(r'\A([-0-9{\[]|(true|false|"-?Infinity")\z)')
+# Raw values lose their quotes. With this letter put first in every string, they keep their type.
+_STRING_TAG = "s"
+_STRING = string_literal(f'"({JSON_CHARACTERS}"?)')
+_INTEGER_BITS = {T.IntegerType(): 32, T.LongType(): 64}
 
 
 def is_empty_document(column: str) -> Column:
     """Whether the text in `column` is null, blank, JSON null, an empty object or an empty list."""
-    nothing = rf"\A{_SPACE}(null|\{{{_SPACE}\}}|\[{_SPACE}\])?{_SPACE}\z"
+    nothing = rf"\A{JSON_SPACE}(null|\{{{JSON_SPACE}\}}|\[{JSON_SPACE}\])?{JSON_SPACE}\z"
     return F.coalesce(F.regexp_like(quoted(column), F.lit(nothing)), F.lit(True))
 
 
-def parse_objects(column: str, schema: T.StructType) -> Column:
+def parse_objects(column: str, schema: T.StructType, saturate: bool = False) -> Column:
     """The objects in the text of `column`, as an array of `schema`.
 
     The result is null unless the text is valid JSON and is one object or a list of only objects.
     A field that is absent, of another JSON type or out of range is null and leaves the others
-    intact. Of repeated names the last counts, except that a mistyped value does not displace an
-    object, and that in a text with a mistyped value a repeat inside a list field nulls that list.
+    intact. Of repeated names the last counts. With `saturate`, an integer that is out of range
+    becomes the nearest one that is not.
     """
     text = quoted(column)
     is_list = f"(NOT startswith({text}, '{{') AND {text} RLIKE {_LIST_START})"
-    envelope = f"""IF(
-        {is_list},
-        concat('{{"lists":[', {text}, '],"closed":true}}'),
-        concat('{{"lists":[[', {text}, ']],"closed":true}}')
+    lists = f"parsed.{_MARKER}"
+    items = f"get({lists}, 0)"
+    only_objects = f"""parsed.flawed IS NULL
+        AND size({lists}) = 2 AND get(get({lists}, 1), 0).{_MARKER}
+        AND (size({items}) = 1 OR {is_list}) AND forall({items}, item -> item IS NOT NULL)"""
+
+    def with_parsed(source: str, item: T.StructType, expression: str) -> str:
+        envelope = f"""concat(
+            '{{"{_MARKER}":[', IF({is_list}, '', '['),
+            {source},
+            IF({is_list}, '', ']'), ',[{{"{_MARKER}":true}}]]}}'
+        )"""
+        marked = type_name(T.StructType([*item, T.StructField(_MARKER, T.BooleanType())]))
+        fields = f"{_MARKER} ARRAY<ARRAY<{marked}>>, flawed STRING"
+        return _with_value(_from_json(envelope, fields), "parsed", expression)
+
+    def each_item(expression: str) -> str:
+        return f"IF({only_objects}, transform({items}, item -> {expression}), NULL)"
+
+    as_parsed = ", ".join(f"item.{quoted(name)} AS {quoted(name)}" for name in schema.names)
+    is_doubtful = f"exists({items}, item -> {_is_doubtful('item', schema)})"
+    tagged = f"""regexp_replace({text}, {_STRING}, '"{_STRING_TAG}$1')"""
+    either_way = f"""IF(
+        parsed.flawed IS NULL AND {is_doubtful} IS NOT TRUE,
+        {each_item(f"struct({as_parsed})")},
+        {with_parsed(tagged, _raw(schema), each_item(_typed_fields("item", schema, saturate)))}
     )"""
-    items = "get(parsed.lists, 0)"
-    only_objects = f"""parsed.closed AND size(parsed.lists) = 1 AND (size({items}) = 1 OR {is_list})
-        AND forall({items}, item -> item IS NOT NULL)"""
-
-    def with_parsed(item: T.DataType, expression: str) -> str:
-        fields = f"lists ARRAY<ARRAY<{type_name(item)}>>, closed BOOLEAN, flawed STRING"
-        parsed = f"from_json({envelope}, {string_literal(fields)}, {_OPTIONS})"
-        # Bound to a lambda variable, the text is parsed once however often the result is used.
-        return f"transform(array({parsed}), parsed -> {expression})[0]"
-
-    untyped = _with_variant_leaves(schema)
-    checked = f"transform({items}, item -> {_checked('item', untyped, schema)})"
-    either_way = f"""CASE
-        WHEN parsed.flawed IS NULL
-            AND exists({items}, item -> {_is_doubtful("item", schema)}) IS NOT TRUE
-            THEN IF({only_objects}, {items}, NULL)
-        WHEN from_json({envelope}, 'closed BOOLEAN', {_OPTIONS}).closed
-            THEN {with_parsed(untyped, f"IF({only_objects}, {checked}, NULL)")}
-    END"""
-    return F.expr(with_parsed(schema, either_way))
+    return F.expr(with_parsed(text, schema, either_way))
+
+
+def _from_json(text: str, kind: str) -> str:
+    return f"from_json({text}, {string_literal(kind)}, {_OPTIONS})"
+
+
+def _with_value(value: str, name: str, expression: str) -> str:
+    """Bound to a lambda variable, `value` is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
 
 
 def _is_doubtful(value: str, kind: T.DataType) -> str:
@@ -92,32 +107,39 @@ def _is_doubtful(value: str, kind: T.DataType) -> str:
     return "false"
 
 
-def _with_variant_leaves(kind: T.DataType, levels: float = float("inf")) -> T.DataType:
-    if not isinstance(kind, T.StructType) or levels == 0:
-        return _VARIANT
-    return T.StructType(
-        [T.StructField(each.name, _with_variant_leaves(each.dataType, levels - 1)) for each in kind]
+def _raw(kind: T.StructType) -> T.StructType:
+    """The same fields as they are named in a tagged text, each holding its value's text."""
+    return T.StructType([T.StructField(_STRING_TAG + name, T.StringType()) for name in kind.names])
+
+
+def _typed_fields(raw: str, kind: T.StructType, saturate: bool) -> str:
+    fields = (
+        _typed(f"{raw}.{quoted(_STRING_TAG + field.name)}", field.dataType, saturate)
+        + f" AS {quoted(field.name)}"
+        for field in kind
     )
+    return f"struct({', '.join(fields)})"
 
 
-def _checked(value: str, have: T.DataType, want: T.DataType) -> str:
-    """SQL that turns the VARIANT parts of `value` into `want`, with null for what does not fit."""
-    if isinstance(want, T.ArrayType):
-        element = _checked("element", _VARIANT, want.elementType)
-        return f"transform(try_cast({value} AS ARRAY<VARIANT>), element -> {element})"
-    if isinstance(want, T.StructType):
-        if have == _VARIANT:
-            have = _with_variant_leaves(want, levels=1)
-            value = f"try_cast({value} AS {type_name(have)})"
-        fields = (
-            _checked(f"{value}.{quoted(field.name)}", have[field.name].dataType, field.dataType)
-            + f" AS {quoted(field.name)}"
-            for field in want
-        )
-        return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
-    converted = f"try_cast({value} AS {type_name(want)})"
-    fits = f"schema_of_variant({value}) RLIKE '^({_ACCEPTED_KINDS[want]})'"
-    if isinstance(want, T.DoubleType):
+def _typed(raw: str, kind: T.DataType, saturate: bool) -> str:
+    """SQL that turns a value's tagged text into `kind`, with null for what does not fit."""
+    if isinstance(kind, T.StructType):
+        members = _from_json(raw, type_name(_raw(kind)))
+        value = _with_value(members, "members", _typed_fields("members", kind, saturate))
+        return f"IF(startswith({raw}, '{{'), {value}, NULL)"
+    if isinstance(kind, T.ArrayType):
+        element = _typed("element", kind.elementType, saturate)
+        value = f"transform({_from_json(raw, 'ARRAY<STRING>')}, element -> {element})"
+        return f"IF(startswith({raw}, '['), {value}, NULL)"
+    if isinstance(kind, T.StringType):
+        return f"IF(startswith({raw}, '{_STRING_TAG}'), substring({raw}, 2), NULL)"
+    value = f"try_cast({raw} AS {type_name(kind)})"
+    if isinstance(kind, T.DoubleType):
         # JSON has no infinity, so that can only be a number too large for a double.
-        fits += f" AND abs({converted}) < double('inf')"
-    return f"IF({fits}, {converted}, NULL)"
+        return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+    if saturate and kind in _INTEGER_BITS:
+        limit = 2 ** (_INTEGER_BITS[kind] - 1)
+        return f"""coalesce({value}, CASE
+            WHEN {raw} RLIKE '^[0-9]+$' THEN {limit - 1} WHEN {raw} RLIKE '^-[0-9]+$' THEN {-limit}
+        END)"""
+    return value

@@ -1,119 +1,116 @@
 """Count the leaf fields of JSON documents that have no known schema.
 
-Following objects to any depth takes recursion, which Spark's expressions lack, so a small Python
-helper does the walk. It adds up each Arrow batch itself, and only the counts return to Spark.
+Where it is read, each document is checked and reduced to its shape: the same text with every string
+value emptied and every number 0. Spark counts the shapes, which are few. Following objects to any
+depth takes a stack, which Spark's expressions lack, so a small Python helper walks each distinct
+shape.
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StringType, StructType
-
+from pyspark.sql.types import BooleanType, StructType
+
+from skyledger.functions.json_objects import (
+    JSON_CHARACTERS,
+    JSON_SPACE,
+    is_empty_document,
+    parse_objects,
+)
 from skyledger.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_JSON_TYPES = {list: "array", bool: "boolean", int: "number", float: "number", str: "string"}
-
-# An object's names, the types of its values, and the shapes of those values that are objects.
-Shape = tuple[tuple[str, ...], tuple[type, ...], tuple["Shape", ...]]
+_STRING = f'"{JSON_CHARACTERS}"'
+# Each pattern takes all up to the next such value, so that it never starts inside a string.
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}{JSON_SPACE}:)*+){_STRING}'
+_UP_TO_NUMBER = rf'\G((?:[^-0-9"]++|{_STRING})*+)[-0-9][-+.eE0-9]*+'
+_TOKEN = re.compile(rf"{_STRING}|[][{{}}0]|true|false|null")
+_TYPE_BY_START = {'"': "string", "0": "number", "t": "boolean", "f": "boolean", "n": "null"}
+# With a field that is never there, parsing only checks the text.
+_NO_FIELDS = StructType().add("no such field", BooleanType())
 
 
-def count_leaves(documents: DataFrame, text: str, group: str, seen_at: str) -> DataFrame:
+def count_leaves(documents: DataFrame, text: str, key: str, group: str, seen_at: str) -> DataFrame:
     """Per `group`, `path` and `json_type`: the `objects` that have that leaf, and `first_seen`.
 
-    A document counts if it is a non-empty JSON object or a list of only objects. Paths join names
-    with dots, and lists are leaves. The types are array, boolean, number, string and null.
+    A document counts if it is a non-empty JSON object or a list of only objects, and its copies,
+    which share its `key`, do not. Paths join names with dots, to any depth, and lists are leaves.
+    The types are array, boolean, number, string and null.
 
     Three kinds of totals come along, because one object can reach a path twice (`{"a.b": 1, "a":
     {"b": 2}}`): type `any` counts the objects that have the path, type `non_null` those in which
     it has a value, and type `object`, with a null path, all objects.
     """
-    schema = (
-        StructType([documents.schema[group]])
-        .add("path", StringType())
-        .add("json_type", StringType())
-        .add("objects", LongType())
-        .add("first_seen", LongType())
-    )
-    arrow_schema = to_arrow_schema(schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tallies = _tally(zip(*(column.to_pylist() for column in batch.columns)))
-            rows = [dict(zip(arrow_schema.names, tally)) for tally in tallies]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+    @F.arrow_udf("ARRAY<STRUCT<path: STRING, json_type: STRING, objects: BIGINT>>")
+    def leaves(shapes: pa.Array) -> pa.Array:
+        tally = pa.struct({"path": pa.string(), "json_type": pa.string(), "objects": pa.int64()})
+        return pa.array([_tally(shape.as_py()) for shape in shapes], pa.list_(tally))
 
     return (
-        documents.select(text, group, F.unix_micros(seen_at))
-        .mapInArrow(count, schema)
+        documents.where(~is_empty_document(text) & parse_objects(text, _NO_FIELDS).isNotNull())
+        .select(key, group, seen_at, _shape(text).alias("shape"))
+        .distinct()
+        .groupBy(group, "shape")
+        .agg(F.count("*").alias("documents"), F.min(seen_at).alias("first_seen"))
+        .select(group, "documents", "first_seen", F.inline(leaves("shape")))
         .groupBy(group, "path", "json_type")
-        .agg(
-            F.sum("objects").alias("objects"),
-            F.timestamp_micros(F.min("first_seen")).alias("first_seen"),
-        )
+        .agg(F.expr("sum(documents * objects) AS objects"), F.min("first_seen").alias("first_seen"))
     )
 
 
-def _tally(documents: Iterable[tuple[str | None, object, int]]) -> list[tuple]:
-    """Rows of group, path, type, count and first time for documents with their group and time."""
-    # Most objects share their shape with many others, so leaves are listed once per shape.
-    sightings = defaultdict(list)
-    decoder = json.JSONDecoder(parse_constant=_refuse_constant)
-    for document, group, moment in documents:
-        for shape in _shapes(document, decoder):
-            sightings[group, shape].append(moment)
-    totals = {}
-    for (group, shape), moments in sightings.items():
-        first = min(moments)
-        for path, json_type in _facts(shape):
-            objects, first_so_far = totals.get((group, path, json_type), (0, first))
-            totals[group, path, json_type] = (objects + len(moments), min(first, first_so_far))
-    return [(*key, *total) for key, total in totals.items()]
-
-
-def _shapes(document: str | None, decoder: json.JSONDecoder) -> list[Shape]:
-    """The shape of each object in a document; none if the document does not count."""
-    try:
-        value = decoder.decode(document or "")
-        items = value if isinstance(value, list) else [value] if value else []
-        if all(isinstance(item, dict) for item in items):
-            return [_shape_of(item) for item in items]
-    except (ValueError, RecursionError):
-        pass
-    return []
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _shape_of(item: dict) -> Shape:
-    types = tuple(map(type, item.values()))
-    if dict not in types:
-        return tuple(item), types, ()
-    inner = [_shape_of(value) for value in item.values() if type(value) is dict]
-    return tuple(item), types, tuple(inner)
-
-
-def _leaves(shape: Shape, prefix: str = "") -> Iterator[tuple[str, str]]:
-    names, types, inner = shape
-    inner = iter(inner)
-    for name, kind in zip(names, types):
-        if kind is dict:
-            yield from _leaves(next(inner), f"{prefix}{name}.")
-        else:
-            yield prefix + name, _JSON_TYPES.get(kind, "null")
+def _shape(text: str) -> Column:
+    without_strings = F.regexp_replace(text, _UP_TO_STRING_VALUE, '$1""')
+    return F.regexp_replace(without_strings, _UP_TO_NUMBER, r"$1\0")
 
 
-def _facts(shape: Shape) -> set[tuple[str | None, str]]:
+def _tally(shape: str) -> list[tuple[str | None, str, int]]:
+    document = _tree(shape)
+    items = document if isinstance(document, list) else [document]
+    facts = Counter(fact for item in items for fact in _facts(item))
+    return [(*fact, objects) for fact, objects in facts.items()]
+
+
+def _tree(shape: str) -> dict | list:
+    """A valid shape as dicts and lists of type names. The `json` module would limit the depth."""
+    open_values, name = [[]], None
+    for token in _TOKEN.findall(shape):
+        parent = open_values[-1]
+        if token in "]}":
+            open_values.pop()
+        elif isinstance(parent, dict) and name is None:
+            name = json.loads(token)
+        else:
+            value = {} if token == "{" else [] if token == "[" else _TYPE_BY_START[token[0]]
+            if name is None:
+                parent.append(value)
+            else:
+                parent[name], name = value, None
+            if token in "[{":
+                open_values.append(value)
+    return open_values[0][0]
+
+
+def _leaves(item: dict) -> Iterator[tuple[str, str]]:
+    waiting = [("", item)]
+    while waiting:
+        prefix, members = waiting.pop()
+        for name, value in members.items():
+            if isinstance(value, dict):
+                waiting.append((f"{prefix}{name}.", value))
+            else:
+                yield prefix + name, "array" if isinstance(value, list) else value
+
+
+def _facts(item: dict) -> set[tuple[str | None, str]]:
     facts = {(None, "object")}
-    for path, json_type in _leaves(shape):
+    for path, json_type in _leaves(item):
         # JSON can spell half of a surrogate pair, which UTF-8 cannot.
         path = path.encode("utf-8", "replace").decode("utf-8")
         facts |= {(path, json_type), (path, "any")}

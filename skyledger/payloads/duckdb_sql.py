@@ -90,8 +90,13 @@ FROM ({_payloads_of("(SELECT file_id, content AS body FROM saved_documents)")})
 
 RESPONSE_VERDICTS = f"""
 WITH complete AS (
-    SELECT seq, bool_and({IS_COMPLETE}) AS is_complete, count(*) AS size
-    FROM ({RESPONSE_OBSERVATIONS})
+    SELECT seq, count(*) AS size, bool_and(coalesce(
+        json_type(payload, '$.name') = 'VARCHAR'
+        AND regexp_full_match(json_extract(payload, '$.id'), '-?[0-9]+')
+        AND regexp_full_match(json_extract(payload, '$.dt'), '-?[0-9]+'),
+        false
+    )) AS is_complete
+    FROM ({_RESPONSE_PAYLOADS})
     GROUP BY seq
 )
 SELECT

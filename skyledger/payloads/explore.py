@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 from skyledger.functions.clock import utc_date
 from skyledger.operators.json_leaves import count_leaves
 from skyledger.operators.reshape import flatten, leaf_fields
-from skyledger.payloads.gate import is_failed_poll
 from skyledger.schema import PAYLOAD_SCHEMA
 from skyledger.workspace import checkpoint
 
@@ -62,9 +61,8 @@ def schema_drift(responses: DataFrame, declared: T.StructType = PAYLOAD_SCHEMA)
 
 
 def _daily_leaves(responses: DataFrame) -> DataFrame:
-    answers = responses.where(~is_failed_poll()).select("seq", "polled_at", "body").distinct()
-    dated = answers.withColumn("utc_day", utc_date("polled_at"))
-    return count_leaves(dated, "body", group="utc_day", seen_at="polled_at")
+    dated = responses.where("status = 200").withColumn("utc_day", utc_date("polled_at"))
+    return count_leaves(dated, "body", key="seq", group="utc_day", seen_at="polled_at")
 
 
 def _json_type(kind: T.DataType) -> str:

@@ -1,5 +1,8 @@
 """The gate: parse each response and decide whether it may be loaded."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,11 +14,6 @@ from skyledger.sources.quarantine import Quarantine
 
 REQUIRED_FIELDS = ("id", "name", "dt")
 
-_ALL_COMPLETE = f"""forall(payloads, payload ->
-    payload.id IS NOT NULL AND payload.name IS NOT NULL
-    AND payload.dt BETWEEN {FIRST_EPOCH_SECOND} AND {LAST_EPOCH_SECOND}
-)"""
-
 
 def payload_schema(*fields: str) -> StructType:
     """The required fields and the named top-level ones. Parsing skips the others cheaply."""
@@ -33,10 +31,11 @@ def with_verdicts(responses: DataFrame, schema: StructType = PAYLOAD_SCHEMA) ->
     - `http_error`: the poll failed, whatever the body holds.
     - `empty`: no body, white space, JSON null, `{}` or `[]`.
     - `malformed`: not valid JSON, or neither an object nor a list of only objects.
-    - `incomplete`: some payload has no usable id, name or dt. That refuses the whole response.
+    - `incomplete`: some payload lacks an integer id, a string name or an integer dt.
+    - `unfit`: some id is beyond 64 bits, or some dt outside the years 1 to 9999.
     - `accepted`.
 
-    `payloads` is null for the first three.
+    One such payload refuses the whole response. `payloads` is null for the first three verdicts.
     """
     return _decide(responses, "body", is_failed_poll(), schema)
 
@@ -49,15 +48,29 @@ def with_document_verdicts(documents: DataFrame, schema: StructType = PAYLOAD_SC
 def _decide(rows: DataFrame, text: str, has_failed: Column, schema: StructType) -> DataFrame:
     is_empty = is_empty_document(text)
     parsed = F.when(~(has_failed | is_empty), parse_objects(text, schema))
-    verdict = (
-        F.when(F.expr(_ALL_COMPLETE), "accepted")
-        .when(F.isnotnull("payloads"), "incomplete")
-        .when(has_failed, "http_error")
-        .when(is_empty, "empty")
-        .otherwise("malformed")
-    )
+    any_integers = parse_objects(text, payload_schema(), saturate=True)
+
+    def judged(payloads: Column) -> Column:
+        verdict = (
+            F.when(F.forall(payloads, _fits_raw_table), "accepted")
+            .when(has_failed, "http_error")
+            .when(is_empty, "empty")
+            .when(payloads.isNull(), "malformed")
+            .when(F.forall(any_integers, _is_complete), "unfit")
+            .otherwise("incomplete")
+        )
+        return F.struct(payloads.alias("payloads"), verdict.alias("verdict"))
+
     # As a plain column, the parse would be copied into every later filter and run again there.
-    return rows.withColumn("payloads", F.explode(F.array(parsed))).withColumn("verdict", verdict)
+    return rows.select("*", F.inline(F.transform(F.array(parsed), judged)))
+
+
+def _is_complete(payload: Column) -> Column:
+    return reduce(and_, (payload[name].isNotNull() for name in REQUIRED_FIELDS))
+
+
+def _fits_raw_table(payload: Column) -> Column:
+    return _is_complete(payload) & payload["dt"].between(FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND)
 
 
 def accepted(gated: DataFrame) -> DataFrame:
@@ -77,6 +90,10 @@ def quarantine_rejected(gated: DataFrame, quarantine: Quarantine) -> None:
 
 
 def verdicts(responses: DataFrame) -> DataFrame:
-    """Each response once, with its verdict, its number of payloads and, if rejected, its body."""
-    gated = without_accepted_bodies(with_verdicts(responses, payload_schema()))
+    """Each response once, with its verdict, its number of payloads and, if rejected, its body.
+
+    These verdicts go by JSON types alone. Whether a value fits its column is the load's concern.
+    """
+    judged = with_verdicts(responses, payload_schema()).replace("unfit", "accepted", "verdict")
+    gated = without_accepted_bodies(judged)
     return gated.withColumn("payloads", F.expr("coalesce(array_size(payloads), 0)")).distinct()

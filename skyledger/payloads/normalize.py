@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.errors import ConstraintError
 from skyledger.operators.conform import conform
 from skyledger.operators.reshape import drop_columns, first_element, flatten, rename_columns
-from skyledger.payloads.gate import REQUIRED_FIELDS
+from skyledger.payloads.gate import REQUIRED_FIELDS, with_verdicts
 from skyledger.schema import OBSERVATION_SCHEMA, RAW_COLUMNS
 
 # The raw table can do without these fields; only strict mode demands them.
@@ -40,6 +40,15 @@ def observations_of(gated: DataFrame, keep: Sequence[str], strict: bool = False)
     return normalize(listed.select(*keep, "position", "payload.*"), [*keep, "position"], strict)
 
 
+def observations_of_responses(responses: DataFrame) -> DataFrame:
+    """Every payload of every response once, by `seq` and `position`, incomplete ones too.
+
+    Bodies are parsed where they are read. Only the typed rows are shuffled to drop repeats.
+    """
+    gated = with_verdicts(responses.where("status = 200"))
+    return observations_of(gated, ["seq"]).distinct()
+
+
 def missing_fields(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per payload and field that it lacks; `required` tells if the raw table needs it."""
     checks = [

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.reshape import flatten
 from skyledger.operators.skew import use_all_cores
 from skyledger.payloads import explore, gate
-from skyledger.payloads.normalize import missing_fields, normalize, observations_of
+from skyledger.payloads.normalize import missing_fields, normalize, observations_of_responses
 from skyledger.payloads.saved_files import normalize_folder
 from skyledger.sources import export
 from skyledger.sources.documents import save_documents
@@ -23,9 +23,8 @@ def gate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every payload, incomplete ones too, to a hand-off as a flat row and read it back."""
-    gated = gate.with_verdicts(export.responses(spark, data_dir).distinct())
-    path = write_handoff(observations_of(gated, ["seq"]), scratch_path(spark, "transform"))
-    return read_handoff(spark, path)
+    observations = observations_of_responses(export.responses(spark, data_dir))
+    return read_handoff(spark, write_handoff(observations, scratch_path(spark, "transform")))
 
 
 def transform_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:

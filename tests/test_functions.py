@@ -104,6 +104,11 @@ ODD_TEXTS = [
     *('{"name":"S\\u00e3o \\ud83c\\udf27"}', '{"name":"true"}', '{"name":true}', '{"name":"[1"}'),
     *('{"weather":[{"id":3},5]}', '{"weather":[{"id":4294967296}]}'),
     *('\n [ {"id":1} ]\n', "\ufeff{}"),
+    *('{"id":1}]],"closed":true} <html>', '{"id":1}]],"x":[[', '[{"id":1}],[{}]],"x":[[]'),
+    '{"main":{"temp":5},"main":"n/a"}',
+    '{"id":"n/a","weather":[{"id":1,"main":"Clear","main":"Rain"}]}',
+    '{"id":"7","name":"{","main":"{\\"temp\\":1}","weather":"[{}]"}',
+    *('{"name":1e999}', '{"id":5.0,"name":""}', '{"id":1e2}', '{"weather":[{"id":1}],"weather":{}}'),
 ]
 
 json_values = st.recursive(
@@ -152,6 +157,15 @@ def test_any_json_and_its_every_beginning_is_parsed_like_python_does(spark, docu
     assert_parsed_like_python(spark, beginnings)
 
 
+fragments = st.sampled_from([*"[]{},: ", "]]", "[[", '"x":', '"closed":true', '{"id":2}', "<html>"])
+
+
+@given(tails=st.lists(st.lists(fragments, max_size=7).map("".join), min_size=100))
+def test_no_trailing_fragments_make_a_text_valid(spark, tails):
+    bodies = ['{"id":1}', '[{"id":1}]', '[{"id":"x"}']
+    assert_parsed_like_python(spark, [body + tail for body in bodies for tail in tails])
+
+
 def test_empty_documents(spark):
     empty = [None, "", " \t\r\n", " null ", "{ }", "[\n]"]
     rows = frame(spark, [(text,) for text in [*empty, "[{}]", "0", "\f", "{} x"]], "text STRING")

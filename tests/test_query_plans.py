@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics import queries as analytics
 from skyledger.models import queries as models
 from skyledger.payloads import gate
+from skyledger.payloads import queries as payloads
 from skyledger.payloads.normalize import observations_of
 from skyledger.plans.incremental import IntermediateModel
 from skyledger.quality import queries as quality
@@ -36,6 +37,29 @@ def test_the_transform_is_one_stage_in_the_jvm_and_parses_in_one_place(spark, od
     assert sum("from_json" in line for line in plan.splitlines()) == 1
 
 
+def shuffled_columns(plan):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return {name for each in inputs for name in re.findall(r"(\w+)#", each)}
+
+
+def test_the_transform_query_shuffles_no_body(spark, odd_dir, monkeypatch):
+    plans, write = [], payloads.write_handoff
+    spy = lambda rows, folder: plans.append(plan_of(rows)) or write(rows, folder)
+    monkeypatch.setattr(payloads, "write_handoff", spy)
+    payloads.transform_responses(spark, odd_dir)
+    assert "seq" in shuffled_columns(plans[0]) and "body" not in shuffled_columns(plans[0])
+    assert "EqualTo(status,200)" in plans[0] and "Python" not in plans[0]
+
+
+@pytest.mark.parametrize("query", [payloads.profile_payload_fields, payloads.payload_schema_drift])
+def test_profiles_shuffle_no_body_and_give_python_only_shapes(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr("skyledger.payloads.explore.checkpoint", lambda rows: rows)
+    plan = plan_of(query(spark, odd_dir))
+    assert "shape" in shuffled_columns(plan) and "body" not in shuffled_columns(plan)
+    to_python = re.findall(r"ArrowEvalPython\nInput \[\d+\]: (.*)", plan)
+    assert to_python and all("documents#" in each and "body#" not in each for each in to_python)
+
+
 def test_the_daily_mart_reads_nine_columns_and_shuffles_partial_aggregates_once(spark, odd_dir):
     plan = plan_of(models.daily_city_mart(spark, odd_dir))
     assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == 9
