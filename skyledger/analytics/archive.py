@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from skyledger.functions import clock
 from skyledger.functions.clock import DEFAULT_ZONE, HOUR
 from skyledger.operators.ranking import latest_per_key
+from skyledger.sources.quarantine import Quarantine
+
+# Instants are 64-bit microseconds. A day is left at each end for the shift to any zone.
+_LAST_DATABLE_SECOND = 2**63 // 10**6 - clock.seconds(clock.DAY)
+_IS_DATABLE = f"dt BETWEEN {-_LAST_DATABLE_SECOND} AND {_LAST_DATABLE_SECOND}"
 
 
 def daily_rainfall(archive: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -51,11 +56,16 @@ def daily_condition_mix(archive: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
     return shares.where("weather_main IS NOT NULL")
 
 
+def quarantine_undatable(archive: DataFrame, quarantine: Quarantine) -> None:
+    """Set aside, under `undatable_payloads`, the only payloads with id and dt that no day counts."""
+    beyond = archive.where(f"id IS NOT NULL AND NOT ({_IS_DATABLE})").select("seq", "id", "dt")
+    reason = F.lit("dt is more than 290,000 years from 1970")
+    quarantine.add("undatable_payloads", beyond.withColumn("reason", reason))
+
+
 def _dated(archive: DataFrame, zone: str) -> DataFrame:
-    """The payloads that name a city and a time within the calendar."""
+    """The payloads that name a city and any time that Spark can give a date."""
     instant = F.timestamp_seconds("dt")
-    return archive.where(
-        f"id IS NOT NULL AND dt BETWEEN {clock.FIRST_EPOCH_SECOND} AND {clock.LAST_EPOCH_SECOND}"
-    ).withColumns(
+    return archive.where(f"id IS NOT NULL AND {_IS_DATABLE}").withColumns(
         {"city_id": F.col("id"), "datetime": instant, "local_day": clock.local_date(instant, zone)}
     )

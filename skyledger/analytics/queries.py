@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import archive, networks, rollups, selections, series, sketches, zones
 from skyledger.sources import export
+from skyledger.sources.quarantine import Quarantine
 from skyledger.workspace import scratch_path, stored
 
 
@@ -81,12 +82,12 @@ def city_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rain per city from the archived payloads, with no hour counted twice."""
-    return archive.daily_rainfall(export.archive(spark, data_dir))
+    return archive.daily_rainfall(_screened_archive(spark, data_dir))
 
 
 def daily_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conditions reported per city and day, also those that the transform drops."""
-    return archive.daily_condition_mix(export.archive(spark, data_dir))
+    return archive.daily_condition_mix(_screened_archive(spark, data_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +109,9 @@ def station_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain tracked across cities and hours as systems of adjacent wet map cells."""
     return networks.rain_systems(export.observations(spark, data_dir))
+
+
+def _screened_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    payloads = export.archive(spark, data_dir)
+    archive.quarantine_undatable(payloads, Quarantine.scratch(spark))
+    return payloads
