@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import HOUR, slot_number, slot_start
 from skyledger.measures import is_wet
 from skyledger.operators.components import connected_components
+from skyledger.operators.skew import lookup_join
 from skyledger.workspace import checkpoint
 
 CELLS_PER_DEGREE = 4
@@ -24,16 +25,17 @@ def station_sharing_groups(raw: DataFrame) -> DataFrame:
     """
     feeds = checkpoint(raw.select("city_id", "sys_id").distinct())
     # Linking a station's cities to just one of them connects them without forming all pairs.
-    least_city = F.min("city_id").alias("dst")
-    stations = feeds.where("sys_id IS NOT NULL").groupBy("sys_id").agg(least_city)
-    links = feeds.join(stations, "sys_id", "left").selectExpr(
-        "city_id AS src", "dst", "city_id = dst AS leads_station"
-    )
+    fed = feeds.where("sys_id IS NOT NULL")
+    stations = fed.groupBy("sys_id").agg(F.min("city_id").alias("dst"))
+    links = lookup_join(fed, stations, ["sys_id"], "city_id").withColumnRenamed("city_id", "src")
     components = connected_components(links.where("src != dst"), locality="dst")
 
+    # Each station is counted once, with its least city.
     cities = (
-        links.groupBy(F.col("src").alias("node"))
-        .agg(F.count_if("leads_station").alias("stations"))
+        feeds.selectExpr("city_id AS node", "0 AS stations")
+        .union(stations.selectExpr("dst", "1"))
+        .groupBy("node")
+        .agg(F.sum("stations").alias("stations"))
         .join(components, "node", "left")
         .selectExpr("node AS city_id", "stations", "coalesce(component, node) AS component")
     )
@@ -42,7 +44,7 @@ def station_sharing_groups(raw: DataFrame) -> DataFrame:
         F.count("*").alias("group_cities"),
         F.sum("stations").alias("group_stations"),
     )
-    return cities.join(groups, "component").drop("component", "stations")
+    return lookup_join(cities, groups, ["component"], "city_id").drop("component", "stations")
 
 
 def rain_systems(raw: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
