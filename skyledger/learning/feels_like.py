@@ -15,15 +15,22 @@ _DERIVED = {
     "wind_by_temperature": "wind_speed * temperature / 10",
 }
 _INPUTS = ("temperature", "humidity", "wind_speed")
-# No weather is felt further than this from the thermometer; a larger gap is a sensor fault.
-_LARGEST_GAP = 25.0
 
 
-def train(raw: DataFrame, before: datetime) -> LinearModel:
-    """Learn the gap between felt and measured temperature from the readings `before` an instant."""
+def train(
+    raw: DataFrame, before: datetime, outlier_degrees: float = 3.0, passes: int = 2
+) -> LinearModel:
+    """Learn the gap between felt and measured temperature from the readings `before` an instant.
+
+    The loss is Huber's, so that sensor faults cannot pull the model far: in each pass, a reading
+    that the last one missed by more than `outlier_degrees` weighs that much less.
+    """
     examples = _usable(raw).where(F.isnotnull("feels_like") & (F.col("datetime") < before))
-    gap = F.expr(f"greatest(least(feels_like - temperature, {_LARGEST_GAP}), {-_LARGEST_GAP})")
-    return fit(examples, [*_INPUTS, *_DERIVED], gap)
+    gap, model = F.col("feels_like") - F.col("temperature"), LinearModel()
+    for _ in range(passes):
+        miss = F.greatest(F.abs(gap - model.score()), F.lit(outlier_degrees))
+        model = fit(examples, [*_INPUTS, *_DERIVED], gap, weight=outlier_degrees / miss)
+    return model
 
 
 def impute(raw: DataFrame, model: LinearModel, held_out_from: datetime) -> DataFrame:

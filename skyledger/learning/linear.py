@@ -45,15 +45,20 @@ class LinearModel:
 
 
 def fit(
-    examples: DataFrame, features: Sequence[str], label: Column, logistic: bool = False
+    examples: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    logistic: bool = False,
+    weight: Column | float = 1.0,
 ) -> LinearModel:
-    """Fit by least squares, or by logistic regression on a boolean label.
+    """Fit by weighted least squares, or by logistic regression on a boolean label.
 
     A slight pull towards zero, worth about one example, keeps the weights finite when there are
     few examples. Without any, every score is 0.
     """
     filled = examples.select(
         label.cast("double").alias("label"),
+        F.lit(weight).alias("weight"),
         *(F.expr(f"{_filled(name)} AS {quoted(name)}") for name in features),
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
@@ -61,9 +66,9 @@ def fit(
     if size == 0:
         return LinearModel()
     if logistic:
-        regression = LogisticRegression(regParam=1 / size, tol=1e-4)
+        regression = LogisticRegression(regParam=1 / size, weightCol="weight", tol=1e-4)
     else:
-        regression = GeneralizedLinearRegression(regParam=1 / size)
+        regression = GeneralizedLinearRegression(regParam=1 / size, weightCol="weight")
     fitted = regression.fit(assembler.transform(filled))
     # If all examples have the same outcome, the logistic intercept is infinite.
     intercept = float(np.nan_to_num(fitted.intercept))
