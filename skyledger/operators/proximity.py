@@ -4,16 +4,18 @@ Joining every place to its neighbours is quadratic in a crowd. So places are gro
 patches, and a patch makes one sorted list of the values in its reach. Most of those are *sure*:
 they are neighbours of all the patch's places. The few near the rim can move a place's median only
 by as many ranks as there are of them. Each place therefore looks just at the rim and at the middle
-of its patch's list.
+of its patch's list. A patch with many places and a long rim is halved in each direction, and its
+parts inherit only that rim and that middle, until the rims are short or the places few.
 
 Places are points on the unit sphere and grid cells are cubes in space, so the poles and the 180th
 meridian are no special cases.
 """
 
 import math
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import salted_join
@@ -26,6 +28,9 @@ _AXES = ("x", "y", "z")
 _PATCHES_PER_DISTANCE = 8
 # About six millimetres on the unit sphere. It keeps floating-point noise on the safe side.
 _SLACK = 1e-9
+# With fewer places or a shorter rim than this, splitting a patch costs more than it saves.
+_CROWDED_HOMES = 8
+_CROWDED_RIM = 16
 
 
 def neighbourhood_median(
@@ -44,8 +49,14 @@ def neighbourhood_median(
 
     # The join multiplies rows, so its input must not be coalesced for being small.
     spread = values.repartition(shuffle_partitions(values.sparkSession), "id")
-    ranked = checkpoint(_ranked_lists(spread.join(in_reach, "id")).where("is_home OR is_candidate"))
-    medians = _median_per_place(ranked, chord, rows_per_task)
+    listed = spread.join(in_reach, "id").selectExpr("*", "0 AS side", "0L AS trimmed")
+    levels = [checkpoint(_trimmed_lists(listed))]
+    while not (crowded := levels[-1].where("is_crowded")).isEmpty():
+        patch_side /= 2
+        levels.append(checkpoint(_trimmed_lists(_split(crowded, chord, patch_side))))
+    # Cubes of different sizes never share their numbers, which grow as the cubes shrink.
+    lists = reduce(DataFrame.unionByName, levels).where("NOT is_crowded")
+    medians = _median_per_place(lists, chord, rows_per_task)
     return values.join(medians, ["id", "period"], "left").fillna(0, ["neighbours"])
 
 
@@ -63,80 +74,105 @@ def _in_reach_of_patches(
     points: DataFrame, chord: float, patch_side: float, rows_per_task: int
 ) -> DataFrame:
     """Each `patch` with the points that can be a neighbour of one of its own."""
-    middles = ", ".join(f"(min(point.{a}) + max(point.{a})) / 2 AS {a}" for a in _AXES)
-    extents = " + ".join(f"pow(max(point.{a}) - min(point.{a}), 2)" for a in _AXES)
-    patches = points.groupBy(F.col("home").alias("patch")).agg(
-        F.expr(f"struct({middles}) AS centre"), F.expr(f"sqrt({extents}) / 2 + {_SLACK}D AS radius")
-    )
+    patches = _balls(points.groupBy(F.col("home").alias("patch")))
     # These cubes are twice as wide as any patch reaches, so a patch has to look into eight.
     side = 2 * (chord + 2 * patch_side)
     nearest = ", ".join(_cube("centre", side, shift) for shift in product((-0.5, 0.5), repeat=3))
-    return (
-        salted_join(
-            points.selectExpr("*", f"{_cube('point', side)} AS cube"),
-            patches.selectExpr("*", f"explode(array({nearest})) AS cube"),
-            ["cube"],
-            spread_by="id",
-            rows_per_salt=rows_per_task,
-        )
-        .withColumn("apart", F.expr(_distance("point", "centre")))
-        .where(f"apart - radius <= {chord}D")
-        .selectExpr(
-            "patch",
-            "id",
-            "point",
-            "home = patch AS is_home",
-            f"apart + radius <= {chord}D AS is_sure",
-        )
+    met = salted_join(
+        points.selectExpr("*", f"{_cube('point', side)} AS cube"),
+        patches.selectExpr("*", f"explode(array({nearest})) AS cube"),
+        ["cube"],
+        spread_by="id",
+        rows_per_salt=rows_per_task,
+    )
+    return _within_reach(met, chord).withColumn("is_home", F.expr("home = patch"))
+
+
+def _balls(patches: GroupedData) -> DataFrame:
+    """The `centre` and `radius` of a ball around each patch's points."""
+    middles = ", ".join(f"(min(point.{a}) + max(point.{a})) / 2 AS {a}" for a in _AXES)
+    extents = " + ".join(f"pow(max(point.{a}) - min(point.{a}), 2)" for a in _AXES)
+    return patches.agg(
+        F.expr(f"struct({middles}) AS centre"), F.expr(f"sqrt({extents}) / 2 + {_SLACK}D AS radius")
     )
 
 
-def _ranked_lists(listed: DataFrame) -> DataFrame:
-    """Rank each list's sure values, and mark the rows that can decide one of its medians."""
+def _within_reach(met: DataFrame, chord: float) -> DataFrame:
+    apart = _distance("point", "centre")
+    reached = met.where(f"{apart} - radius <= {chord}D")
+    return reached.withColumn("is_sure", F.expr(f"{apart} + radius <= {chord}D"))
+
+
+def _trimmed_lists(listed: DataFrame) -> DataFrame:
+    """Cut from both ends of each list the sure values that cannot be one of its medians.
+
+    `trimmed` counts those cut from each end so far. A patch's own places stay even so, and their
+    `side` tells whether their value was cut from below (-1), from above (1) or is still listed (0).
+    """
     ordered = Window.partitionBy("patch", "period").orderBy("value", "id")
     whole_list = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    can_go = F.expr("is_sure AND side = 0")
     counted = listed.withColumns(
         {
-            "rank": F.count_if("is_sure").over(ordered),
-            "sure": F.count_if("is_sure").over(whole_list),
+            "rank": F.count_if(can_go).over(ordered),
+            "sure": F.count_if(can_go).over(whole_list),
             "homes": F.count_if("is_home").over(whole_list),
             "on_rim": F.expr("count_if(NOT is_sure)").over(whole_list),
         }
-    ).where("homes > 0")
+    )
     # This many sure values at each end lie beyond the median whichever rim values count.
-    trimmed = counted.withColumn("trimmed", F.expr("greatest((sure - on_rim) DIV 2 - 2, 0)"))
-    in_middle = "rank > trimmed AND rank <= sure - trimmed"
-    return trimmed.withColumn("is_candidate", F.expr(f"NOT is_sure OR ({in_middle})"))
+    cut = F.expr("greatest((sure - on_rim) DIV 2 - 2, 0)")
+    side = (
+        F.when(can_go & (F.col("rank") <= cut), -1)
+        .when(can_go & (F.col("rank") > F.col("sure") - cut), 1)
+        .otherwise(F.col("side"))
+    )
+    is_crowded = f"homes > {_CROWDED_HOMES} AND on_rim > {_CROWDED_RIM} AND radius > {2 * _SLACK}D"
+    return counted.select(
+        *"patch period id point value is_home homes".split(),
+        side.alias("side"),
+        (F.col("trimmed") + cut).alias("trimmed"),
+        F.expr(is_crowded).alias("is_crowded"),
+    ).where("homes > 0 AND (is_home OR side = 0)")
+
+
+def _split(crowded: DataFrame, chord: float, patch_side: float) -> DataFrame:
+    """The lists of the smaller patches, eight at most, that each crowded one falls into."""
+    rows = crowded.withColumn("home", F.expr(_cube("point", patch_side)))
+    parts = _balls(rows.where("is_home").groupBy("patch", "period", F.col("home").alias("part")))
+    met = rows.join(parts, ["patch", "period"]).withColumns(
+        {"patch": F.col("part"), "is_home": F.expr("is_home AND home = part")}
+    )
+    return _within_reach(met.where("is_home OR side = 0"), chord)
 
 
-def _median_per_place(ranked: DataFrame, chord: float, rows_per_task: int) -> DataFrame:
+def _median_per_place(lists: DataFrame, chord: float, rows_per_task: int) -> DataFrame:
     salts = f"ceil(homes / {rows_per_task})"
-    homes = ranked.where("is_home").selectExpr(
+    homes = lists.where("is_home").selectExpr(
         "patch",
         "period",
         f"pmod(xxhash64(id), {salts}) AS salt",
         "id",
         "point",
-        "sure - int(is_sure) AS sure_others",
-        "trimmed - int(is_sure AND rank <= trimmed) AS others_below",
+        "2 * trimmed - abs(side) AS others_trimmed",
+        "trimmed - int(side < 0) AS others_below",
     )
-    candidates = ranked.where("is_candidate").selectExpr(
+    candidates = lists.where("side = 0").selectExpr(
         "patch",
         "period",
         f"explode(sequence(0, {salts} - 1)) AS salt",
-        "struct(id, point, value, is_sure) AS other",
+        "struct(id, point, value) AS other",
     )
     met = homes.join(candidates, ["patch", "period", "salt"])
     near = met.where(f"other.id != id AND {_distance('point', 'other.point')} <= {chord}D")
 
     ordered = Window.partitionBy("id", "period").orderBy("other.value")
     whole_list = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    from_rim = F.expr("count_if(NOT other.is_sure)").over(whole_list)
     is_middle = "rank IN ((neighbours + 1) DIV 2, neighbours DIV 2 + 1)"
     return (
         near.withColumns(
             {
-                "neighbours": F.col("sure_others") + from_rim,
+                "neighbours": F.col("others_trimmed") + F.count("*").over(whole_list),
                 "rank": F.col("others_below") + F.row_number().over(ordered),
             }
         )

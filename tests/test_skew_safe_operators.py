@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skyledger.operators import proximity
 from skyledger.operators.components import connected_components
 from skyledger.operators.proximity import EARTH_RADIUS_KM, neighbourhood_median
 from skyledger.operators.ranking import top_per_group, with_median
@@ -182,7 +183,12 @@ def kilometres_between(a, b):
     return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(math.sin((lat_a - lat_b) / 2) ** 2 + across))
 
 
-def test_neighbourhood_medians_in_a_crowd_at_a_pole_and_across_the_180th_meridian(spark):
+@pytest.mark.parametrize("crowded_from", [1, 1000])
+def test_neighbourhood_medians_in_a_crowd_at_a_pole_and_across_the_180th_meridian(
+    spark, monkeypatch, crowded_from
+):
+    monkeypatch.setattr(proximity, "_CROWDED_HOMES", crowded_from)
+    monkeypatch.setattr(proximity, "_CROWDED_RIM", crowded_from)
     dice = random.Random(5)
     places = [
         *((dice.uniform(-0.5, 0.5), dice.uniform(-0.5, 0.5)) for _ in range(60)),
@@ -218,3 +224,19 @@ def test_neighbourhood_medians_in_a_crowd_at_a_pole_and_across_the_180th_meridia
         rows_per_task=5,
     )
     assert values(result) == expected
+
+
+def test_the_neighbour_join_grows_far_less_than_the_square_of_a_dense_region(spark, monkeypatch):
+    joined, median_per_place = [], proximity._median_per_place
+
+    def count_pairs(lists, *settings):
+        pairs = F.expr("count_if(is_home) * count_if(side = 0) AS pairs")
+        joined.append(lists.groupBy("patch").agg(pairs).agg(F.sum("pairs")).first()[0])
+        return median_per_place(lists, *settings)
+
+    monkeypatch.setattr(proximity, "_median_per_place", count_pairs)
+    for cities in (2000, 8000):
+        ids = spark.range(cities, numPartitions=2)
+        places = ids.selectExpr("id", "rand(1) * 0.54 AS latitude", "rand(9) * 0.54 AS longitude")
+        neighbourhood_median(places, ids.selectExpr("id", "0 AS period", "rand(5) AS value"), 25)
+    assert joined[1] < 3**2 * joined[0]
