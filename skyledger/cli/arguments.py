@@ -7,6 +7,9 @@ from skyledger.cli import commands
 from skyledger.functions.clock import DEFAULT_ZONE
 from skyledger.plans.build import MODEL_NAMES
 from skyledger.plans.load import DEFAULT_SOURCE
+from skyledger.plans.relational import RAW_TABLE
+
+_URL_HELP = "a JDBC URL; the login is ${user} with ${password}".format_map(commands.DATABASE_VARIABLES)
 
 
 def make_parser() -> ArgumentParser:
@@ -34,10 +37,10 @@ def make_parser() -> ArgumentParser:
     origin.add_argument("--documents", metavar="FOLDER", help="saved one-document JSON files")
     transform.add_argument("--strict", action="store_true", help="fail on any missing field")
 
-    load = add("load", commands.load, _warehouse, _source_name)
-    load.add_argument("--handoff", metavar="PATH", help="default: the one that transform wrote")
+    load = add("load", commands.load, _warehouse, _raw_database, _source_name)
+    load.add_argument("--handoff", metavar="PATH", help="default: all that are waiting")
 
-    build = add("build", commands.build, _warehouse, _follow_changes)
+    build = add("build", commands.build, _warehouse, _raw_database, _follow_changes)
     build.add_argument("--select", nargs="+", choices=MODEL_NAMES, default=MODEL_NAMES)
     build.add_argument("--full-refresh", action="store_true", help="rebuild from the raw table")
     build.add_argument("--no-fallback", action="store_true", help="fail on an outdated table")
@@ -59,10 +62,13 @@ def make_parser() -> ArgumentParser:
     add("compact", commands.compact, _warehouse)
 
     publish = add("publish", commands.publish, _warehouse)
-    publish.add_argument("url", help="a JDBC URL")
-    publish.add_argument("--table", default="mart_weather_daily_city")
+    publish.add_argument("url", help=_URL_HELP)
+    publish.add_argument("--relation", default="mart.mart_weather_daily_city", metavar="LAYER.NAME")
+    publish.add_argument("--key", nargs="+", metavar="COLUMN", help="keep the table equal by these")
+    publish.add_argument("--table", help="in the database (default: the relation's name)")
     publish.add_argument("--connections", type=int, default=4)
 
+    add("describe", commands.describe, _warehouse, _output)
     add("status", commands.status, _warehouse)
     add("sql", commands.sql, _warehouse, _output).add_argument("statement")
 
@@ -85,6 +91,13 @@ def _warehouse(parser: ArgumentParser) -> None:
     group.add_argument("--prefix", default="", help="put before the names of its databases")
 
 
+def _raw_database(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("a raw table in a database")
+    group.add_argument("--database", dest="url", metavar="URL", help=_URL_HELP)
+    group.add_argument("--table", default=RAW_TABLE, help="default: %(default)s")
+    group.add_argument("--connections", type=int, default=4)
+
+
 def _responses(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("responses")
     origin = group.add_mutually_exclusive_group(required=True)

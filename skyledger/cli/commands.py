@@ -13,16 +13,18 @@ from skyledger.models.latest import latest_days
 from skyledger.models.layers import DAILY_GRAIN, OBSERVED_AT
 from skyledger.plans import backfill as backfill_job
 from skyledger.plans import build as build_job
-from skyledger.plans import compaction
+from skyledger.plans import compaction, relational
 from skyledger.plans import ingest as ingest_job
 from skyledger.plans import load as load_job
+from skyledger.plans.documentation import document
+from skyledger.plans.run_log import RunLog
 from skyledger.plans.scheduled import Retries, run_once
 from skyledger.plans.warehouse import Warehouse
 from skyledger.quality import data_tests
 from skyledger.quality.marks import layer_counts
 from skyledger.schema import LOCATION_SCHEMA
 from skyledger.sources.database import Database
-from skyledger.sources.handoff import handoff_path, read_handoff, stream_handoff
+from skyledger.sources.handoff import read_handoff, stream_handoff
 from skyledger.sources.service import WeatherService, poll
 from skyledger.streaming.observations import CurrentConditions, LiveDailyCity, RecurringIngest
 from skyledger.streaming.polls import Outages, PollErrorWindows
@@ -43,13 +45,16 @@ QUERIES = {
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
-    """One whole run: extract, transform, load and build, retrying a step that fails."""
-    run_once(
-        _warehouse(spark, options),
-        _responses(spark, options),
-        retries=Retries(options.retries, timedelta(seconds=options.retry_delay)),
-        follow_changes=options.follow_changes,
-    )
+    """One whole run: extract, load all that is waiting and build, retrying a step that fails."""
+    warehouse, responses = _warehouse(spark, options), _responses(spark, options)
+    retries = Retries(options.retries, timedelta(seconds=options.retry_delay))
+    loaded = None
+    try:
+        loaded = run_once(
+            warehouse, responses, retries=retries, follow_changes=options.follow_changes
+        )
+    finally:
+        retries.run(lambda: RunLog(warehouse).add(loaded, utc_now()))
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -63,7 +68,7 @@ def extract(spark: SparkSession, options: Namespace) -> None:
 
 
 def transform(spark: SparkSession, options: Namespace) -> None:
-    """Normalise a delivery or a folder of saved files into the hand-off."""
+    """Normalise a delivery or a folder of saved files into a hand-off."""
     warehouse = _warehouse(spark, options)
     if options.documents:
         ingest_job.transform_documents(warehouse, options.documents, options.strict)
@@ -72,16 +77,34 @@ def transform(spark: SparkSession, options: Namespace) -> None:
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
-    """Upsert a hand-off into the raw table."""
+    """Upsert the waiting hand-offs, or a given one, into the raw table here or in a database."""
     warehouse = _warehouse(spark, options)
-    handoff = read_handoff(spark, options.handoff or handoff_path(warehouse.root))
-    load_job.load(warehouse, handoff, utc_now(), options.source_name)
+
+    def upsert(handoff: DataFrame) -> None:
+        if options.url:
+            database, quarantine = _database(spark, options), warehouse.quarantine
+            relational.load_into_database(
+                database, handoff, quarantine, utc_now(), options.table, options.source_name
+            )
+        else:
+            load_job.load(warehouse, handoff, utc_now(), options.source_name)
+
+    if options.handoff:
+        upsert(read_handoff(spark, options.handoff))
+        return
+    with warehouse.writing():
+        for name in warehouse.handoffs.waiting():
+            upsert(warehouse.handoffs.read(name))
+            warehouse.handoffs.mark_loaded(name)
 
 
 def build(spark: SparkSession, options: Namespace) -> None:
-    """Bring the intermediate table, the marts and the views up to date."""
+    """Bring the models and views up to date with the raw table, here or in a database."""
+    warehouse = _warehouse(spark, options)
+    if options.url:
+        relational.mirror_raw_table(warehouse, _database(spark, options), options.table)
     build_job.build(
-        _warehouse(spark, options),
+        warehouse,
         utc_now(),
         select=options.select,
         full_refresh=options.full_refresh,
@@ -141,19 +164,32 @@ def replay(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the small files of the raw table and the stored models."""
-    warehouse = _attached(spark, options)
-    compaction.compact(warehouse.raw, ["city_id", "datetime"])
-    for table in (warehouse.intermediate, warehouse.readings):
-        if table.exists():
-            compaction.compact(table, ["id_cidade", OBSERVED_AT])
+    """Fold in the raw table's corrections, and merge its small files and those of the models."""
+    warehouse = _warehouse(spark, options)
+    with warehouse.writing():
+        compaction.compact_raw(warehouse)
+        for table in (warehouse.intermediate, warehouse.readings):
+            if table.exists():
+                compaction.compact(table, ["id_cidade", OBSERVED_AT])
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
-    """Publish the daily mart over JDBC, as $SKYLEDGER_DB_USER with $SKYLEDGER_DB_PASSWORD."""
-    login = {name: os.environ[key] for name, key in DATABASE_VARIABLES.items() if key in os.environ}
-    database = Database(spark, options.url, login, options.connections)
-    database.publish(spark.table(_attached(spark, options).daily_view), options.table, DAILY_GRAIN)
+    """Publish a relation over JDBC: a stored model by its high-water mark, any other by key."""
+    warehouse, database = _attached(spark, options), _database(spark, options)
+    name = warehouse.prefix + options.relation
+    table = options.table or name.rpartition(".")[2]
+    models = {model.name: model for model in (warehouse.intermediate, warehouse.readings)}
+    if key := options.key or (DAILY_GRAIN if name == warehouse.daily_view else None):
+        database.publish(spark.table(name), table, key)
+    elif name in models:
+        relational.publish_new_rows(models[name], database, table)
+    else:
+        raise SystemExit(f"Publishing {options.relation} needs --key")
+
+
+def describe(spark: SparkSession, options: Namespace) -> None:
+    """List the relations and their columns, and write the list to warehouse.md."""
+    _deliver(document(_attached(spark, options)), options)
 
 
 def status(spark: SparkSession, options: Namespace) -> None:
@@ -185,6 +221,11 @@ def _attached(spark: SparkSession, options: Namespace) -> Warehouse:
     return warehouse
 
 
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    login = {name: os.environ[key] for name, key in DATABASE_VARIABLES.items() if key in os.environ}
+    return Database(spark, options.url, login, options.connections)
+
+
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.responses:
         return spark.read.parquet(options.responses)

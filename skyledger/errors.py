@@ -15,3 +15,7 @@ class OutdatedTableError(RuntimeError):
 
 class RowCountError(RuntimeError):
     """A rewrite would have lost or doubled rows."""
+
+
+class WarehouseBusyError(RuntimeError):
+    """Another job is writing to the warehouse."""

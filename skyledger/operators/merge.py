@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from enum import StrEnum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,20 @@ from skyledger.functions.sql_text import quoted
 # The mark of a table that holds no rows yet.
 EMPTY_MARK = datetime(1900, 1, 1)
 
-IS_UPDATE = "_is_update"
+OUTCOME = "_outcome"
+
+
+class Outcome(StrEnum):
+    """What an upsert does with an incoming row."""
+
+    INSERT = auto()
+    UPDATE = auto()
+    # The stored row has the same version, or a later one.
+    REPEAT = auto()
+    STALE = auto()
+
+
+IS_WRITTEN = f"{OUTCOME} IN ('{Outcome.INSERT}', '{Outcome.UPDATE}')"
 
 
 def mark_of(wall: Column | str) -> Column:
@@ -39,22 +53,27 @@ def resolve_upsert(
     keep: Sequence[str] = (),
     version: str | None = None,
 ) -> DataFrame:
-    """The rows that an upsert has to write, flagged in `IS_UPDATE` if their key is stored.
+    """The incoming rows as an upsert would write them, each with its `OUTCOME`.
 
     Both sides must have one row per key. An update overwrites every column, even with null, except
     the `keep` columns, which retain their stored values. Where both rows have a `version`, the
-    incoming one is only written if its version is greater, so that replays and late deliveries
-    cannot undo a correction. Only the columns named here are read from `stored`.
+    incoming one is only written if its version is greater. One without a version is always written
+    and takes over the stored version. So neither a replay nor a late delivery can undo a
+    correction. Only the columns named here are read from `stored`.
     """
     compared = [*keep, version] if version else keep
     known = stored.select(*keys, F.struct(F.lit(True), *compared).alias("_stored"))
     # Key columns compress so well that Spark would take many stored rows for few and broadcast.
     joined = incoming.join(known.hint("merge"), list(keys), "left")
     before = F.col("_stored")
-    if version:
-        joined = joined.where(F.coalesce(F.col(version) > before[version], F.lit(True)))
     kept = {name: F.when(before.isNotNull(), before[name]).otherwise(F.col(name)) for name in keep}
-    return joined.withColumns({**kept, IS_UPDATE: before.isNotNull()}).drop("_stored")
+    outcome = F.when(before.isNull(), Outcome.INSERT.value)
+    if version:
+        kept[version] = F.coalesce(version, before[version])
+        outcome = outcome.when(F.col(version) == before[version], Outcome.REPEAT.value)
+        outcome = outcome.when(F.col(version) < before[version], Outcome.STALE.value)
+    resolved = joined.withColumns({**kept, OUTCOME: outcome.otherwise(Outcome.UPDATE.value)})
+    return resolved.drop("_stored")
 
 
 def upsert(
@@ -65,5 +84,5 @@ def upsert(
     version: str | None = None,
 ) -> DataFrame:
     """The stored rows after an upsert; see `resolve_upsert` for the rules."""
-    written = resolve_upsert(stored, incoming, keys, keep, version).drop(IS_UPDATE)
+    written = resolve_upsert(stored, incoming, keys, keep, version).where(IS_WRITTEN)
     return replace_by_key(stored, written, keys)

@@ -23,13 +23,13 @@ def backfill(
     rows = normalize(archive, keep=["seq"])
     warehouse.quarantine.add("payloads", rows.where(IS_INCOMPLETE))
     complete = conform_handoff(rows.where(f"NOT ({IS_INCOMPLETE})"))
-    written = upsert_raw(warehouse, complete, run_at, source)
-
-    days = warehouse.intermediate.partitions_of(with_local_time(staging(written), warehouse.zone))
-    for model in stored_models(warehouse, run_at).values():
-        if model.table.exists():
-            model.rebuild_days(days)
-        else:
-            model.rebuild()
-    warehouse.expose_views()
+    with warehouse.writing():
+        written = staging(upsert_raw(warehouse, complete, run_at, source).written)
+        days = warehouse.intermediate.partitions_of(with_local_time(written, warehouse.zone))
+        for model in stored_models(warehouse, run_at).values():
+            if model.table.exists():
+                model.rebuild_days(days)
+            else:
+                model.rebuild()
+        warehouse.expose_views()
     return days

@@ -58,13 +58,15 @@ def compact(
     expected = {row[0]: row.row_count for row in fragmented}
     if dict(staged.groupBy(table.partition_of).count().collect()) != expected:
         raise RowCountError(f"{table.name} changed during compaction and was left as it is")
-    table.overwrite(staged, gather=False, sort_by=sort_by)
+    table.overwrite(staged, gather=False, sort_by=sort_by, partitions=wanted)
     return before
 
 
 def compact_raw(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Compact the raw table and describe each UTC day as it is stored afterwards."""
-    before = compact(warehouse.raw, OBSERVATION_KEY, target_bytes)
+    """Fold in the raw table's corrections, compact it and describe each UTC day afterwards."""
+    with warehouse.writing():
+        warehouse.raw.fold_corrections()
+        before = compact(warehouse.raw, OBSERVATION_KEY, target_bytes)
     day = warehouse.raw.partition_column
     contents = warehouse.spark.table(warehouse.raw.name).groupBy(day).agg(
         F.count("*").alias("row_count"),

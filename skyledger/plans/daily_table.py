@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import day_grain, wall_clock
+from skyledger.functions.clock import local_date
 from skyledger.models.layers import daily_city_of_raw
+from skyledger.operators.skew import lookup_join
 from skyledger.plans.incremental import read_local_days
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.table import Table
@@ -38,12 +39,17 @@ class DailyTable:
         if not self.table.exists():
             self.rebuild(run_at)
             return
-        local_day = day_grain(wall_clock("datetime", self.zone))
-        touched = written.select("city_id", local_day).toDF(*_CITY_DAY).distinct()
-        on_touched_days = read_local_days(self.raw, self.table.partitions_of(touched), self.zone)
-        # Summed up before the join, a busy city is as few rows as any other.
-        summaries = self._summarise(on_touched_days, run_at)
-        self.table.replace(checkpoint(summaries.join(touched, _CITY_DAY, "left_semi")), _CITY_DAY)
+        summaries = self._summarise(self.rows_of_touched_days(written), run_at)
+        self.table.replace(checkpoint(summaries), _CITY_DAY)
+
+    def rows_of_touched_days(self, written: DataFrame) -> DataFrame:
+        """The raw rows that share their city and local day with one of `written`."""
+        local_day = local_date("datetime", self.zone).alias("local_day")
+        touched = checkpoint(written.select("city_id", local_day).distinct())
+        cities_per_day = dict(touched.groupBy("local_day").count().collect())
+        rows = read_local_days(self.raw, cities_per_day, self.zone).select("*", local_day)
+        count = sum(cities_per_day.values())
+        return lookup_join(rows, touched, touched.columns, "datetime", count=count).drop("local_day")
 
     def _summarise(self, raw_rows: DataFrame, run_at: datetime) -> DataFrame:
         return daily_city_of_raw(raw_rows, self.zone).withColumn("refreshed_at", F.lit(run_at))

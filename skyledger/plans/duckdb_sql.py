@@ -9,6 +9,7 @@ from skyledger.models.duckdb_sql import (
     LOCAL_TIME,
     RUN_TIME_SQL,
     daily_of,
+    intermediate_of,
     mark_of,
     readings_of,
     two_decimals,
@@ -70,9 +71,17 @@ SELECT *, {RUN_TIME_SQL} AS loaded_at FROM {raw} WHERE {LOCAL_SECOND} > {mark_of
 
 EARLY_ROWS = f"(SELECT * FROM weather_observations WHERE ingested_at < {EARLY_BUILD_SQL})"
 
+# The raw rows behind the intermediate table after the early build and a later one.
+TAKEN_BY_TWO_BUILDS = in_intermediate(
+    f"(SELECT *, {EARLY_BUILD_SQL} AS loaded_at FROM {EARLY_ROWS})",
+    f"(SELECT *, {RUN_TIME_SQL} AS loaded_at FROM weather_observations)",
+)
+
+_ACCEPTED = f"FROM ({RESPONSE_OBSERVATIONS}) QUALIFY bool_and({IS_COMPLETE}) OVER (PARTITION BY seq)"
+
 _RESPONSE_WINNERS = f"""
 SELECT * EXCLUDE (position)
-FROM (FROM ({RESPONSE_OBSERVATIONS}) QUALIFY bool_and({IS_COMPLETE}) OVER (PARTITION BY seq))
+FROM ({_ACCEPTED})
 QUALIFY row_number() OVER (PARTITION BY city_id, datetime ORDER BY seq DESC, position DESC) = 1
 """
 
@@ -136,3 +145,57 @@ LEFT JOIN (
     FROM ({HANDOFF_WINNERS})
 ) AS touched USING (id_cidade, data_referencia)
 """
+
+INTERMEDIATE_AFTER_REFRESH = intermediate_of(f"({TAKEN_BY_TWO_BUILDS})", "loaded_at")
+
+
+def _after_loading(deliveries: int) -> str:
+    """The raw keys and temperatures once the first few deliveries are loaded."""
+    return f"""(
+    SELECT * FROM versions WHERE delivery <= {deliveries}
+    QUALIFY row_number() OVER (
+        PARTITION BY city_id, datetime ORDER BY delivery > 0 DESC, seq DESC, position DESC
+    ) = 1
+)"""
+
+
+def _run(number: int, loaded_before: int, loaded: int) -> str:
+    """The log entry of a run, which follows from that of the run before it."""
+    is_taken = f"{LOCAL_SECOND} > (SELECT mark FROM run_{number - 1})"
+    return f"""run_{number} AS (
+    SELECT {number} AS run, {loaded - loaded_before} AS deliveries, *
+    FROM (
+        SELECT count(*) FILTER (first > {loaded_before}) AS new_keys,
+            count(*) FILTER (first <= {loaded_before}) AS known_keys
+        FROM (
+            SELECT min(delivery) AS first FROM versions WHERE delivery <= {loaded}
+            GROUP BY city_id, datetime HAVING max(delivery) > {loaded_before}
+        )
+    ), (
+        SELECT count(*) AS raw_rows,
+            (SELECT readings_rows FROM run_{number - 1}) + count(*) FILTER ({is_taken})
+                AS readings_rows,
+            sum({two_decimals("temperature")})::DECIMAL(28, 2) AS raw_temperature_total,
+            greatest(max({LOCAL_SECOND}), (SELECT mark FROM run_{number - 1})) AS mark
+        FROM {_after_loading(loaded)}
+    )
+)"""
+
+
+LOG_OF_CAUGHT_UP_RUNS = f"""
+WITH versions AS MATERIALIZED (
+    SELECT city_id, datetime, temperature, 0 AS delivery, 0 AS seq, 0 AS position
+    FROM weather_observations
+    UNION ALL
+    SELECT city_id, datetime, temperature,
+        1 + (polled_at >= TIMESTAMPTZ '2019-03-13 23:45:00+00')::INT
+            + (polled_at >= TIMESTAMPTZ '2019-03-13 23:50:00+00')::INT
+            + (polled_at >= TIMESTAMPTZ '2019-03-13 23:55:00+00')::INT,
+        seq, position
+    FROM ({_ACCEPTED}) JOIN (SELECT DISTINCT seq, polled_at FROM api_responses) USING (seq)
+), run_0 AS (
+    SELECT count(*) AS readings_rows, {mark_of("weather_observations")} AS mark
+    FROM weather_observations
+), {_run(1, 0, 1)}, {_run(2, 1, 1)}, {_run(3, 1, 3)}, {_run(4, 3, 4)}, {_run(5, 4, 4)}
+SELECT * EXCLUDE (mark) FROM ({" UNION ALL ".join(f"FROM run_{n}" for n in range(1, 6))})
+"""

@@ -1,7 +1,8 @@
 """From responses to the raw table. Responses are always landed first and read back from there."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,50 +11,76 @@ from pyspark.sql import functions as F
 from skyledger.payloads import gate
 from skyledger.payloads.normalize import observations_of
 from skyledger.payloads.saved_files import normalize_folder
-from skyledger.plans.load import Load, conform_handoff, report_raw_rows, upsert_raw
+from skyledger.plans.load import Load, conform_handoff, load, report_raw_rows, upsert_raw
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.handoff import write_handoff
+from skyledger.sources.landing import new_delivery_name
+from skyledger.sources.table import Upsert
 from skyledger.workspace import cached
 
 
 def ingest(warehouse: Warehouse, responses: DataFrame, run_at: datetime) -> Load:
     """Land responses and upsert their payloads into the raw table. No mart is built."""
     delivery = warehouse.landing.land(responses)
-    written = upsert_responses(warehouse, warehouse.landing.read(delivery), run_at)
-    return Load(written, report_raw_rows(warehouse))
+    return _load_landed(warehouse, [delivery], warehouse.landing.read(delivery), run_at)
 
 
 def replay(warehouse: Warehouse, run_at: datetime) -> Load:
     """Restore a lost or damaged raw table from the landing folder, without asking the service.
 
-    Rows that are still there stay untouched. Each row's `response_seq` and `polled_at` tell which
-    response it came from.
+    Rows that are still there stay untouched, corrections included. Each row's `response_seq` and
+    `polled_at` tell which response it came from.
     """
-    written = upsert_responses(warehouse, warehouse.landing.read(), run_at)
-    return Load(written, report_raw_rows(warehouse))
+    return _load_landed(warehouse, warehouse.waiting_deliveries(), warehouse.landing.read(), run_at)
 
 
-def upsert_responses(warehouse: Warehouse, responses: DataFrame, run_at: datetime) -> DataFrame:
-    """Quarantine the rejected responses, upsert the others and return the raw rows written."""
+def load_waiting(warehouse: Warehouse, run_at: datetime) -> Load | None:
+    """Transform and load every delivery that is still waiting; None if there is none.
+
+    Deliveries are recorded as loaded only once their rows are stored, so whatever a failed run
+    landed is taken by the next.
+    """
+    with warehouse.writing():
+        deliveries = warehouse.waiting_deliveries()
+        if not deliveries:
+            return None
+        for delivery in sorted({*deliveries} - {*warehouse.handoffs.waiting()}):
+            transform(warehouse, delivery)
+        loaded = load(warehouse, warehouse.handoffs.read(*deliveries), run_at)
+        warehouse.handoffs.mark_loaded(*deliveries)
+    return replace(loaded, deliveries=deliveries)
+
+
+def upsert_responses(warehouse: Warehouse, responses: DataFrame, run_at: datetime) -> Upsert:
+    """Quarantine the rejected responses and upsert the others."""
     with _gated_observations(warehouse, responses) as observations:
         return upsert_raw(warehouse, conform_handoff(observations), run_at)
 
 
 def transform(warehouse: Warehouse, delivery: str, strict: bool = False) -> str:
-    """Normalise a landed delivery into the warehouse's hand-off, and return the hand-off's path."""
+    """Normalise a landed delivery into a hand-off of its own, and return the hand-off's path."""
     with _gated_observations(warehouse, warehouse.landing.read(delivery), strict) as observations:
-        return write_handoff(observations, warehouse.root)
+        return warehouse.handoffs.write(delivery, observations)
 
 
 def transform_documents(warehouse: Warehouse, folder: str, strict: bool = False) -> str:
-    """Normalise a folder of saved responses into the hand-off, and return the hand-off's path.
+    """Normalise a folder of saved responses into a new hand-off, and return the hand-off's path.
 
     Each numbered file is a batch, and higher numbers are later. Files with other names form one
     batch that comes first.
     """
     rows = normalize_folder(warehouse.spark, folder, warehouse.quarantine, strict)
     number = F.coalesce("file_id", F.lit(-1))
-    return write_handoff(rows.withColumns({"seq": number, "batch_id": number}), warehouse.root)
+    batches = rows.withColumns({"seq": number, "batch_id": number})
+    return warehouse.handoffs.write(new_delivery_name(), batches)
+
+
+def _load_landed(
+    warehouse: Warehouse, deliveries: Sequence[str], responses: DataFrame, run_at: datetime
+) -> Load:
+    with warehouse.writing():
+        upsert = upsert_responses(warehouse, responses, run_at)
+        warehouse.handoffs.mark_loaded(*deliveries)
+        return Load(upsert, report_raw_rows(warehouse), deliveries)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """The load: conform normalised rows, enforce the raw table's constraints and upsert them."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 
 from skyledger.errors import ConstraintError
 from skyledger.operators.conform import conform
+from skyledger.operators.merge import OUTCOME, Outcome
 from skyledger.operators.reshape import require_columns
 from skyledger.plans.warehouse import STORED_RAW_SCHEMA, Warehouse
 from skyledger.schema import OBSERVATION_KEY, RAW_SCHEMA, REQUIRED_COLUMNS
+from skyledger.sources.handoff import FILE_ORDER
+from skyledger.sources.quarantine import Quarantine
+from skyledger.sources.table import Upsert
 
 # The `source_name` of rows that came from the polled service.
 DEFAULT_SOURCE = "openweather_api"
@@ -23,10 +28,16 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """What a load did: the raw rows that it wrote, and the table's size afterwards."""
+    """What a load did with each key, the table's size afterwards, and the deliveries it took."""
 
-    written: DataFrame
+    upsert: Upsert
     raw_rows: int
+    deliveries: Sequence[str] = ()
+
+    @property
+    def written(self) -> DataFrame:
+        """The raw rows that it inserted or updated."""
+        return self.upsert.written
 
 
 def import_raw_table(warehouse: Warehouse, observations: DataFrame) -> None:
@@ -35,14 +46,21 @@ def import_raw_table(warehouse: Warehouse, observations: DataFrame) -> None:
     This is the bulk way in: keys are trusted to be new and unique, so nothing is looked up.
     """
     require_columns(observations, RAW_SCHEMA.names)
-    warehouse.create_layers()
-    warehouse.raw.append(conform(observations, STORED_RAW_SCHEMA))
+    with warehouse.writing():
+        warehouse.raw.append(conform(observations, STORED_RAW_SCHEMA))
 
 
 def load(
     warehouse: Warehouse, handoff: DataFrame, run_at: datetime, source: str = DEFAULT_SOURCE
 ) -> Load:
-    """Upsert a hand-off, whose rows are ordered by `seq`, and report the raw row count.
+    """Upsert a hand-off, whose rows are ordered by `seq`, and report the raw row count."""
+    rows = loadable_rows(handoff, warehouse.quarantine)
+    with warehouse.writing():
+        return Load(upsert_raw(warehouse, rows, run_at, source), report_raw_rows(warehouse))
+
+
+def loadable_rows(handoff: DataFrame, quarantine: Quarantine) -> DataFrame:
+    """The conformed rows of the batches that keep the raw table's constraints.
 
     A batch is all or nothing: one row without a city id, name or time refuses it. With a
     `batch_id` column, refused batches go to the quarantine under `batches` and the others are
@@ -53,20 +71,27 @@ def load(
     if "batch_id" in rows.columns:
         refused = rows.join(_refused_batches(rows), "batch_id", "left_semi")
         if not refused.isEmpty():
-            warehouse.quarantine.add("batches", refused)
+            quarantine.add("batches", refused)
         rows = without_refused_batches(rows)
     elif not rows.where(IS_INCOMPLETE).isEmpty():
         raise ConstraintError(f"Nothing was loaded: a row has no {' or '.join(REQUIRED_COLUMNS)}")
-
-    written = upsert_raw(warehouse, rows, run_at, source)
-    return Load(written, report_raw_rows(warehouse))
+    return rows
 
 
 def conform_handoff(handoff: DataFrame) -> DataFrame:
     """Fit rows to the stored raw table, keeping the columns that order and group them."""
-    present = set(handoff.columns)
-    keep = [name for name in ("seq", "position", "batch_id") if name in present]
-    return conform(handoff, STORED_RAW_SCHEMA, keep)
+    batch = ["batch_id"] if "batch_id" in handoff.columns else []
+    return conform(handoff, STORED_RAW_SCHEMA, [*load_order(handoff), *batch])
+
+
+def load_order(rows: DataFrame) -> list[str]:
+    """The columns that tell which of two rows came later."""
+    return [name for name in (FILE_ORDER, "seq", "position") if name in rows.columns]
+
+
+def stamped(rows: DataFrame, run_at: datetime, source: str) -> DataFrame:
+    """Fill in the audit columns."""
+    return rows.withColumns({"ingested_at": F.lit(run_at), "source_name": F.lit(source)})
 
 
 def without_refused_batches(rows: DataFrame) -> DataFrame:
@@ -80,27 +105,26 @@ def _refused_batches(rows: DataFrame) -> DataFrame:
 
 def upsert_raw(
     warehouse: Warehouse, rows: DataFrame, run_at: datetime, source: str = DEFAULT_SOURCE
-) -> DataFrame:
-    """Upsert complete, conformed rows by city and instant, and return those that were written.
+) -> Upsert:
+    """Upsert complete, conformed rows by city and instant.
 
     The highest `seq`, then the last `position`, wins and overwrites every payload column, even
     with null. A stored key keeps its `source_name`.
 
-    Rows with a `polled_at` come from responses, and the table remembers which. A response never
-    overwrites what itself or a later one wrote, so the order of loading does not matter.
+    Rows with a `polled_at` come from responses, and the table remembers the last response of each
+    key, also through corrections from elsewhere. Only a later response overwrites the row, so the
+    order of loading does not matter. Rows of earlier ones go to the quarantine under `stale`.
     """
-    warehouse.create_layers()
-    stamped = rows.withColumns(
-        {
-            "ingested_at": F.lit(run_at),
-            "source_name": F.lit(source),
-            "response_seq": F.expr("IF(polled_at IS NULL, NULL, seq)"),
-        }
-    )
-    order = ["seq", "position"] if "position" in rows.columns else ["seq"]
-    return warehouse.raw.upsert(
-        stamped, OBSERVATION_KEY, order, keep=["source_name"], version="response_seq"
-    )
+    response_seq = F.expr("IF(polled_at IS NULL, NULL, seq)")
+    rows = stamped(rows, run_at, source).withColumn("response_seq", response_seq)
+    with warehouse.writing():
+        upsert = warehouse.raw.upsert(
+            rows, OBSERVATION_KEY, load_order(rows), keep=["source_name"], version="response_seq"
+        )
+    if stale := upsert.count(Outcome.STALE):
+        logger.warning("Skipped %d rows whose keys a later response has written", stale)
+        warehouse.quarantine.add("stale", upsert.only(Outcome.STALE).rows.drop(OUTCOME))
+    return upsert
 
 
 def report_raw_rows(warehouse: Warehouse) -> int:

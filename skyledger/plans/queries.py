@@ -4,11 +4,13 @@ Every function stores real tables in the shared folder and returns what it reads
 The export itself is never written to.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import utc_now
 from skyledger.models.layers import (
     DAILY_GRAIN,
     GRAIN_KEY,
@@ -16,19 +18,30 @@ from skyledger.models.layers import (
     OBSERVED_AT,
     daily_city_of_raw,
 )
+from skyledger.plans import relational
 from skyledger.plans.backfill import backfill
 from skyledger.plans.build import build
 from skyledger.plans.daily_table import DailyTable
+from skyledger.plans.documentation import document
 from skyledger.plans.ingest import ingest, replay
 from skyledger.plans.load import import_raw_table, load
+from skyledger.plans.run_log import RunLog
 from skyledger.plans.scheduled import Retries, load_and_build, run_once
 from skyledger.plans.scratch import built_warehouse, imported_warehouse
 from skyledger.plans.totals import control_totals
 from skyledger.plans.warehouse import Warehouse
-from skyledger.rehearsal import EARLY_BUILD, LAST_BUILD, RUN_TIME, deliveries, raw_as_of
+from skyledger.rehearsal import (
+    EARLY_BUILD,
+    LAST_BUILD,
+    LAST_DELIVERIES,
+    RUN_TIME,
+    deliveries,
+    raw_as_of,
+)
 from skyledger.schema import OBSERVATION_SCHEMA, RAW_SCHEMA
 from skyledger.sources import export
 from skyledger.sources.database import Database
+from skyledger.sources.quarantine import Quarantine
 
 _RETRY_AT_ONCE = Retries(delay=timedelta(0))
 
@@ -82,12 +95,10 @@ def refresh_warehouse(
     run_at: datetime = RUN_TIME,
 ) -> DataFrame:
     """The readings mart after a first build and an incremental one, which leaves late rows out."""
-    observations = export.observations(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    import_raw_table(warehouse, raw_as_of(observations, built_at))
-    build(warehouse, built_at)
-    import_raw_table(warehouse, observations.where(F.col("ingested_at") >= built_at))
-    build(warehouse, run_at)
+    for arriving, moment in _two_arrivals(spark, data_dir, built_at, run_at):
+        import_raw_table(warehouse, arriving)
+        build(warehouse, moment)
     return warehouse.readings.read()
 
 
@@ -158,6 +169,103 @@ def publish_to_database(
     return database.read_published(table)
 
 
+def catch_up_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    built_at: datetime = LAST_BUILD,
+    starts: Sequence[datetime] = LAST_DELIVERIES,
+) -> DataFrame:
+    """The log of four successive runs, of which the second stops after landing, and of its retry."""
+    warehouse = built_warehouse(spark, data_dir, built_at)
+    responses, log = export.responses(spark, data_dir), RunLog(warehouse)
+    number = sum((F.col("polled_at") >= start).cast("int") for start in starts)
+    first, stopped, *later = (responses.where(number == n) for n in range(len(starts) + 1))
+
+    def run(delivery: DataFrame | None) -> None:
+        log.add(run_once(warehouse, delivery, retries=_RETRY_AT_ONCE), utc_now())
+
+    run(first)
+    warehouse.landing.land(stopped)
+    log.add(None, utc_now())
+    for delivery in [*later, None]:
+        run(delivery)
+    return log.table.read().drop("logged_at")
+
+
+def describe_warehouse(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME) -> DataFrame:
+    """Every published column of a built warehouse, with descriptions, lineage and row counts."""
+    return document(built_warehouse(spark, data_dir, run_at))
+
+
+def load_raw_database(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = RUN_TIME,
+    database: Database | None = None,
+    table: str = relational.RAW_TABLE,
+) -> DataFrame:
+    """A database's raw table, first filled from the export, after the waiting batches were loaded.
+
+    See `publish_to_database` for what stands in without `database`.
+    """
+    database = database or Database.in_memory(spark)
+    relational.create_raw_table(database, table)
+    database.append(export.observations(spark, data_dir), table)
+    handoff, quarantine = export.handoff(spark, data_dir), Quarantine.scratch(spark)
+    relational.load_into_database(database, handoff, quarantine, run_at, table)
+    return relational.read_raw_table(database, table)
+
+
+def build_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    built_at: datetime = EARLY_BUILD,
+    run_at: datetime = RUN_TIME,
+    database: Database | None = None,
+    table: str = relational.RAW_TABLE,
+) -> DataFrame:
+    """The intermediate table after two builds on a database's raw table, which grew in between.
+
+    See `publish_to_database` for what stands in without `database`.
+    """
+    database, warehouse = database or Database.in_memory(spark), Warehouse.scratch(spark)
+    relational.create_raw_table(database, table)
+    for arriving, moment in _two_arrivals(spark, data_dir, built_at, run_at):
+        database.append(arriving, table)
+        relational.mirror_raw_table(warehouse, database, table)
+        build(warehouse, moment)
+    return warehouse.intermediate.read()
+
+
+def publish_readings_mart(
+    spark: SparkSession,
+    data_dir: str,
+    built_at: datetime = EARLY_BUILD,
+    run_at: datetime = RUN_TIME,
+    database: Database | None = None,
+    table: str = "mart_weather_readings",
+) -> DataFrame:
+    """The readings mart read back from a database that got each of two builds' new rows.
+
+    See `publish_to_database` for what stands in without `database`.
+    """
+    database, warehouse = database or Database.in_memory(spark), Warehouse.scratch(spark)
+    for arriving, moment in _two_arrivals(spark, data_dir, built_at, run_at):
+        import_raw_table(warehouse, arriving)
+        build(warehouse, moment)
+        relational.publish_new_rows(warehouse.readings, database, table)
+    return database.read(table, warehouse.readings.read().schema, split_by=OBSERVED_AT)
+
+
+def _two_arrivals(
+    spark: SparkSession, data_dir: str, built_at: datetime, run_at: datetime
+) -> list[tuple[DataFrame, datetime]]:
+    """The raw rows that a first build sees and those that only a second one does, with its time."""
+    observations = export.observations(spark, data_dir)
+    later = observations.where(F.col("ingested_at") >= built_at)
+    return [(raw_as_of(observations, built_at), built_at), (later, run_at)]
+
+
 def _after_last_ingestion(observations: DataFrame, run_at: datetime) -> datetime:
     """`run_at`, or a later time if need be: following changes relies on a clock that advances."""
     last = observations.agg(F.unix_seconds(F.max("ingested_at"))).first()[0]

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.clock import utc_now
 from skyledger.plans.build import build
-from skyledger.plans.ingest import transform
+from skyledger.plans.ingest import load_waiting
 from skyledger.plans.load import Load, load
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.handoff import read_handoff
 
 Result = TypeVar("Result")
 
@@ -41,23 +40,23 @@ class Retries:
 
 def run_once(
     warehouse: Warehouse,
-    responses: DataFrame,
+    responses: DataFrame | None,
     *,
     now: Callable[[], datetime] = utc_now,
     retries: Retries = Retries(),
     follow_changes: bool = False,
-) -> Load:
-    """Land `responses`, transform them, load them and build the warehouse.
+) -> Load | None:
+    """Land `responses`, load every delivery that is waiting and build the warehouse.
 
-    Every step starts from what the one before it stored and can be repeated without harm, so each
-    is retried on its own.
+    Every step starts from what is stored and can be repeated without harm, so each is retried on
+    its own. No step holds the warehouse while it waits for its retry. If the next run gets there
+    first, that run loads this one's delivery, and this one returns None.
     """
-    delivery = retries.run(lambda: warehouse.landing.land(responses))
-    path = retries.run(lambda: transform(warehouse, delivery))
-    handoff = read_handoff(warehouse.spark, path)
-    return load_and_build(
-        warehouse, handoff, now=now, retries=retries, follow_changes=follow_changes
-    )
+    if responses is not None:
+        retries.run(lambda: warehouse.landing.land(responses))
+    loaded = retries.run(lambda: load_waiting(warehouse, now()))
+    retries.run(lambda: build(warehouse, now(), follow_changes=follow_changes))
+    return loaded
 
 
 def load_and_build(
@@ -68,7 +67,7 @@ def load_and_build(
     retries: Retries = Retries(),
     follow_changes: bool = False,
 ) -> Load:
-    """The second half of a run. It also finishes a run that stopped anywhere in that half."""
+    """Load a given hand-off and build. It also finishes such a run that stopped anywhere."""
     loaded = retries.run(lambda: load(warehouse, handoff, now()))
     retries.run(lambda: build(warehouse, now(), follow_changes=follow_changes))
     return loaded

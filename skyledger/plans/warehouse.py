@@ -1,19 +1,25 @@
 """Where everything lies: the warehouse's folders, layers, tables and views."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.clock import DEFAULT_ZONE, utc_date
-from skyledger.functions.sql_text import string_literal
-from skyledger.models import layers
-from skyledger.schema import PROVENANCE_SCHEMA, RAW_SCHEMA
-from skyledger.sources.folders import absolute_path, subfolders
+from skyledger.functions.sql_text import quoted, string_literal
+from skyledger.models import descriptions, layers
+from skyledger.schema import OBSERVATION_KEY, PROVENANCE_SCHEMA, RAW_SCHEMA
+from skyledger.sources.corrected_table import CorrectedTable
+from skyledger.sources.description import Description
+from skyledger.sources.folders import absolute_path, read_text, subfolders, write_text
+from skyledger.sources.handoff import HandoffFolder
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.table import Table, attach
+from skyledger.sources.writer_lease import sole_writer
 from skyledger.workspace import scratch_path
 
 LAYERS = ("raw", "intermediate", "mart")
@@ -33,16 +39,28 @@ class Warehouse:
         self.zone = zone
         self.prefix = prefix
         self._has_layers = False
+        self._is_writing = False
 
         self.landing = LandingFolder(spark, f"{self.root}/landing")
+        self.handoffs = HandoffFolder(spark, f"{self.root}/handoffs")
         self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
 
-        local_day = F.col(layers.OBSERVED_AT).cast("date")
-        self.raw = self.table("raw", "weather_observations", "utc_day", utc_date("datetime"))
+        self.raw = CorrectedTable(
+            spark,
+            f"{prefix}raw.weather_observations_uncorrected",
+            f"{self.root}/raw/weather_observations",
+            "utc_day",
+            utc_date("datetime"),
+            descriptions.RAW,
+            keys=OBSERVATION_KEY,
+        )
+        by_day = ("dia_local", F.col(layers.OBSERVED_AT).cast("date"))
         self.intermediate = self.table(
-            "intermediate", "int_weather_observations", "dia_local", local_day
+            "intermediate", "int_weather_observations", *by_day, descriptions.INTERMEDIATE
         )
-        self.readings = self.table("mart", "mart_weather_readings", "dia_local", local_day)
+        self.readings = self.table("mart", "mart_weather_readings", *by_day, descriptions.READINGS)
+        # Under this name SQL sees the raw table with its corrections applied.
+        self.raw_view = f"{prefix}raw.weather_observations"
         self.staging_view = f"{prefix}raw.stg_weather_observations"
         self.daily_view = f"{prefix}mart.mart_weather_daily_city"
 
@@ -54,10 +72,39 @@ class Warehouse:
         warehouse.create_layers()
         return warehouse
 
-    def table(self, layer: str, name: str, partition_column: str, partition_of: Column) -> Table:
+    def table(
+        self,
+        layer: str,
+        name: str,
+        partition_column: str,
+        partition_of: Column,
+        description: Description = Description(),
+    ) -> Table:
         """A table of this warehouse, stored or not."""
         full_name, path = f"{self.prefix}{layer}.{name}", f"{self.root}/{layer}/{name}"
-        return Table(self.spark, full_name, path, partition_column, partition_of)
+        return Table(self.spark, full_name, path, partition_column, partition_of, description)
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only writer of the raw table and the models in the block. Blocks may nest.
+
+        Raises `WarehouseBusyError` while another job is writing.
+        """
+        if self._is_writing:
+            yield
+            return
+        with sole_writer(self.spark, f"{self.root}/writers"):
+            self._is_writing = True
+            try:
+                self.create_layers()
+                self._notice_other_writers()
+                yield
+            finally:
+                self._is_writing = False
+
+    def waiting_deliveries(self) -> list[str]:
+        """The deliveries that were landed but are not recorded as loaded, oldest first."""
+        return sorted({*self.landing.deliveries()} - {*self.handoffs.loaded()})
 
     def create_layers(self) -> None:
         """Create the layers and the raw table unless they exist."""
@@ -74,19 +121,41 @@ class Warehouse:
         self._has_layers = True
 
     def expose_views(self) -> None:
-        """Define the staging view and, once its table is built, the daily view."""
-        views = {self.staging_view: layers.staging_view_text(self.raw.name)}
+        """Define the raw and staging views and, once its table is built, the daily view."""
+        self._define_view(self.raw_view, self.raw.view_text(), descriptions.RAW)
+        staging = layers.staging_view_text(self.raw_view)
+        self._define_view(self.staging_view, staging, descriptions.STAGING)
         if self.intermediate.exists():
-            views[self.daily_view] = layers.daily_city_view_text(self.intermediate.name)
-        for name, text in views.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {text}")
+            daily = layers.daily_city_view_text(self.intermediate.name)
+            self._define_view(self.daily_view, daily, descriptions.DAILY_CITY)
 
     def attach(self) -> None:
         """Make all stored relations known to SQL in a session whose catalog starts empty."""
         self.create_layers()
+        self.readings.exists()
+        self.expose_views()
         for layer in LAYERS:
             for folder in filter(str.isidentifier, subfolders(self.spark, f"{self.root}/{layer}")):
                 name = f"{self.prefix}{layer}.{folder}"
                 if not self.spark.catalog.tableExists(name):
                     attach(self.spark, name, f"{self.root}/{layer}/{folder}")
-        self.expose_views()
+
+    def _define_view(self, name: str, text: str, description: Description) -> None:
+        columns = ", ".join(
+            f"{quoted(column)} {description.column_clause(column)}"
+            for column in self.spark.sql(text).columns
+        )
+        clauses = description.relation_clauses()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) {clauses} AS {text}")
+
+    def _notice_other_writers(self) -> None:
+        """If the last writer had another catalog, ours lacks the partitions and files it added."""
+        file = f"{self.root}/last_writer"
+        ours = f"{self.spark.sparkContext.applicationId} {self.prefix}"
+        last = read_text(self.spark, file)
+        if last == ours:
+            return
+        for table in (self.raw, self.raw.corrections, self.intermediate, self.readings):
+            if last is not None and table.exists():
+                table.rescan()
+        write_text(self.spark, file, ours)

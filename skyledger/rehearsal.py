@@ -15,6 +15,8 @@ RUN_TIME = datetime(2019, 3, 14, 6, tzinfo=timezone.utc)
 LAST_BUILD = datetime(2019, 3, 12, 1, tzinfo=timezone.utc)
 # An earlier build, which saw only the rows that had been ingested by then.
 EARLY_BUILD = datetime(2019, 3, 8, tzinfo=timezone.utc)
+# When the last three five-minute deliveries of the exported responses begin.
+LAST_DELIVERIES = tuple(datetime(2019, 3, 13, 23, at, tzinfo=timezone.utc) for at in (45, 50, 55))
 # Learned models are trained on what was observed before this and tested on the rest.
 HOLD_OUT_FROM = datetime(2019, 3, 5, tzinfo=timezone.utc)
 

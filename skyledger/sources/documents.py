@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,18 +46,21 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
         raise FileNotFoundError(f"No folder of saved documents at {folder}")
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
     documents = files.selectExpr("_metadata.file_name", "value AS content")
-    empty_files = _empty_file_names(folder_uri(spark, folder))
-    if empty_files:
-        names = spark.createDataFrame(pa.table({"file_name": empty_files}))
-        documents = documents.unionByName(names.withColumn("content", F.lit("")))
+    documents = documents.union(_empty_files(spark, folder).withColumn("content", F.lit("")))
     return documents.withColumn("file_id", F.substring_index("file_name", ".", 1).try_cast("long"))
 
 
-def _empty_file_names(uri: str) -> list[str]:
-    """Spark's scans skip files of length zero, yet those are worth a report too."""
-    filesystem, path = _open_filesystem(uri)
-    listing = filesystem.get_file_info(FileSelector(path))
-    return [entry.base_name for entry in listing if entry.size == 0 and entry.extension == "json"]
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark lists files of length zero but does not scan them, yet those are worth a report too.
+
+    Its listing becomes a DataFrame without leaving the JVM, and no file is opened.
+    """
+    scanned = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
+    jvm = spark._jvm
+    paths = jvm.scala.Predef.genericWrapArray(scanned._jdf.inputFiles()).toSeq()
+    dataset = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(dataset.toDF(), spark).select(F.substring_index("value", "/", -1))
+    return listed.subtract(scanned.select("_metadata.file_name"))
 
 
 def _open_filesystem(uri: str) -> tuple[FileSystem, str]:

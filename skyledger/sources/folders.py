@@ -1,5 +1,9 @@
 """Folder operations on whatever file system the Spark session is configured for."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +25,52 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [each.getPath().getName() for each in filesystem.listStatus(path) if each.isDirectory()]
 
 
+def folders_holding(spark: SparkSession, folder: str, file: str) -> list[str]:
+    """The sorted names of the folders directly inside `folder` that have `file` in them."""
+    filesystem, pattern = _resolve(spark, f"{folder}/*/{file}")
+    hadoop = spark._jvm.org.apache.hadoop
+    # Joined in the JVM, any number of names takes one call.
+    paths = hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(pattern))
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString()
+    return sorted(path.rpartition("/")[2] for path in listed.split(f"/{file}")[:-1])
+
+
+def modification_times(spark: SparkSession, folder: str) -> dict[str, timedelta]:
+    """When each entry of `folder` was last changed, as the time since the epoch."""
+    filesystem, path = _resolve(spark, folder)
+    return {
+        each.getPath().getName(): timedelta(milliseconds=each.getModificationTime())
+        for each in filesystem.listStatus(path)
+    }
+
+
+def read_text(spark: SparkSession, file: str) -> str | None:
+    """The content of a small UTF-8 file, or None if there is none."""
+    filesystem, path = _resolve(spark, file)
+    if not filesystem.exists(path):
+        return None
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Make `text` the content of a small file."""
+    filesystem, path = _resolve(spark, file)
+    with closing(filesystem.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+@contextmanager
+def temporary_file(spark: SparkSession, folder: str, name: str) -> Iterator[None]:
+    """Create a new, empty file for the time of the block. An existing one is an error."""
+    filesystem, path = _resolve(spark, f"{folder}/{name}")
+    filesystem.create(path, False).close()
+    try:
+        yield
+    finally:
+        filesystem.delete(path, False)
+
+
 def mean_file_bytes(spark: SparkSession, folder: str) -> float:
     """The mean size of the files in and below `folder`; 0 if there are none."""
     filesystem, path = _resolve(spark, folder)

@@ -1,9 +1,50 @@
 """The Parquet hand-off, which lets the transform and the load run as separate tasks."""
 
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.schema import HANDOFF_SCHEMA
+from skyledger.functions.clock import LAST_EPOCH_SECOND
+from skyledger.schema import HANDOFF_SCHEMA, TIMESTAMP
+from skyledger.session import scoped_settings
+from skyledger.sources.folders import folders_holding, write_text
+from skyledger.workspace import checkpoint
+
+# Orders the rows of a hand-off that came without `seq`, ahead of their place in their file.
+FILE_ORDER = "_file_name"
+_LOADED = "_LOADED"
+
+
+@dataclass(frozen=True)
+class HandoffFolder:
+    """One subfolder per delivery, with its hand-off and, once that is stored, a marker."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, name: str, rows: DataFrame) -> str:
+        """Make `rows` the hand-off of this name, and return its path."""
+        return write_handoff(rows, f"{self.path}/{name}")
+
+    def read(self, *names: str) -> DataFrame:
+        """The rows of some hand-offs that have the same columns."""
+        return read_handoff(self.spark, *(handoff_path(f"{self.path}/{name}") for name in names))
+
+    def mark_loaded(self, *names: str) -> None:
+        """Record that the rows of these deliveries are in the raw table."""
+        for name in names:
+            write_text(self.spark, f"{self.path}/{name}/{_LOADED}", "")
+
+    def loaded(self) -> list[str]:
+        """The names that are recorded as loaded."""
+        return folders_holding(self.spark, self.path, _LOADED)
+
+    def waiting(self) -> list[str]:
+        """The completely written hand-offs that are not, oldest first."""
+        written = folders_holding(self.spark, self.path, "handoff/_SUCCESS")
+        return sorted({*written} - {*self.loaded()})
 
 
 def write_handoff(rows: DataFrame, folder: str) -> str:
@@ -18,15 +59,20 @@ def handoff_path(folder: str) -> str:
     return f"{folder}/handoff"
 
 
-def read_handoff(spark: SparkSession, path: str) -> DataFrame:
+def read_handoff(spark: SparkSession, *paths: str) -> DataFrame:
     """Read a hand-off with the columns that it has, so that the load can check them.
 
-    Other tools write a single file and no `seq`; its rows then count in file order.
+    Other tools write no `seq`; rows then count by file name and by their place in the file. Times
+    in nanoseconds, as pandas writes them, are cut to microseconds.
     """
-    rows = spark.read.parquet(path)
-    if "seq" in rows.columns:
-        return rows
-    return rows.withColumn("seq", F.col("_metadata.row_index"))
+    try:
+        return _ordered(spark.read.parquet(*paths))
+    except AnalysisException as error:
+        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
+            raise
+    # The setting counts while the files are read, so they are read now.
+    with scoped_settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        return checkpoint(_from_nanoseconds(_ordered(spark.read.parquet(*paths))))
 
 
 def stream_handoff(
@@ -37,3 +83,22 @@ def stream_handoff(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def _ordered(rows: DataFrame) -> DataFrame:
+    if "seq" in rows.columns:
+        return rows
+    return rows.selectExpr("*", f"_metadata.file_name AS {FILE_ORDER}", "_metadata.row_index AS seq")
+
+
+def _from_nanoseconds(rows: DataFrame) -> DataFrame:
+    """Numbers bound for an instant are nanoseconds, unless they are small enough to be seconds."""
+    instants = {field.name for field in HANDOFF_SCHEMA if field.dataType == TIMESTAMP}
+    converted = {
+        name: F.when(F.abs(name) <= LAST_EPOCH_SECOND, F.timestamp_seconds(name)).otherwise(
+            F.expr(f"timestamp_micros(({name} - pmod({name}, 1000)) DIV 1000)")
+        )
+        for name, kind in rows.dtypes
+        if name in instants and kind == "bigint"
+    }
+    return rows.withColumns(converted)

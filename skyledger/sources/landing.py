@@ -10,7 +10,7 @@ from skyledger.functions.clock import utc_now
 from skyledger.operators.conform import conform
 from skyledger.operators.reshape import require_columns
 from skyledger.schema import INT, RESPONSE_SCHEMA, struct_of
-from skyledger.sources.folders import make_folder
+from skyledger.sources.folders import folders_holding, make_folder
 
 # `attempts` is the number of requests behind a response, where that is known.
 LANDED_SCHEMA = StructType([*RESPONSE_SCHEMA, *struct_of(attempts=INT)])
@@ -21,6 +21,11 @@ _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.S
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
 
+def new_delivery_name() -> str:
+    """A name that no delivery has, and that sorts after those of earlier ones."""
+    return f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
 @dataclass(frozen=True)
 class LandingFolder:
     """An append-only folder of JSON lines: one line per response, one subfolder per delivery."""
@@ -31,11 +36,15 @@ class LandingFolder:
     def land(self, responses: DataFrame) -> str:
         """Store `responses` as a new delivery, bodies unchanged, and return its name."""
         require_columns(responses, RESPONSE_SCHEMA.names)
-        delivery = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        delivery = new_delivery_name()
         lines = conform(responses, LANDED_SCHEMA)
         lines.write.options(**_WRITE_OPTIONS).json(f"{self.path}/{delivery}")
         return delivery
 
+    def deliveries(self) -> list[str]:
+        """The names of the completely landed deliveries, oldest first."""
+        return folders_holding(self.spark, self.path, "_SUCCESS")
+
     def read(self, delivery: str | None = None) -> DataFrame:
         """The responses of one delivery, or of all."""
         reader = self.spark.read.schema(LANDED_SCHEMA).options(**_READ_OPTIONS)

@@ -8,7 +8,8 @@ Spark's dynamic partition overwrite swaps partitions in once the whole job has s
 failed job leaves the table as it was. There are no transactions: use one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+import uuid
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
@@ -17,13 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.sql_text import column_list, is_in, quoted, string_literal
+from skyledger.functions.sql_text import is_in, quoted, string_literal, type_name
 from skyledger.operators.conform import conform
-from skyledger.operators.merge import IS_UPDATE, replace_by_key, resolve_upsert
+from skyledger.operators.merge import IS_WRITTEN, OUTCOME, Outcome, replace_by_key, resolve_upsert
 from skyledger.operators.ranking import latest_per_key
 from skyledger.operators.skew import MAX_BROADCAST_ROWS
 from skyledger.session import cores, scoped_settings
-from skyledger.sources.folders import any_path_matches, make_folder, mean_file_bytes
+from skyledger.sources.description import Description
+from skyledger.sources.folders import any_path_matches, folders_holding, make_folder, mean_file_bytes
+from skyledger.sources.summaries import Summaries
 from skyledger.workspace import checkpoint
 
 Partition = date | int
@@ -43,13 +46,50 @@ _WRITE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Upsert:
+    """The last incoming row of each key with its outcome, and their number by partition and outcome."""
+
+    rows: DataFrame
+    counts: Mapping[tuple[Partition, Outcome], int]
+
+    @property
+    def written(self) -> DataFrame:
+        """The rows that were inserted or updated."""
+        return self.rows.where(IS_WRITTEN).drop(OUTCOME)
+
+    @property
+    def new_keys(self) -> int:
+        """How many incoming keys the table lacked."""
+        return self.count(Outcome.INSERT)
+
+    @property
+    def known_keys(self) -> int:
+        """How many incoming keys it held."""
+        return self.count(*Outcome) - self.new_keys
+
+    def count(self, *outcomes: Outcome) -> int:
+        """The number of rows with one of these outcomes."""
+        return sum(count for (_, outcome), count in self.counts.items() if outcome in outcomes)
+
+    def partitions(self, outcome: Outcome) -> set[Partition]:
+        """The partitions of the rows with this outcome."""
+        return {partition for partition, each in self.counts if each == outcome}
+
+    def only(self, outcome: Outcome) -> "Upsert":
+        """The part with this outcome."""
+        counts = {group: count for group, count in self.counts.items() if group[1] == outcome}
+        return Upsert(self.rows.where(f"{OUTCOME} = '{outcome}'"), counts)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """An external table at `path`, partitioned by `partition_of`, which is usually a day.
 
     The partition column is this class's concern: rows are read and written without it. Writes
     first gather each partition's rows, splitting large partitions over several tasks. Pass
-    `gather=False` for rows that are laid out by partition already; that saves the shuffle.
+    `gather=False` for rows that are laid out by partition already; that saves the shuffle. A write
+    that names the `partitions` of its rows leaves the summaries of the others valid.
     """
 
     spark: SparkSession
@@ -57,10 +97,17 @@ class Table:
     path: str
     partition_column: str
     partition_of: Column
+    description: Description = Description()
 
     def exists(self) -> bool:
         """Whether the table is stored. Files that the catalog has forgotten are attached."""
-        return self.spark.catalog.tableExists(self.name) or attach(self.spark, self.name, self.path)
+        is_known = self.spark.catalog.tableExists(self.name)
+        return is_known or attach(self.spark, self.name, self.path, self.description)
+
+    def rescan(self) -> None:
+        """Let the catalog catch up with what another process wrote."""
+        with table_settings(self.spark):
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows unless it is stored already."""
@@ -79,9 +126,26 @@ class Table:
         return rows.drop(self.partition_column)
 
     def count(self) -> int:
-        """The number of rows, which the files' footers answer without a scan."""
-        with table_settings(self.spark):
-            return self.read().count()
+        """The number of rows. Only files of partitions that changed since the last count are opened."""
+        return sum(filter(None, self.summary("count(*)").values()))
+
+    def latest(self, instant: str) -> dict[Partition, int]:
+        """The greatest value of an instant column in each partition that has one, in microseconds."""
+        found = self.summary(f"unix_micros(max({instant}))")
+        return {partition: micros for partition, micros in found.items() if micros is not None}
+
+    def summary(self, aggregate: str) -> dict[Partition, int | None]:
+        """A whole-number SQL aggregate per partition, computed only where it is not remembered."""
+        known, held = self._summaries.recall(aggregate), self.partitions()
+        values = self._aggregate(aggregate, {each for each in held if str(each) not in known})
+        if values:
+            known |= {str(partition): value for partition, value in values.items()}
+            self._summaries.remember(aggregate, known)
+        return {partition: known[str(partition)] for partition in held}
+
+    def location(self) -> str:
+        """The folder that holds the rows: `path`, until a change of schema moves them."""
+        return _current_location(self.spark, self.path)
 
     def partitions(self) -> set[Partition]:
         """The stored partitions, taken from the catalog without touching a file."""
@@ -98,19 +162,29 @@ class Table:
         partitions = sorted(self.partitions())
         if not partitions:
             return False
-        folder = f"{self.path}/{self.partition_column}={partitions[len(partitions) // 2]}"
+        folder = f"{self.location()}/{self.partition_column}={partitions[len(partitions) // 2]}"
         return mean_file_bytes(self.spark, folder) >= LARGE_FILE_BYTES
 
-    def append(self, rows: DataFrame, gather: bool = True) -> None:
+    def append(
+        self, rows: DataFrame, gather: bool = True, partitions: Collection[Partition] | None = None
+    ) -> None:
         """Add `rows` in new files."""
-        self._insert(self._laid_out(rows, gather), overwrite=False)
+        self._insert(self._laid_out(rows, gather), partitions, overwrite=False)
 
-    def overwrite(self, rows: DataFrame, gather: bool = True, sort_by: Sequence[str] = ()) -> None:
+    def overwrite(
+        self,
+        rows: DataFrame,
+        gather: bool = True,
+        sort_by: Sequence[str] = (),
+        partitions: Collection[Partition] | None = None,
+    ) -> None:
         """Replace each partition that `rows` fall in by those rows."""
-        self._insert(self._laid_out(rows, gather), overwrite=True, sort_by=sort_by)
+        self._insert(self._laid_out(rows, gather), partitions, overwrite=True, sort_by=sort_by)
 
     def empty_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
+        if partitions:
+            self._summaries.forget(partitions)
         for partition in partitions:
             spec = f"PARTITION ({self.partition_column} = '{partition}')"
             nothing = self._no_rows(self.read().schema)
@@ -126,11 +200,11 @@ class Table:
             self._register(self._with_partition(rows).schema)
             self.append(rows, gather)
             return
+        if rows.dtypes != self.read().dtypes:
+            self._move_to_new_schema(self._laid_out(rows, gather))
+            return
         left_over = self.partitions() - self.partitions_of(rows)
-        if rows.dtypes == self.read().dtypes:
-            self.overwrite(rows, gather)
-        else:
-            self._overwrite_with_new_schema(self._laid_out(rows, gather))
+        self.overwrite(rows, gather)
         self.empty_partitions(left_over)
 
     def replace(
@@ -144,18 +218,13 @@ class Table:
         """
         any_stored = F.lit(True) if may_be_stored is None else F.max(may_be_stored)
         touched = rows.groupBy(self.partition_of).agg(any_stored, F.count("*")).collect()
-        held = self.partitions()
-        # New partitions are overwritten too, in case a run died before it could register them.
-        growing = held & {partition for partition, clashes, _ in touched if not clashes}
-        rewritten = {partition: size for partition, _, size in touched if partition not in growing}
-
-        # Appends go first, so that a stop in between leaves no high-water mark past missing rows.
-        if growing:
-            self.append(self._within(rows, growing))
-        if rewritten:
-            stored = self.read(held & rewritten.keys())
-            incoming = self._within(rows, rewritten).selectExpr(*map(quoted, stored.columns))
-            self._merge(stored, incoming, keys, sum(rewritten.values()))
+        self._write_keyed(
+            rows,
+            keys,
+            touched={partition for partition, _, _ in touched},
+            clashing={partition for partition, clashes, _ in touched if clashes},
+            size=sum(size for _, _, size in touched),
+        )
 
     def upsert(
         self,
@@ -164,43 +233,92 @@ class Table:
         order: Sequence[str],
         keep: Sequence[str] = (),
         version: str | None = None,
-    ) -> DataFrame:
-        """Insert or update each key with its last row in `order`, and return the written rows.
+    ) -> Upsert:
+        """Insert or update each key with its last row in `order`, and say what became of each.
 
         `keep` and `version` are explained at `resolve_upsert`.
         """
-        columns = [quoted(name) for name in self.read().columns]
-        incoming = latest_per_key(rows, keys, order).selectExpr(*columns)
-        held = self.partitions()
-        if not held:
-            self.overwrite(incoming)
-            return incoming
-        stored = self.read(held & self.partitions_of(rows))
-        # The outcome depends on files that are about to be replaced, so it is fixed first.
+        incoming = latest_per_key(rows, keys, order).selectExpr(*map(quoted, self.read([]).columns))
+        with table_settings(rows.sparkSession):
+            sizes = dict(rows.groupBy(self.partition_of).count().collect())
+        # A small load picks its few stored rows out of the scan instead of shuffling whole days.
+        is_small = sum(sizes.values()) <= MAX_BROADCAST_ROWS
+        wanted = F.broadcast(rows.select(*keys)) if is_small else None
+        stored = self._look_up(self.partitions() & sizes.keys(), wanted)
+        # The outcome depends on files that are about to change, so it is fixed first.
         resolved = checkpoint(resolve_upsert(stored, incoming, keys, keep, version))
-        self.replace(resolved, keys, may_be_stored=F.col(IS_UPDATE))
-        return resolved.drop(IS_UPDATE)
+        counts = resolved.groupBy(self.partition_of, OUTCOME).count().collect()
+        upsert = Upsert(resolved, {(day, Outcome(outcome)): n for day, outcome, n in counts})
+        self._store(upsert, keys)
+        return upsert
+
+    @property
+    def _summaries(self) -> Summaries:
+        return Summaries(self.spark, f"{self.path}/_summaries.json")
+
+    def _aggregate(
+        self, aggregate: str, partitions: Collection[Partition]
+    ) -> dict[Partition, int | None]:
+        if not partitions:
+            return {}
+        with table_settings(self.spark):
+            found = self.read(partitions).groupBy(self.partition_of).agg(F.expr(aggregate)).collect()
+        return dict.fromkeys(partitions) | {day: int(n) for day, n in found if n is not None}
 
-    def _merge(
-        self, stored: DataFrame, incoming: DataFrame, keys: Sequence[str], size: int
+    def _look_up(self, partitions: Collection[Partition], wanted: DataFrame | None) -> DataFrame:
+        """The rows of some partitions, or only those with the `wanted` keys."""
+        stored = self.read(partitions)
+        return stored if wanted is None else stored.join(wanted, wanted.columns, "left_semi")
+
+    def _store(self, upsert: Upsert, keys: Sequence[str]) -> None:
+        updated = upsert.partitions(Outcome.UPDATE)
+        touched = upsert.partitions(Outcome.INSERT) | updated
+        size = upsert.count(Outcome.INSERT, Outcome.UPDATE)
+        self._write_keyed(upsert.written, keys, touched, updated, size)
+
+    def _write_keyed(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        touched: set[Partition],
+        clashing: set[Partition],
+        size: int,
     ) -> None:
-        """Overwrite the partitions of `size` incoming rows, keeping the other keys' stored rows."""
+        """Write `size` rows, rewriting the partitions where they may clash with stored keys."""
+        held = self.partitions()
+        # New partitions are overwritten too, in case a run died before it could register them.
+        growing = (held & touched) - clashing
+        rewritten = touched - growing
+        # Appends go first, so that a stop in between leaves no high-water mark past missing rows.
+        if growing:
+            self.append(self._within(rows, growing), partitions=growing)
+        if not rewritten:
+            return
+        stored = self.read(held & rewritten)
+        incoming = self._within(rows, rewritten).selectExpr(*map(quoted, stored.columns))
         if size > MAX_BROADCAST_ROWS:
-            self.overwrite(replace_by_key(stored, incoming, keys))
+            self.overwrite(replace_by_key(stored, incoming, keys), partitions=rewritten)
             return
         # The stored rows, by far the most, go from file to file without a shuffle.
         kept = stored.join(F.broadcast(incoming.select(*keys)), list(keys), "left_anti")
         both = self._laid_out(kept, gather=False).unionByName(self._laid_out(incoming, gather=True))
-        self._insert(both, overwrite=True)
+        self._insert(both, rewritten, overwrite=True)
+
+    def _move_to_new_schema(self, rows: DataFrame) -> None:
+        """Write `rows` to a new folder and then point the table's name at it.
 
-    def _overwrite_with_new_schema(self, rows: DataFrame) -> None:
-        """The catalog cannot drop or retype a Parquet column, so the table is registered anew."""
+        The old folder stays as it is, so a stop at any point leaves the old table or the new one.
+        """
+        number = len(_later_locations(self.spark, self.path)) + 1
+        location = f"{self.path}.v{number:05}-{uuid.uuid4().hex[:8]}"
+        successor = f"{self.name}_{uuid.uuid4().hex[:8]}"
+        self._summaries.forget()
         with table_settings(rows.sparkSession):
-            writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_column)
-            self.spark.sql(f"DROP TABLE {self.name}")
-            self._register(rows.schema)
-            self.spark.catalog.recoverPartitions(self.name)
+            rows.write.parquet(location, partitionBy=self.partition_column)
+            _create_table(self.spark, successor, location, rows.schema, self.description)
+            self.spark.catalog.recoverPartitions(successor)
+        self.spark.sql(f"DROP TABLE {self.name}")
+        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.name}")
 
     def _no_rows(self, schema: StructType) -> DataFrame:
         return conform(self.spark.range(0), schema)
@@ -215,7 +333,14 @@ class Table:
         rows = self._with_partition(rows)
         return rows.hint("rebalance", self.partition_column) if gather else rows
 
-    def _insert(self, rows: DataFrame, overwrite: bool, sort_by: Sequence[str] = ()) -> None:
+    def _insert(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None,
+        overwrite: bool,
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        self._summaries.forget(partitions)
         in_table_order = rows.selectExpr(*map(quoted, self.spark.table(self.name).columns))
         writer = in_table_order.sortWithinPartitions(self.partition_column, *sort_by).write
         with table_settings(rows.sparkSession):
@@ -224,28 +349,46 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _register(self, schema: StructType) -> None:
-        _create_table(self.spark, self.name, self.path, schema, self.partition_column)
+        _create_table(self.spark, self.name, self.location(), schema, self.description)
 
 
-def attach(spark: SparkSession, name: str, path: str) -> bool:
-    """Register the partitioned files at `path` as a table, and say whether there were any."""
-    if not any_path_matches(spark, f"{path}/*=*"):
+def attach(
+    spark: SparkSession, name: str, path: str, description: Description = Description()
+) -> bool:
+    """Register the partitioned files of the table at `path`, and say whether there were any."""
+    location = _current_location(spark, path)
+    if not any_path_matches(spark, f"{location}/*=*"):
         return False
     with table_settings(spark):
-        schema = spark.read.parquet(path).schema
-        _create_table(spark, name, path, schema, partition_column=schema.names[-1])
+        _create_table(spark, name, location, spark.read.parquet(location).schema, description)
         spark.catalog.recoverPartitions(name)
     return True
 
 
+def _current_location(spark: SparkSession, path: str) -> str:
+    return [path, *_later_locations(spark, path)][-1]
+
+
+def _later_locations(spark: SparkSession, path: str) -> list[str]:
+    """The completely written folders that changes of schema moved a table to, oldest first."""
+    layer, _, table = path.rpartition("/")
+    finished = folders_holding(spark, layer, "_SUCCESS")
+    return [f"{layer}/{name}" for name in finished if name.startswith(f"{table}.v")]
+
+
 def _create_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, partition_column: str
+    spark: SparkSession, name: str, location: str, schema: StructType, description: Description
 ) -> None:
-    make_folder(spark, path)
+    """The last column is the partition."""
+    make_folder(spark, location)
+    columns = ", ".join(
+        f"{quoted(field.name)} {type_name(field.dataType)} {description.column_clause(field.name)}"
+        for field in schema
+    )
     spark.sql(
-        f"CREATE TABLE {name} ({column_list(schema)}) USING parquet "
-        "OPTIONS (partitionOverwriteMode 'dynamic') "
-        f"PARTITIONED BY ({partition_column}) LOCATION {string_literal(path)}"
+        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+        f"PARTITIONED BY ({schema.names[-1]}) LOCATION {string_literal(location)} "
+        f"{description.relation_clauses()}"
     )
 
 

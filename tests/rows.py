@@ -90,6 +90,6 @@ def values(rows: DataFrame, *columns: str) -> list:
 def files_by_partition(table: Table) -> dict[str, set[str]]:
     """The names of a local table's data files, by the text of their partition value."""
     files = defaultdict(set)
-    for path in Path(table.path.removeprefix("file:")).glob("*=*/*.parquet"):
+    for path in Path(table.location().removeprefix("file:")).glob("*=*/*.parquet"):
         files[path.parent.name.partition("=")[2]].add(path.name)
     return dict(files)

@@ -1,20 +1,25 @@
 """Incremental builds, full refreshes, schema changes, backfills and retries."""
 
+import os
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.errors import OutdatedTableError
+from skyledger.errors import OutdatedTableError, WarehouseBusyError
 from skyledger.plans.backfill import backfill
 from skyledger.plans.build import build
 from skyledger.plans.daily_table import DailyTable
-from skyledger.plans.incremental import ReadingsModel
+from skyledger.plans.documentation import document
+from skyledger.plans.incremental import IntermediateModel, ReadingsModel
 from skyledger.plans.load import import_raw_table, load
 from skyledger.plans.scheduled import Retries, run_once
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schema import PAYLOAD_SCHEMA, RESPONSE_SCHEMA
+from skyledger.sources.folders import read_text
 from tests.rows import (
     files_by_partition,
     frame,
@@ -124,6 +129,74 @@ def test_a_run_that_fails_between_the_models_is_finished_by_its_retry(spark, bui
     assert load_times(built) == [(1, FIRST), (2, FIRST), (7, SECOND)]
 
 
+def test_a_run_loads_what_a_failed_one_landed(spark, built, monkeypatch):
+    first, second = (response_frame(spark, response(n, payload(n, f"2026-02-1{n}"))) for n in (7, 8))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("skyledger.plans.ingest.load", lambda *_: 1 / 0)
+        run_once(built, first, retries=Retries(times=0))
+    loaded = run_once(built, second, now=lambda: SECOND, retries=AT_ONCE)
+    assert len(loaded.deliveries) == 2 and not built.waiting_deliveries()
+    assert load_times(built) == [(1, FIRST), (2, FIRST), (7, SECOND), (8, SECOND)]
+
+
+def test_a_retry_survives_the_run_that_starts_while_it_waits(spark, built, monkeypatch):
+    first, second = (response_frame(spark, response(n, payload(n, f"2026-02-1{n}"))) for n in (7, 8))
+
+    def next_run(_):
+        monkeypatch.undo()
+        elsewhere = Warehouse(spark, built.root, prefix=f"other_{built.prefix}")
+        run_once(elsewhere, second, now=lambda: SECOND, retries=Retries(times=0))
+
+    monkeypatch.setattr("skyledger.plans.ingest.load", lambda *_: 1 / 0)
+    monkeypatch.setattr("skyledger.plans.scheduled.time", SimpleNamespace(sleep=next_run))
+    assert run_once(built, first, now=lambda: THIRD, retries=AT_ONCE) is None
+    assert load_times(built) == [(1, FIRST), (2, FIRST), (7, SECOND), (8, SECOND)]
+
+
+def test_a_second_writer_is_refused_unless_the_first_has_gone_silent(spark, built):
+    other = Warehouse(spark, built.root, prefix=built.prefix)
+    with built.writing():
+        with pytest.raises(WarehouseBusyError):
+            build(other, SECOND)
+        for file in Path(built.root.removeprefix("file:"), "writers").iterdir():
+            os.utime(file, (0, 0))
+        build(other, SECOND)
+
+
+def test_the_search_for_changes_reads_only_changed_days(built):
+    load_awkward_rows(built)
+    changed = IntermediateModel(built, SECOND).changed_rows()
+    assert values(changed, "id_cidade") == [2, 3, 4, 5]
+    assert {Path(file).parent.name for file in changed.inputFiles()} == {"utc_day=2026-02-15"}
+
+
+def test_only_touched_city_days_are_summed_up_again(spark, built):
+    load_awkward_rows(built)
+    written = raw_frame(spark, observation(4, "2026-02-15 20:00"))
+    assert values(DailyTable(built).rows_of_touched_days(written), "city_id") == [4]
+
+
+def test_descriptions_outlast_refreshes_schema_changes_and_the_catalog(spark, built):
+    built.readings.rebuild(built.readings.read().drop("chave_grao_clima"))
+    build(built, SECOND)
+    reopened = Warehouse(spark, built.root, prefix=f"other_{built.prefix}")
+    reopened.attach()
+    listing = document(reopened)
+
+    assert values(listing) == values(document(built)) and listing.count() == 119
+    assert values(listing.where("position = 0"), "relation", "kind", "built_from", "row_count") == [
+        ("int_weather_observations", "table", "stg_weather_observations", 2),
+        ("mart_weather_daily_city", "view", "int_weather_observations", 2),
+        ("mart_weather_readings", "table", "int_weather_observations", 2),
+        ("stg_weather_observations", "view", "weather_observations", 2),
+        ("weather_observations", "table", None, 2),
+    ]
+    assert len({*filter(None, values(listing, "relation_description"))}) == 5
+    keys = listing.where("column_name IN ('id_cidade', 'data_observacao', 'media_temperatura')")
+    assert all(values(keys, "column_description"))
+    assert "| id_cidade | bigint |" in read_text(spark, f"{built.root}/warehouse.md")
+
+
 def test_other_errors_surface_without_a_rebuild(built, monkeypatch):
     monkeypatch.setattr(ReadingsModel, "derive", lambda _, rows: rows.select("no_such_column"))
     with pytest.raises(Exception, match="no_such_column"):

@@ -53,6 +53,22 @@ def test_separate_tasks_then_a_whole_run(spark, command, saved):
     database = Database.in_memory(spark)
     command("publish", database.url, "--table", "daily")
     assert values(database.read_published("daily"), "quantidade_leituras") == [2]
+    command("publish", database.url, "--relation", "mart.mart_weather_readings")
+    assert database.count("mart_weather_readings") == 2
+    command("publish", database.url, "--relation", "raw.run_log", "--key", "run")
+    assert values(database.read_published("run_log"), "run", "new_keys", "raw_rows") == [(1, 1, 2)]
+
+
+def test_a_raw_table_in_a_database_is_loaded_and_built_from(spark, command, saved):
+    in_database = ["--database", Database.in_memory(spark).url, "--table", "observed"]
+    with pytest.raises(Exception, match="OBSERVED"):
+        command("build", *in_database)
+    _, delivery = command("extract", "--responses", saved(response(1, payload())))
+    command("transform", "--delivery", delivery.strip())
+    for step in ("load", "build"):
+        assert command(step, *in_database)[0] == 0
+    assert "2026-02-15 09:00:00" in command("status")[1]
+    assert "one row per city and instant" in command("describe")[1]
 
 
 def test_every_way_into_the_raw_table(spark, command, saved, tmp_path):

@@ -1,9 +1,12 @@
 """From responses and hand-offs into the raw table."""
 
+from itertools import starmap
+
 import pytest
 
 from skyledger.errors import ConstraintError, MissingColumnsError
 from skyledger.payloads.normalize import normalize
+from skyledger.plans.compaction import compact_raw
 from skyledger.plans.ingest import ingest, replay, transform
 from skyledger.plans.load import DEFAULT_SOURCE, import_raw_table, load
 from skyledger.plans.warehouse import Warehouse
@@ -91,6 +94,40 @@ def test_replay_does_not_depend_on_how_responses_were_delivered(spark, warehouse
     assert values(warehouse.raw.read(), "city_id", "response_seq") == [(5, 1), (1001, 2)]
 
 
+def test_a_small_load_writes_only_its_own_rows_until_compaction_folds_them_in(spark, warehouse):
+    import_raw_table(warehouse, raw_frame(spark, *(observation(city, NOON) for city in range(500))))
+    warehouse.expose_views()
+    old_files = files_by_partition(warehouse.raw)["2026-02-15"]
+    for seq in (1, 2, 3):
+        body = [payload(city, temp=seq) for city in (0, 500)]
+        ingest(warehouse, response_frame(spark, response(seq, body)), RUN)
+    assert old_files < files_by_partition(warehouse.raw)["2026-02-15"]
+    assert (warehouse.raw.count(), warehouse.raw.corrections.count()) == (501, 5)
+
+    current = values(warehouse.raw.read())
+    assert values(warehouse.raw.read().where("temperature > 0"), "temperature") == [3, 3]
+    assert values(spark.table(warehouse.raw_view).drop("utc_day")) == current
+    compact_raw(warehouse)
+    assert values(warehouse.raw.uncorrected.read()) == current and len(current) == 501
+    assert not files_by_partition(warehouse.raw.corrections)
+
+
+def test_replay_leaves_a_correction_alone_and_stale_rows_are_reported(spark, warehouse):
+    ingest(warehouse, response_frame(spark, response(5, payload(1, temp=1))), RUN)
+    load(warehouse, handoff_frame(spark, observation(1, NOON, temperature=2.0)), RUN)
+    replay(warehouse, RUN)
+    ingest(warehouse, response_frame(spark, response(4, payload(1, temp=3))), RUN)
+    assert values(warehouse.raw.read(), "temperature") == [2]
+    assert values(warehouse.quarantine.read("stale"), "response_seq", "temperature") == [(4, 3)]
+
+
+def test_integers_that_do_not_fit_are_refused_under_a_reason_of_their_own(spark, warehouse):
+    bodies = [payload(dt=1552400000000), payload(10**30), payload(id="1")]
+    loaded = ingest(warehouse, response_frame(spark, *starmap(response, enumerate(bodies))), RUN)
+    refused = values(warehouse.quarantine.read("responses"), "seq", "verdict")
+    assert loaded.raw_rows == 0 and refused == [(0, "unfit"), (1, "unfit"), (2, "incomplete")]
+
+
 def test_missing_optional_fields_are_null_unless_the_transform_is_strict(spark, warehouse):
     responses = response_frame(spark, response(1, payload(weather=[], sys={})))
     delivery = warehouse.landing.land(responses)

@@ -85,6 +85,10 @@ JOBS = {
     plans.refresh_touched_days: plans_sql.DAILY_AFTER_LOAD,
     plans.backfill_from_archive: plans_sql.READINGS_AFTER_BACKFILL,
     plans.publish_to_database: models_sql.DAILY_CITY,
+    plans.load_raw_database: plans_sql.RAW_AFTER_LOAD,
+    plans.build_from_database: plans_sql.INTERMEDIATE_AFTER_REFRESH,
+    plans.publish_readings_mart: plans_sql.READINGS_AFTER_REFRESH,
+    plans.catch_up_deliveries: plans_sql.LOG_OF_CAUGHT_UP_RUNS,
     streaming.stream_daily_city: streaming_sql.LIVE_DAILY_CITY,
     streaming.stream_current_conditions: streaming_sql.LIVE_CURRENT_CONDITIONS,
     streaming.stream_poll_error_windows: streaming_sql.POLL_ERROR_WINDOWS,

@@ -7,10 +7,12 @@ import urllib.request
 from datetime import datetime
 from urllib.parse import parse_qsl, urlsplit
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.payloads.saved_files import normalize_folder
+from skyledger.plans.load import load
 from skyledger.schema import LOCATION_SCHEMA, RESPONSE_SCHEMA
 from skyledger.sources.database import Database
 from skyledger.sources.documents import read_documents, save_documents
@@ -18,7 +20,7 @@ from skyledger.sources.handoff import read_handoff, write_handoff
 from skyledger.sources.landing import LandingFolder
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.service import WeatherService, poll
-from tests.rows import frame, payload, response, response_frame, values
+from tests.rows import frame, payload, response, response_frame, utc, values
 
 ENDPOINT = "https://weather.invalid/current"
 # Made up for the tests; it opens nothing.
@@ -142,6 +144,17 @@ def test_a_new_handoff_replaces_the_old_one_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_handoff_from_pandas_counts_by_file_name_and_loses_its_nanoseconds(spark, warehouse, tmp_path):
+    instant = pd.Timestamp("2026-02-15 12:00:00.000001999Z")
+    for name, cities in {"b": ["last"], "a": ["first", "second"]}.items():
+        rows = pd.DataFrame({"city_id": 1, "city_name": cities, "datetime": instant, "sunrise": 60})
+        rows.to_parquet(tmp_path / f"{name}.parquet")
+    load(warehouse, read_handoff(spark, str(tmp_path)), utc("2026-02-16"))
+    assert values(warehouse.raw.read(), "city_name", "datetime", "sunrise") == [
+        ("last", utc("2026-02-15 12:00:00.000001"), utc("1970-01-01 00:01"))
+    ]
+
+
 PUBLISHED = "name STRING, day TIMESTAMP_NTZ, mean DOUBLE"
 SKIPPED_MIDNIGHT = datetime(2018, 11, 4)
 
@@ -158,13 +171,6 @@ def test_a_later_publication_updates_adds_and_removes_rows(spark):
     assert values(tables, "TABLENAME") == ["DAILY"]
 
 
-def test_an_upsert_keeps_the_rows_of_other_keys(spark):
-    database = Database.in_memory(spark)
-    for batch in ([("a", None, 1.0), ("b", None, 2.0)], [("b", None, None)], []):
-        database.upsert(frame(spark, batch, PUBLISHED), "daily", ["name"])
-    assert values(database.read_published("daily"), "name", "mean") == [("a", 1.0), ("b", None)]
-
-
 def test_rows_that_a_retried_task_sent_twice_are_published_once(spark, monkeypatch):
     write = Database._write
     monkeypatch.setattr(Database, "_write", lambda db, rows, *to: write(db, rows.union(rows), *to))

@@ -1,5 +1,7 @@
 """Keyed writes to a partitioned table touch no more files than they must."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def test_upsert_rewrites_only_partitions_with_an_update(spark, table, monkeypatc
     monkeypatch.setattr("skyledger.sources.table.MAX_BROADCAST_ROWS", broadcast_limit)
     before = files_by_partition(table)
     batch = frame(spark, [(0, 1, "lost"), (0, 2, None), (11, 1, "new"), (30, 1, "new")], COLUMNS)
-    written = table.upsert(batch, ["k"], ["seq"])
+    written = table.upsert(batch, ["k"], ["seq"]).written
 
     assert values(written, "k") == [0, 11, 30]
     stored = dict(values(table.read(), "k", "v"))
@@ -41,6 +43,26 @@ def test_rebuild_from_itself_changes_the_schema_and_drops_left_over_partitions(t
     assert files_by_partition(table).keys() == {"0", "1"}
 
 
+def test_a_stop_during_a_change_of_schema_leaves_the_old_table_or_the_new(spark, table, monkeypatch):
+    before = values(table.read())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("skyledger.sources.table._create_table", lambda *_: 1 / 0)
+        table.rebuild(table.read().selectExpr("k", "string(seq) AS seq"))
+    spark.catalog.refreshTable(table.name)
+    assert values(table.read()) == before
+
+    spark.sql(f"DROP TABLE {table.name}")
+    assert table.exists() and values(table.read()) == [(0, "0"), (10, "0"), (20, "0")]
+
+
+def test_a_count_opens_only_the_partitions_that_changed(spark, table):
+    assert table.count() == 3
+    for file in Path(table.path.removeprefix("file:")).glob("tens=2/*.parquet"):
+        file.write_text("Made unreadable for the test.")
+    table.upsert(frame(spark, [(1, 1, "new")], COLUMNS), ["k"], ["seq"])
+    assert table.count() == 4
+
+
 @pytest.mark.parametrize("write", ["rebuild", "overwrite", "append"])
 def test_a_failed_write_leaves_the_table_as_it_was(table, write):
     before = values(table.read())
