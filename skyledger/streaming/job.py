@@ -16,7 +16,6 @@ class StreamingJob(ABC):
     """A stream applied to a warehouse batch by batch. Started again, it resumes where it was."""
 
     name: str
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -38,8 +37,7 @@ class StreamingJob(ABC):
         """Take a batch `every` so often. With `None`, stop once all that has arrived is done."""
         writer = (
             self.prepare(arriving)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
+            .writeStream.option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
             .foreachBatch(lambda batch, _: self.apply(batch))
         )
         if every is None:

@@ -4,48 +4,34 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import micros, seconds, utc_date
 from skyledger.operators.sequences import Fold, collapse_runs, time_slice
 from skyledger.operators.skew import lookup_join
 from skyledger.payloads.gate import is_failed_poll
 from skyledger.plans.warehouse import Warehouse
-from skyledger.schema import BIGINT, DOUBLE, INT, TIMESTAMP, struct_of
-from skyledger.session import scoped_settings, shuffle_partitions
-from skyledger.streaming.job import FIVE_MINUTES, StreamingJob
+from skyledger.schema import BIGINT, BOOLEAN, DOUBLE, INT, TIMESTAMP, struct_of
+from skyledger.streaming.job import StreamingJob
 from skyledger.workspace import cached, checkpoint
 
 _LOCATION = ["location_id"]
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_WINDOW = timedelta(hours=1)
+_SLIDE = timedelta(minutes=15)
 
 
 class PollErrorWindows(StreamingJob):
     """Polls and failures in one-hour windows that start every quarter of an hour.
 
-    Spark's state holds the counts and, to recognise a repeat however late it comes, one key per
-    response; it is kept in RocksDB rather than on the heap. Give `lateness` to bound that state,
-    at the price of ignoring responses that come later than that. `state_partitions` is fixed by the
-    first start and costs a commit each in every batch; by default it is the shuffle partitions.
+    Streaming state would have to keep a key per response for ever, or drop late ones. So each poll
+    is stored once as a narrow row, and the windows that a batch touches are counted again.
     """
 
     name = "poll_error_windows"
-    output_mode = "update"
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        lateness: timedelta | None = None,
-        state_partitions: int | None = None,
-    ):
+
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.lateness = lateness
-        self.state_partitions = state_partitions or shuffle_partitions(warehouse.spark)
+        self.polls = warehouse.table("raw", "polls", "utc_day", utc_date("polled_at"))
+        self.polls.create_if_absent(struct_of(seq=BIGINT, polled_at=TIMESTAMP, failed=BOOLEAN))
         self.table = warehouse.table("mart", self.name, "utc_day", utc_date("window_start"))
         self.table.create_if_absent(
             struct_of(
@@ -58,33 +44,26 @@ class PollErrorWindows(StreamingJob):
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        polls = arriving.select("seq", "polled_at", is_failed_poll().alias("failed"))
-        if self.lateness is not None:
-            polls = polls.withWatermark("polled_at", f"{seconds(self.lateness)} seconds")
-        return (
-            polls.dropDuplicates(["seq", "polled_at"])
-            .groupBy(F.window("polled_at", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias("polls"), F.count_if("failed").alias("failures"))
-            .selectExpr(
-                "window.start AS window_start",
-                "window.end AS window_end",
-                "polls",
-                "failures",
-                "failures / polls AS failure_rate",
-            )
-        )
+        return arriving.select("seq", "polled_at", is_failed_poll().alias("failed"))
 
     def apply(self, batch: DataFrame) -> None:
-        self.table.replace(checkpoint(batch), ["window_start"])
+        with cached(batch):
+            # Repeats are among these rows, so a second try at a batch touches the same windows.
+            arrived = self.polls.upsert(batch, ["seq"], ["seq"], version="seq").rows
+        touched = checkpoint(_count_in_windows(arrived).select("window_start", "window_end"))
+        ends = touched.select(F.explode(F.array(*touched.columns)).alias("polled_at"))
+        first, last = ends.agg(*(F.unix_micros(end("polled_at")) for end in (F.min, F.max))).first()
+        if first is None:
+            return
+        around = self.polls.read(self.polls.partitions_of(ends)).where(
+            f"polled_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        )
+        counts = _count_in_windows(around).join(touched, touched.columns, "left_semi")
+        self.table.replace(checkpoint(counts), ["window_start"])
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def start(self, arriving: DataFrame, every: timedelta | None = FIVE_MINUTES) -> StreamingQuery:
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        with scoped_settings(arriving.sparkSession, _STATE_ON_DISK | partitions):
-            return super().start(arriving, every)
-
 
 class Outages(StreamingJob):
     """Each location's failed polls, grouped into outages wherever they follow within `max_gap`.
@@ -166,5 +145,19 @@ class Outages(StreamingJob):
         )
 
 
+def _count_in_windows(polls: DataFrame) -> DataFrame:
+    window = F.window("polled_at", f"{seconds(_WINDOW)} seconds", f"{seconds(_SLIDE)} seconds")
+    counts = polls.groupBy(window).agg(
+        F.count("*").alias("polls"), F.count_if("failed").alias("failures")
+    )
+    return counts.selectExpr(
+        "window.start AS window_start",
+        "window.end AS window_end",
+        "polls",
+        "failures",
+        "failures / polls AS failure_rate",
+    )
+
+
 def _count_and_first_day(locations: DataFrame) -> tuple[int, date | None]:
     return locations.agg(F.count("*"), utc_date(F.min("since"))).first()

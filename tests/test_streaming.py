@@ -85,8 +85,8 @@ def test_a_late_failure_joins_two_outages_across_midnight(warehouse):
     assert values(job.read()) == [(1, utc("2026-02-15 23:55"), utc("2026-02-16 00:15"), 3, 3)]
 
 
-def test_a_running_stream_picks_up_new_deliveries_and_a_lateness_bounds_it(warehouse):
-    job = PollErrorWindows(warehouse, lateness=timedelta(hours=1))
+def test_a_running_stream_picks_up_late_deliveries_and_keeps_no_state(warehouse):
+    job = PollErrorWindows(warehouse)
     query = job.start(warehouse.landing.stream(), every=timedelta(milliseconds=200))
     try:
         for seq, at in enumerate(["2026-02-15 12:00", "2026-02-15 12:01", "2026-02-14 12:00"]):
@@ -94,4 +94,5 @@ def test_a_running_stream_picks_up_new_deliveries_and_a_lateness_bounds_it(wareh
             query.processAllAvailable()
     finally:
         query.stop()
-    assert values(job.read(), "polls") == [2] * 4
+    assert values(job.read(), "polls") == [1] * 4 + [2] * 4
+    assert not query.lastProgress.stateOperators
