@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def unpacked(rows: DataFrame, results: Sequence[str]) -> DataFrame:
+    """The caller's columns, which travelled in the struct `row`, with the `results` beside them."""
+    whole = reduce(lambda row, name: row.withField(name, F.col(name)), results, F.col("row"))
+    return rows.select(whole.alias("row")).select("row.*")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The `DOC_KEY` and `text` of every row."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")

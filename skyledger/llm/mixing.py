@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import compact, settle, unused_name
+from skyledger.llm.frames import compact, settle, unpacked
 
 # Weights are settings, one per source, and that many rows are collected and broadcast.
 MAX_SOURCES = 100_000
@@ -69,23 +69,15 @@ def mix_sources(
     histogram = settle(sized.groupBy("source", "size").count())
     plan = _balance(compact(histogram, histogram.count()), targets, max_copies)
 
-    name, part = unused_name(sized, "plan"), unused_name(sized, "part")
-    own = F.col(name)
-    planned = sized.join(
-        F.broadcast(plan.select(F.struct("*").alias(name))),
-        F.col("source").eqNullSafe(own["source"]),
+    rows = sized.select(F.struct("*").alias("row"), "size", F.xxhash64("doc_id").alias("draw"))
+    rated = rows.join(F.broadcast(plan), F.expr("row.source <=> source")).select(
+        *"row size draw source source_size target".split(),
+        _rate(F.col("tilt"), max_copies).alias("rate"),
+        F.pmod(F.xxhash64("draw", "size"), "parts").alias("part"),
     )
-    rated = planned.withColumns(
-        {
-            "source_size": own["source_size"],
-            "target": own["target"],
-            "rate": _rate(own["tilt"], max_copies),
-            # Until the rounding, this column holds the hash that breaks ties.
-            "copies": F.xxhash64("doc_id"),
-            part: F.pmod(F.xxhash64("doc_id", "size"), own["parts"]),
-        }
-    ).drop(name)
-    return rated.groupBy("source", part).applyInArrow(_round_part, rated.schema).drop(part)
+    schema = rated.withColumn("copies", F.lit(0).cast("long")).schema
+    rounded = rated.groupBy("source", "part").applyInArrow(_round_part, schema)
+    return unpacked(rounded, ["size", "source_size", "target", "rate", "copies"])
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -189,6 +181,6 @@ def _rate(tilt: Column, max_copies: int) -> Column:
 
 
 def _round_part(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("size", "descending"), ("copies", "ascending")])
+    rows = rows.sort_by([("size", "descending"), ("draw", "ascending")])
     copies = round_rates(rows["size"].to_numpy(), rows["rate"].to_numpy())
-    return rows.set_column(rows.schema.get_field_index("copies"), "copies", pa.array(copies))
+    return rows.append_column("copies", pa.array(copies))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import compact, settle, unused_name
+from skyledger.llm.frames import compact, settle, unpacked
 from skyledger.operators.skew import lookup_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -72,18 +72,11 @@ def filter_urls(
     )
     scores = _node_reputation(links, seeds, damping, iterations)
 
-    row = unused_name(ruled, "row")
-    keyed = ruled.select(F.struct("*").alias(row), F.xxhash64("host").alias("node"), "url")
-    trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
-    by_links = F.when(distrust > threshold * (trust + distrust), BLOCK).otherwise(ALLOW)
-    judged = (
-        F.col(row)
-        .withField("verdict", F.coalesce(F.col(row)["verdict"], by_links))
-        .withField("trust", trust)
-        .withField("distrust", distrust)
-    )
-    scored = lookup_join(keyed, scores, ["node"], "url", "left")
-    return scored.select(judged.alias(row)).select(f"{row}.*")
+    keyed = ruled.select(F.struct("*").alias("row"), F.xxhash64("host").alias("node"))
+    scored = lookup_join(keyed, scores, ["node"], "row.url", "left").fillna(0, ["trust", "distrust"])
+    is_distrusted = F.col("distrust") > threshold * F.expr("trust + distrust")
+    verdict = F.coalesce("row.verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW))
+    return unpacked(scored.withColumn("verdict", verdict), ["verdict", "trust", "distrust"])
 
 
 def host_reputation(
