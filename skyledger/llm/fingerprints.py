@@ -13,9 +13,6 @@ from skyledger.llm import hamming
 from skyledger.llm.frames import settle
 from skyledger.llm.text import explode_shingles
 
-# The votes for bits k and k + 32 are counted in the two halves of one sum.
-_HALF = hamming.BITS // 2
-
 
 def fingerprint_texts(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), term_words: int = 5
@@ -29,21 +26,16 @@ def fingerprint_texts(
     """
     names = [f"key_{number}" for number in range(len(keys))]
     texts = docs.select(*keys, F.xxhash64("text"), "text").toDF(*names, "text_hash", "text")
-    # Counting each row by itself keeps repeated rows from overflowing the sums.
-    rows, term = explode_shingles(
-        texts.withColumn("row", F.monotonically_increasing_id()), term_words
-    )
+    rows, term = explode_shingles(texts, term_words)
     term_bytes = sum(F.zeroifnull(F.octet_length(word)) for word in term)
-    terms = rows.withColumns(
-        {"hash": F.xxhash64(*term), "weight": F.ceil(term_bytes / term_words)}
-    )
-    # A text's weights add up to no more than its bytes, which fit in half a sum.
-    votes = [F.expr(f"sum(((hash >>> {bit}) & {1 << _HALF | 1}) * weight)") for bit in range(_HALF)]
-    tallies = terms.groupBy(*names, "text_hash", "row").agg(
-        F.array(*votes).alias("votes"), F.sum("weight").alias("total")
+    terms = rows.withColumns({"hash": F.xxhash64(*term), "weight": F.ceil(term_bytes / term_words)})
+    in_favour = [F.expr(f"sum((hash >> {bit} & 1) * weight)") for bit in range(hamming.BITS)]
+    tallies = terms.groupBy(*names, "text_hash").agg(
+        F.array(*in_favour).alias("in_favour"), F.sum("weight").alias("total")
     )
-    found = tallies.select(*names, "text_hash", _majority_bits().alias("fingerprint")).distinct()
-    return found.drop("text_hash").toDF(*keys, "fingerprint")
+    carried = "transform(in_favour, (votes, bit) -> shiftleft(bigint(2 * votes > total), bit))"
+    fingerprint = F.expr(f"aggregate({carried}, 0L, (bits, bit) -> bits | bit)")
+    return tallies.select(*names, fingerprint).toDF(*keys, "fingerprint")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -70,9 +62,3 @@ def near_fingerprints(
         .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(near)))).alias("near"))
         .where("size(near) > 0")
     )
-
-
-def _majority_bits() -> Column:
-    low = f"shiftleft(bigint(2 * (votes[bit] & {(1 << _HALF) - 1}) > total), bit)"
-    high = f"shiftleft(bigint(2 * (votes[bit] >>> {_HALF}) > total), bit + {_HALF})"
-    return F.expr(f"aggregate(sequence(0, {_HALF - 1}), 0L, (bits, bit) -> bits | {low} | {high})")
