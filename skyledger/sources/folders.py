@@ -71,6 +71,12 @@ def temporary_file(spark: SparkSession, folder: str, name: str) -> Iterator[None
         filesystem.delete(path, False)
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in and below a folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def mean_file_bytes(spark: SparkSession, folder: str) -> float:
     """The mean size of the files in and below `folder`; 0 if there are none."""
     filesystem, path = _resolve(spark, folder)
