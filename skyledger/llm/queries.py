@@ -20,7 +20,9 @@ from skyledger.llm.simhash_dedup import near_duplicate_groups
 from skyledger.llm.substring_dedup import remove_repeated_passages
 from skyledger.llm.text import word_count, words
 from skyledger.llm.toxicity import fit_toxicity_model, score_toxicity
-from skyledger.operators.skew import broadcast_if_small, use_all_cores
+from skyledger.operators.skew import broadcast_if_small
+from skyledger.session import cores
+from skyledger.sources.folders import total_bytes
 
 # Sources take these weights in turn, and together make up this multiple of the corpus.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -29,10 +31,15 @@ MAX_COPIES = 2
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the export, in enough partitions for costly work on each row."""
-    return use_all_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    """One table of the export. One that is too small for Spark to split is dealt to all cores."""
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    is_small = total_bytes(spark, path) < _SMALLEST_SPLIT_BYTES * cores(spark)
+    return rows.repartition(cores(spark)) if is_small else rows
 
 
 def held_out() -> Column:
