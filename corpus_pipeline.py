@@ -3,17 +3,23 @@
 Each stage is a function of `(spark, docs, sf_dir)` that works on all that the stage before it kept.
 All but the last return the columns of `documents`. `run` stores each result as Parquet in the
 cluster's shared folder, so a lost executor never makes an earlier stage run again.
+
+    spark-submit corpus_pipeline.py /data/export /data/sequences
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.language_id import fit_language_model, identify_language
 from skyledger.llm.line_dedup import remove_similar_lines
 from skyledger.llm.mixing import repeat_copies
+from skyledger.llm.packing import assemble_sequences
 from skyledger.llm.queries import held_out, read_table, standard_mix, standard_packing
 from skyledger.llm.simhash_dedup import drop_near_duplicates
 from skyledger.llm.text import has_words, word_count
+from skyledger.session import get_session
 from skyledger.workspace import scratch_path, stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -68,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per padded training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("out", help="the new Parquet table to write")
+    options = parser.parse_args()
+    assemble_sequences(run(get_session(), options.data_dir)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
