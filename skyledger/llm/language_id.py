@@ -101,7 +101,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     verdict = F.col(name)
     # Marked so that a later filter does not make Spark run the network a second time.
     judged = docs.withColumn(name, judge.asNondeterministic()("text", has_letters(F.col("text"))))
-    results = {"lang_pred": verdict["lang"], "score": verdict["score"], "lang_share": verdict["share"]}
+    results = {
+        "lang_pred": verdict["lang"],
+        "score": verdict["score"],
+        "lang_share": verdict["share"],
+    }
     return judged.withColumns(results).drop(name)
 
 

@@ -83,7 +83,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -
 
 
 def recall(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -> float:
-    """The share of the true `k` nearest, by brute force, that `search` finds; 1 if there are none."""
+    """The share of the true `k` nearest, by brute force, that `search` finds; 1 without any."""
 
     def every_node(points: np.ndarray, _: np.ndarray, asking: np.ndarray) -> np.ndarray:
         return np.tile(np.arange(len(points)), (len(asking), 1))
@@ -95,7 +95,7 @@ def recall(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -
 
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
-        vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
+        vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("ARRAY<DOUBLE>"))
         .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
         .where("forall(embedding, x -> abs(x) < double('inf'))")
         .withColumn("dimensions", F.size("embedding"))
@@ -126,10 +126,11 @@ def _nearest(index: DataFrame, queries: DataFrame, k: int, propose: _Proposer) -
         )
 
     keys = ["dimensions", "shard", "block"]
-    asked, offered = (_spread(side, keys, shards * blocks).groupBy(*keys) for side in (asked, offered))
+    asked, offered = (_spread(side, keys, shards * blocks) for side in (asked, offered))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        asked.cogroup(offered)
+        asked.groupBy(*keys)
+        .cogroup(offered.groupBy(*keys))
         .applyInArrow(search_shard, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)

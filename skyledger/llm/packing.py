@@ -59,9 +59,9 @@ def pack_documents(
 
     A row has `doc_id`, `start` and `length` within the document's `doc_tokens`, the `ids` as
     little-endian unsigned 32-bit integers, and its `sequence_id`, its `offset` there and the
-    `sequence_cost`. A piece of n tokens costs n + `attention_cost` * n * n. Pieces are dealt by hash
-    into pools of about `pool_bytes` of text, which are packed independently, each into sequences of
-    which about the share `padding` stays empty. The tokenizer file is only read where this is called.
+    `sequence_cost`. A piece of n tokens costs n + `attention_cost` * n * n. Pieces are dealt by
+    hash into pools of about `pool_bytes` of text, which are packed independently, each into
+    sequences of which about the share `padding` stays empty. Executors need no tokenizer file.
 
     A null or empty text is `end_id` alone. A long text is cut at multiples of `capacity`. Every row
     is packed, so repeated rows appear as often as they are given, and a null id stays null. Other
@@ -112,7 +112,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda whole, piece: F.concat(whole, piece))
     padded = F.rpad(ids, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
-    return ordered.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+    lengths = F.col("pieces.length")
+    return ordered.select("sequence_id", padded.alias("ids"), lengths.alias("lengths"))
 
 
 def assign(

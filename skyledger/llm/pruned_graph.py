@@ -83,7 +83,9 @@ def _direction_distances(groups: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * products / (lengths[:, :, None] * lengths[:, None]), 1e-12))
 
 
-def _beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def _beam_search(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     rows = np.arange(len(queries))[:, None]
     # The last column is where NO_NODE points, so it always counts as seen.
     seen = np.zeros((len(queries), len(points) + 1), bool)
@@ -111,7 +113,8 @@ def _beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, bea
         reached = []
         while len(reached) < _EXPANDED_PER_STEP and unexpanded.any():
             first = unexpanded.argmax(axis=1)[:, None]
-            reached.append(np.where(unexpanded[rows, first], graph[nodes[rows, first][:, 0]], NO_NODE))
+            edges = graph[nodes[rows, first][:, 0]]
+            reached.append(np.where(unexpanded[rows, first], edges, NO_NODE))
             unexpanded[rows, first] = False
     return nodes
 

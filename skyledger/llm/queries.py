@@ -84,9 +84,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     docs = read_table(spark, data_dir, "documents")
     sized = settle(docs.select("doc_id", "source", word_count("text").alias("size")))
-    return standard_mix(sized, F.col("size")).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
-    )
+    mixed = standard_mix(sized, F.col("size")).withColumn("taken", F.expr("size * copies"))
+    return mixed.select(*"doc_id size source_size target taken source rate copies".split())
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

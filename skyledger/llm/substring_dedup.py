@@ -80,9 +80,9 @@ def _repeated_spans(texts: DataFrame, window: int, first_length: int) -> DataFra
 
 
 def _level(texts: DataFrame, length: int, window: int, buckets: int) -> DataFrame:
-    """Look up the windows of `length` words that start in `spans`, or all if there is no such column.
+    """Look up the windows of `length` words that start in `spans`, or all without that column.
 
-    Returns the spans in which the next level's windows start or, at the last level, those to remove.
+    Returns the spans in which the next level's windows start or, at the last, those to remove.
     """
     last = length == window
 
@@ -99,8 +99,9 @@ def _level(texts: DataFrame, length: int, window: int, buckets: int) -> DataFram
             return _spans(places, max_step=length, extent=length)
         return _spans(places, max_step=1, extent=1 - min(length, window - length))
 
+    send = partial(_send_windows, length=length, last=last, buckets=buckets)
     return settle(
-        texts.mapInArrow(partial(_send_windows, length=length, last=last, buckets=buckets), _MESSAGE)
+        texts.mapInArrow(send, _MESSAGE)
         .groupBy("bucket")
         .applyInArrow(look_up, _MESSAGE)
         .groupBy("bucket")
@@ -198,8 +199,9 @@ def _without(text: Column, spans: Column) -> Column:
     def between_spans(pieces: Column) -> Column:
         starts = F.array_prepend(spans["stop"], 0)
         stops = F.array_append(spans["start"], F.size(pieces))
-        kept = F.zip_with(starts, stops, lambda start, stop: F.slice(pieces, start + 1, stop - start))
+        kept = F.zip_with(starts, stops, lambda at, stop: F.slice(pieces, at + 1, stop - at))
         return F.array_join(F.flatten(kept), "")
 
     indent = F.regexp_extract(text, r"^\s*", 0)
-    return F.concat(indent, with_value(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0), between_spans))
+    spaced_words = F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0)
+    return F.concat(indent, with_value(spaced_words, between_spans))

@@ -2,7 +2,7 @@
 
 Tokens are scored by their log-odds of toxic against clean text under a Dirichlet prior (Monroe et
 al., "Fightin' Words", 2008). All maximal segments of a text are found in linear time (Ruzzo and
-Tompa, 1999). The best segment of clean text follows an extreme-value law whose constants follow from
+Tompa, 1999). The best segment of clean text obeys an extreme-value law whose constants follow from
 the clean token frequencies (Karlin and Altschul, 1990 and 1993). That tells how many such passages
 chance would put in a text of the same length, so long texts are not flagged for being long.
 """
@@ -69,7 +69,8 @@ class ToxicityModel:
         """The score and the significant passages of a text with these token scores."""
         segments = self._segments(scores)
         # A segment's surprise is minus the logarithm of how many like it chance would give.
-        surprises = [self.decay * each.score - math.log(self.rate * len(scores)) for each in segments]
+        chances = self.rate * len(scores)
+        surprises = [self.decay * segment.score - math.log(chances) for segment in segments]
         passages = [
             {"start": start, "stop": stop, "log_odds": score, "p_value": p_value}
             for (start, stop, score), surprise in zip(segments, surprises)
@@ -93,7 +94,7 @@ class ToxicityModel:
 
 def maximal_segments(scores: Sequence[float]) -> list[Segment]:
     """All segments that beat each of their parts and lie in no longer such one, in linear time."""
-    # An entry is start, stop, the running total before and after, and the last entry that starts lower.
+    # An entry: start, stop, the running total before and after, the last entry that starts lower.
     stack, total = [], 0.0
     for position, score in enumerate(scores):
         start, low, total = position, total, total + score
@@ -122,9 +123,9 @@ def fit_toxicity_model(
     """Learn from the `text` and the 0 or 1 in `toxic` of all labelled rows.
 
     A word counts once per document, and a group of copies or near copies as one document, so that
-    one text posted a thousand times does not make its harmless words toxic. Each feature has `prior`
-    pseudo-counts, shared between the classes by their size. It keeps its own log-odds if its odds
-    reach `min_odds` and its likelihood-ratio statistic `min_evidence`; the model holds the
+    one text posted a thousand times does not make its harmless words toxic. Each feature has
+    `prior` pseudo-counts, shared between the classes by their size. It keeps its own log-odds if
+    its odds reach `min_odds` and its likelihood-ratio statistic `min_evidence`; the model holds the
     `max_features` best of these. All other tokens are pooled into one slightly negative score.
 
     Rows with a null label or text are left out. Without both classes the model finds nothing toxic.
@@ -249,7 +250,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             pairs = np.sort(ragged.owners(np.diff(offsets)) * size + coded.indices.to_numpy())
             row, word = np.divmod(pairs[ragged.runs(pairs)[:-1]], size)
             is_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[row]
-            toxic, clean = (np.bincount(word[kind], minlength=size) for kind in (is_toxic, ~is_toxic))
+            toxic = np.bincount(word[is_toxic], minlength=size)
+            clean = np.bincount(word[~is_toxic], minlength=size)
             for features in (coded.dictionary, _stems(coded.dictionary)):
                 yield pa.record_batch({"feature": features, "toxic": toxic, "clean": clean})
 

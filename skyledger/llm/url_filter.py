@@ -1,8 +1,8 @@
 """URL filtering by rules, and by reputation that spreads over the links between hosts.
 
-Trust flows from trusted seeds along links, since good sites seldom link to bad ones (Gyöngyi et al.,
-"Combating Web Spam with TrustRank", 2004). Distrust flows from blocked seeds against the links,
-to the sites that point at them. Both are personalised PageRank, computed in the same passes.
+Trust flows from trusted seeds along links, since good sites seldom link to bad ones (Gyöngyi et
+al., "Combating Web Spam with TrustRank", 2004). Distrust flows from blocked seeds against the
+links, to the sites that point at them. Both are personalised PageRank, computed in the same passes.
 """
 
 from collections.abc import Sequence
@@ -73,7 +73,7 @@ def filter_urls(
     scores = _node_reputation(links, seeds, damping, iterations)
 
     keyed = ruled.select(F.struct("*").alias("row"), F.xxhash64("host").alias("node"))
-    scored = lookup_join(keyed, scores, ["node"], "row.url", "left").fillna(0, ["trust", "distrust"])
+    scored = lookup_join(keyed, scores, ["node"], "row.url", "left").fillna(0)
     is_distrusted = F.col("distrust") > threshold * F.expr("trust + distrust")
     verdict = F.coalesce("row.verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW))
     return unpacked(scored.withColumn("verdict", verdict), ["verdict", "trust", "distrust"])
@@ -84,7 +84,7 @@ def host_reputation(
 ) -> DataFrame:
     """The `trust` and `distrust` of each `host` that a seed reaches in `iterations` steps.
 
-    `links` has the hosts `src` and `dst`; `seeds` has `host` and the weights `trust` and `distrust`.
+    `links` has hosts `src` and `dst`; `seeds` has `host` and the weights `trust` and `distrust`.
     Each kind of weight is scaled to a sum of 1. Repeated links count once. Links within a host, and
     null or empty hosts, do not count. What reaches a host with no way on is not passed further.
     """
@@ -93,7 +93,9 @@ def host_reputation(
     return hosts.join(_node_reputation(links, seeds, damping, iterations), "node").drop("node")
 
 
-def _node_reputation(links: DataFrame, seeds: DataFrame, damping: float, iterations: int) -> DataFrame:
+def _node_reputation(
+    links: DataFrame, seeds: DataFrame, damping: float, iterations: int
+) -> DataFrame:
     """The same by `node`, a host's hash, which keeps the rows of every pass narrow."""
     steps, restarts = settle(_steps(links)), settle(_restarts(seeds))
     n_steps, n_restarts = steps.count(), restarts.count()
@@ -101,9 +103,8 @@ def _node_reputation(links: DataFrame, seeds: DataFrame, damping: float, iterati
     steps, scores = compact(steps, n_steps), compact(restarts, n_restarts)
     restarts = scores.withColumn("score", (1 - damping) * F.col("score"))
     for _ in range(iterations):
-        passed = lookup_join(steps, scores, ["forward", "node"], "target", count=most_scores).select(
-            "forward", "target", damping * F.col("score") * F.col("chance")
-        )
+        taken = lookup_join(steps, scores, ["forward", "node"], "target", count=most_scores)
+        passed = taken.select("forward", "target", damping * F.col("score") * F.col("chance"))
         sums = restarts.union(passed).groupBy("forward", "node").agg(F.sum("score").alias("score"))
         scores = settle(compact(sums, most_scores))
     return scores.groupBy("node").agg(
@@ -119,7 +120,9 @@ def _steps(links: DataFrame) -> DataFrame:
         .select(F.xxhash64("src").alias("src"), F.xxhash64("dst").alias("dst"))
         .distinct()
     )
-    both_ways = edges.selectExpr("stack(2, true, src, dst, false, dst, src) AS (forward, node, target)")
+    both_ways = edges.selectExpr(
+        "stack(2, true, src, dst, false, dst, src) AS (forward, node, target)"
+    )
     chances = both_ways.groupBy("forward", "node").agg((1 / F.count("*")).alias("chance"))
     return lookup_join(both_ways, chances, ["forward", "node"], "target")
 
