@@ -57,7 +57,7 @@ def daily_condition_mix(archive: DataFrame, zone: str = DEFAULT_ZONE) -> DataFra
 
 
 def quarantine_undatable(archive: DataFrame, quarantine: Quarantine) -> None:
-    """Set aside, under `undatable_payloads`, the only payloads with id and dt that no day counts."""
+    """Set aside, under `undatable_payloads`, the payloads whose time is on no day."""
     beyond = archive.where(f"id IS NOT NULL AND NOT ({_IS_DATABLE})").select("seq", "id", "dt")
     reason = F.lit("dt is more than 290,000 years from 1970")
     quarantine.add("undatable_payloads", beyond.withColumn("reason", reason))

@@ -9,7 +9,7 @@ from skyledger.plans.build import MODEL_NAMES
 from skyledger.plans.load import DEFAULT_SOURCE
 from skyledger.plans.relational import RAW_TABLE
 
-_URL_HELP = "a JDBC URL; the login is ${user} with ${password}".format_map(commands.DATABASE_VARIABLES)
+_URL_HELP = "a JDBC URL; login: ${user}, ${password}".format_map(commands.DATABASE_VARIABLES)
 
 
 def make_parser() -> ArgumentParser:

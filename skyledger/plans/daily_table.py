@@ -49,7 +49,8 @@ class DailyTable:
         cities_per_day = dict(touched.groupBy("local_day").count().collect())
         rows = read_local_days(self.raw, cities_per_day, self.zone).select("*", local_day)
         count = sum(cities_per_day.values())
-        return lookup_join(rows, touched, touched.columns, "datetime", count=count).drop("local_day")
+        matching = lookup_join(rows, touched, touched.columns, "datetime", count=count)
+        return matching.drop("local_day")
 
     def _summarise(self, raw_rows: DataFrame, run_at: datetime) -> DataFrame:
         return daily_city_of_raw(raw_rows, self.zone).withColumn("refreshed_at", F.lit(run_at))

@@ -54,7 +54,8 @@ def _columns(warehouse: Warehouse, name: str, table: Table | None) -> Iterator[d
     bookkeeping = {table.partition_column, *PROVENANCE_SCHEMA.names} if table else set()
     published = (field for field in rows.schema if field.name not in bookkeeping)
     for position, field in enumerate(published):
-        column = (position, field.name, field.dataType.simpleString(), field.metadata.get("comment"))
+        comment = field.metadata.get("comment")
+        column = (position, field.name, field.dataType.simpleString(), comment)
         values = (layer, relation, kind, built_from, row_count, entry.description, *column)
         yield dict(zip(LISTING_SCHEMA.names, values))
 
@@ -69,5 +70,6 @@ def _markdown(rows: list[dict]) -> Iterator[str]:
         yield f"A {first['kind']} of {first['row_count']:,} rows{source}.\n"
         yield "| Column | Type | Description |\n|---|---|---|"
         for row in columns:
-            yield f"| {row['column_name']} | {row['data_type']} | {row['column_description'] or ''} |"
+            meaning = row["column_description"] or ""
+            yield f"| {row['column_name']} | {row['data_type']} | {meaning} |"
         yield ""

@@ -77,7 +77,9 @@ TAKEN_BY_TWO_BUILDS = in_intermediate(
     f"(SELECT *, {RUN_TIME_SQL} AS loaded_at FROM weather_observations)",
 )
 
-_ACCEPTED = f"FROM ({RESPONSE_OBSERVATIONS}) QUALIFY bool_and({IS_COMPLETE}) OVER (PARTITION BY seq)"
+_ACCEPTED = f"""
+FROM ({RESPONSE_OBSERVATIONS}) QUALIFY bool_and({IS_COMPLETE}) OVER (PARTITION BY seq)
+"""
 
 _RESPONSE_WINNERS = f"""
 SELECT * EXCLUDE (position)

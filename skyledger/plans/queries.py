@@ -175,7 +175,7 @@ def catch_up_deliveries(
     built_at: datetime = LAST_BUILD,
     starts: Sequence[datetime] = LAST_DELIVERIES,
 ) -> DataFrame:
-    """The log of four successive runs, of which the second stops after landing, and of its retry."""
+    """The log of four runs, of which the second stops after landing, and of its retry."""
     warehouse = built_warehouse(spark, data_dir, built_at)
     responses, log = export.responses(spark, data_dir), RunLog(warehouse)
     number = sum((F.col("polled_at") >= start).cast("int") for start in starts)
@@ -192,7 +192,9 @@ def catch_up_deliveries(
     return log.table.read().drop("logged_at")
 
 
-def describe_warehouse(spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME) -> DataFrame:
+def describe_warehouse(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_TIME
+) -> DataFrame:
     """Every published column of a built warehouse, with descriptions, lineage and row counts."""
     return document(built_warehouse(spark, data_dir, run_at))
 

@@ -88,7 +88,8 @@ def stream_handoff(
 def _ordered(rows: DataFrame) -> DataFrame:
     if "seq" in rows.columns:
         return rows
-    return rows.selectExpr("*", f"_metadata.file_name AS {FILE_ORDER}", "_metadata.row_index AS seq")
+    origin = F.col("_metadata")
+    return rows.withColumns({FILE_ORDER: origin["file_name"], "seq": origin["row_index"]})
 
 
 def _from_nanoseconds(rows: DataFrame) -> DataFrame:

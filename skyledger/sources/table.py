@@ -25,7 +25,12 @@ from skyledger.operators.ranking import latest_per_key
 from skyledger.operators.skew import MAX_BROADCAST_ROWS
 from skyledger.session import cores, scoped_settings
 from skyledger.sources.description import Description
-from skyledger.sources.folders import any_path_matches, folders_holding, make_folder, mean_file_bytes
+from skyledger.sources.folders import (
+    any_path_matches,
+    folders_holding,
+    make_folder,
+    mean_file_bytes,
+)
 from skyledger.sources.summaries import Summaries
 from skyledger.workspace import checkpoint
 
@@ -48,7 +53,7 @@ _WRITE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Upsert:
-    """The last incoming row of each key with its outcome, and their number by partition and outcome."""
+    """Each key's last incoming row with its outcome, and their number by partition and outcome."""
 
     rows: DataFrame
     counts: Mapping[tuple[Partition, Outcome], int]
@@ -126,11 +131,11 @@ class Table:
         return rows.drop(self.partition_column)
 
     def count(self) -> int:
-        """The number of rows. Only files of partitions that changed since the last count are opened."""
+        """The number of rows. Only partitions that changed since the last count are opened."""
         return sum(filter(None, self.summary("count(*)").values()))
 
     def latest(self, instant: str) -> dict[Partition, int]:
-        """The greatest value of an instant column in each partition that has one, in microseconds."""
+        """An instant column's greatest value in each partition that has one, in microseconds."""
         found = self.summary(f"unix_micros(max({instant}))")
         return {partition: micros for partition, micros in found.items() if micros is not None}
 
@@ -262,7 +267,8 @@ class Table:
         if not partitions:
             return {}
         with table_settings(self.spark):
-            found = self.read(partitions).groupBy(self.partition_of).agg(F.expr(aggregate)).collect()
+            groups = self.read(partitions).groupBy(self.partition_of)
+            found = groups.agg(F.expr(aggregate)).collect()
         return dict.fromkeys(partitions) | {day: int(n) for day, n in found if n is not None}
 
     def _look_up(self, partitions: Collection[Partition], wanted: DataFrame | None) -> DataFrame:

@@ -57,6 +57,10 @@ def load_awkward_rows(warehouse):
     load(warehouse, handoff_frame(warehouse.spark, *rows), SECOND)
 
 
+def two_deliveries(spark):
+    return (response_frame(spark, response(n, payload(n, f"2026-02-1{n}"))) for n in (7, 8))
+
+
 def load_times(warehouse):
     return values(warehouse.readings.read(), "id_cidade", "data_carga_dw")
 
@@ -130,7 +134,7 @@ def test_a_run_that_fails_between_the_models_is_finished_by_its_retry(spark, bui
 
 
 def test_a_run_loads_what_a_failed_one_landed(spark, built, monkeypatch):
-    first, second = (response_frame(spark, response(n, payload(n, f"2026-02-1{n}"))) for n in (7, 8))
+    first, second = two_deliveries(spark)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("skyledger.plans.ingest.load", lambda *_: 1 / 0)
         run_once(built, first, retries=Retries(times=0))
@@ -140,7 +144,7 @@ def test_a_run_loads_what_a_failed_one_landed(spark, built, monkeypatch):
 
 
 def test_a_retry_survives_the_run_that_starts_while_it_waits(spark, built, monkeypatch):
-    first, second = (response_frame(spark, response(n, payload(n, f"2026-02-1{n}"))) for n in (7, 8))
+    first, second = two_deliveries(spark)
 
     def next_run(_):
         monkeypatch.undo()

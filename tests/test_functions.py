@@ -108,7 +108,8 @@ ODD_TEXTS = [
     '{"main":{"temp":5},"main":"n/a"}',
     '{"id":"n/a","weather":[{"id":1,"main":"Clear","main":"Rain"}]}',
     '{"id":"7","name":"{","main":"{\\"temp\\":1}","weather":"[{}]"}',
-    *('{"name":1e999}', '{"id":5.0,"name":""}', '{"id":1e2}', '{"weather":[{"id":1}],"weather":{}}'),
+    *('{"name":1e999}', '{"id":5.0,"name":""}', '{"id":1e2}'),
+    '{"weather":[{"id":1}],"weather":{}}',
 ]
 
 json_values = st.recursive(

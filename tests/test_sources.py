@@ -144,7 +144,9 @@ def test_a_new_handoff_replaces_the_old_one_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_handoff_from_pandas_counts_by_file_name_and_loses_its_nanoseconds(spark, warehouse, tmp_path):
+def test_a_handoff_from_pandas_counts_by_file_name_and_loses_its_nanoseconds(
+    spark, warehouse, tmp_path
+):
     instant = pd.Timestamp("2026-02-15 12:00:00.000001999Z")
     for name, cities in {"b": ["last"], "a": ["first", "second"]}.items():
         rows = pd.DataFrame({"city_id": 1, "city_name": cities, "datetime": instant, "sunrise": 60})

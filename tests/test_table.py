@@ -43,7 +43,7 @@ def test_rebuild_from_itself_changes_the_schema_and_drops_left_over_partitions(t
     assert files_by_partition(table).keys() == {"0", "1"}
 
 
-def test_a_stop_during_a_change_of_schema_leaves_the_old_table_or_the_new(spark, table, monkeypatch):
+def test_a_stopped_change_of_schema_leaves_the_old_table_or_the_new(spark, table, monkeypatch):
     before = values(table.read())
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("skyledger.sources.table._create_table", lambda *_: 1 / 0)

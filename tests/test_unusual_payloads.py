@@ -28,7 +28,10 @@ def unusual_dir(tmp_path_factory):
     rain = {"id": 1, "rain": {"1h": 2.0}, "weather": [{"main": "Rain"}]}
     tables = {
         "api_responses": [response(seq, body) for seq, body in enumerate(BODIES)] * 2,
-        "payload_archive": [{"seq": 1, "dt": 1552400000000, **rain}, {"seq": 2, "dt": 2**62, **rain}],
+        "payload_archive": [
+            {"seq": 1, "dt": 1552400000000, **rain},
+            {"seq": 2, "dt": 2**62, **rain},
+        ],
     }
     return odd_export.write(tmp_path_factory.mktemp("unusual"), tables)
 
