@@ -45,7 +45,8 @@ def remove_similar_lines(
     lines = _lines(docs)
     distinct = settle(lines.groupBy("line").agg(F.min("place").alias("place")))
     suspects = _suspects(lines, distinct, threshold, shingle_words)
-    matched = _later_matches(settle(_token_sets(suspects, shingle_words)), threshold)
+    sets = _sharing_a_prefix_token(settle(_token_sets(suspects, shingle_words)), threshold)
+    matched = _later_matches(settle(_with_bitmap(sets)), threshold)
     kept = (
         distinct.join(matched, "line", "left_anti")
         .select("place.*")
@@ -73,8 +74,12 @@ def _suspects(lines: DataFrame, distinct: DataFrame, threshold: float, width: in
     if width >= 4:
         loners = _loners(lines, threshold, width)
         distinct = settle(distinct.join(loners, "line", "left_anti"))
-    wanted = broadcast_if_small(distinct, distinct.count())
-    return settle(lines.join(wanted, ["line", "place"], "left_semi"))
+    return settle(_among(lines, distinct))
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the settled, narrow `keys`."""
+    return rows.join(broadcast_if_small(keys, keys.count()), keys.columns, "left_semi")
 
 
 def _loners(lines: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -106,7 +111,7 @@ def _loners(lines: DataFrame, threshold: float, width: int) -> DataFrame:
 
 
 def _token_sets(lines: DataFrame, width: int) -> DataFrame:
-    """Each line's distinct `tokens`, rarest first, and a bitmap with one bit set for each."""
+    """Each line's distinct `tokens`, rarest first."""
 
     def hashed(rows: DataFrame) -> DataFrame:
         rows, shingle = explode_shingles(rows.select("line", "text"), width)
@@ -119,15 +124,25 @@ def _token_sets(lines: DataFrame, width: int) -> DataFrame:
     )
     frequency_class = F.coalesce(F.floor(F.log2("count")), F.lit(0))
     token = F.shiftleft(frequency_class, _CLASS_BIT) + F.shiftrightunsigned("hash", 64 - _CLASS_BIT)
-    bitmap = [
-        F.expr(f"bit_or(shiftleft(bigint(((hash >> 6) & 3) = {word}), int(hash & 63)))").alias(name)
-        for word, name in enumerate(_BITMAP)
-    ]
     tokens = F.sort_array(F.array_distinct(F.collect_list(token)))
-    sets = counted.groupBy("line").agg(tokens.alias("tokens"), *bitmap)
+    sets = counted.groupBy("line").agg(tokens.alias("tokens"))
     return sets.join(lines.select("line", "place").distinct(), "line")
 
 
+def _sharing_a_prefix_token(sets: DataFrame, threshold: float) -> DataFrame:
+    """The lines that pass the prefix filter with some other line, found from the tokens alone."""
+    prefixes = sets.select("line", F.explode(_prefix(threshold)).alias("token"))
+    shared = settle(prefixes.groupBy("token").count().where("count > 1").select("token"))
+    return _among(sets, settle(_among(prefixes, shared).select("line").distinct()))
+
+
+def _with_bitmap(sets: DataFrame) -> DataFrame:
+    """Add a bitmap in which each token flips one bit."""
+    flip = "(bits, token) -> IF(((token >> 6) & 3) = {}, bits ^ shiftleft(1L, int(token & 63)), bits)"
+    words = (F.expr(f"aggregate(tokens, 0L, {flip.format(word)})") for word in range(len(_BITMAP)))
+    return sets.withColumns(dict(zip(_BITMAP, words)))
+
+
 def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     """The lines that are similar to an earlier line.
 
@@ -138,7 +153,7 @@ def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     prefixes = _prefixes(sets, threshold)
     common = prefixes.where(F.col("token") >= 1 << _CLASS_BIT)
     turn = F.row_number().over(Window.partitionBy("token").orderBy("place"))
-    leaders = common.withColumn("turn", turn).where(F.col("turn") <= _LEADERS_PER_TOKEN)
+    leaders = settle(common.withColumn("turn", turn).where(F.col("turn") <= _LEADERS_PER_TOKEN))
     likeliest = (
         _candidates(common, leaders, threshold)
         .groupBy("line")
@@ -151,13 +166,16 @@ def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     return led.union(settle(_verified(pairs.select("line", "earlier").distinct(), sets, threshold)))
 
 
-def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row for each of the rarest tokens of a line, of which any similar line has one."""
+def _prefix(threshold: float) -> Column:
+    """The rarest of a line's `tokens`, so many that any similar line's prefix has one of them."""
     size = F.size("tokens")
-    prefix = F.slice("tokens", 1, (size - F.ceil(threshold * size) + 1).cast("int"))
-    return sets.select(
-        "line", "place", size.alias("size"), *_BITMAP, F.posexplode(prefix).alias("skipped", "token")
-    )
+    return F.slice("tokens", 1, (size - F.ceil(threshold * size) + 1).cast("int"))
+
+
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row per line and prefix `token`, with what the filters need to know of the line."""
+    tokens = F.posexplode(_prefix(threshold)).alias("skipped", "token")
+    return sets.select("line", "place", F.size("tokens").alias("size"), *_BITMAP, tokens)
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
