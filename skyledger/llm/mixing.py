@@ -8,7 +8,7 @@ Newton step gets that gradient and the diagonal Hessian from one aggregation.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,7 @@ _PART_DOCUMENTS = 1000
 _PART_SIZE = 2_000_000
 
 Source = str | None
+Amounts = Mapping[Source, float]
 
 
 def source_sizes(docs: DataFrame, size: Column) -> dict[Source, int]:
@@ -37,9 +38,7 @@ def source_sizes(docs: DataFrame, size: Column) -> dict[Source, int]:
     return dict(sorted(map(tuple, totals), key=lambda total: (total[0] is None, total[0])))
 
 
-def share_by_weight(
-    budget: float, weights: Mapping[Source, float], limits: Mapping[Source, float]
-) -> dict[Source, float]:
+def share_by_weight(budget: float, weights: Amounts, limits: Amounts) -> dict[Source, float]:
     """Share `budget` by weight. What exceeds a source's limit is shared among the others."""
     targets = dict.fromkeys(weights, 0.0)
     weighted = [source for source, weight in weights.items() if weight > 0]
@@ -52,22 +51,23 @@ def share_by_weight(
 
 
 def mix_sources(
-    docs: DataFrame, size: Column, targets: Mapping[Source, float], max_copies: int = 2
+    docs: DataFrame, size: Column, targets_for: Callable[[Amounts], Amounts], max_copies: int = 2
 ) -> DataFrame:
     """Decide how many `copies` of each row bring its `source` to its target.
 
-    Adds `size`, `source_size`, `target`, the tilted `rate` and `copies`, which is the rate rounded
-    up or down. A target beyond `max_copies` times the source takes all of it that often.
+    `targets_for` gets the `source_sizes` and returns the targets. One beyond `max_copies` times its
+    source takes all of it that often. Adds `size`, `source_size`, `target`, the tilted `rate` and
+    `copies`, which is the rate rounded up or down.
 
     Null is a source like any other, and a source without a target has target 0. A null size counts
     as 0, and rows of size 0 are not taken. Each of several repeated rows counts, and ids may be
     null. Ties are broken by a hash of the id, so the result does not depend on partitioning.
     """
-    if max_copies < 1 or len(targets) > MAX_SOURCES:
-        raise ValueError(f"Need max_copies of at least 1 and at most {MAX_SOURCES} targets")
+    if max_copies < 1:
+        raise ValueError("max_copies must be at least 1")
     sized = docs.withColumn("size", _valid(size))
     histogram = settle(sized.groupBy("source", "size").count())
-    plan = _balance(compact(histogram, histogram.count()), targets, max_copies)
+    plan = _balance(compact(histogram, histogram.count()), targets_for, max_copies)
 
     rows = sized.select(F.struct("*").alias("row"), "size", F.xxhash64("doc_id").alias("draw"))
     rated = rows.join(F.broadcast(plan), F.expr("row.source <=> source")).select(
@@ -131,11 +131,14 @@ class _Multiplier:
         return True
 
 
-def _balance(histogram: DataFrame, targets: Mapping[Source, float], max_copies: int) -> DataFrame:
+def _balance(
+    histogram: DataFrame, targets_for: Callable[[Amounts], Amounts], max_copies: int
+) -> DataFrame:
     """One row per source: `source_size`, `target`, `tilt` and the `parts` to round it in."""
     size, count = F.col("size"), F.col("count")
-    multipliers = {}
-    for source, total in source_sizes(histogram, size * count).items():
+    sizes = source_sizes(histogram, size * count)
+    targets, multipliers = targets_for(sizes), {}
+    for source, total in sizes.items():
         target = float(targets.get(source, 0))
         tilt = -math.inf if target <= 0 else math.inf if target >= max_copies * total else 0.0
         multipliers[source] = _Multiplier(target, tilt)

@@ -49,13 +49,15 @@ def held_out() -> Column:
 
 def standard_mix(docs: DataFrame, size: Column) -> DataFrame:
     """Mix the sources, taken in code point order, by `SOURCE_WEIGHTS`."""
-    sizes = mixing.source_sizes(docs, size)
-    targets = mixing.share_by_weight(
-        budget=MIX_SIZE * sum(sizes.values()),
-        weights=dict(zip(sizes, cycle(SOURCE_WEIGHTS))),
-        limits={source: MAX_COPIES * total for source, total in sizes.items()},
-    )
-    return mixing.mix_sources(docs, size, targets, MAX_COPIES)
+
+    def targets_for(sizes: mixing.Amounts) -> mixing.Amounts:
+        return mixing.share_by_weight(
+            budget=MIX_SIZE * sum(sizes.values()),
+            weights=dict(zip(sizes, cycle(SOURCE_WEIGHTS))),
+            limits={source: MAX_COPIES * total for source, total in sizes.items()},
+        )
+
+    return mixing.mix_sources(docs, size, targets_for, MAX_COPIES)
 
 
 def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

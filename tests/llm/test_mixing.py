@@ -30,7 +30,7 @@ def test_rates_are_tilted_and_copies_meet_the_targets(spark):
     assert list(sizes) == list(factors)
     targets = {source: factors[source] * size for source, size in sizes.items()}
 
-    mixed = mix_sources(docs, F.col("words"), targets).collect()
+    mixed = mix_sources(docs, F.col("words"), lambda _: targets).collect()
     assert len(mixed) == len(rows)
     for source, target in targets.items():
         own = [row for row in mixed if row.source == source]
@@ -40,7 +40,8 @@ def test_rates_are_tilted_and_copies_meet_the_targets(spark):
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
     assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in mixed)
 
-    again = repeat_copies(mix_sources(docs.repartition(7), F.col("words"), targets)).collect()
+    remixed = mix_sources(docs.repartition(7), F.col("words"), lambda _: targets)
+    again = repeat_copies(remixed).collect()
     assert Counter(row.doc_id for row in again) == Counter({r.doc_id: r.copies for r in mixed})
 
 
@@ -48,7 +49,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "s", "a b")] * 10 + [(None, "s", "a b"), (2, "s", None), (3, "empty", "")]
     rows += [(4, None, "word " * 100_000), (5, "unlisted", "a")]
     docs = corpora.with_clashes(frame(spark, rows, "doc_id BIGINT, source STRING, text STRING"))
-    mixed = mix_sources(docs, word_count("text"), {"s": 12, "empty": 5, None: 10**9}).collect()
+    targets = {"s": 12, "empty": 5, None: 10**9}
+    mixed = mix_sources(docs, word_count("text"), lambda _: targets).collect()
     taken = Counter()
     for row in mixed:
         taken[row.source] += row.size * row.copies
@@ -57,4 +59,4 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_empty_table(spark):
-    assert mix_sources(frame(spark, [], SIZED), F.col("words"), {"a": 1}).collect() == []
+    assert mix_sources(frame(spark, [], SIZED), F.col("words"), lambda _: {"a": 1}).collect() == []
