@@ -55,7 +55,8 @@ def make_parser() -> ArgumentParser:
     stream.add_argument("--until-drained", action="store_true", help="stop when nothing is left")
     stream.add_argument("--files-per-batch", type=int, metavar="N")
 
-    add("import", commands.import_raw, _warehouse).add_argument("path", help="Parquet raw rows")
+    import_raw = add("import", commands.import_raw, _warehouse, _raw_database)
+    import_raw.add_argument("path", nargs="?", help="Parquet raw rows")
     backfill = add("backfill", commands.backfill, _warehouse, _source_name, _follow_changes)
     backfill.add_argument("path", help="Parquet payloads")
     add("replay", commands.replay, _warehouse)

@@ -3,11 +3,13 @@
 import inspect
 import os
 from argparse import Namespace
+from contextlib import suppress
 from datetime import timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.errors import WarehouseBusyError
 from skyledger.functions.clock import utc_now
 from skyledger.models.latest import latest_days
 from skyledger.models.layers import DAILY_GRAIN, OBSERVED_AT
@@ -48,13 +50,16 @@ def run(spark: SparkSession, options: Namespace) -> None:
     """One whole run: extract, load all that is waiting and build, retrying a step that fails."""
     warehouse, responses = _warehouse(spark, options), _responses(spark, options)
     retries = Retries(options.retries, timedelta(seconds=options.retry_delay))
-    loaded = None
+    log = RunLog(warehouse)
     try:
         loaded = run_once(
             warehouse, responses, retries=retries, follow_changes=options.follow_changes
         )
-    finally:
-        retries.run(lambda: RunLog(warehouse).add(loaded, utc_now()))
+    except Exception:
+        with suppress(WarehouseBusyError):
+            log.add(None, utc_now())
+        raise
+    retries.run(lambda: log.add(loaded, utc_now()))
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -148,7 +153,12 @@ def import_raw(spark: SparkSession, options: Namespace) -> None:
     warehouse = _attached(spark, options)
     if warehouse.raw.partitions():
         raise SystemExit(f"{warehouse.raw.name} has rows already; use load")
-    load_job.import_raw_table(warehouse, spark.read.parquet(options.path))
+    if options.url:
+        relational.mirror_raw_table(warehouse, _database(spark, options), options.table)
+    elif options.path:
+        load_job.import_raw_table(warehouse, spark.read.parquet(options.path))
+    else:
+        raise SystemExit("Importing needs a path or --database")
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:

@@ -132,7 +132,9 @@ class Warehouse:
     def attach(self) -> None:
         """Make all stored relations known to SQL in a session whose catalog starts empty."""
         self.create_layers()
-        self.readings.exists()
+        # Asked for, a model attaches itself with its descriptions.
+        for model in (self.intermediate, self.readings):
+            model.exists()
         self.expose_views()
         for layer in LAYERS:
             for folder in filter(str.isidentifier, subfolders(self.spark, f"{self.root}/{layer}")):

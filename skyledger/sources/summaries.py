@@ -1,12 +1,16 @@
 """Aggregates per partition, remembered beside a table so that unchanged days are not read again."""
 
 import json
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from skyledger.sources.folders import read_text, write_text
+from skyledger.sources.folders import any_path_matches, read_text, write_text
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -30,18 +34,18 @@ class Summaries:
 
     def forget(self, partitions: Collection[object] | None = None) -> None:
         """Forget the values of some partitions, or of all."""
-        known = self._read()
-        stale = set(map(str, partitions or ()))
+        if not any_path_matches(self.spark, self.file):
+            return
+        known, stale = {} if partitions is None else self._read(), set(map(str, partitions or ()))
         kept = {
             aggregate: {name: value for name, value in values.items() if name not in stale}
             for aggregate, values in known.items()
-            if partitions is not None
         }
-        if kept != known:
-            write_text(self.spark, self.file, json.dumps(kept))
+        write_text(self.spark, self.file, json.dumps(kept))
 
     def _read(self) -> dict[str, dict[str, int | None]]:
         try:
             return json.loads(read_text(self.spark, self.file) or "{}")
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, Py4JJavaError):
+            logger.warning("%s cannot be read, so its values will be computed again", self.file)
             return {}
