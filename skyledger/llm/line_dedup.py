@@ -18,6 +18,7 @@ from skyledger.operators.skew import broadcast_if_small, lookup_join
 
 # Keeps rounding from turning a similarity of exactly the threshold into a miss.
 _EPSILON = 1e-9
+_SINGLE_PRECISION_ERROR = 1e-6
 # A token is its hash below this bit and its frequency class above, so tokens sort by rarity.
 _CLASS_BIT = 57
 # Tokens that occur less often are all in class 0 and need no lookup.
@@ -45,8 +46,7 @@ def remove_similar_lines(
     lines = _lines(docs)
     distinct = settle(lines.groupBy("line").agg(F.min("place").alias("place")))
     suspects = _suspects(lines, distinct, threshold, shingle_words)
-    sets = _sharing_a_prefix_token(settle(_token_sets(suspects, shingle_words)), threshold)
-    matched = _later_matches(settle(_with_bitmap(sets)), threshold)
+    matched = _later_matches(settle(_token_sets(suspects, shingle_words)), threshold)
     kept = (
         distinct.join(matched, "line", "left_anti")
         .select("place.*")
@@ -78,7 +78,7 @@ def _suspects(lines: DataFrame, distinct: DataFrame, threshold: float, width: in
 
 
 def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of the settled, narrow `keys`."""
+    """The rows that match one of the narrow `keys`, which must be cheap to compute twice."""
     return rows.join(broadcast_if_small(keys, keys.count()), keys.columns, "left_semi")
 
 
@@ -92,20 +92,17 @@ def _loners(lines: DataFrame, threshold: float, width: int) -> DataFrame:
     """
     rows, run = explode_shingles(lines.select("line", "text"), width - 1)
     first, second, *others = [F.octet_length(word) for word in run]
-    anchors = rows.where(second > F.greatest(first, *others)).select(
-        F.xxhash64(*run).alias("anchor"), "line", (F.size("words") - width + 1).alias("shingles")
-    )
+    start, shingles = F.col("start"), F.size("words") - width + 1
+    covered = (start > 0).cast("int") + (start < shingles).cast("int")
+    share = F.try_divide(covered, shingles).cast("float")
     return (
-        anchors.groupBy("anchor")
-        .agg(
-            F.min("line").alias("line"),
-            F.max("line").alias("other"),
-            F.max("shingles").alias("shingles"),
-        )
-        .where("line = other AND shingles > 0")
-        .groupBy("line", "shingles")
-        .count()
-        .where(2 * F.col("count") - 2 > (1 - threshold) * F.col("shingles"))
+        rows.where(second > F.greatest(first, *others))
+        .groupBy(F.xxhash64(*run))
+        .agg(F.min("line").alias("line"), F.max("line").alias("other"), F.max(share).alias("share"))
+        .where("line = other")
+        .groupBy("line")
+        .agg(F.sum("share").alias("unshared"))
+        .where(F.col("unshared") > 1 - threshold + _SINGLE_PRECISION_ERROR)
         .select("line")
     )
 
@@ -129,20 +126,6 @@ def _token_sets(lines: DataFrame, width: int) -> DataFrame:
     return sets.join(lines.select("line", "place").distinct(), "line")
 
 
-def _sharing_a_prefix_token(sets: DataFrame, threshold: float) -> DataFrame:
-    """The lines that pass the prefix filter with some other line, found from the tokens alone."""
-    prefixes = sets.select("line", F.explode(_prefix(threshold)).alias("token"))
-    shared = settle(prefixes.groupBy("token").count().where("count > 1").select("token"))
-    return _among(sets, settle(_among(prefixes, shared).select("line").distinct()))
-
-
-def _with_bitmap(sets: DataFrame) -> DataFrame:
-    """Add a bitmap in which each token flips one bit."""
-    flip = "(bits, token) -> IF(((token >> 6) & 3) = {}, bits ^ shiftleft(1L, int(token & 63)), bits)"
-    words = (F.expr(f"aggregate(tokens, 0L, {flip.format(word)})") for word in range(len(_BITMAP)))
-    return sets.withColumns(dict(zip(_BITMAP, words)))
-
-
 def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     """The lines that are similar to an earlier line.
 
@@ -161,21 +144,30 @@ def _later_matches(sets: DataFrame, threshold: float) -> DataFrame:
     )
     led = settle(_verified(likeliest, sets, threshold))
 
-    undecided = sets.join(broadcast_if_small(led, led.count()), "line", "left_anti")
-    pairs = _candidates(_prefixes(undecided, threshold), prefixes, threshold)
-    return led.union(settle(_verified(pairs.select("line", "earlier").distinct(), sets, threshold)))
+    undecided = prefixes.join(broadcast_if_small(led, led.count()), "line", "left_anti")
+    pairs = _candidates(undecided, prefixes, threshold).select("line", "earlier").distinct()
+    return led.union(settle(_verified(pairs, sets, threshold)))
 
 
-def _prefix(threshold: float) -> Column:
-    """The rarest of a line's `tokens`, so many that any similar line's prefix has one of them."""
-    size = F.size("tokens")
-    return F.slice("tokens", 1, (size - F.ceil(threshold * size) + 1).cast("int"))
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row per line and prefix `token`, with what the filters need to know of the line.
 
+    A prefix is so many of a line's rarest tokens that any similar line's prefix has one of them.
+    Tokens that only one prefix has are left out. Each token flips one bit of the line's bitmap.
+    """
+    size = F.size("tokens")
+    prefix = F.slice("tokens", 1, (size - F.ceil(threshold * size) + 1).cast("int"))
+    holders = sets.select(F.explode(prefix).alias("token")).groupBy("token").count()
+    shared = settle(holders.where("count > 1").select("token"))
 
-def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row per line and prefix `token`, with what the filters need to know of the line."""
-    tokens = F.posexplode(_prefix(threshold)).alias("skipped", "token")
-    return sets.select("line", "place", F.size("tokens").alias("size"), *_BITMAP, tokens)
+    flipped = "IF((token >> 6 & 3) = {}, bits ^ shiftleft(1L, int(token & 63)), bits)"
+    bitmap = [
+        F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flipped.format(word)}) AS {name}")
+        for word, name in enumerate(_BITMAP)
+    ]
+    described = sets.select("line", "place", size.alias("size"), *bitmap, prefix.alias("prefix"))
+    entries = described.select("*", F.posexplode_outer("prefix").alias("skipped", "token"))
+    return settle(_among(entries.drop("prefix"), shared))
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
@@ -199,11 +191,14 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: float) -> DataF
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The `line` of each pair whose Jaccard similarity reaches the threshold."""
+    pairs = settle(pairs)
+    sets = _among(sets, pairs.select(F.explode(F.array("line", "earlier")).alias("line")))
     shared = F.size(F.array_intersect("tokens", "earlier_tokens"))
+    both_sizes = F.size("tokens") + F.size("earlier_tokens")
     return (
         pairs.join(sets.selectExpr("line AS earlier", "tokens AS earlier_tokens"), "earlier")
         .join(sets.select("line", "tokens"), "line")
-        .where((1 + threshold) * shared >= threshold * (F.size("tokens") + F.size("earlier_tokens")))
+        .where((1 + threshold) * shared >= threshold * both_sizes)
         .select("line")
     )
 
