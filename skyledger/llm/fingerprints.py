@@ -23,6 +23,7 @@ def fingerprint_texts(
     occurrence weighs as much as the mean length of its words, since short words are the common
     ones. A tied vote gives 0, so a null or wordless text has fingerprint 0. Keys may be null and
     have any name but `fingerprint`. Repeated rows give one row; other columns are ignored.
+    An empty table gives an empty result.
     """
     names = [f"key_{number}" for number in range(len(keys))]
     texts = docs.select(*keys, F.xxhash64("text"), "text").toDF(*names, "text_hash", "text")

@@ -62,6 +62,7 @@ def mix_sources(
     Null is a source like any other, and a source without a target has target 0. A null size counts
     as 0, and rows of size 0 are not taken. Each of several repeated rows counts, and ids may be
     null. Ties are broken by a hash of the id, so the result does not depend on partitioning.
+    A very long document is taken whole or not at all. An empty table gives an empty result.
     """
     if max_copies < 1:
         raise ValueError("max_copies must be at least 1")

@@ -6,7 +6,7 @@ each shard's best answers are merged.
 
 Rows take no part if their id or vector is null, or if the vector is zero or holds a null or
 non-finite component. Repeated rows count once. Vectors only meet vectors of the same length. Other
-columns are ignored.
+columns are ignored, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable

@@ -66,6 +66,7 @@ def pack_documents(
     A null or empty text is `end_id` alone. A long text is cut at multiples of `capacity`. Every row
     is packed, so repeated rows appear as often as they are given, and a null id stays null. Other
     columns are ignored. Ties are broken by content, so reruns agree.
+    An empty table gives an empty result.
     """
     if capacity < 1 or not 0 <= padding < 1:
         raise ValueError("capacity must be at least 1, and padding at least 0 and below 1")

@@ -39,7 +39,8 @@ def near_duplicate_groups(
 
     Null and wordless texts have fingerprint 0 and are linked like any other. Repeated rows get the
     same result. A row with a null id links nothing and has a null `component_id`. Other columns are
-    ignored. `max_bucket` bounds a task's memory and does not change the result.
+    ignored. `max_bucket` bounds a task's memory and does not change the result. A tied vote gives
+    a 0 bit, and an empty table an empty result.
     """
     fingerprinted = settle(
         keyed_texts(docs).select(*DOC_KEY, _simhash("text", shingle_words).alias("fingerprint"))

@@ -40,7 +40,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first_length: in
 
     A null text stays null and has no words. Repeats within one document stay. Repeated rows are one
     document and get the same result. Rows that have no place in the order, because their id is null
-    or stands for several texts, take no part and are returned unchanged.
+    or stands for several texts, take no part and are returned unchanged. Texts may have any length,
+    and an empty table gives an empty result.
     """
     if min(window, first_length) < 1:
         raise ValueError("window and first_length must be at least 1")

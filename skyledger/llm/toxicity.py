@@ -171,7 +171,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     The score is 0.5 where clean text of that length shows such segments with probability
     `significance`. A passage has word numbers from `start` up to `stop`, `log_odds` and a `p_value`
     of at most `significance`. Only `text` is read, all of it, so repeated rows agree and other
-    columns may be null. A null or empty text scores 0.
+    columns may be null. A null or empty text scores 0, and an empty table gives an empty result.
     """
 
     @F.arrow_udf(_VERDICT)

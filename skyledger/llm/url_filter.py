@@ -61,7 +61,7 @@ def filter_urls(
     reaches is allowed.
 
     A url that is null or has no `://` has an empty host and path, and is allowed. Repeated rows get
-    the same verdict, and other columns may be null.
+    the same verdict, and other columns may be null. An empty table gives an empty result.
     """
     located = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
     fitting = _longest_fit(rules)

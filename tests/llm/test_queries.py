@@ -53,7 +53,7 @@ def test_nearest_embeddings_reach_their_recall(spark, sample_dir):
 def test_every_stage_takes_effect(spark, tmp_path):
     story, footer = prose("story", 5000), prose("footer", 12)
     sources = ["a", "b", None]
-    rows = [(n, f"{prose(n, 90)}\n{footer}", "xx", sources[n % 3], 0) for n in range(60)]
+    rows = [(n, f"{prose(n, 1500)}\n{footer}", "xx", sources[n % 3], 0) for n in range(60)]
     rows += [(100, story, None, "a", None), (101, "12345", "xx", "a", 5)]
     rows += [(102, story.replace("w", "W"), "xx", "a", 0)]
     rows += [(103, edited(story, 1, 3), "xx", "a", 0)]
@@ -75,6 +75,23 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(piece.doc_id for piece in kept[4] if piece.start == 0) == copies
 
 
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("language_id", {900, 901, 902}),
+        ("line_dedup", {900, 901, 902}),
+        ("simhash_near_dedup", {901, 902, 2**63 - 1}),
+        ("mix_sources", {900, 901, 902}),
+        ("packing", set()),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, name, dropped):
+    rows = [(n, text, "xx" if text else None, None, None) for n, text in corpora.odd_rows()]
+    docs = corpora.with_clashes(frame(spark, rows, DOCUMENTS))
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()
+    assert {row.doc_id for row in kept} == {row[0] for row in rows} - dropped
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "abc def", "xx", "a", 7)]])
 def test_the_pipeline_runs_on_next_to_nothing(spark, tmp_path, rows):
     frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
