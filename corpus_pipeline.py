@@ -4,6 +4,9 @@ Each stage is a function of `(spark, docs, sf_dir)` that works on all that the s
 All but the last return the columns of `documents`. `run` stores each result as Parquet in the
 cluster's shared folder, so a lost executor never makes an earlier stage run again.
 
+Every stage takes nulls in any column and texts of any length, breaks ties by `doc_id`, leaves out
+extra columns and turns an empty table into an empty one. Repeated rows stay until the third stage.
+
     spark-submit corpus_pipeline.py /data/export /data/sequences
 """
 
@@ -49,12 +52,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source, null included, has its share of the words."""
+    """Drop or repeat documents until each source, null included, has its share of the words.
+
+    Texts without words go.
+    """
     return repeat_copies(standard_mix(docs, word_count("text"))).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, copies included: one row per piece, with its token ids and its place."""
+    """Pack every row, copies included: one row per piece, with its token ids and its place.
+
+    A null or empty text is the end-of-document id alone.
+    """
     return standard_packing(docs)
 
 
