@@ -16,6 +16,8 @@ _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x10
 _MARKS = ".,;:!?#$%&*"
 _PROBE = f" It's  {_LETTERS}{_MARKS} 12.5%\tΟΔΟΣ,\n\nre-do (naïve) é. 語 "
 _WORDS_PER_CALL = 256
+# More text repeats more words, but takes several times its size in memory.
+_BYTES_PER_VOCABULARY = 20 << 20
 
 Ids = tuple[np.ndarray, np.ndarray]
 
@@ -48,12 +50,14 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; none for null."""
         if self.by_word:
-            return self._encode_by_word(texts)
+            parts = ragged.slices(ragged.byte_lengths(texts), _BYTES_PER_VOCABULARY)
+            return chain.from_iterable(self._encode_by_word(texts[part]) for part in parts)
         return (np.array(_ids(self._whole, text.as_py() or ""), np.uint32) for text in texts)
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         vocabulary, codes, offsets = _coded_words(texts)
         table = self._encode_words(vocabulary)
+        pa.default_memory_pool().release_unused()
         for part in ragged.text_slices(texts):
             bounds = offsets[part.start : part.stop + 1]
             ids, word_at = _take(table, codes[bounds[0] : bounds[-1]])
@@ -93,11 +97,13 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
 
 def _coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, each word's number among them, and each text's offset among the words."""
-    parts = [ragged.split_words(texts[part]) for part in ragged.text_slices(texts)]
-    words = pa.chunked_array([words for words, _ in parts], texts.type)
-    coded = words.dictionary_encode().combine_chunks()
-    counts = np.concatenate([np.diff(offsets) for _, offsets in parts])
-    return coded.dictionary, coded.indices.to_numpy(), ragged.offsets_of(counts)
+    chunks, counts = [], []
+    for part in ragged.text_slices(texts):
+        words, offsets = ragged.split_words(texts[part])
+        chunks.append(words.dictionary_encode())
+        counts.append(np.diff(offsets))
+    coded = pa.chunked_array(chunks).unify_dictionaries().combine_chunks()
+    return coded.dictionary, coded.indices.to_numpy(), ragged.offsets_of(np.concatenate(counts))
 
 
 def _take(table: Ids, rows: np.ndarray) -> Ids:
