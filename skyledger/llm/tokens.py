@@ -66,7 +66,8 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> Ids:
         """Letters with marks after them are encoded apart, so "Rain," reuses the ids of "rain"."""
         stems, marks = pc.utf8_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
-        plain = ragged.byte_lengths(stems) + ragged.byte_lengths(marks) == ragged.byte_lengths(words)
+        in_parts = ragged.byte_lengths(stems) + ragged.byte_lengths(marks)
+        plain = in_parts == ragged.byte_lengths(words)
         stems = pc.utf8_lower(pc.if_else(plain, stems, "")).dictionary_encode()
         rests = pc.if_else(plain, marks, words).dictionary_encode()
 
