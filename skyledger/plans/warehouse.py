@@ -45,15 +45,7 @@ class Warehouse:
         self.handoffs = HandoffFolder(spark, f"{self.root}/handoffs")
         self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
 
-        self.raw = CorrectedTable(
-            spark,
-            f"{prefix}raw.weather_observations_uncorrected",
-            f"{self.root}/raw/weather_observations",
-            "utc_day",
-            utc_date("datetime"),
-            descriptions.RAW,
-            keys=OBSERVATION_KEY,
-        )
+        self.raw = self.observation_table("weather_observations", descriptions.RAW)
         by_day = ("dia_local", F.col(layers.OBSERVED_AT).cast("date"))
         self.intermediate = self.table(
             "intermediate", "int_weather_observations", *by_day, descriptions.INTERMEDIATE
@@ -84,6 +76,16 @@ class Warehouse:
         full_name, path = f"{self.prefix}{layer}.{name}", f"{self.root}/{layer}/{name}"
         return Table(self.spark, full_name, path, partition_column, partition_of, description)
 
+    def observation_table(
+        self, name: str, description: Description = Description()
+    ) -> CorrectedTable:
+        """A table of the raw layer that is upserted by city and instant, stored or not."""
+        full_name, path = f"{self.prefix}raw.{name}_uncorrected", f"{self.root}/raw/{name}"
+        day = utc_date("datetime")
+        return CorrectedTable(
+            self.spark, full_name, path, "utc_day", day, description, keys=OBSERVATION_KEY
+        )
+
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Be the only writer of the raw table and the models in the block. Blocks may nest.

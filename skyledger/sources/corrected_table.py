@@ -81,14 +81,18 @@ class CorrectedTable(Table):
             found[partition] = max(micros, found.get(partition, micros))
         return found
 
-    def fold_corrections(self) -> None:
-        """Rewrite the corrected partitions with their current rows, and empty the corrections.
+    def fold_corrections(self, min_share: float = 0) -> None:
+        """Rewrite corrected partitions with their current rows, and empty their corrections.
 
-        A stop between the two steps leaves corrections that equal their rows, which is harmless.
+        With `min_share`, a partition waits until it has that many corrections per row. A stop
+        between the two steps leaves corrections that equal their rows, which is harmless.
         """
-        if corrected := self.corrections.partitions():
-            self.overwrite(self.read(corrected), partitions=corrected)
-            self.corrections.empty_partitions(corrected)
+        waiting = self.corrections.summary("count(*)")
+        stored = self.uncorrected.summary("count(*)") if waiting else {}
+        due = {day for day, n in waiting.items() if (n or 0) >= min_share * (stored.get(day) or 0)}
+        if due:
+            self.overwrite(self.read(due), partitions=due)
+            self.corrections.empty_partitions(due)
 
     def _look_up(self, partitions: Collection[Partition], wanted: DataFrame | None) -> DataFrame:
         first = self.uncorrected._look_up(partitions, wanted)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.clock import utc_date, utc_now
+from skyledger.functions.clock import utc_now
 from skyledger.operators.conform import conform
 from skyledger.operators.ranking import latest_per_key
 from skyledger.payloads import gate
@@ -46,10 +46,12 @@ class LiveDailyCity(StreamingJob):
 
     name = "live_daily_city"
     _schema = StructType([RESPONSE_SCHEMA["seq"], *RAW_SCHEMA])
+    # A day is rewritten once it has this many corrections per row, so each costs four rows at most.
+    _fold_at_share = 0.25
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.winners = warehouse.table("raw", "live_observations", "utc_day", utc_date("datetime"))
+        self.winners = warehouse.observation_table("live_observations")
         self.winners.create_if_absent(self._schema)
         self.daily = DailyTable(warehouse, self.name, raw=self.winners)
 
@@ -61,6 +63,7 @@ class LiveDailyCity(StreamingJob):
             self.winners.upsert(batch, OBSERVATION_KEY, ["seq"], version="seq")
             # The batch decides what is touched: on a second try the upsert writes nothing.
             self.daily.refresh(batch, utc_now())
+        self.winners.fold_corrections(self._fold_at_share)
 
     def read(self) -> DataFrame:
         if not self.daily.table.exists():

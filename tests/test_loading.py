@@ -107,6 +107,8 @@ def test_a_small_load_writes_only_its_own_rows_until_compaction_folds_them_in(sp
     current = values(warehouse.raw.read())
     assert values(warehouse.raw.read().where("temperature > 0"), "temperature") == [3, 3]
     assert values(spark.table(warehouse.raw_view).drop("utc_day")) == current
+    warehouse.raw.fold_corrections(min_share=0.02)
+    assert warehouse.raw.corrections.count() == 5
     compact_raw(warehouse)
     assert values(warehouse.raw.uncorrected.read()) == current and len(current) == 501
     assert not files_by_partition(warehouse.raw.corrections)
