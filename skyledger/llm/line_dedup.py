@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.frames import DOC_KEY, keyed_texts, settle, with_findings
 from skyledger.llm.text import explode_shingles, has_words, with_value
-from skyledger.operators.skew import broadcast_if_small, lookup_join
+from skyledger.operators.skew import broadcast_if_small, lookup_join, salted_join
 
 # Keeps rounding from turning a similarity of exactly the threshold into a miss.
 _EPSILON = 1e-9
@@ -24,6 +24,7 @@ _CLASS_BIT = 57
 # Tokens that occur less often are all in class 0 and need no lookup.
 _COMMON_FROM = 8
 _LEADERS_PER_TOKEN = 8
+_LINES_PER_SALT = 10_000
 _BITMAP = [f"bitmap_{word}" for word in range(4)]
 
 
@@ -108,7 +109,7 @@ def _loners(lines: DataFrame, threshold: float, width: int) -> DataFrame:
 
 
 def _token_sets(lines: DataFrame, width: int) -> DataFrame:
-    """Each line's distinct `tokens`, rarest first."""
+    """Each line's distinct `tokens`, rarest first, and a bitmap in which each flips one bit."""
 
     def hashed(rows: DataFrame) -> DataFrame:
         rows, shingle = explode_shingles(rows.select("line", "text"), width)
@@ -122,7 +123,12 @@ def _token_sets(lines: DataFrame, width: int) -> DataFrame:
     frequency_class = F.coalesce(F.floor(F.log2("count")), F.lit(0))
     token = F.shiftleft(frequency_class, _CLASS_BIT) + F.shiftrightunsigned("hash", 64 - _CLASS_BIT)
     tokens = F.sort_array(F.array_distinct(F.collect_list(token)))
-    sets = counted.groupBy("line").agg(tokens.alias("tokens"))
+    flipped = "IF((token >> 6 & 3) = {}, bits ^ shiftleft(1L, int(token & 63)), bits)"
+    bitmap = [
+        F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flipped.format(word)}) AS {name}")
+        for word, name in enumerate(_BITMAP)
+    ]
+    sets = counted.groupBy("line").agg(tokens.alias("tokens")).select("*", *bitmap)
     return sets.join(lines.select("line", "place").distinct(), "line")
 
 
@@ -153,21 +159,11 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
     """One row per line and prefix `token`, with what the filters need to know of the line.
 
     A prefix is so many of a line's rarest tokens that any similar line's prefix has one of them.
-    Tokens that only one prefix has are left out. Each token flips one bit of the line's bitmap.
     """
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, (size - F.ceil(threshold * size) + 1).cast("int"))
-    holders = sets.select(F.explode(prefix).alias("token")).groupBy("token").count()
-    shared = settle(holders.where("count > 1").select("token"))
-
-    flipped = "IF((token >> 6 & 3) = {}, bits ^ shiftleft(1L, int(token & 63)), bits)"
-    bitmap = [
-        F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flipped.format(word)}) AS {name}")
-        for word, name in enumerate(_BITMAP)
-    ]
-    described = sets.select("line", "place", size.alias("size"), *bitmap, prefix.alias("prefix"))
-    entries = described.select("*", F.posexplode_outer("prefix").alias("skipped", "token"))
-    return settle(_among(entries.drop("prefix"), shared))
+    tokens = F.posexplode(prefix).alias("skipped", "token")
+    return sets.select("line", "place", size.alias("size"), *_BITMAP, tokens)
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: float) -> DataFrame:
@@ -179,9 +175,10 @@ def _candidates(later: DataFrame, earlier: DataFrame, threshold: float) -> DataF
     # Each bit that only one bitmap has stands for a token that only one line has.
     least_difference = reduce(add, (F.expr(f"bit_count(x.{name} ^ y.{name})") for name in _BITMAP))
     bitmaps_fit = least_difference <= size_x + size_y - 2 * needed
+    x = later.select("token", F.struct(*later.drop("token").columns).alias("x"))
+    y = earlier.select("token", F.struct(*earlier.drop("token").columns).alias("y"))
     return (
-        later.alias("x")
-        .join(earlier.alias("y"), "token")
+        salted_join(x, y, ["token"], "x.line", rows_per_salt=_LINES_PER_SALT)
         .where(lengths_fit & positions_fit & bitmaps_fit & F.expr("y.place < x.place"))
         .select(
             "x.line", F.col("y.line").alias("earlier"), least_difference.alias("least_difference")
@@ -195,8 +192,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     sets = _among(sets, pairs.select(F.explode(F.array("line", "earlier")).alias("line")))
     shared = F.size(F.array_intersect("tokens", "earlier_tokens"))
     both_sizes = F.size("tokens") + F.size("earlier_tokens")
+    earlier = sets.selectExpr("line AS earlier", "tokens AS earlier_tokens")
     return (
-        pairs.join(sets.selectExpr("line AS earlier", "tokens AS earlier_tokens"), "earlier")
+        salted_join(pairs, earlier, ["earlier"], "line", rows_per_salt=_LINES_PER_SALT)
         .join(sets.select("line", "tokens"), "line")
         .where((1 + threshold) * shared >= threshold * both_sizes)
         .select("line")

@@ -31,7 +31,8 @@ def outcome(cleaned):
 
 
 @pytest.mark.parametrize("threshold, width", [("0.8", 5), ("0.5", 4), ("0.8", 1)])
-def test_removes_exactly_the_later_matches(spark, threshold, width):
+def test_removes_exactly_the_later_matches(spark, monkeypatch, threshold, width):
+    monkeypatch.setattr("skyledger.llm.line_dedup._LINES_PER_SALT", 4)
     draw = random.Random(1)
     bases = [prose(n, draw.choice([4, 9, 14, 60, 150]), draw.choice([12, 3000])) for n in range(30)]
     lines = [edited(draw.choice(bases), n, draw.randrange(4)) for n in range(400)]
