@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import gru, ragged
 from skyledger.llm.frames import unused_name
+from skyledger.operators.skew import lookup_join
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -55,19 +56,7 @@ def fit_language_model(
     the sample is bounded and the same on every run. Rows without a language or without letters are
     left out. With no row left, the model knows no language.
     """
-    room = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1
-    excerpt = F.substr("text", (F.pmod("draw", room) + 1).cast("int"), F.lit(_EXCERPT_CHARACTERS))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = (
-        labelled.where(F.isnotnull("lang") & has_letters(F.col("text")))
-        .select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
-        .select("lang", "draw", excerpt.alias("text"))
-        .distinct()
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= per_language)
-        .toArrow()
-        .sort_by([("lang", "ascending"), ("turn", "ascending")])
-    )
+    sample = _sample(labelled, per_language, seed)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(seed)
     network = gru.initial_network(len(languages), hidden, random)
@@ -83,7 +72,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `lang_share` is the share of bytes labelled with that language, which is low for mixed texts.
     Only `text` is read, all of it, so repeated rows agree and other columns may be null. Ties go to
     the first language by code point. A text that is null or has no letter is `und` with score 0,
-    as is every text if the model knows no language.
+    as is every text if the model knows no language. An empty table gives an empty result.
     """
 
     @F.arrow_udf(_VERDICT)
@@ -114,6 +103,29 @@ def has_letters(text: Column) -> Column:
     return text.rlike(_LETTER)
 
 
+def _sample(labelled: DataFrame, per_language: int, seed: int) -> pa.Table:
+    """Excerpts of each language's distinct texts with the least hashes, sorted by language."""
+    usable = labelled.where(F.isnotnull("lang") & has_letters(F.col("text")))
+    draw = F.xxhash64("text", F.lit(seed))
+    # Only about twice the sample gets past the scan, however large a language is.
+    chance = 2 * per_language / F.approx_count_distinct(draw)
+    chances = usable.groupBy("lang").agg(chance.alias("chance"))
+    texts = usable.select("lang", "text", draw.alias("draw"))
+    drawn = lookup_join(texts, chances, ["lang"], "draw")
+
+    room = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1
+    excerpt = F.substr("text", (F.pmod("draw", room) + 1).cast("int"), F.lit(_EXCERPT_CHARACTERS))
+    return (
+        drawn.where(F.col("draw") / 2.0**64 + 0.5 < F.col("chance"))
+        .select("lang", "draw", excerpt.alias("text"))
+        .distinct()
+        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("turn") <= per_language)
+        .toArrow()
+        .sort_by([("lang", "ascending"), ("turn", "ascending")])
+    )
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lower-cased texts in padded windows, the text of each window, and the texts' lengths."""
     texts = pc.utf8_lower(texts)
