@@ -31,7 +31,7 @@ _BITMAP = [f"bitmap_{word}" for word in range(4)]
 def remove_similar_lines(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
-    """Remove from `text` each line with a Jaccard similarity of `threshold` to an earlier line.
+    """Remove each line whose Jaccard similarity to an earlier one reaches `threshold`.
 
     Lines end at line feeds and are ordered by `doc_id`, then by their place in the text. The
     earlier line counts even if it is removed itself. A line of fewer than `shingle_words` words is
@@ -39,7 +39,8 @@ def remove_similar_lines(
 
     Lines without words always stay. A null text stays null and has no lines. A row with a null id
     has no place in the order and is returned unchanged. Repeated rows are one document: they get
-    the same result and take nothing from each other. Texts and lines may have any length.
+    the same result and take nothing from each other. Texts and lines may have any length, and an
+    empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -86,18 +87,18 @@ def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def _loners(lines: DataFrame, threshold: float, width: int) -> DataFrame:
     """Lines whose whole prefix is tokens that no other line has, found without listing tokens.
 
-    An anchor is a run of `width - 1` words of which the second is the longest; about every fifth
-    run is one. Two anchors cannot start at adjacent words, so each lies in two shingles of its own,
-    or in one at either end of the line. If only one line has the anchor, only it has those
-    shingles.
+    An anchor is a run of `width - 1` words in which none is longer than the second, and the third
+    is shorter; about every fourth run is one. Two anchors cannot start at adjacent words, so each
+    lies in two shingles of its own, or in one at either end of the line. If only one line has the
+    anchor, only it has those shingles.
     """
     rows, run = explode_shingles(lines.select("line", "text"), width - 1)
-    first, second, *others = [F.octet_length(word) for word in run]
+    first, second, third, *others = [F.octet_length(word) for word in run]
     start, shingles = F.col("start"), F.size("words") - width + 1
     covered = (start > 0).cast("int") + (start < shingles).cast("int")
     share = F.try_divide(covered, shingles).cast("float")
     return (
-        rows.where(second > F.greatest(first, *others))
+        rows.where(second >= F.greatest(first, third + 1, *others))
         .groupBy(F.xxhash64(*run))
         .agg(F.min("line").alias("line"), F.max("line").alias("other"), F.max(share).alias("share"))
         .where("line = other")
