@@ -26,6 +26,8 @@ from skyledger.operators.skew import broadcast_if_small
 # A token's first letters are a feature too, which covers spellings that training did not see.
 _STEM_LETTERS = 4
 _STEM_MARK = " "
+# The law of the best of m features is asymptotic, and too lenient below about this many.
+_FEWEST_CANDIDATES = 100
 _COPY_SHINGLE_WORDS = 3
 _COPY_SIGNATURES = 3
 _VERDICT = (
@@ -117,7 +119,7 @@ def fit_toxicity_model(
     labelled: DataFrame,
     prior: float = 1.0,
     min_odds: float = 10.0,
-    min_evidence: float = 20.0,
+    min_evidence: float | None = None,
     max_features: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the `text` and the 0 or 1 in `toxic` of all labelled rows.
@@ -128,6 +130,10 @@ def fit_toxicity_model(
     its odds reach `min_odds` and its likelihood-ratio statistic `min_evidence`; the model holds the
     `max_features` best of these. All other tokens are pooled into one slightly negative score.
 
+    Without `min_evidence`, the bar is what chance gives the best of the m features that recur in
+    toxic texts, 2 ln m (Foster and George, 1994). A few labels then still teach something, and a
+    huge vocabulary lets in no more accidents than a small one.
+
     Rows with a null label or text are left out. Without both classes the model finds nothing toxic.
     """
     texts = labelled.selectExpr("doc_id", "text", "int(toxic) != 0 AS toxic").dropna(
@@ -151,6 +157,8 @@ def fit_toxicity_model(
         clean, (toxic + clean) * (1 - share)
     )
     odds = (toxic / share + prior) / (clean / (1 - share) + prior)
+    if min_evidence is None:
+        min_evidence = 2 * math.log(max(counts.where(toxic > 1).count(), _FEWEST_CANDIDATES))
     chosen = (
         counts.withColumns({"odds": odds, "evidence": evidence})
         .where((F.col("odds") >= min_odds) & (F.col("evidence") >= min_evidence))

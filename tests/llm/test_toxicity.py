@@ -58,6 +58,12 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert [row.predicted for row in found] == [row.toxic for row in found]
 
 
+def test_a_handful_of_toxic_examples_teach_their_common_words(spark):
+    rows = [(n, " ".join(harmless(n, 100) + INSULTS * (n < 4)), int(n < 4)) for n in range(32)]
+    learned = fit_toxicity_model(frame(spark, rows, LABELLED)).features.to_pylist()
+    assert {feature for feature in learned if not feature.endswith(" ")} == {*INSULTS}
+
+
 def test_every_passage_of_a_very_long_text_is_found(spark, model):
     words = harmless(1, 600_000)
     words[100:103] = words[599_000:599_003] = INSULTS
