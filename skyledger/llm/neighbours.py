@@ -85,11 +85,11 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -
 def recall(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -> float:
     """The share of the true `k` nearest, by brute force, that `search` finds; 1 without any."""
 
-    def every_node(points: np.ndarray, _: np.ndarray, asking: np.ndarray) -> np.ndarray:
-        return np.tile(np.arange(len(points)), (len(asking), 1))
+    def scan(points: np.ndarray, _: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        return pruned_graph.scan(points, asking, k + 1)
 
     found = search(index, queries, k, beam).selectExpr("query_id", "vec_id", "1 AS hit")
-    compared = _nearest(index, queries, k, every_node).join(found, ["query_id", "vec_id"], "left")
+    compared = _nearest(index, queries, k, scan).join(found, ["query_id", "vec_id"], "left")
     return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 

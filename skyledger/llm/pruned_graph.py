@@ -48,6 +48,19 @@ def search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int
     )
 
 
+def scan(points: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
+    """Score every point, and give each query those that can be among its `count` best.
+
+    That includes all that rounding could have kept out. The others are `NO_NODE`.
+    """
+    scores, dimensions = queries @ points.T, points.shape[1]
+    # No component exceeds 1, which bounds the error of a difference of two scores.
+    error = dimensions * (dimensions + 3) * np.finfo(np.float32).eps
+    last = max(len(points) - count, 0)
+    bar = np.partition(scores, last, axis=1)[:, last, None] - error
+    return np.where(scores >= bar, np.arange(len(points), dtype=np.int32), NO_NODE)
+
+
 def prune(
     points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, degree: int, relaxation: float
 ) -> np.ndarray:
