@@ -2,14 +2,16 @@
 
 Each stage is a function of `(spark, docs, sf_dir)` that works on all that the stage before it kept.
 All but the last return the columns of `documents`. `run` stores each result as Parquet in the
-cluster's shared folder, so a lost executor never makes an earlier stage run again.
+cluster's shared folder, so a lost executor never makes an earlier stage run again. Given a work
+folder, a run that was stopped altogether goes on after its last finished stage.
 
 Every stage takes nulls in any column and texts of any length, breaks ties by `doc_id`, leaves out
 extra columns and turns an empty table into an empty one. Repeated rows stay until the third stage.
 
-    spark-submit corpus_pipeline.py /data/export /data/sequences
+    spark-submit corpus_pipeline.py /data/export /data/sequences --work-dir /shared/corpus-2024-05
 """
 
+import uuid
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,7 @@ from skyledger.llm.queries import held_out, read_table, standard_mix, standard_p
 from skyledger.llm.simhash_dedup import drop_near_duplicates
 from skyledger.llm.text import has_words, word_count
 from skyledger.session import get_session
+from skyledger.sources.folders import folders_holding
 from skyledger.workspace import scratch_path, stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -76,12 +79,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of `sf_dir`. An empty table gives no pieces."""
-    folder = scratch_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of `sf_dir`. An empty table gives no pieces.
+
+    Stages that have a complete result in `work_dir` are not run again, so a work folder belongs to
+    one input. Each attempt writes a folder of its own, and those left unfinished are ignored.
+    """
+    folder = work_dir or scratch_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        attempts = f"{folder}/{name}"
+        if finished := folders_holding(spark, attempts, "_SUCCESS"):
+            docs = spark.read.parquet(f"{attempts}/{finished[0]}")
+        else:
+            docs = stored(stage(spark, docs, sf_dir), f"{attempts}/{uuid.uuid4().hex}")
     return docs
 
 
@@ -90,8 +101,10 @@ def main() -> None:
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("data_dir", help="a folder that holds documents.parquet")
     parser.add_argument("out", help="the new Parquet table to write")
+    parser.add_argument("--work-dir", help="a shared folder for the stages; reuse it to resume")
     options = parser.parse_args()
-    assemble_sequences(run(get_session(), options.data_dir)).write.parquet(options.out)
+    pieces = run(get_session(), options.data_dir, options.work_dir)
+    assemble_sequences(pieces).write.parquet(options.out)
 
 
 if __name__ == "__main__":

@@ -92,6 +92,22 @@ def test_each_stage_takes_odd_rows_by_itself(spark, name, dropped):
     assert {row.doc_id for row in kept} == {row[0] for row in rows} - dropped
 
 
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    frame(spark, [(1, "abc")]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def appending(ending):
+        return lambda spark, docs, data_dir: docs.withColumn("text", F.concat("text", ending))
+
+    def run_with(*endings):
+        stages = [(f"stage_{n}", appending(ending)) for n, ending in enumerate(endings)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+
+    with pytest.raises(Exception, match="stopped halfway"):
+        run_with(F.lit(" first"), F.raise_error("stopped halfway"))
+    assert run_with(F.lit(" again"), F.lit(" second")).first().text == "abc first second"
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "abc def", "xx", "a", 7)]])
 def test_the_pipeline_runs_on_next_to_nothing(spark, tmp_path, rows):
     frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
