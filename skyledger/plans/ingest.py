@@ -13,7 +13,7 @@ from skyledger.payloads.normalize import observations_of
 from skyledger.payloads.saved_files import normalize_folder
 from skyledger.plans.load import Load, conform_handoff, load, report_raw_rows, upsert_raw
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.landing import new_delivery_name
+from skyledger.sources.landing import DAMAGED_LINE, new_delivery_name
 from skyledger.sources.table import Upsert
 from skyledger.workspace import cached
 
@@ -21,7 +21,7 @@ from skyledger.workspace import cached
 def ingest(warehouse: Warehouse, responses: DataFrame, run_at: datetime) -> Load:
     """Land responses and upsert their payloads into the raw table. No mart is built."""
     delivery = warehouse.landing.land(responses)
-    return _load_landed(warehouse, [delivery], warehouse.landing.read(delivery), run_at)
+    return _load_landed(warehouse, [delivery], warehouse.landing.salvage(delivery), run_at)
 
 
 def replay(warehouse: Warehouse, run_at: datetime) -> Load:
@@ -30,7 +30,8 @@ def replay(warehouse: Warehouse, run_at: datetime) -> Load:
     Rows that are still there stay untouched, corrections included. Each row's `response_seq` and
     `polled_at` tell which response it came from.
     """
-    return _load_landed(warehouse, warehouse.waiting_deliveries(), warehouse.landing.read(), run_at)
+    waiting = warehouse.waiting_deliveries()
+    return _load_landed(warehouse, waiting, warehouse.landing.salvage(), run_at)
 
 
 def load_waiting(warehouse: Warehouse, run_at: datetime) -> Load | None:
@@ -58,7 +59,8 @@ def upsert_responses(warehouse: Warehouse, responses: DataFrame, run_at: datetim
 
 def transform(warehouse: Warehouse, delivery: str, strict: bool = False) -> str:
     """Normalise a landed delivery into a hand-off of its own, and return the hand-off's path."""
-    with _gated_observations(warehouse, warehouse.landing.read(delivery), strict) as observations:
+    responses = warehouse.landing.salvage(delivery)
+    with _gated_observations(warehouse, responses, strict) as observations:
         return warehouse.handoffs.write(delivery, observations)
 
 
@@ -88,6 +90,15 @@ def _gated_observations(
     warehouse: Warehouse, responses: DataFrame, strict: bool = False
 ) -> Iterator[DataFrame]:
     """The rows of the accepted responses, from the same parse that quarantined the others."""
-    with cached(gate.without_accepted_bodies(gate.with_verdicts(responses))) as gated:
+    with cached(gate.without_accepted_bodies(_with_verdicts(responses))) as gated:
         gate.quarantine_rejected(gated, warehouse.quarantine)
         yield observations_of(gate.accepted(gated), ["seq", "polled_at"], strict)
+
+
+def _with_verdicts(responses: DataFrame) -> DataFrame:
+    """A line that was damaged in the landing folder is refused alone, so it holds up no run."""
+    gated = gate.with_verdicts(responses)
+    if DAMAGED_LINE not in responses.columns:
+        return gated
+    verdict = F.when(F.isnotnull(DAMAGED_LINE), "damaged").otherwise(F.col("verdict"))
+    return gated.withColumns({"verdict": verdict, "body": F.coalesce(DAMAGED_LINE, "body")})

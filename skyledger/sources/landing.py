@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.functions.clock import utc_now
 from skyledger.operators.conform import conform
@@ -14,11 +14,14 @@ from skyledger.sources.folders import folders_holding, make_folder
 
 # `attempts` is the number of requests behind a response, where that is known.
 LANDED_SCHEMA = StructType([*RESPONSE_SCHEMA, *struct_of(attempts=INT)])
+DAMAGED_LINE = "damaged_line"
 
 # Spark's default format would cut instants to milliseconds.
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # Bodies may be anything, but the lines that carry them are ours: a broken one is a damaged file.
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+_SALVAGE_OPTIONS = _READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": DAMAGED_LINE}
+_SALVAGED_SCHEMA = StructType([*LANDED_SCHEMA, StructField(DAMAGED_LINE, StringType())])
 
 
 def new_delivery_name() -> str:
@@ -46,10 +49,15 @@ class LandingFolder:
         return folders_holding(self.spark, self.path, "_SUCCESS")
 
     def read(self, delivery: str | None = None) -> DataFrame:
-        """The responses of one delivery, or of all."""
+        """The responses of one delivery, or of all. A damaged line is an error."""
         reader = self.spark.read.schema(LANDED_SCHEMA).options(**_READ_OPTIONS)
         return reader.json(f"{self.path}/{delivery}" if delivery else self.path)
 
+    def salvage(self, delivery: str | None = None) -> DataFrame:
+        """The same as `read`, but a damaged line gives a row with its text in `DAMAGED_LINE`."""
+        reader = self.spark.read.schema(_SALVAGED_SCHEMA).options(**_SALVAGE_OPTIONS)
+        return reader.json(f"{self.path}/{delivery}" if delivery else self.path)
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The responses as a file stream. `files_per_batch` cuts a backlog into several batches."""
         make_folder(self.spark, self.path)

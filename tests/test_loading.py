@@ -1,13 +1,14 @@
 """From responses and hand-offs into the raw table."""
 
 from itertools import starmap
+from pathlib import Path
 
 import pytest
 
 from skyledger.errors import ConstraintError, MissingColumnsError
 from skyledger.payloads.normalize import normalize
 from skyledger.plans.compaction import compact_raw
-from skyledger.plans.ingest import ingest, replay, transform
+from skyledger.plans.ingest import ingest, load_waiting, replay, transform
 from skyledger.plans.load import DEFAULT_SOURCE, import_raw_table, load
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.handoff import read_handoff
@@ -94,6 +95,18 @@ def test_replay_does_not_depend_on_how_responses_were_delivered(spark, warehouse
     assert values(warehouse.raw.read(), "city_id", "response_seq") == [(5, 1), (1001, 2)]
 
 
+@pytest.mark.parametrize("job", [load_waiting, replay])
+def test_a_damaged_landed_line_is_set_aside_and_holds_up_nothing(spark, warehouse, job):
+    first = warehouse.landing.land(response_frame(spark, response(1, payload(1))))
+    warehouse.landing.land(response_frame(spark, response(2, payload(2))))
+    # Made up: a line that was cut off when its file was copied.
+    line = '{"seq":3,"location_id":1,"status":200,"body":"{'
+    Path(warehouse.landing.path.removeprefix("file:"), first, "copied.json").write_text(line)
+    job(warehouse, RUN)
+    assert values(warehouse.raw.read(), "city_id") == [1, 2] and not warehouse.waiting_deliveries()
+    assert values(warehouse.quarantine.read("responses"), "verdict", "body") == [("damaged", line)]
+
+
 def test_a_small_load_writes_only_its_own_rows_until_compaction_folds_them_in(spark, warehouse):
     import_raw_table(warehouse, raw_frame(spark, *(observation(city, NOON) for city in range(500))))
     warehouse.expose_views()
