@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import skew
 from skyledger.sources.table import Table
-from tests.rows import frame, values
+from tests.rows import files_by_partition, frame, values
 
 
 def limit_broadcasts(monkeypatch, rows):
@@ -45,3 +45,12 @@ def test_a_large_replacement_does_not_shuffle_the_rows_that_stay(spark, warehous
     table.replace(wide_rows(spark, 1000, seq=1), ["k"])
     assert 1000 <= sum(shuffled) < 2000
     assert values(table.read().groupBy("seq").count()) == [(0, 49_000), (1, 1000)]
+
+
+def test_a_large_load_into_one_partition_is_written_by_several_tasks(spark, warehouse):
+    table = warehouse.table("raw", "things", "millions", F.expr("int(k DIV 1000000)"))
+    rows = wide_rows(spark, 100_000, seq=0)
+    table.create_if_absent(rows.schema)
+    table.replace(rows, ["k"])
+    assert len(files_by_partition(table)["0"]) > 1
+    assert values(table.read(), "k") == list(range(100_000))
