@@ -73,8 +73,17 @@ class CorrectedTable(Table):
         return self.uncorrected.count()
 
     def summary(self, aggregate: str) -> dict[Partition, int | None]:
-        corrected = self._aggregate(aggregate, self.corrections.partitions())
-        return self.uncorrected.summary(aggregate) | corrected
+        """Values are remembered beside both tables, so a write to either makes them unknown."""
+        name, held = f"corrected {aggregate}", self.partitions()
+        both = (self._summaries, self.corrections._summaries)
+        ours, theirs = (summaries.recall(name) for summaries in both)
+        known = dict(ours.items() & theirs.items())
+        values = self._aggregate(aggregate, {each for each in held if str(each) not in known})
+        if values:
+            known |= {str(partition): value for partition, value in values.items()}
+            for summaries in both:
+                summaries.remember(name, known)
+        return {partition: known[str(partition)] for partition in held}
 
     def latest(self, instant: str) -> dict[Partition, int]:
         """Counts replaced rows too, which spares the join and suits a time that only grows."""

@@ -160,3 +160,17 @@ def test_an_unknown_field_cannot_pose_as_a_column(spark):
 def test_two_warehouses_cannot_share_database_names(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="another prefix"):
         Warehouse(spark, str(tmp_path), prefix=warehouse.prefix).create_layers()
+
+
+def test_a_corrected_day_is_summed_up_again_only_after_a_write_to_it(spark, warehouse):
+    def totals_after(seq, *payloads):
+        ingest(warehouse, response_frame(spark, response(seq, list(payloads))), RUN)
+        return {day.day: total for day, total in warehouse.raw.summary("sum(temperature)").items()}
+
+    earlier = "2026-02-14 12:00"
+    import_raw_table(warehouse, raw_frame(spark, observation(1, earlier), observation(1, NOON)))
+    assert totals_after(1, payload(1, earlier, temp=1), payload(1, temp=2)) == {14: 1, 15: 2}
+    for file in Path(warehouse.raw.path.removeprefix("file:")).glob("*=2026-02-14/*.parquet"):
+        file.write_text("Made unreadable for the test.")
+    assert totals_after(2, payload(1, temp=5)) == {14: 1, 15: 5}
+    assert totals_after(3, payload(2, temp=4)) == {14: 1, 15: 9}
