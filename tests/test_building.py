@@ -242,3 +242,13 @@ def test_a_warehouse_can_cut_its_days_in_another_zone(spark):
         build(warehouse, FIRST)
     days = values(spark.table(warehouse.daily_view), "data_referencia")
     assert days == [datetime(2026, 2, 15), datetime(2026, 2, 16)]
+
+
+def test_a_large_day_among_small_ones_is_rebuilt_without_a_shuffle(spark, warehouse, monkeypatch):
+    quiet = [observation(1, f"2026-02-{day} 23:00") for day in (13, 14, 15)]
+    busy = [observation(city, "2026-02-16 01:00") for city in range(5000)]
+    import_raw_table(warehouse, raw_frame(spark, *quiet, *busy))
+    monkeypatch.setattr("skyledger.sources.table.LARGE_FILE_BYTES", 20_000)
+    build(warehouse, FIRST)
+    assert len(files_by_partition(warehouse.intermediate)["2026-02-15"]) == 2
+    assert values(warehouse.readings.read(), "id_cidade") == sorted([1, 1, 1, *range(5000)])

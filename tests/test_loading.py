@@ -1,5 +1,7 @@
 """From responses and hand-offs into the raw table."""
 
+import gzip
+import json
 from itertools import starmap
 from pathlib import Path
 
@@ -174,3 +176,14 @@ def test_a_corrected_day_is_summed_up_again_only_after_a_write_to_it(spark, ware
         file.write_text("Made unreadable for the test.")
     assert totals_after(2, payload(1, temp=5)) == {14: 1, 15: 5}
     assert totals_after(3, payload(2, temp=4)) == {14: 1, 15: 9}
+
+
+def test_landed_responses_are_whole_json_lines_in_a_fraction_of_their_size(spark, warehouse):
+    answers = [response(seq, payload(seq, temp=seq / 7)) for seq in range(2000)]
+    bodies = sorted(answer["body"] for answer in answers)
+    delivery = warehouse.landing.land(response_frame(spark, *answers).coalesce(2))
+    files = list(Path(warehouse.landing.path.removeprefix("file:"), delivery).glob("part-*"))
+    assert sum(file.stat().st_size for file in files) < sum(map(len, bodies)) / 4
+    lines = [line for file in files for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert sorted(json.loads(line)["body"] for line in lines) == bodies
+    assert values(warehouse.landing.read(delivery), "body") == bodies
