@@ -12,7 +12,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import DOC_KEY, keyed_texts, settle, with_findings
+from skyledger.llm.frames import DOC_KEY, keyed_texts, settle, unused_name, with_findings
 from skyledger.llm.text import explode_shingles, has_words, with_value
 from skyledger.operators.skew import broadcast_if_small, lookup_join, salted_join
 
@@ -55,7 +55,10 @@ def remove_similar_lines(
         .groupBy(*DOC_KEY)
         .agg(F.collect_list("number").alias("numbers"))
     )
-    return with_findings(docs, kept, _rewritten)
+    name = unused_name(docs, "rewritten")
+    rewritten = with_findings(docs, kept, lambda found: {name: _rewritten(found)})
+    results = {field: F.col(name)[field] for field in ("text", "n_lines", "n_removed")}
+    return rewritten.withColumns(results).drop(name)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -123,13 +126,23 @@ def _token_sets(lines: DataFrame, width: int) -> DataFrame:
     )
     frequency_class = F.coalesce(F.floor(F.log2("count")), F.lit(0))
     token = F.shiftleft(frequency_class, _CLASS_BIT) + F.shiftrightunsigned("hash", 64 - _CLASS_BIT)
-    tokens = F.sort_array(F.array_distinct(F.collect_list(token)))
-    flipped = "IF((token >> 6 & 3) = {}, bits ^ shiftleft(1L, int(token & 63)), bits)"
-    bitmap = [
-        F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flipped.format(word)}) AS {name}")
+    bits = {
+        name: f"IF((token >> 6 & 3) = {word}, shiftleft(1L, int(token & 63)), 0L)"
         for word, name in enumerate(_BITMAP)
-    ]
-    sets = counted.groupBy("line").agg(tokens.alias("tokens")).select("*", *bitmap)
+    }
+    groups = counted.select("line", token.alias("token")).groupBy("line")
+    listed = groups.agg(
+        F.sort_array(F.array_distinct(F.collect_list("token"))).alias("tokens"),
+        F.count("*").alias("shingles"),
+        *(F.expr(f"bit_xor({bit}) AS {name}") for name, bit in bits.items()),
+    )
+    # A repeated token has flipped its bit too often. Only such lines take the slow way by lambda.
+    again = "aggregate(tokens, 0L, (bits, token) -> bits ^ {})"
+    bitmap = (
+        f"IF(shingles = size(tokens), {name}, {again.format(bit)}) AS {name}"
+        for name, bit in bits.items()
+    )
+    sets = listed.selectExpr("line", "tokens", *bitmap)
     return sets.join(lines.select("line", "place").distinct(), "line")
 
 
@@ -202,7 +215,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _rewritten(kept: Column) -> dict[str, Column]:
+def _rewritten(kept: Column) -> Column:
+    """A struct of the new `text`, `n_lines` and `n_removed`, from one split of the old text."""
+
     def staying(lines: Column) -> Column:
         exempt = F.filter(
             F.sequence(F.lit(0), F.array_size(lines) - 1),
@@ -211,12 +226,14 @@ def _rewritten(kept: Column) -> dict[str, Column]:
         numbers = F.sort_array(F.coalesce(F.concat(kept["numbers"], exempt), exempt))
         return F.transform(numbers, lambda number: lines[number])
 
-    lines = F.split("text", "\n")
-    n_judged = F.array_size(F.filter(lines, lambda line: F.isnotnull("doc_id") & has_words(line)))
-    return {
-        "text": F.array_join(with_value(lines, staying), "\n"),
-        "n_lines": F.zeroifnull(F.array_size(lines)).cast("long"),
-        "n_removed": (F.zeroifnull(n_judged) - F.zeroifnull(F.array_size(kept["numbers"]))).cast(
-            "long"
-        ),
-    }
+    def summed_up(lines: Column, left: Column) -> Column:
+        return F.struct(
+            F.array_join(left, "\n").alias("text"),
+            F.zeroifnull(F.array_size(lines)).cast("long").alias("n_lines"),
+            F.zeroifnull(F.array_size(lines) - F.array_size(left)).cast("long").alias("n_removed"),
+        )
+
+    return with_value(
+        F.split("text", "\n"),
+        lambda lines: with_value(staying(lines), lambda left: summed_up(lines, left)),
+    )

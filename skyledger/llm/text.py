@@ -5,6 +5,8 @@ return, which is what `\\S` means to the JVM.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,11 @@ from pyspark.sql import functions as F
 
 def words(text: Column | str) -> Column:
     """The words of a text; none for null."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
+    text = F.coalesce(text, F.lit(""))
+    has_other_blanks = reduce(or_, (text.contains(blank) for blank in "\n\t\r\v\f"))
+    # Splitting at one fixed character needs no regular expression, which costs far more.
+    pieces = F.when(has_other_blanks, F.split(text, r"\s+")).otherwise(F.split(text, " "))
+    return F.array_remove(pieces, "")
 
 
 def word_count(text: Column | str) -> Column:
@@ -22,7 +28,8 @@ def word_count(text: Column | str) -> Column:
 
 def has_words(text: Column) -> Column:
     """Whether a text has at least one word; null for null."""
-    return text.rlike(r"\S")
+    # The first character nearly always tells, and spares decoding the whole text for the search.
+    return (F.ascii(text) > ord(" ")) | text.rlike(r"\S")
 
 
 def with_value(value: Column, body: Callable[[Column], Column]) -> Column:

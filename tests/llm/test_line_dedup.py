@@ -6,7 +6,8 @@ from fractions import Fraction
 
 import pytest
 
-from skyledger.llm.line_dedup import remove_similar_lines
+from skyledger.llm import text as texts
+from skyledger.llm.line_dedup import _lines, _token_sets, remove_similar_lines
 from tests.llm import corpora
 from tests.llm.corpora import edited, frame, prose, split
 
@@ -70,3 +71,22 @@ def test_no_step_runs_python(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert remove_similar_lines(frame(spark, [])).collect() == []
+
+
+def test_words_are_split_at_every_blank_and_at_plain_spaces_without_a_pattern(spark):
+    given = ["a\tb\nc\vd\fe\rf  g", " \t\r\n", "", " x", "\x01", "\xa0", "é\u2003ü \x1c"]
+    docs = frame(spark, list(enumerate([*given, None])))
+    found = docs.select("doc_id", texts.words("text"), texts.has_words(docs.text))
+    expected = [(split(each), bool(split(each))) for each in given] + [([], None)]
+    assert [row[1:] for row in sorted(found.collect())] == expected
+    assert ",  , -1)" in found.columns[1]
+
+
+def test_each_distinct_token_flips_one_bit_of_the_bitmap(spark):
+    docs = frame(spark, [(1, prose(1, 200)), (2, "a b c d e f " * 8 + prose(2, 30))])
+    sets = _token_sets(_lines(docs), 5).collect()
+    assert len(sets) == 2
+    for row in sets:
+        flips = Counter(token % 256 for token in row.tokens)
+        bitmap = sum((row[f"bitmap_{word}"] % 2**64) << 64 * word for word in range(4))
+        assert bitmap == sum(times % 2 << bit for bit, times in flips.items())
